@@ -24,9 +24,9 @@ from stayline.session import group_limit
 
 # Rows with the same ``node`` or ``tie`` belong to one component. Both may be hashes: a collision only
 # joins two components, which changes no verdict.
-_COLUMNS = ["seq", "granted", "owner", "resource", "start", "end", "until", "node", "tie"]
+_COLUMNS = ["seq", "is_hold", "owner", "resource", "start", "end", "until", "node", "tie"]
 # Holds with a null seq were there from the start. At one seq, holds take their turn before requests.
-_TURN = ["seq", "NOT granted", "owner", "resource", "start", "end"]
+_TURN = ["seq", "NOT is_hold", "owner", "resource", "start", "end"]
 
 
 def claims(
@@ -48,7 +48,7 @@ def claims(
     return requests.select(
         *named(
             seq=f"bigint({seq})",
-            granted="false",
+            is_hold="false",
             owner=f"bigint({owner})",
             resource=f"string({resource})",
             start=start,
@@ -61,7 +61,7 @@ def claims(
 
 def holds(stored: DataFrame, resource: str, since: str = "NULL", **terms) -> DataFrame:
     """Describe claims that are granted unchecked, such as stored rows. They may overlap or be reversed."""
-    return claims(stored, since, resource, **terms).withColumns(columns(granted="true"))
+    return claims(stored, since, resource, **terms).withColumns(columns(is_hold="true"))
 
 
 def blocked_claims(asked: DataFrame, held: DataFrame | None = None, tied_by: str | None = None) -> DataFrame:
@@ -82,9 +82,9 @@ def blocked_claims(asked: DataFrame, held: DataFrame | None = None, tied_by: str
         rows = attach(rows, cutoffs, "component")
         in_head = "seq < cutoff OR (seq IS NULL AND cutoff IS NOT NULL)"
         refused, _ = write_scratch(_replay(rows.where(f"crowded IS NULL OR {in_head}")))
-        standing = attach(rows.where("crowded"), refused.select("seq"), "seq", "left_anti", "NOT granted")
+        standing = attach(rows.where("crowded"), refused.select("seq"), "seq", "left_anti", "NOT is_hold")
         standing = standing.withColumns(columns(past=f"seq IS NULL OR ({in_head}) IS TRUE"))
-        standing = _grant_unopposed(standing.withColumns(columns(granted="granted OR past")), tied_by)
+        standing = _grant_unopposed(standing.withColumns(columns(granted="is_hold OR past")), tied_by)
         certain, rest = _refuse_certain(_with_lifetimes(standing, tied_by))
         blocked += [refused, certain]
         rows, _ = write_scratch(rest.select(*_COLUMNS))
@@ -94,14 +94,14 @@ def _replay(rows: DataFrame) -> DataFrame:
     return (
         rows.select(*in_task.Claim._fields)
         .repartition("component")
-        .sortWithinPartitions("component", "seq", "granted", ascending=[True, True, False])
+        .sortWithinPartitions("component", "seq", "is_hold", ascending=[True, True, False])
         .mapInArrow(in_task.replay_claims, "seq BIGINT, resource STRING")
     )
 
 
 def _in_components(rows: DataFrame, tied_by: str | None) -> DataFrame:
     """Add ``component`` and leave out what can neither be blocked nor affect a claim that can."""
-    contested = rows.groupBy("node").agg(*named(contested="count(*) > 1 AND NOT every(granted)")).where("contested")
+    contested = rows.groupBy("node").agg(*named(contested="count(*) > 1 AND NOT every(is_hold)")).where("contested")
     if tied_by is None:
         return attach(rows, contested, "node", "left_semi").withColumns(columns(component="node"))
 
@@ -136,7 +136,7 @@ def _grant_unopposed(rows: DataFrame, tied_by: str | None) -> DataFrame:
     rows = with_islands(rows, "node", "low", "IF(start < end, end, end + 1)").withColumns(
         columns(
             node="IF(node IS NULL, NULL, xxhash64(node, island))",
-            party="struct(owner, IF(owner IS NULL, struct(seq, granted), NULL) AS turn)",
+            party="struct(owner, IF(owner IS NULL, struct(seq, is_hold), NULL) AS turn)",
         )
     )
     taker = "IF(until <= seq, NULL, party)"

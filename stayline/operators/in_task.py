@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_BATCH_ROWS = 10_000
 
-Claim = namedtuple("Claim", "component seq granted owner resource start end until")
+Claim = namedtuple("Claim", "component seq is_hold owner resource start end until")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -79,7 +79,7 @@ def _collide(claim: Claim, other: Claim | None) -> bool:
     return bool(other) and other.resource == claim.resource and other.start < claim.end and claim.start < other.end
 
 
-def _blocked_in(component: Iterable[Claim]) -> Iterator[tuple[int, str]]:
+def blocked_in(component: Iterable[Claim]) -> Iterator[tuple[int, str]]:
     calendars: dict[str, _Calendar] = defaultdict(_Calendar)
     in_force: dict[int, Claim] = {}
     ticket_of: dict[int, int] = {}
@@ -94,11 +94,11 @@ def _blocked_in(component: Iterable[Claim]) -> Iterator[tuple[int, str]]:
         own = in_force.get(ticket_of.get(claim.owner))
         return calendars[claim.resource].overlaps(claim) > _collide(claim, own)
 
-    for (seq, granted), request in groupby(component, attrgetter("seq", "granted")):
+    for (seq, is_hold), request in groupby(component, attrgetter("seq", "is_hold")):
         while lapses and lapses[0][0] <= seq:
             release(heappop(lapses)[1])
         claims = list(request)
-        if not granted and (blocked := [(seq, claim.resource) for claim in claims if is_blocked(claim)]):
+        if not is_hold and (blocked := [(seq, claim.resource) for claim in claims if is_blocked(claim)]):
             yield from blocked
             continue
         for claim, ticket in zip(claims, tickets):
@@ -115,7 +115,7 @@ def _blocked_in(component: Iterable[Claim]) -> Iterator[tuple[int, str]]:
 def replay_claims(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Judge claims that are sorted by component and then by turn, and return the blocked ones."""
     components = groupby(map(Claim._make, _rows(batches)), attrgetter("component"))
-    blocked = (claim for _, component in components for claim in _blocked_in(component))
+    blocked = (claim for _, component in components for claim in blocked_in(component))
     yield from _batches(blocked, seq=pa.int64(), resource=pa.string())
 
 

@@ -156,6 +156,7 @@ def running(df: DataFrame, keys: Sequence[str], by: Sequence[str], **measures: M
 
 def as_of(rows: DataFrame, events: DataFrame, key: str, by: str, **values: str) -> DataFrame:
     """Give each row the latest ``values``, expressions over the events of its key at or before its ``by``."""
-    timeline = rows.unionByName(events.select(key, by, *named(**values, _is_event="true")), allowMissingColumns=True)
+    events = events.where(f"{key} IS NOT NULL").select(key, by, *named(**values, _is_event="true"))
+    timeline = rows.unionByName(events, allowMissingColumns=True)
     latest = {name: before("last", name) for name in values}
     return running(timeline, [key], [by, "_is_event IS NULL"], **latest).where("_is_event IS NULL").drop("_is_event")

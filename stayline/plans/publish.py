@@ -11,6 +11,7 @@ from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM, System
 from stayline.rooms import views as room_views
 from stayline.schema import COUNTER_OF, DECLARED, ENTITY_TABLES, Tables
 from stayline.services import views as service_views
+from stayline.sources.exports import Exports
 from stayline.sources.store import Snapshot, Update
 
 
@@ -46,6 +47,11 @@ def publish_tables(store: Snapshot, source: Tables) -> Snapshot:
     return store.commit(Update(replace=copies, drop=ROOM_SYSTEM.records + SERVICE_SYSTEM.records))
 
 
+def link_tables(store: Snapshot, exports: Exports) -> Snapshot:
+    """Replace the tables of both systems by exported ones, which stay where they are."""
+    return store.link(exports, ENTITY_TABLES, drop=ROOM_SYSTEM.records + SERVICE_SYSTEM.records)
+
+
 def append_rows(store: Snapshot, name: str, rows: DataFrame) -> Snapshot:
     """Add a later load to a table. Its rows bring their own keys, so the table's counter is found anew."""
     table = DECLARED[name]

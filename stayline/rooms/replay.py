@@ -13,7 +13,7 @@ from stayline.operators.claims import holds
 from stayline.operators.ids import draw_ids
 from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint
-from stayline.operators.ordered import as_of
+from stayline.operators.ordered import Ordering, after, as_of
 from stayline.plans.requests import ROOM_SYSTEM, Command, Decision
 from stayline.rooms.bookings import IDS_PER_BOOKING, STAY, judge_bookings, new_bookings
 from stayline.rooms.changes import IDS_PER_WRITE, audit_rows, follow_writes, with_faults, written_bookings
@@ -29,11 +29,7 @@ def replay_room_logs(tables: Tables, requests: DataFrame, room_ids: int) -> Deci
     """
     requests = checkpoint(requests)
     writes, payments = _judge_writes_and_payments(tables, requests.where("kind = 'WRITE'"), requests.where("kind = 'PAY'"))
-
-    stored = holds(tables["room_bookings"].where(IS_HOLDING), "room_id", during=STAY, owner="booking_id")
-    room_held = f"IF(op <> 'DELETE' AND {IS_HOLDING}, room_id, NULL)"
-    written = holds(writes.where("reason IS NULL"), room_held, "request_seq", during=STAY, owner="booking_id")
-    calls = judge_bookings(tables, requests.where("kind = 'BOOK'"), stored.unionByName(written))
+    calls = judge_bookings(tables, requests.where("kind = 'BOOK'"), _holds(tables, writes.where("reason IS NULL")))
 
     wanted = f"nvl2(reason, 0, CASE kind WHEN 'BOOK' THEN {IDS_PER_BOOKING} WHEN 'WRITE' THEN {IDS_PER_WRITE} ELSE 1 END)"
     verdicts, room_ids = draw_ids(stack([writes, payments, calls]), ["request_seq", "kind <> 'WRITE'"], wanted, room_ids)
@@ -71,4 +67,14 @@ def _judge_writes_and_payments(tables: Tables, writes: DataFrame, calls: DataFra
     return judge(attach(writes, first_paid, "booking_id").withColumns(now_paid).drop("paid_seq"))
 
 
+def _holds(tables: Tables, applied: DataFrame) -> DataFrame:
+    """Each stored or written state of a booking holds its room until the booking's next applied write."""
+    stored = tables["room_bookings"].where(IS_HOLDING)
+    first_writes = applied.groupBy("booking_id").agg(*named(next_write="min(request_seq)"))
+    next_write = after("min", "nvl2(booking_id, request_seq, NULL)")
+    written = Ordering(applied, ["booking_id"], ["request_seq"]).scan(applied, next_write=next_write)
+    states = stack([stored.join(first_writes, "booking_id", "left"), written.where(f"op <> 'DELETE' AND {IS_HOLDING}")])
+    return holds(states, "room_id", "request_seq", during=STAY, until="next_write")
+
+
 REPLAY_ROOM_LOGS = Command(ROOM_SYSTEM, ("BOOK", "PAY", "WRITE"), replay_room_logs, {ROOM_IDS: "booking_id"})

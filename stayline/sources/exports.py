@@ -5,12 +5,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.schema import DECLARED
+from stayline.schema import DECLARED, Table
 
 # The report date that the ready-made queries use unless they are given another.
 REPORT_DATE = datetime(2025, 9, 10, 12)
 
 
+def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Read Parquet files with a table's declared schema; nothing is inferred."""
+    return spark.read.schema(table.ddl).parquet(path)
+
+
 class Exports(Mapping[str, DataFrame]):
     """The tables of an export folder, each read with its declared schema when first asked for."""
 
@@ -21,7 +26,7 @@ class Exports(Mapping[str, DataFrame]):
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(DECLARED[name].ddl).parquet(self.path(name))
+        return read_table(self.spark, DECLARED[name], self.path(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(DECLARED)

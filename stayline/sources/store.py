@@ -91,10 +91,10 @@ class Snapshot(Mapping[str, DataFrame]):
         written = dict(zip(steps, side_by_side(self.spark, *steps.values())))
         return self._publish(written, update.marks, update.drop)
 
-    def link(self, exports: Exports, tables: Iterable[Table]) -> "Snapshot":
+    def link(self, exports: Exports, tables: Iterable[Table], drop: tuple[str, ...] = ()) -> "Snapshot":
         """Publish exported tables where they lie, without copying them. Their files are only ever read."""
         located = {table: files.absolute(self.spark, exports.path(table.name)) for table in tables}
-        return self._publish({table.name: StoredTable(table.ddl, [path]) for table, path in located.items()}, {}, ())
+        return self._publish({table.name: StoredTable(table.ddl, [path]) for table, path in located.items()}, {}, drop)
 
     def _publish(self, tables: Mapping[str, StoredTable], marks: Mapping[str, int], drop: tuple[str, ...]) -> "Snapshot":
         stored = {name: table for name, table in self.stored.items() if name not in drop} | dict(tables)
