@@ -27,8 +27,9 @@ def rounded_ratio(numerator: str, denominator: str, scale: int) -> str:
 
 
 def grouped_text(amount: str) -> str:
-    """Like ``1,234.50``. ``format_number`` alone would round half to even."""
-    return f"format_number(round({amount}, 2), 2)"
+    """Like ``1,234.50``. ``format_number`` would round half to even, and is too slow for amounts without a comma."""
+    rounded = f"CAST({amount} AS DECIMAL(32, 2))"
+    return f"IF(abs({rounded}) < 1000, string({rounded}), format_number({rounded}, 2))"
 
 
 def dollar_text(amount: str) -> str:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import columns, named
@@ -17,7 +17,7 @@ from stayline.services.views import of_known_members
 
 TASTE_GROUPS = 24
 # Service names are hashed into this many dimensions, so a taste vector has the same size for any catalogue.
-TASTE_DIMENSIONS = 256
+TASTE_DIMENSIONS = 2048
 
 
 def service_recommendations(tables: Tables, learn_before: datetime, picks: int = 5, min_users: int = 5) -> DataFrame:
@@ -52,12 +52,12 @@ def service_recommendations(tables: Tables, learn_before: datetime, picks: int =
 
 def _taste_groups(uses: DataFrame) -> DataFrame:
     """Each member's ``cluster_no``, how many candidates they have ``used`` and how many times they used anything."""
-    slots = uses.groupBy("member_id", *named(slot=f"pmod(hash(service_name), {TASTE_DIMENSIONS})")).agg(
-        *named(times="sum(times)", used="count(users)")
+    members = uses.groupBy("member_id").agg(
+        *named(
+            slots=f"collect_set(pmod(hash(service_name), {TASTE_DIMENSIONS}))",
+            all_times="sum(times)",
+            used="count(users)",
+        )
     )
-    members = slots.groupBy("member_id").agg(
-        *named(slots="map_from_entries(collect_list(struct(slot, times)))", all_times="sum(times)", used="sum(used)")
-    )
-    unit_vector = f"transform(sequence(0, {TASTE_DIMENSIONS - 1}), slot -> sqrt(coalesce(slots[slot], 0) / all_times))"
-    points = members.withColumns(columns(slots=unit_vector)).withColumn("features", array_to_vector("slots")).drop("slots")
-    return with_cluster(points, TASTE_GROUPS, distanceMeasure="cosine", maxIter=12, tol=0.01)
+    points = HashingTF(inputCol="slots", outputCol="features", numFeatures=TASTE_DIMENSIONS).transform(members)
+    return with_cluster(points.drop("slots"), TASTE_GROUPS, distanceMeasure="cosine", maxIter=12, tol=0.01)

@@ -18,7 +18,7 @@ from stayline.operators.components import connected_components
 from stayline.operators.intervals import with_islands
 from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint, checkpoint_counted, write_scratch
-from stayline.operators.ordered import ROW_NUMBER, after, before, running
+from stayline.operators.ordered import after, before, running
 from stayline.operators.spans import summarise_spans
 from stayline.session import group_limit
 
@@ -79,15 +79,14 @@ def blocked_claims(asked: DataFrame, held: DataFrame | None = None, tied_by: str
         if cutoffs is None:
             return stack([*blocked, _replay(rows)])
 
-        rows = attach(rows, cutoffs, "component")
-        in_head = "seq < cutoff OR (seq IS NULL AND cutoff IS NOT NULL)"
-        refused, _ = write_scratch(_replay(rows.where(f"crowded IS NULL OR {in_head}")))
-        standing = attach(rows.where("crowded"), refused.select("seq"), "seq", "left_anti", "NOT is_hold")
-        standing = standing.withColumns(columns(past=f"seq IS NULL OR ({in_head}) IS TRUE"))
-        standing = _grant_unopposed(standing.withColumns(columns(granted="is_hold OR past")), tied_by)
-        certain, rest = _refuse_certain(_with_lifetimes(standing, tied_by))
+        rows = attach(rows, cutoffs, "component").withColumns(columns(past="seq IS NULL OR (seq < cutoff) IS TRUE"))
+        refused, _ = write_scratch(_replay(rows.where("crowded IS NULL OR (past AND cutoff IS NOT NULL)")))
+        rows = attach(rows.where("crowded"), refused.select("seq"), "seq", "left_anti", "NOT is_hold")
+        certain, rows, size = _apply_grants(rows.withColumns(columns(granted="is_hold OR past")), tied_by)
         blocked += [refused, certain]
-        rows, _ = write_scratch(rest.select(*_COLUMNS))
+        if size > limit:
+            certain, rows, _ = _apply_grants(_grant_unopposed(rows, tied_by), tied_by)
+            blocked.append(certain)
 
 
 def _replay(rows: DataFrame) -> DataFrame:
@@ -122,8 +121,12 @@ def _cutoffs(rows: DataFrame, limit: int) -> DataFrame | None:
     crowded, found = checkpoint_counted(rows.groupBy("component").count().where(f"count > {limit}"))
     if not found:
         return None
-    numbered = running(attach(rows, crowded, "component", "left_semi"), ["component"], _TURN, place=ROW_NUMBER)
-    return checkpoint(numbered.where(f"place = {limit + 1}").select("component", *named(cutoff="seq", crowded="true")))
+    turns = attach(rows, crowded, "component", "left_semi").groupBy("component", "seq").count()
+    return checkpoint(
+        running(turns, ["component"], ["seq"], earlier=before("sum", "count"))
+        .where(f"earlier <= {limit} AND earlier + count > {limit}")
+        .select("component", *named(cutoff="seq", crowded="true"))
+    )
 
 
 def _grant_unopposed(rows: DataFrame, tied_by: str | None) -> DataFrame:
@@ -132,7 +135,7 @@ def _grant_unopposed(rows: DataFrame, tied_by: str | None) -> DataFrame:
     This is what cuts up the long history of a single owner.
     """
     # Whatever overlaps a reversed hold contains that hold's end.
-    rows = checkpoint(rows.withColumns(columns(low="least(start, end)")))
+    rows = rows.withColumns(columns(low="least(start, end)"))
     rows = with_islands(rows, "node", "low", "IF(start < end, end, end + 1)").withColumns(
         columns(
             node="IF(node IS NULL, NULL, xxhash64(node, island))",
@@ -142,11 +145,11 @@ def _grant_unopposed(rows: DataFrame, tied_by: str | None) -> DataFrame:
     taker = "IF(until <= seq, NULL, party)"
     rows = running(rows, ["node"], _TURN, lowest=before("min", taker), highest=before("max", taker))
     opposed = "node IS NOT NULL AND lowest IS NOT NULL AND (lowest <> party OR highest <> party)"
-    rows = rows.select(*_COLUMNS, "past", *named(opposed=opposed))
+    rows = rows.select(*_COLUMNS, *named(opposed=opposed))
     if tied_by == "seq":
         rows = checkpoint(rows)
         rows = attach(rows.drop("opposed"), rows.groupBy("seq").agg(*named(opposed="any(opposed)")), "seq")
-    return rows.withColumns(columns(granted="granted OR NOT opposed")).drop("opposed")
+    return rows.withColumns(columns(granted="is_hold OR NOT opposed", past="false"))
 
 
 def _with_lifetimes(rows: DataFrame, tied_by: str | None) -> DataFrame:
@@ -168,22 +171,32 @@ def _with_lifetimes(rows: DataFrame, tied_by: str | None) -> DataFrame:
     return checkpoint(rows.withColumns(lifetime))
 
 
-def _refuse_certain(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Test the open requests against the safe part of every grant. Return blocked claims and the rest."""
-    grants = rows.where("granted AND node IS NOT NULL")
-    spans = grants.select("node", *named(since="IF(past, NULL, seq)", until="safe_until", level="start", reach="end"))
-    waiting = rows.where("NOT granted").select(*_COLUMNS)
-    blocked = []
-    # Grants that outlast the whole batch need no search tree and refuse the bulk, so they go first.
-    lasting = "since IS NULL AND until IS NULL"
-    for part in (spans.where(lasting), spans.where(f"NOT ({lasting})")):
-        tested, _ = write_scratch(summarise_spans(waiting, part, ["node"], at="seq", below="end", reach="max"))
-        blocked.append(tested.where("reach > start").select("seq", "resource"))
-        waiting = tested.where("(reach > start) IS NOT TRUE").drop("reach")
-    blocked = stack(blocked)
-
-    # The other claims of a refused request still get their verdict, but can no longer take anything.
-    refused = blocked.select("seq", *named(refused="true")).distinct()
-    waiting = waiting.join(refused, "seq", "left").withColumns(columns(until="IF(refused, seq, until)"))
-    unsafe = grants.where("NOT safe_until <=> until").withColumns(columns(seq="safe_until"))
-    return blocked, stack([waiting, unsafe])
+def _apply_grants(rows: DataFrame, tied_by: str | None) -> tuple[DataFrame, DataFrame, int]:
+    """Refuse the requests that meet the safe part of a ``granted`` claim. ``past`` ones precede them all.
+
+    Returns the blocked claims, the rows still to settle and their number. A grant is among those only
+    for the time after its safe part, as a hold that begins there.
+    """
+    rows = _with_lifetimes(rows, tied_by)
+    grants, waiting = rows.where("granted AND node IS NOT NULL"), rows.where("NOT granted").select(*_COLUMNS)
+    is_blocked = "((reach > start) IS TRUE)"
+
+    # Grants that outlast the batch refuse the bulk and need only a sweep through time, so they go first.
+    is_lasting = "past AND safe_until IS NULL"
+    lasting = grants.where(is_lasting).groupBy("node", "start").max("end").toDF("node", "end", "reach")
+    swept = running(stack([waiting, lasting]), ["node"], ["end", "seq IS NULL", "seq"], reach=before("max", "reach"))
+    swept = checkpoint(swept.where("seq IS NOT NULL"))
+
+    terms = named(since="IF(past, NULL, seq)", until="safe_until", level="start", reach="end")
+    passing = grants.where(f"NOT ({is_lasting})").select("node", *terms)
+    survivors = swept.where(f"NOT {is_blocked}").drop("reach")
+    tested = checkpoint(summarise_spans(survivors, passing, ["node"], at="seq", below="end", reach="max"))
+    blocked = stack([swept, tested]).where(is_blocked).select("seq", "resource")
+
+    waiting = tested.where(f"NOT {is_blocked}")
+    if tied_by == "seq":
+        # The other claims of a refused request still get their verdict, but can no longer take anything.
+        refused = blocked.select("seq", *named(refused="true")).distinct()
+        waiting = waiting.join(refused, "seq", "left").withColumns(columns(until="IF(refused, seq, until)"))
+    unsafe = grants.where("NOT safe_until <=> until").withColumns(columns(seq="safe_until", is_hold="true"))
+    return blocked, *write_scratch(stack([waiting, unsafe]).select(*_COLUMNS))

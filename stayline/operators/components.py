@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from stayline.functions.sql import named
 from stayline.operators import in_task
 from stayline.operators.joins import attach
-from stayline.operators.lineage import checkpoint, checkpoint_counted, write_scratch
+from stayline.operators.lineage import checkpoint_counted, write_scratch
 from stayline.session import group_limit
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.withColumnRenamed("component", end)
         edges, remaining = write_scratch(_simple(edges))
 
-    labels = checkpoint(edges.coalesce(1).mapInArrow(in_task.join_up, "node BIGINT, component BIGINT"))
+    labels = edges.coalesce(1).mapInArrow(in_task.join_up, "node BIGINT, component BIGINT")
     for merged in reversed(merges):
         coarser = attach(merged, labels.toDF("component", "root"), "component")
         labels, _ = write_scratch(coarser.select("node", *named(component="coalesce(root, component)")))

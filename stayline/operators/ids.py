@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stayline.functions.sql import columns, named
-from stayline.operators.lineage import checkpoint
-from stayline.operators.ordered import running, through
+from stayline.functions.sql import columns
+from stayline.operators.lineage import checkpoint, checkpoint_measured
+from stayline.operators.ordered import Ordering, through
 
 
 def draw_ids(df: DataFrame, by: Sequence[str], wanted: str, last_id: int) -> tuple[DataFrame, int]:
@@ -15,10 +15,11 @@ def draw_ids(df: DataFrame, by: Sequence[str], wanted: str, last_id: int) -> tup
     Adds ``drawn_id``, the last id that the row drew or null if it drew none, and returns where the
     counter stands afterwards. The result is checkpointed.
     """
-    counted = running(df.withColumns(columns(_wanted=wanted)), [], by, drawn_id=through("sum", "_wanted"))
+    df = df.withColumns(columns(_wanted=wanted))
+    df, seen = checkpoint_measured(df, rows="count(*)", ids="coalesce(sum(_wanted), 0)")
+    counted = Ordering(df, [], by, seen["rows"]).scan(df, drawn_id=through("sum", "_wanted"))
     drawn = counted.withColumns(columns(drawn_id=f"IF(_wanted > 0, {last_id}L + drawn_id, NULL)")).drop("_wanted")
-    drawn = checkpoint(drawn)
-    return drawn, drawn.agg(*named(last_id=f"coalesce(max(drawn_id), {last_id}L)")).first().last_id
+    return checkpoint(drawn), last_id + seen["ids"]
 
 
 def fill_ids(df: DataFrame, key: str, by: str, where: str, last_id: int) -> tuple[DataFrame, int]:

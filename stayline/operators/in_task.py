@@ -11,7 +11,6 @@ from heapq import heappop, heappush
 from itertools import count, groupby, islice
 from operator import attrgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -120,19 +119,23 @@ def replay_claims(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fill_gaps(items: pa.Table, gaps: pa.Table) -> pa.Table:
-    """Put each item, by ``id``, into the gap of least ``size`` that contains it, splitting that gap in two."""
-    names = ("id", "size", "start", "end")
-    gaps = gaps.sort_by([("size", "ascending"), ("id", "ascending"), ("start", "ascending")])
-    spare = np.zeros(len(items), np.int64)
-    host, size, start, end = (np.concatenate([gaps[name].to_numpy(), spare]) for name in names)
-
-    placed, hosts = [], []
-    for item, needs, first, last in _rows(items.sort_by("id").select(names).to_batches()):
-        fitting = np.flatnonzero((start <= first) & (last <= end) & (needs <= size))
-        if len(fitting):
-            best, rest = fitting[size[fitting].argmin()], len(gaps) + len(placed)
-            host[rest], size[rest], start[rest], end[rest] = host[best], size[best], last, end[best]
-            end[best] = first
-            placed.append(item)
-            hosts.append(host[best])
-    return pa.table({"item": pa.array(placed, pa.int64()), "host": pa.array(hosts, pa.int64())})
+    """Sweep through time and put each item into the tightest gap that contains it and has its ``size``."""
+
+    def in_order(table: pa.Table) -> list[tuple]:
+        return sorted(_rows(table.select(["start", "end", "size", "id"]).to_batches()))
+
+    coming = in_order(gaps)
+    begun: dict[int, list[tuple[int, int]]] = {size: [] for size in sorted({gap[2] for gap in coming})}
+    placed = {"item": [], "host": []}
+    for start, end, needs, item in in_order(items):
+        while coming and coming[0][0] <= start:
+            _, gap_end, size, host = heappop(coming)
+            insort(begun[size], (gap_end, host))
+        for size, ends in begun.items():
+            if size >= needs and ends and ends[-1][0] >= end:
+                gap_end, host = ends.pop(bisect_left(ends, (end,)))
+                heappush(coming, (end, gap_end, size, host))
+                placed["item"].append(item)
+                placed["host"].append(host)
+                break
+    return pa.table(placed, pa.schema({"item": pa.int64(), "host": pa.int64()}))

@@ -12,10 +12,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint, and count the rows in the same pass."""
+def checkpoint_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Checkpoint, and take some aggregates in the same pass. A retried task is not counted twice."""
     seen = Observation()
-    return checkpoint(df.observe(seen, *named(rows="count(*)"))), seen.get["rows"]
+    return checkpoint(df.observe(seen, *named(**aggregates))), seen.get
+
+
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    kept, seen = checkpoint_measured(df, rows="count(*)")
+    return kept, seen["rows"]
 
 
 def write_scratch(df: DataFrame) -> tuple[DataFrame, int]:

@@ -7,7 +7,7 @@ large keys, all that remains is the ordinary window.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,39 +84,42 @@ class Ordering:
     def __init__(self, source: DataFrame, keys: Sequence[str], by: Sequence[str], rows: int | None = None):
         self.source, self.keys, self.by = source, list(keys), list(by)
         self._key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
+        self._part = f"struct({', '.join([*keys, '_slice'])})"
         terms = ", ".join(f"{term} AS by{position}" for position, term in enumerate(by))
         self._place = f"struct({self._key_hash} AS key_hash, {terms})"
         self._is_large, self._slice = self._find_slices(source.count() if rows is None else rows)
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to the source, or to rows derived from it."""
+
+        def windows(keys: list[str]) -> dict[str, Column]:
+            return columns(**{name: measure.over(keys, self.by) for name, measure in measures.items()})
+
         if self._slice is None:
-            return df.withColumns(columns(**{name: m.over(self.keys, self.by) for name, m in measures.items()}))
+            return df.withColumns(windows(self.keys))
 
-        sliced = (df if df is self.source else checkpoint(df)).withColumn(
-            "_part", F.struct(*self.keys, self._slice.alias("_slice"))
-        )
-        local = sliced.withColumns(columns(**{name: m.over(["_part"], self.by) for name, m in measures.items()}))
+        sliced = (df if df is self.source else checkpoint(df)).withColumn("_slice", self._slice)
+        local = sliced.withColumns(windows([*self.keys, "_slice"]))
+        carried = F.broadcast(self._other_slices(sliced, measures))
         whole = {name: m.combine(name, f"_far.{name}", local.schema[name].dataType) for name, m in measures.items()}
         return (
-            local.join(F.broadcast(self._other_slices(sliced, measures)), "_part", "left")
+            local.join(carried, F.expr(f"_part = {self._part}"), "left")
             .withColumns(columns(**whole))
-            .drop("_part", "_far")
+            .drop("_slice", "_part", "_far")
         )
 
     def _other_slices(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a large key, the measures over the slices that it continues."""
         totals = (
             sliced.where(self._is_large)
-            .groupBy("_part")
-            .agg(*named(**{name: m.total(self.by) for name, m in measures.items()}))
+            .groupBy(*self.keys, "_slice")
+            .agg(*named(**{name: measure.total(self.by) for name, measure in measures.items()}))
         )
-        keys = [f"_part.{key}" for key in self.keys]
         carried = (
-            f"{Measure(m.function, name, backwards=m.backwards).over(keys, ['_part._slice'])} AS {name}"
-            for name, m in measures.items()
+            f"{replace(measure, value=name, own_row=False).over(self.keys, ['_slice'])} AS {name}"
+            for name, measure in measures.items()
         )
-        return totals.select("_part", *named(_far=f"struct({', '.join(carried)})"))
+        return totals.select(*named(_part=self._part, _far=f"struct({', '.join(carried)})"))
 
     def _find_slices(self, rows: int) -> tuple[str | None, Column | None]:
         """The condition for rows of large keys and each row's slice number; None if no key is large."""

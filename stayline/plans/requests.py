@@ -123,7 +123,7 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     if system.outcomes in tables:
         identity = ["request_seq", "kind"]
         # Narrowing the outcomes first lets a small batch be checked without shuffling all of them.
-        seen = tables[system.outcomes].select(identity).join(log.select(identity), identity, "left_semi")
+        seen = tables[system.outcomes].select(identity).join(requests.select(identity), identity, "left_semi")
         requests = requests.join(seen, identity, "left_anti")
 
     decision = command.decide(tables, requests, **last_ids(tables, command, log))

@@ -24,9 +24,6 @@ from stayline.rooms.bookings import STAY
 from stayline.schema import Tables
 from stayline.session import group_limit
 
-# Filling a lane tests each of its bookings against each of its gaps, so lanes stay well below the group limit.
-LANE_ROWS = 10_000
-
 
 def reassign_double_bookings(tables: Tables, as_of: datetime) -> DataFrame:
     """Each displaced booking with its new room, which is null only if no room of its type can take it.
@@ -45,7 +42,7 @@ def reassign_double_bookings(tables: Tables, as_of: datetime) -> DataFrame:
 
 
 def _find_rooms(rooms: DataFrame, kept: DataFrame, waiting: DataFrame) -> DataFrame:
-    lane_rows = min(LANE_ROWS, group_limit(rooms.sparkSession))
+    lane_rows = group_limit(rooms.sparkSession)
     waiting, num_waiting = checkpoint_counted(waiting)
     free, num_gaps = checkpoint_counted(gaps(rooms, kept, "room_id", *STAY))
     lanes = max(ceil(max(num_waiting, num_gaps) / lane_rows), 1)

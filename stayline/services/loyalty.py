@@ -10,6 +10,7 @@ from stayline.functions.text import match_key
 from stayline.functions.times import month_text, timestamp
 from stayline.operators.components import connected_components
 from stayline.operators.joins import attach
+from stayline.operators.lineage import checkpoint
 from stayline.operators.ordered import ROW_NUMBER, before, running
 from stayline.schema import IS_EARNING, Tables
 from stayline.services.views import SEGMENT_THRESHOLDS, booking_totals, of_known_members
@@ -72,7 +73,7 @@ def member_identity_groups(tables: Tables, placeholder_above: int = 50) -> DataF
         .where(f"holders > 1 AND NOT (is_phone AND holders > {placeholder_above:d})")
     )
     links = attach(contacts, shared, ["contact", "is_phone"], "inner").selectExpr("member_id AS a", "hub AS b")
-    linked = connected_components(links).withColumnRenamed("node", "member_id")
+    linked = checkpoint(connected_components(links).withColumnRenamed("node", "member_id"))
     groups = linked.groupBy("component").agg(*named(lowest="min(member_id)", size="count(*)"))
     return members.join(attach(linked, groups, "component"), "member_id", "left").selectExpr(
         "member_id", "coalesce(lowest, member_id) AS group_id", "coalesce(size, 1) AS group_size"

@@ -1,12 +1,13 @@
 """Each stream run over the backlog in an export folder, against a scratch store, with what it left there."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM, Command, System
+from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM, Command
 from stayline.rooms.changes import APPLY_BOOKING_CHANGES
-from stayline.schema import ROOM_IDS
+from stayline.schema import ROOM_BOOKINGS, ROOM_IDS, ROOM_TABLES, SERVICE_TABLES, Table
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.services.members import UPSERT_MEMBERS
@@ -18,11 +19,11 @@ from stayline.streaming.totals import DAILY_TAKINGS, MEMBER_SPEND, ROOM_OUTLOOK
 
 
 def _run(
-    spark: SparkSession, folder: str, system: System, job: StreamJob, reserve_for: Command | None = None
+    spark: SparkSession, folder: str, tables: Sequence[Table], job: StreamJob, reserve_for: Command | None = None
 ) -> tuple[Snapshot, Snapshot]:
     """The store before and after the stream."""
     backlog = Exports(spark, folder)[job.source.name]
-    store = scratch_store(spark, folder, system.tables)
+    store = scratch_store(spark, folder, tables)
     if reserve_for:
         store = reserve_ids(store, reserve_for, backlog)
     return store, backfill(store, job, backlog)
@@ -30,7 +31,7 @@ def _run(
 
 def stream_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that the accepted calls made."""
-    _, store = _run(spark, folder, ROOM_SYSTEM, jobs.ROOM_BOOKING_CALLS)
+    _, store = _run(spark, folder, ROOM_TABLES, jobs.ROOM_BOOKING_CALLS)
     accepted = store[ROOM_SYSTEM.outcomes].where("accepted").select("request_seq", "booking_id")
     bookings = store["room_bookings"].drop("cancel_reason")
     return accepted.join(bookings, "booking_id").select("request_seq", *bookings.columns)
@@ -38,37 +39,37 @@ def stream_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The takings per day and method."""
-    return _run(spark, folder, ROOM_SYSTEM, jobs.DAILY_PAYMENTS)[1][DAILY_TAKINGS]
+    return _run(spark, folder, [ROOM_BOOKINGS], jobs.DAILY_PAYMENTS)[1][DAILY_TAKINGS]
 
 
 def stream_booking_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows of the applied writes."""
-    old, new = _run(spark, folder, ROOM_SYSTEM, jobs.BOOKING_AUDIT, APPLY_BOOKING_CHANGES)
+    old, new = _run(spark, folder, ROOM_TABLES, jobs.BOOKING_AUDIT, APPLY_BOOKING_CHANGES)
     return new["room_audit"].where(f"audit_id > {old.marks[ROOM_IDS.name]}")
 
 
 def stream_room_outlook(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """Bookings, nights and arrivals for each of the next 30 days."""
-    _, store = _run(spark, folder, ROOM_SYSTEM, jobs.room_outlook(as_of))
+    _, store = _run(spark, folder, [], jobs.room_outlook(as_of))
     return store[ROOM_OUTLOOK].select("stay_date", "num_bookings", "booked_nights", "arrivals")
 
 
 def stream_booking_admission(spark: SparkSession, folder: str) -> DataFrame:
     """The whole service bookings table after admission."""
-    return _run(spark, folder, SERVICE_SYSTEM, jobs.BOOKING_ADMISSION, ADMIT_SERVICE_BOOKINGS)[1]["service_bookings"]
+    return _run(spark, folder, SERVICE_TABLES, jobs.BOOKING_ADMISSION, ADMIT_SERVICE_BOOKINGS)[1]["service_bookings"]
 
 
 def stream_member_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each upsert: inserted, updated, or the reason it was refused."""
-    _, store = _run(spark, folder, SERVICE_SYSTEM, jobs.MEMBER_UPSERTS, UPSERT_MEMBERS)
+    _, store = _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_UPSERTS, UPSERT_MEMBERS)
     return store[SERVICE_SYSTEM.outcomes].selectExpr("request_seq", "coalesce(reason, effect) AS outcome", "member_id")
 
 
 def stream_member_deactivation(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that status changes cancelled."""
-    return _run(spark, folder, SERVICE_SYSTEM, jobs.MEMBER_DEACTIVATION)[1][CANCELLATIONS]
+    return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_DEACTIVATION)[1][CANCELLATIONS]
 
 
 def stream_member_value(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and segment of every member with an item."""
-    return _run(spark, folder, SERVICE_SYSTEM, jobs.MEMBER_VALUE)[1][MEMBER_SPEND]
+    return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_VALUE)[1][MEMBER_SPEND]

@@ -94,6 +94,11 @@ def test_only_strict_json_objects_are_read(spark, tmp_path):
     assert [row.fields for row in parse_lines(dump, [ROOMS]).orderBy("line_id").collect()] == list(map(parse, payloads))
 
 
+def test_a_nested_value_counts_as_its_json_text(spark):
+    dump = spark.createDataFrame([(1, "rooms", '{"a":[1,{"b":2,"c":"]"}],"d":1.50}')], IMPORT_LINES.ddl)
+    assert parse_lines(dump, [ROOMS]).first().fields == {"a": '[1,{"b":2,"c":"]"}]', "d": "1.50"}
+
+
 @pytest.mark.parametrize("table", ENTITY_TABLES, ids=lambda table: table.name)
 def test_typed_load(spark, folder, table):
     expected = []
