@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from stayline.combined import breaches, value
+from stayline.combined import breaches, closing, value
 from stayline.dumps import checks
 from stayline.models import cancellations, demand, members, recommendations
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
@@ -72,6 +72,7 @@ REPORTS = {
         finance.duplicate_payments,
         finance.payment_method_totals,
         history.booking_history,
+        history.bookings_as_of,
         history.booking_pace,
         history.audit_reconciliation,
         lead_times.approx_lead_time_quantiles,
@@ -96,6 +97,7 @@ REPORTS = {
         load.approx_active_members,
         value.combined_member_value,
         breaches.stored_rule_breaches,
+        closing.unclosed_bookings,
         cancellations.cancellation_risk,
         demand.service_demand_forecast,
         recommendations.service_recommendations,
@@ -114,6 +116,7 @@ def streams(as_of: datetime | None = None) -> dict[str, StreamJob]:
         jobs.BOOKING_ADMISSION,
         jobs.MEMBER_UPSERTS,
         jobs.MEMBER_DEACTIVATION,
+        jobs.SERVICE_LOG,
         jobs.MEMBER_VALUE,
     )
     return {job.name: job for job in available}

@@ -138,7 +138,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh_ltv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a numbered load of new bookings and payments into the stored lifetime values."""
-    bookings, payments = read_table(spark, ROOM_BOOKINGS, args.bookings), read_table(spark, ROOM_PAYMENTS, args.payments)
+    bookings = read_table(spark, ROOM_BOOKINGS, args.bookings)
+    payments = read_table(spark, ROOM_PAYMENTS, args.payments)
     fold_into_ltv(open_store(spark, args.store), args.load_no, bookings, payments)
 
 

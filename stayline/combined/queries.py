@@ -1,10 +1,11 @@
 """The jobs that span both systems, over an export folder. Those that write use a new scratch store."""
 
+from collections import ChainMap
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.combined import breaches, rejects, value
+from stayline.combined import breaches, closing, rejects, value
 from stayline.functions.times import month_start, timestamp
 from stayline.plans import publish
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
@@ -18,7 +19,7 @@ def publish_tables(spark: SparkSession, folder: str, as_of: datetime = REPORT_DA
     exports = Exports(spark, folder)
     payments = exports["room_payments"]
     closed = f"(paid_date < {timestamp(month_start(as_of))})"
-    first_load = {table.name: exports[table.name] for table in ENTITY_TABLES} | {"room_payments": payments.where(closed)}
+    first_load = ChainMap({"room_payments": payments.where(closed)}, exports)
     store = publish.publish_tables(scratch_store(spark), first_load)
     store = publish.append_rows(store, "room_payments", payments.where(f"{closed} IS NOT TRUE"))
     names = publish.create_views(store, ROOM_SYSTEM, as_of) + publish.create_views(store, SERVICE_SYSTEM, as_of)
@@ -43,6 +44,11 @@ def stored_rule_breaches(spark: SparkSession, folder: str, as_of: datetime = REP
     return breaches.stored_rule_breaches(Exports(spark, folder), as_of)
 
 
+def unclosed_bookings(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
+    """Find the bookings that are over but still open."""
+    return closing.unclosed_bookings(Exports(spark, folder), as_of)
+
+
 def combined_member_value(spark: SparkSession, folder: str) -> DataFrame:
     """Total each person's value across both systems."""
     return value.combined_member_value(Exports(spark, folder))

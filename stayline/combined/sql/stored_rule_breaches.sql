@@ -8,13 +8,16 @@ SELECT 'room_bookings', booking_id, 'room_not_found' FROM room_bookings ANTI JOI
 UNION ALL
 SELECT 'room_bookings', booking_id, 'bad_interval' FROM room_bookings WHERE end_date <= start_date
 UNION ALL
-SELECT 'room_bookings', booking_id, 'over_capacity' FROM room_bookings JOIN rooms USING (room_id) WHERE num_guests > capacity
+SELECT 'room_bookings', booking_id, 'over_capacity' FROM room_bookings JOIN rooms USING (room_id)
+WHERE num_guests > capacity
 UNION ALL
 SELECT 'room_payments', payment_id, 'booking_not_found' FROM room_payments ANTI JOIN room_bookings USING (booking_id)
 UNION ALL
-SELECT 'service_items', booking_item_id, 'booking_not_found' FROM service_items ANTI JOIN service_bookings USING (booking_id)
+SELECT 'service_items', booking_item_id, 'booking_not_found'
+FROM service_items ANTI JOIN service_bookings USING (booking_id)
 UNION ALL
-SELECT 'service_bookings', booking_id, 'member_not_found' FROM service_bookings ANTI JOIN service_members USING (member_id)
+SELECT 'service_bookings', booking_id, 'member_not_found'
+FROM service_bookings ANTI JOIN service_members USING (member_id)
 UNION ALL
 SELECT 'service_bookings', booking_id, 'bad_interval' FROM service_bookings WHERE start_time >= end_time
 UNION ALL

@@ -40,7 +40,8 @@ def check_range(lines: DataFrame) -> DataFrame:
 
     def describe(_: Table, field: Field) -> dict[str, str] | None:
         text = field_text(field)
-        return {"field_value": text, "breach": f"NOT {read_value(field, text)} {field.bounds}"} if field.bounds else None
+        number = read_value(field, text)
+        return {"field_value": text, "breach": f"NOT {number} {field.bounds}"} if field.bounds else None
 
     return _breaches(cells(lines, describe), "out_of_range")
 

@@ -32,7 +32,8 @@ FEATURES = (
 
 def cancellation_risk(tables: Tables, learn_before: datetime) -> DataFrame:
     """Fit a logistic regression to the earlier stays, and give each later booking its ``risk`` and its label."""
-    bookings = attach(tables["room_bookings"], tables["room_members"].select("member_id", "membership_level"), "member_id")
+    levels = tables["room_members"].select("member_id", "membership_level")
+    bookings = attach(tables["room_bookings"], levels, "member_id")
     bookings = attach(bookings, tables["rooms"].select("room_id", "room_type"), "room_id")
     is_earlier = f"start_date < {timestamp(learn_before)}"
     risk = _fit(bookings.where(f"{is_earlier} AND status IS NOT NULL"))
@@ -51,5 +52,6 @@ def _fit(bookings: DataFrame) -> str:
     model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4).fit(
         training.withColumn("features", array_to_vector("inputs"))
     )
-    terms = " + ".join(f"{float(weight)!r}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), features))
+    slopes = model.coefficients.toArray().tolist()
+    terms = " + ".join(f"{slope!r}D * {feature}" for slope, feature in zip(slopes, features))
     return f"1 / (1 + exp(-({model.intercept!r}D + {terms})))"

@@ -34,7 +34,9 @@ def service_demand_forecast(tables: Tables, first_day: date, days: int = 14, min
     mix = f"sum(bookings * pow(0.5, weeks_ago / {MIX_HALF_LIFE_WEEKS}))"
     keep = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
     overall = named(
-        recent=f"sum(bookings * pow({keep}D, weeks_ago))", weeks=f"(1 - pow({keep}D, max(weeks_ago) + 1)) / (1 - {keep}D)", mix=mix
+        recent=f"sum(bookings * pow({keep}D, weeks_ago))",
+        weeks=f"(1 - pow({keep}D, max(weeks_ago) + 1)) / (1 - {keep}D)",
+        mix=mix,
     )
     scale = past.agg(*overall).selectExpr("try_divide(recent / weeks, mix * mix)").scalar()
     weekdays = past.groupBy(*named(weekday="weekday(day)")).agg(*named(weekday_mix=mix)).withColumn("scale", scale)

@@ -1,13 +1,12 @@
 """Members by behaviour: learned segments and future spend."""
 
 from datetime import datetime
-from math import log
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.numbers import unrounded
+from stayline.functions.numbers import ratio, unrounded
 from stayline.functions.sql import columns, named
 from stayline.functions.times import Period, timestamp
 from stayline.models.clustering import with_cluster
@@ -25,16 +24,18 @@ PRIOR_VISITS = 20
 def member_behaviour_clusters(tables: Tables, as_of: datetime, k: int = 4) -> DataFrame:
     """Segment the members who visited before the report day by recency, frequency and spend."""
     today = timestamp(Period.next_days(as_of, 1).start)
-    figures = dict(recency_days=f"datediff({today}, max(start_time))", num_visits="count(*)", spend=unrounded("sum(booking_total)"))
+    figures = {
+        "recency_days": f"datediff({today}, max(start_time))",
+        "num_visits": "count(*)",
+        "spend": unrounded("sum(booking_total)"),
+    }
     members = checkpoint(
         booking_totals(tables, f"{IS_EARNING} AND start_time < {today}")
         .groupBy("member_id")
         .agg(*named(**figures))
         .join(tables["service_members"].select("member_id"), "member_id", "left_semi")
     )
-    logs = {name: f"log1p(greatest(double({name}), 0))" for name in figures}
-    moments = members.agg(*named(**{name: f"struct(avg({x}), stddev_pop({x}))" for name, x in logs.items()})).first()
-    scaled = (f"({x} - {mean!r}D) / {spread!r}D" if spread else "0D" for x, (mean, spread) in zip(logs.values(), moments))
+    scaled = _standardised(members, [f"log1p(greatest(double({name}), 0))" for name in figures])
     points = members.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     return with_cluster(points, k, maxIter=40, tol=0.005)
 
@@ -45,33 +46,50 @@ def member_spend_forecast(tables: Tables, period: Period) -> DataFrame:
     The prediction is the member's recent visits per day, times the days, times their value per visit.
     Both are shrunk towards the averages that all members show.
     """
+    members = checkpoint(_visit_history(tables, period))
+    # Sums of decimals, unlike doubles, come out the same however the rows are partitioned.
+    averages = named(rate=ratio("sum(recent_visits)", "sum(recent_days)"), value=ratio("sum(spend)", "sum(visits)"))
+    usual = members.agg(*averages).first()
+    rate = _shrunk("recent_visits", "recent_days", usual.rate or 0.0, PRIOR_DAYS)
+    value = _shrunk("spend", "visits", usual.value or 0.0, PRIOR_VISITS)
+    return members.select("member_id", "actual_spend", *named(predicted_spend=f"{rate} * {period.days} * {value}"))
+
+
+def _visit_history(tables: Tables, period: Period) -> DataFrame:
+    """The members who joined before the period, with their record until then and their spend in it."""
     start = timestamp(period.start)
     earlier = f"FILTER (WHERE start_time < {start})"
-    history = (
-        booking_totals(tables, f"{IS_EARNING} AND start_time < {timestamp(period.end)}")
-        .groupBy("member_id")
-        .agg(
-            *named(
-                first_visit=f"min(start_time) {earlier}",
-                visits=f"count(*) {earlier}",
-                recent_visits=f"sum(CAST(pow(0.5, datediff({start}, start_time) / {HALF_LIFE_DAYS}) AS DECIMAL(10, 9))) {earlier}",
-                past_spend=f"sum(greatest(booking_total, 0)) {earlier}",
-                actual_spend=f"sum(booking_total) FILTER (WHERE start_time >= {start})",
-            )
-        )
-    )
-    known_days = f"datediff({start}, least(created_at, first_visit))"
-    recent_days = f"(1 - pow(0.5, {known_days} / {HALF_LIFE_DAYS})) * {HALF_LIFE_DAYS / log(2)}D"
-    members = tables["service_members"].where(f"created_at < {start}").select("member_id", "created_at")
-    members = checkpoint(
-        members.join(history, "member_id", "left").withColumns(columns(recent_days=f"CAST({recent_days} AS DECIMAL(12, 6))"))
+
+    def weight(moment: str) -> str:
+        return f"pow(0.5, datediff({start}, {moment}) / {HALF_LIFE_DAYS})"
+
+    figures = named(
+        first_visit=f"min(start_time) {earlier}",
+        visits=f"count(*) {earlier}",
+        recent_visits=f"sum(CAST({weight('start_time')} AS DECIMAL(10, 9))) {earlier}",
+        spend=f"sum(greatest(booking_total, 0)) {earlier}",
+        actual_spend=f"sum(booking_total) FILTER (WHERE start_time >= {start})",
     )
-    # Sums of decimals, unlike doubles, come out the same however the rows are partitioned.
-    rate, value = members.agg(
-        *named(rate="try_divide(sum(recent_visits), sum(recent_days))", value="try_divide(sum(past_spend), sum(visits))")
-    ).first()
-    own_rate = f"(double(coalesce(recent_visits, 0)) + {PRIOR_DAYS * float(rate or 0)!r}D) / (recent_days + {PRIOR_DAYS})"
-    own_value = f"(double(coalesce(past_spend, 0)) + {PRIOR_VISITS * float(value or 0)!r}D) / (coalesce(visits, 0) + {PRIOR_VISITS})"
-    return members.select(
-        "member_id", *named(actual_spend=unrounded("actual_spend"), predicted_spend=f"{own_rate} * {period.days} * {own_value}")
+    visits = booking_totals(tables, f"{IS_EARNING} AND start_time < {timestamp(period.end)}")
+    # The sum of the weights of all days on which the member could have come.
+    days = f"CAST((1 - {weight('least(created_at, first_visit)')}) * {HALF_LIFE_DAYS} / ln(2) AS DECIMAL(12, 6))"
+    return (
+        tables["service_members"]
+        .where(f"created_at < {start}")
+        .select("member_id", "created_at")
+        .join(visits.groupBy("member_id").agg(*figures), "member_id", "left")
+        .withColumns(columns(recent_days=days, actual_spend=unrounded("actual_spend")))
     )
+
+
+def _shrunk(total: str, units: str, usual: float, prior_units: int) -> str:
+    """``total / units`` after adding some units of the usual value."""
+    return f"((double(coalesce({total}, 0)) + {usual * prior_units!r}D) / (coalesce({units}, 0) + {prior_units}))"
+
+
+def _standardised(rows: DataFrame, values: list[str]) -> list[str]:
+    """Each expression scaled to mean 0 and variance 1 over the rows; 0 if it is constant."""
+    moments = rows.selectExpr(*(f"struct(avg({value}), stddev_pop({value}))" for value in values)).first()
+    return [
+        f"({value} - {mean!r}D) / {spread!r}D" if spread else "0D" for value, (mean, spread) in zip(values, moments)
+    ]

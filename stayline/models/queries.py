@@ -24,7 +24,9 @@ def service_demand_forecast(spark: SparkSession, folder: str, first_day: date =
     return demand.service_demand_forecast(Exports(spark, folder), first_day)
 
 
-def service_recommendations(spark: SparkSession, folder: str, learn_before: datetime = RECOMMENDATION_CUTOFF) -> DataFrame:
+def service_recommendations(
+    spark: SparkSession, folder: str, learn_before: datetime = RECOMMENDATION_CUTOFF
+) -> DataFrame:
     """Recommend five new services to each member."""
     return recommendations.service_recommendations(Exports(spark, folder), learn_before)
 

@@ -44,7 +44,8 @@ def service_recommendations(tables: Tables, learn_before: datetime, picks: int =
     ranking = running(scores, ["cluster_no"], ["-score", "service_name"], place=ROW_NUMBER)
 
     wanted = members.selectExpr("member_id", "cluster_no", f"explode(sequence(1L, used + {picks:d})) AS place")
-    unused = attach(wanted, ranking, ["place", "cluster_no"], "inner").join(uses, ["member_id", "service_name"], "left_anti")
+    shortlist = attach(wanted, ranking, ["place", "cluster_no"], "inner")
+    unused = shortlist.join(uses, ["member_id", "service_name"], "left_anti")
     return unused.selectExpr(
         "member_id", "row_number() OVER (PARTITION BY member_id ORDER BY place) AS pick_no", "service_name", "score"
     ).where(f"pick_no <= {picks:d}")

@@ -47,7 +47,8 @@ def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
             .where(f"baskets >= {needed}")
         )
 
-    singles = _extend(baskets.where(f"NOT {is_wide}").selectExpr("slice(content, 1, 0) AS items", "content AS rest", "copies"))
+    narrow = baskets.where(f"NOT {is_wide}")
+    singles = _extend(narrow.selectExpr("slice(content, 1, 0) AS items", "content AS rest", "copies"))
     proposed_pairs = _extend(singles.hint("rebalance"))
     pairs = checkpoint(confirmed(proposed_pairs))
     triples = confirmed(_extend(attach(proposed_pairs, pairs.select("items"), "items", "left_semi")))

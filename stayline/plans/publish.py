@@ -17,8 +17,14 @@ from stayline.sources.store import Snapshot, Update
 
 def views(tables: Tables, system: System, as_of: datetime) -> dict[str, DataFrame]:
     if system is ROOM_SYSTEM:
-        return {"member_ltv": room_views.member_ltv(tables), "room_type_outlook": room_views.room_type_outlook(tables, as_of)}
-    return {"booking_overview": service_views.booking_overview(tables), "member_value": service_views.member_value(tables)}
+        return {
+            "member_ltv": room_views.member_ltv(tables),
+            "room_type_outlook": room_views.room_type_outlook(tables, as_of),
+        }
+    return {
+        "booking_overview": service_views.booking_overview(tables),
+        "member_value": service_views.member_value(tables),
+    }
 
 
 def management_reports(tables: Tables, system: System, as_of: datetime) -> dict[str, DataFrame]:
@@ -44,12 +50,12 @@ def create_views(tables: Tables, system: System, as_of: datetime) -> list[str]:
 def publish_tables(store: Snapshot, source: Tables) -> Snapshot:
     """Replace the tables of both systems, all at once, by copies of the source's."""
     copies = {table.name: source[table.name] for table in ENTITY_TABLES}
-    return store.commit(Update(replace=copies, drop=ROOM_SYSTEM.records + SERVICE_SYSTEM.records))
+    return store.commit(Update(replace=copies, drop=ROOM_SYSTEM.belongings(store) + SERVICE_SYSTEM.belongings(store)))
 
 
 def link_tables(store: Snapshot, exports: Exports) -> Snapshot:
     """Replace the tables of both systems by exported ones, which stay where they are."""
-    return store.link(exports, ENTITY_TABLES, drop=ROOM_SYSTEM.records + SERVICE_SYSTEM.records)
+    return store.link(exports, ENTITY_TABLES, drop=ROOM_SYSTEM.belongings(store) + SERVICE_SYSTEM.belongings(store))
 
 
 def append_rows(store: Snapshot, name: str, rows: DataFrame) -> Snapshot:

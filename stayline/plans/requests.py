@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from stayline.errors import ROOM_ERRORS, SERVICE_ERRORS, Catalogue, raise_first, with_errors
 from stayline.functions.sql import columns, named, one_of, quote
 from stayline.operators.joins import stack
-from stayline.schema import COUNTER_OF, ROOM_TABLES, SERVICE_TABLES, Counter, Table
+from stayline.schema import ROOM_TABLES, SERVICE_TABLES, Counter, Table
 from stayline.sources.store import Snapshot, Update
 
 
@@ -37,15 +37,9 @@ class System:
     def quarantine(self) -> str:
         return f"{self.name}_quarantine"
 
-    @property
-    def cancellations(self) -> str:
-        return f"{self.name}_cancellations"
-
-    @property
-    def records(self) -> tuple[str, ...]:
-        """The tables and counters that lose their meaning when the system's tables are replaced."""
-        counters = {COUNTER_OF[table.name].name for table in self.tables if table.name in COUNTER_OF}
-        return (self.outcomes, self.rejects, self.quarantine, self.cancellations, *counters)
+    def belongings(self, store: Snapshot) -> tuple[str, ...]:
+        """The store's tables and counters that go when the system is set up anew. They all carry its name."""
+        return tuple(name for name in (*store, *store.marks) if name.startswith(f"{self.name}_"))
 
 
 ROOM_SYSTEM = System("room", ROOM_TABLES, ROOM_ERRORS)
@@ -90,7 +84,8 @@ def as_requests(log: DataFrame) -> DataFrame:
     """
     if "kind" in log.columns:
         return log.withColumnRenamed("reason", "cancellation_reason")
-    return log.withColumns(columns(kind="'WRITE'", status="nullif(status, '')", cancel_reason="nullif(cancel_reason, '')"))
+    texts = {name: f"nullif({name}, '')" for name in ("status", "cancel_reason")}
+    return log.withColumns(columns(kind="'WRITE'", **texts))
 
 
 def distinct_requests(log: DataFrame, *kinds: str) -> DataFrame:
@@ -119,13 +114,7 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     """
     system = command.system
     log = stack(map(as_requests, logs))
-    requests = distinct_requests(log, *command.kinds)
-    if system.outcomes in tables:
-        identity = ["request_seq", "kind"]
-        # Narrowing the outcomes first lets a small batch be checked without shuffling all of them.
-        seen = tables[system.outcomes].select(identity).join(requests.select(identity), identity, "left_semi")
-        requests = requests.join(seen, identity, "left_anti")
-
+    requests = _unseen(distinct_requests(log, *command.kinds), tables, system)
     decision = command.decide(tables, requests, **last_ids(tables, command, log))
     verdicts = with_errors(decision.verdicts, system.errors)
     request = f"to_json(struct({', '.join(log.columns)}))"
@@ -134,10 +123,23 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     )
     if strict:
         raise_first(rejects)
+    record = Update(append={system.outcomes: _outcomes(verdicts), system.rejects: rejects})
+    return Applied(verdicts, tables.commit(decision.update | record))
+
+
+def _unseen(requests: DataFrame, tables: Snapshot, system: System) -> DataFrame:
+    if system.outcomes not in tables:
+        return requests
+    identity = ["request_seq", "kind"]
+    # Narrowing the outcomes first lets a small batch be checked without shuffling all of them.
+    seen = tables[system.outcomes].select(identity).join(requests.select(identity), identity, "left_semi")
+    return requests.join(seen, identity, "left_anti")
+
+
+def _outcomes(verdicts: DataFrame) -> DataFrame:
+    """The verdicts in the one schema that all commands share."""
     optional = {"member_id": "BIGINT", "booking_id": "BIGINT", "payment_id": "BIGINT", "effect": "STRING"}
-    outcomes = verdicts.selectExpr(
-        *("request_seq", "request_ts", "kind", "accepted", "error_code", "reason"),
-        *(name if name in verdicts.columns else f"CAST(NULL AS {as_type}) AS {name}" for name, as_type in optional.items()),
+    absent = {name: f"CAST(NULL AS {as_type})" for name, as_type in optional.items() if name not in verdicts.columns}
+    return verdicts.withColumns(columns(**absent)).select(
+        "request_seq", "request_ts", "kind", "accepted", "error_code", "reason", *optional
     )
-    record = Update(append={system.outcomes: outcomes, system.rejects: rejects})
-    return Applied(verdicts, tables.commit(decision.update | record))

@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from stayline.functions.numbers import cents, rounded_ratio
 from stayline.functions.sql import columns, named
-from stayline.functions.times import Period, as_days, seconds_between
+from stayline.functions.times import SECONDS_PER_DAY, Period, as_days, seconds_between
 from stayline.operators.intervals import count_overlaps, gaps, with_islands
 from stayline.operators.joins import attach
 from stayline.operators.lineage import checkpoint
 from stayline.operators.spans import summarise_spans
-from stayline.rooms.bookings import STAY
+from stayline.rooms.bookings import STAY, judge_bookings, stored_holds
 from stayline.schema import IS_HOLDING, Tables
 
 REAL_STAY = f"{IS_HOLDING} AND end_date > start_date"
@@ -61,19 +62,21 @@ def search_gaps(stays: DataFrame, free: DataFrame, keys: list[str], **measures:
     Stays are never paired with rooms. A stay is looked up once per capacity that would do, of which a
     two-digit column has few. Stays for which no capacity would do are left out.
     """
-    capacities = free.select(*keys, "capacity").distinct()
-    probes = attach(stays, capacities, keys, "inner", "capacity >= num_guests")
-    spans = free.selectExpr(*keys, "capacity", "last_start AS since", "gap_end AS until", "gap_start AS level", *measures)
+    group = [*keys, "capacity"]
+    probes = attach(stays, free.select(group).distinct(), keys, "inner", "capacity >= num_guests")
+    spans = free.selectExpr(*group, "last_start AS since", "gap_end AS until", "gap_start AS level", *measures)
+    # Spans match strictly, so the stay is shortened at both ends to let it fill a gap exactly.
     tick = "INTERVAL 1 MICROSECOND"
-    found = summarise_spans(probes, spans, [*keys, "capacity"], f"end_date - {tick}", f"start_date + {tick}", **measures)
+    found = summarise_spans(probes, spans, group, at=f"end_date - {tick}", below=f"start_date + {tick}", **measures)
     return found.groupBy(stays.columns).agg(*named(**{name: f"{how}({name})" for name, how in measures.items()}))
 
 
 def room_alternatives(tables: Tables, requests: DataFrame) -> DataFrame:
     """For each sound request whose room is taken: how many rooms of its type would do, and the cheapest."""
     rooms = tables["rooms"]
-    sound = requests.where("end_date > start_date AND num_guests >= 1").select("request_seq", "room_id", *STAY, "num_guests")
-    sound = attach(sound, rooms.select("room_id", "room_type"), "room_id", "inner")
+    sound = requests.where("end_date > start_date AND num_guests >= 1")
+    types = rooms.select("room_id", "room_type")
+    sound = attach(sound.select("request_seq", "room_id", *STAY, "num_guests"), types, "room_id", "inner")
     blocked = checkpoint(room_conflicts(tables, sound).where("overlap_count > 0"))
 
     free = gaps(rooms, tables["room_bookings"].where(IS_HOLDING), "room_id", *STAY)
@@ -87,3 +90,24 @@ def room_alternatives(tables: Tables, requests: DataFrame) -> DataFrame:
         "best.room_id AS best_room_id",
         "best.base_rate AS best_rate",
     )
+
+
+def turned_away_demand(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Sound booking calls per room type and week of arrival, and the business lost because the room was taken.
+
+    The calls are judged in order, as ``create_bookings`` would, but nothing is booked.
+    """
+    verdicts = judge_bookings(tables, requests, stored_holds(tables))
+    sound = verdicts.where("(reason IS NULL OR reason = 'room_unavailable') AND num_guests BETWEEN 1 AND 10")
+    lost_seconds = f"nvl2(reason, {seconds_between(*STAY)}, 0)"
+    figures = named(
+        num_calls="count(*)",
+        turned_away="count(reason)",
+        lost_nights=as_days(f"sum({lost_seconds})"),
+        lost_revenue=cents(rounded_ratio(f"sum(base_rate * {lost_seconds})", str(SECONDS_PER_DAY), 2)),
+    )
+    return (
+        attach(sound, tables["rooms"].select("room_id", "room_type", "base_rate"), "room_id")
+        .groupBy("room_type", *named(arrival_week="trunc(start_date, 'WEEK')"))
+        .agg(*figures)
+    )

@@ -17,6 +17,10 @@ STAY = ("start_date", "end_date")
 IDS_PER_BOOKING = 2
 
 
+def stored_holds(tables: Tables) -> DataFrame:
+    return holds(tables["room_bookings"].where(IS_HOLDING), "room_id", during=STAY)
+
+
 def judge_bookings(tables: Tables, requests: DataFrame, taken: DataFrame) -> DataFrame:
     """Give each call the ``reason`` of its first failed check. ``taken`` are the holds on the rooms.
 
@@ -62,8 +66,7 @@ def new_bookings(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def create_bookings(tables: Tables, requests: DataFrame, room_ids: int) -> Decision:
     """Admit booking calls in order. Each accepted one becomes a CONFIRMED booking with an audit row."""
-    taken = holds(tables["room_bookings"].where(IS_HOLDING), "room_id", during=STAY)
-    verdicts = judge_bookings(tables, requests, taken)
+    verdicts = judge_bookings(tables, requests, stored_holds(tables))
     verdicts, room_ids = draw_ids(verdicts, ["request_seq"], f"nvl2(reason, 0, {IDS_PER_BOOKING})", room_ids)
     verdicts = verdicts.withColumns(columns(booking_id="drawn_id - 1"))
     bookings, audit = new_bookings(verdicts.where("reason IS NULL"))

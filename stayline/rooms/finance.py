@@ -30,19 +30,20 @@ def daily_room_performance(tables: Tables) -> DataFrame:
     """
     rooms = tables["rooms"].select("room_id", "room_type")
     bookings = tables["room_bookings"].where(f"{COUNTS_AS_REVENUE} AND end_date > start_date")
-    stays = attach(with_payments(bookings, tables["room_payments"]), rooms, "room_id", "inner").withColumns(
-        columns(first_day="date(start_date)", last_day=last_day_of("end_date"), rate=ratio("paid", seconds_between(*STAY)))
-    )
+    stays = attach(with_payments(bookings, tables["room_payments"]), rooms, "room_id", "inner")
+    rate = ratio("paid", seconds_between(*STAY))
+    stays = stays.withColumns(columns(first_day="date(start_date)", last_day=last_day_of("end_date"), rate=rate))
     seconds = {"first": seconds_on("first_day", *STAY), "last": seconds_on("last_day", *STAY), "whole": SECONDS_PER_DAY}
     sums = {
         f"on_{day}": f"struct(double(sum({length})) AS seconds, sum({length} * rate) AS revenue)"
         for day, length in seconds.items()
     }
+    share = "CASE stay_date WHEN first_day THEN on_first WHEN last_day THEN on_last ELSE on_whole END"
     per_day = (
         stays.groupBy("room_type", "first_day", "last_day")
         .agg(*named(**sums))
         .withColumns(columns(stay_date="explode(sequence(first_day, last_day))"))
-        .withColumns(columns(share="CASE stay_date WHEN first_day THEN on_first WHEN last_day THEN on_last ELSE on_whole END"))
+        .withColumns(columns(share=share))
         .groupBy("room_type", "stay_date")
         .agg(*named(booked_nights=as_days("sum(share.seconds)"), revenue="sum(share.revenue)"))
     )

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import columns, named, one_of
-from stayline.functions.times import as_days, midnight, seconds_between
+from stayline.functions.times import as_days, midnight, seconds_between, timestamp
 from stayline.operators.ordered import Ordering, after, before, through
 from stayline.schema import HOLDING_STATUSES, Tables
 from stayline.sources.store import Snapshot, Update
 
-BOOKING_HISTORY = "booking_history"
+BOOKING_HISTORY = "room_booking_history"
 
 # An audit row after which its booking holds a room for some time.
 LEAVES_ROOM_HELD = f"action <> 'DELETE' AND {one_of('new_status', HOLDING_STATUSES)} AND new_end_date > new_start_date"
@@ -50,6 +50,13 @@ def publish_booking_history(store: Snapshot) -> Snapshot:
     return store.commit(Update(replace={BOOKING_HISTORY: booking_history(store)}))
 
 
+def bookings_as_of(tables: Tables, as_of: datetime) -> DataFrame:
+    """The version of each booking that was valid at a past moment. One without a time counts from the start."""
+    moment = timestamp(as_of)
+    is_valid = f"(valid_from <= {moment}) IS NOT FALSE AND (is_current OR valid_to > {moment})"
+    return booking_history(tables).where(is_valid).select("booking_id", "status", "start_date", "end_date")
+
+
 def booking_pace(tables: Tables, since: datetime, as_of: datetime, days: int = 30) -> DataFrame:
     """How the coming days stood on the first of each month, and how many of those bookings fell through."""
     months = (as_of.year - since.year) * 12 + as_of.month - since.month + 1

@@ -19,6 +19,7 @@ from stayline.sources.text import write_report
 
 OCCUPANCY_PERIOD = Period(datetime(2025, 9, 1), datetime(2025, 9, 30))
 PACE_SINCE = datetime(2024, 1, 1)
+LAST_QUARTER_END = datetime(2025, 7, 1)
 LAST_LTV_LOAD = datetime(2025, 8, 1)
 
 _OUTCOME = ("request_seq", "accepted", "error_code", "reason", "booking_id")
@@ -76,6 +77,12 @@ def room_alternatives(spark: SparkSession, folder: str) -> DataFrame:
     return availability.room_alternatives(tables, distinct_requests(tables["room_requests"], "BOOK"))
 
 
+def turned_away_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Total the booking calls that would find their room taken."""
+    tables = Exports(spark, folder)
+    return availability.turned_away_demand(tables, distinct_requests(tables["room_requests"], "BOOK"))
+
+
 def room_free_gaps(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """List the free stretches of every room in the next 30 days."""
     return availability.room_free_gaps(Exports(spark, folder), as_of)
@@ -135,7 +142,8 @@ def period_occupancy(spark: SparkSession, folder: str, period: Period = OCCUPANC
 
 def occupancy_report_lines(spark: SparkSession, folder: str, period: Period = OCCUPANCY_PERIOD) -> DataFrame:
     """Print a period's occupancy summary to text files and return its lines."""
-    return write_report(reports.occupancy_report_lines(Exports(spark, folder), period), scratch_folder(spark, "report"))
+    lines = reports.occupancy_report_lines(Exports(spark, folder), period)
+    return write_report(lines, scratch_folder(spark, "report"))
 
 
 def member_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +158,8 @@ def member_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_statement_lines(spark: SparkSession, folder: str, member_id: int | None = None) -> DataFrame:
     """Print one member's statement, or all, to text files and return the lines."""
-    return write_report(reports.member_statement_lines(Exports(spark, folder), member_id), scratch_folder(spark, "report"))
+    lines = reports.member_statement_lines(Exports(spark, folder), member_id)
+    return write_report(lines, scratch_folder(spark, "report"))
 
 
 def daily_room_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +187,11 @@ def booking_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.publish_booking_history(scratch_store(spark, folder, ROOM_TABLES))[history.BOOKING_HISTORY]
 
 
+def bookings_as_of(spark: SparkSession, folder: str, moment: datetime = LAST_QUARTER_END) -> DataFrame:
+    """Rebuild the bookings as they stood at a past moment."""
+    return history.bookings_as_of(Exports(spark, folder), moment)
+
+
 def booking_pace(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """Rebuild the 30-day outlook as it stood at the start of each month."""
     return history.booking_pace(Exports(spark, folder), PACE_SINCE, as_of)

@@ -9,7 +9,7 @@ from datetime import datetime
 from itertools import count
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from stayline.functions.sql import columns, named
 from stayline.functions.times import micros, timestamp
@@ -32,7 +32,8 @@ def reassign_double_bookings(tables: Tables, as_of: datetime) -> DataFrame:
     """
     rooms = tables["rooms"].select("room_id", "room_type", "capacity")
     stays = tables["room_bookings"].where(f"{REAL_STAY} AND end_date > {timestamp(as_of)}")
-    stays = attach(stays.select("booking_id", "room_id", *STAY, "num_guests"), rooms.drop("capacity"), "room_id", "inner")
+    stays = stays.select("booking_id", "room_id", *STAY, "num_guests")
+    stays = attach(stays, rooms.drop("capacity"), "room_id", "inner")
     blocked = checkpoint(blocked_claims(claims(stays, "booking_id", "room_id", STAY)).selectExpr("seq AS booking_id"))
     displaced = stays.join(blocked, "booking_id", "left_semi")
     moves = _find_rooms(rooms, stays.join(blocked, "booking_id", "left_anti"), displaced.drop("room_id"))
@@ -79,11 +80,14 @@ def _with_fitting_lane(waiting: DataFrame, free: DataFrame, areas: int, attempt:
 
 
 def _fill_lanes(bookings: DataFrame, free: DataFrame) -> DataFrame:
-    lane = ["room_type", "lane"]
-    stays = bookings.select(*lane, *named(id="booking_id", size="num_guests", start=micros("start_date"), end=micros("end_date")))
-    endless = 2**63 - 1
-    start, end = f"coalesce({micros('gap_start')}, -{endless})", f"coalesce({micros('gap_end')}, {endless})"
-    openings = free.select(*lane, *named(id="room_id", size="capacity", start=start, end=end))
-    return stays.groupBy(lane).cogroup(openings.groupBy(lane)).applyInArrow(in_task.fill_gaps, "item BIGINT, host BIGINT").toDF(
-        "booking_id", "room_id"
+    def by_lane(rows: DataFrame, key: str, size: str, start: str, end: str) -> GroupedData:
+        endless = 2**63 - 1
+        bounds = named(start=f"coalesce({micros(start)}, -{endless})", end=f"coalesce({micros(end)}, {endless})")
+        return rows.select("room_type", "lane", *named(id=key, size=size), *bounds).groupBy("room_type", "lane")
+
+    return (
+        by_lane(bookings, "booking_id", "num_guests", *STAY)
+        .cogroup(by_lane(free, "room_id", "capacity", "gap_start", "gap_end"))
+        .applyInArrow(in_task.fill_gaps, "item BIGINT, host BIGINT")
+        .toDF("booking_id", "room_id")
     )

@@ -10,10 +10,10 @@ from stayline.plans.totals import add_to_totals
 from stayline.rooms.views import COUNTS_AS_REVENUE
 from stayline.sources.store import Snapshot, Update
 
-LTV = "member_ltv_totals"
+LTV = "room_member_ltv"
 # Whose revenue a later payment adds to, and payments that arrived before their booking.
-_LOADED_BOOKINGS = "member_ltv_bookings"
-_WAITING_PAYMENTS = "member_ltv_waiting_payments"
+_LOADED_BOOKINGS = "room_member_ltv_bookings"
+_WAITING_PAYMENTS = "room_member_ltv_waiting_payments"
 
 
 def fold_into_ltv(store: Snapshot, load_no: int, bookings: DataFrame, payments: DataFrame) -> Snapshot:
@@ -64,7 +64,9 @@ def stored_ltv(store: Snapshot, members: DataFrame) -> DataFrame:
 
 def ltv_changes(old: Snapshot, new: Snapshot, members: DataFrame) -> DataFrame:
     """The members whose bookings or revenue differ between two versions of the store."""
-    previous = stored_ltv(old, members).selectExpr("member_id", "total_bookings AS old_bookings", "total_revenue AS old_revenue")
+    previous = stored_ltv(old, members).selectExpr(
+        "member_id", "total_bookings AS old_bookings", "total_revenue AS old_revenue"
+    )
     return previous.join(stored_ltv(new, members), "member_id").where(
         "total_bookings <> old_bookings OR total_revenue <> old_revenue"
     )

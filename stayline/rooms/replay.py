@@ -28,18 +28,20 @@ def replay_room_logs(tables: Tables, requests: DataFrame, room_ids: int) -> Deci
     Should the two logs share a ``request_seq``, the direct write goes first.
     """
     requests = checkpoint(requests)
-    writes, payments = _judge_writes_and_payments(tables, requests.where("kind = 'WRITE'"), requests.where("kind = 'PAY'"))
-    calls = judge_bookings(tables, requests.where("kind = 'BOOK'"), _holds(tables, writes.where("reason IS NULL")))
+    writes, payments, calls = _by_kind(requests)
+    writes, payments = _judge_writes_and_payments(tables, writes, payments)
+    calls = judge_bookings(tables, calls, _holds(tables, writes.where("reason IS NULL")))
 
-    wanted = f"nvl2(reason, 0, CASE kind WHEN 'BOOK' THEN {IDS_PER_BOOKING} WHEN 'WRITE' THEN {IDS_PER_WRITE} ELSE 1 END)"
-    verdicts, room_ids = draw_ids(stack([writes, payments, calls]), ["request_seq", "kind <> 'WRITE'"], wanted, room_ids)
+    verdicts = stack([writes, payments, calls])
+    wanted = f"CASE kind WHEN 'BOOK' THEN {IDS_PER_BOOKING} WHEN 'WRITE' THEN {IDS_PER_WRITE} ELSE 1 END"
+    verdicts, room_ids = draw_ids(verdicts, ["request_seq", "kind <> 'WRITE'"], f"nvl2(reason, 0, {wanted})", room_ids)
     verdicts = verdicts.withColumns(
         columns(
             booking_id="coalesce(IF(kind = 'BOOK', NULL, booking_id), drawn_id - 1)",
             payment_id="IF(kind = 'PAY', drawn_id, NULL)",
         )
     )
-    applied, paid, booked = (verdicts.where(f"reason IS NULL AND kind = '{kind}'") for kind in ("WRITE", "PAY", "BOOK"))
+    applied, paid, booked = _by_kind(verdicts.where("reason IS NULL"))
     bookings, audit = new_bookings(booked)
     update = Update(
         merge={"room_bookings": stack([written_bookings(applied), bookings])},
@@ -49,6 +51,10 @@ def replay_room_logs(tables: Tables, requests: DataFrame, room_ids: int) -> Deci
     return Decision(verdicts, update)
 
 
+def _by_kind(requests: DataFrame) -> list[DataFrame]:
+    return [requests.where(f"kind = '{kind}'") for kind in ("WRITE", "PAY", "BOOK")]
+
+
 def _judge_writes_and_payments(tables: Tables, writes: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two passes suffice: ignoring the new payments is right up to a booking's first one, and finds it."""
     bookings = tables["room_bookings"]

@@ -11,7 +11,8 @@ WITH dates AS (
     GROUP BY booking_id
 ), held AS (
     FROM states JOIN fates USING (booking_id)
-    WHERE action <> 'DELETE' AND new_status IN ('CONFIRMED', 'CHECKED_IN') AND new_end_date > new_start_date AND seconds > 0
+    WHERE action <> 'DELETE'
+        AND new_status IN ('CONFIRMED', 'CHECKED_IN') AND new_end_date > new_start_date AND seconds > 0
 )
 SELECT day::DATE AS as_of_date, count(booking_id) AS num_bookings, coalesce(sum(seconds), 0) / 86400 AS booked_nights,
     count(*) FILTER (lost) AS later_cancelled

@@ -9,7 +9,8 @@ WITH RECURSIVE stays AS (
     UNION
     SELECT linked.booking_id, clashes.other_id FROM linked JOIN clashes ON clashes.booking_id = linked.other_id
 )
-SELECT linked.booking_id, room_id, (SELECT count(*) FROM clashes c WHERE c.booking_id = linked.booking_id) AS overlap_count,
+SELECT linked.booking_id, room_id,
+    (SELECT count(*) FROM clashes c WHERE c.booking_id = linked.booking_id) AS overlap_count,
     min(other_id) AS group_id, count(*) AS group_size, min(start_date) AS group_start, max(end_date) AS group_end
 FROM linked JOIN stays ON stays.booking_id = other_id
 GROUP BY linked.booking_id, room_id

@@ -1,5 +1,6 @@
 WITH spaced AS (
-    SELECT *, row_number() OVER alike AS place, date_diff('second', lag(paid_date) OVER alike, paid_date) AS seconds_after
+    SELECT *, row_number() OVER alike AS place,
+        date_diff('second', lag(paid_date) OVER alike, paid_date) AS seconds_after
     FROM room_payments
     WHERE amount > 0 AND paid_date IS NOT NULL
     WINDOW alike AS (PARTITION BY booking_id, amount, method ORDER BY paid_date, payment_id)

@@ -14,7 +14,7 @@ from stayline.services.bookings import written_bookings
 from stayline.sources.store import Update
 
 # Every cancellation with the request that caused it.
-CANCELLATIONS = SERVICE_SYSTEM.cancellations
+CANCELLATIONS = "service_cancellations"
 BEFORE_ALL_REQUESTS = f"{-(2**63)}L"
 
 REQUESTED_REASON = "coalesce(nullif(cancellation_reason, ''), 'Cancelled by user')"

@@ -42,6 +42,7 @@ def approx_active_members(tables: Tables, days: int = 30) -> DataFrame:
 
     Each day is sketched once; only the sketches are copied into the windows that they belong to.
     """
+    estimate = "hll_sketch_estimate(hll_union_agg(members))"
     return (
         tables["service_bookings"]
         .where(IS_EARNING)
@@ -49,7 +50,7 @@ def approx_active_members(tables: Tables, days: int = 30) -> DataFrame:
         .agg(*named(bookings="count(*)", members=f"hll_sketch_agg(member_id, {SKETCH_BITS})"))
         .withColumns(columns(age=f"explode(sequence(0, {days - 1:d}))"))
         .groupBy(*named(activity_date="day + age"))
-        .agg(*named(num_bookings="sum(bookings)", active_members="hll_sketch_estimate(hll_union_agg(members))", newest="min(age)"))
+        .agg(*named(num_bookings="sum(bookings)", active_members=estimate, newest="min(age)"))
         .where("newest = 0")
         .drop("newest")
     )

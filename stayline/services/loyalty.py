@@ -19,9 +19,10 @@ from stayline.services.views import SEGMENT_THRESHOLDS, booking_totals, of_known
 def segment_milestones(tables: Tables) -> DataFrame:
     """The booking with which each member's running spend, over all statuses, first reached each segment."""
     bookings = booking_totals(tables).select("member_id", "start_time", "booking_id", "booking_total")
-    totals = running(
-        bookings, ["member_id"], ["start_time", "booking_id"], booking_no=ROW_NUMBER, earlier=before("sum", "booking_total")
-    ).withColumns(columns(spend_so_far=unrounded(f"{unrounded('earlier')} + booking_total")))
+    order = ["start_time", "booking_id"]
+    totals = running(bookings, ["member_id"], order, booking_no=ROW_NUMBER, earlier=before("sum", "booking_total"))
+    totals = totals.withColumns(columns(spend_so_far=unrounded(f"{unrounded('earlier')} + booking_total")))
+    milestone = "struct(booking_id, start_time AS reached_at, booking_no, spend_so_far)"
     crossed = ", ".join(
         f"IF(spend_so_far {threshold} AND NOT earlier {threshold}, '{segment}', NULL)"
         for segment, threshold in SEGMENT_THRESHOLDS.items()
@@ -31,7 +32,7 @@ def segment_milestones(tables: Tables) -> DataFrame:
         totals.withColumns(columns(value_segment=f"explode(array({crossed}))"))
         .where("value_segment IS NOT NULL")
         .groupBy("member_id", "value_segment")
-        .agg(*named(milestone="min_by(struct(booking_id, start_time AS reached_at, booking_no, spend_so_far), booking_no)"))
+        .agg(*named(milestone=f"min_by({milestone}, booking_no)"))
     )
     return of_known_members(first_crossings, tables).select("member_id", "value_segment", "milestone.*")
 
@@ -52,7 +53,12 @@ def member_cohort_retention(tables: Tables, as_of: datetime) -> DataFrame:
         .agg(*named(active_members="count(*)", revenue=unrounded("sum(spend)")))
         .withColumns(columns(cohort_size="max(active_members) OVER (PARTITION BY cohort_month)"))
         .selectExpr(
-            "cohort_month", "months_since", "cohort_size", "active_members", "revenue", "active_members / cohort_size AS retention"
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "active_members",
+            "revenue",
+            "active_members / cohort_size AS retention",
         )
     )
 

@@ -70,9 +70,8 @@ def written_members(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The members as the accepted requests leave them. An upsert without a phone erases the old one."""
     details = f"struct({', '.join(_DETAILS)})"
     stored = members.selectExpr("member_id", f"{details} AS details", "status", "created_at", "updated_at")
-    writes = verdicts.where("reason IS NULL").select(
-        "request_seq", "member_id", "status", *named(details=f"IF(kind = 'UPSERT', {details}, NULL)", updated_at="request_ts")
-    )
+    values = named(details=f"IF(kind = 'UPSERT', {details}, NULL)", updated_at="request_ts")
+    writes = verdicts.where("reason IS NULL").select("request_seq", "member_id", "status", *values)
     return overlay(stored, writes, "request_seq", created_at="updated_at").select(
         "member_id", "details.*", "status", "created_at", "updated_at"
     )

@@ -34,7 +34,9 @@ def admit_service_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the cancellation requests and return the outcome of each, with what was stored for it."""
-    stored = named(cancellation_reason=f"IF(accepted, {REQUESTED_REASON}, NULL)", updated_at="IF(accepted, request_ts, NULL)")
+    stored = named(
+        cancellation_reason=f"IF(accepted, {REQUESTED_REASON}, NULL)", updated_at="IF(accepted, request_ts, NULL)"
+    )
     return _apply(spark, folder, CANCEL_BOOKINGS).verdicts.select(*_OUTCOME, *stored)
 
 
@@ -101,7 +103,8 @@ def member_activity_items(spark: SparkSession, folder: str, period: Period = ACT
 
 def member_activity_lines(spark: SparkSession, folder: str, period: Period = ACTIVITY_PERIOD) -> DataFrame:
     """Print a period's activity report to text files and return its lines."""
-    return write_report(reports.member_activity_lines(Exports(spark, folder), period), scratch_folder(spark, "report"))
+    lines = reports.member_activity_lines(Exports(spark, folder), period)
+    return write_report(lines, scratch_folder(spark, "report"))
 
 
 def monthly_revenue(spark: SparkSession, folder: str, year: int = REPORT_DATE.year) -> DataFrame:
@@ -116,7 +119,8 @@ def monthly_top_members(spark: SparkSession, folder: str, year: int = REPORT_DAT
 
 def monthly_revenue_lines(spark: SparkSession, folder: str, year: int = REPORT_DATE.year) -> DataFrame:
     """Print a year's revenue report to text files and return its lines."""
-    return write_report(reports.monthly_revenue_lines(Exports(spark, folder), year), scratch_folder(spark, "report"))
+    lines = reports.monthly_revenue_lines(Exports(spark, folder), year)
+    return write_report(lines, scratch_folder(spark, "report"))
 
 
 def service_revenue(spark: SparkSession, folder: str) -> DataFrame:

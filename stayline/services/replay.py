@@ -32,7 +32,9 @@ from stayline.sources.store import Update
 _VERSION = ("booking_id", "member_id", *SLOT, "status")
 
 
-def replay_service_log(tables: Tables, requests: DataFrame, service_member_ids: int, service_booking_ids: int) -> Decision:
+def replay_service_log(
+    tables: Tables, requests: DataFrame, service_member_ids: int, service_booking_ids: int
+) -> Decision:
     """Judge bookings, cancellations, upserts and status changes against each other."""
     members, bookings = tables["service_members"], tables["service_bookings"]
     requests = checkpoint(requests)
@@ -44,17 +46,19 @@ def replay_service_log(tables: Tables, requests: DataFrame, service_member_ids:
     checked = checkpoint(check_bookings(_with_member_status(requests.where("kind = 'BOOK'"), members, saved)))
     versions = _with_cancellation(_versions(bookings, checked, cancels), cancels, saved.where(DEACTIVATES))
     stored = versions.where("request_seq IS NULL")
-    checked = checked.join(versions.where("request_seq IS NOT NULL").select("request_seq", "cancellation"), "request_seq", "left")
+    requested = versions.where("request_seq IS NOT NULL").select("request_seq", "cancellation")
+    checked = checked.join(requested, "request_seq", "left")
     booked = refuse_overlaps(checked, stored, until="cancellation.request_seq")
     booked, last_booking_id = fill_ids(booked, "booking_id", "request_seq", "reason IS NULL", service_booking_ids)
 
     accepted = booked.where("reason IS NULL")
     history = stack([stored, accepted]).select("request_seq", *_VERSION, "cancellation")
     cancelled, cancellations = _settle_cancellations(history, cancels)
+    writes = stack([booking_writes(accepted), cancellation_writes(cancellations)])
     update = Update(
         merge={
             "service_members": written_members(members, saved),
-            "service_bookings": written_bookings(bookings, stack([booking_writes(accepted), cancellation_writes(cancellations)])),
+            "service_bookings": written_bookings(bookings, writes),
         },
         append={CANCELLATIONS: cancellations},
         marks={SERVICE_MEMBER_IDS.name: last_member_id, SERVICE_BOOKING_IDS.name: last_booking_id},

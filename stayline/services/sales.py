@@ -19,7 +19,8 @@ from stayline.services.views import LINE_TOTAL, booking_totals, of_known_members
 def service_uses(tables: Tables) -> DataFrame:
     """One row per earning booking and service on it, with the booking's member and start."""
     bookings = tables["service_bookings"].where(IS_EARNING).select("booking_id", "member_id", "start_time")
-    return attach(tables["service_items"].select("booking_id", "service_name").distinct(), bookings, "booking_id", "inner")
+    services = tables["service_items"].select("booking_id", "service_name").distinct()
+    return attach(services, bookings, "booking_id", "inner")
 
 
 def service_revenue(tables: Tables) -> DataFrame:
@@ -38,7 +39,11 @@ def service_revenue(tables: Tables) -> DataFrame:
     # One-off names make a month as large as the data, so it is not ranked in a plain window.
     order = Ordering(sales, ["month"], ["-revenue", "service_key"], size)
     placed = order.scan(
-        sales, place=ROW_NUMBER, next_best=before("min", "revenue"), above=through("sum", "revenue"), below=after("sum", "revenue")
+        sales,
+        place=ROW_NUMBER,
+        next_best=before("min", "revenue"),
+        above=through("sum", "revenue"),
+        below=after("sum", "revenue"),
     )
     return order.scan(placed, rank=through("max", "IF(revenue = next_best, NULL, place)")).selectExpr(
         *("month", "service_key", "num_bookings", "list_value"),

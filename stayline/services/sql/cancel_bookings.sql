@@ -13,6 +13,7 @@ WITH checked AS (
 SELECT request_seq, reason IS NULL AS accepted,
     CASE WHEN reason = 'booking_not_found' THEN -20004 WHEN reason = 'too_long' THEN -12899
         WHEN reason IS NOT NULL THEN -20003 END AS error_code,
-    reason, booking_id, if(accepted, coalesce(nullif(given_reason, ''), 'Cancelled by user'), NULL) AS cancellation_reason,
+    reason, booking_id,
+        if(accepted, coalesce(nullif(given_reason, ''), 'Cancelled by user'), NULL) AS cancellation_reason,
     if(accepted, request_ts, NULL) AS updated_at
 FROM cancellations

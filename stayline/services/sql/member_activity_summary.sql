@@ -4,7 +4,8 @@ WITH priced AS (
     FROM service_bookings b SEMI JOIN service_members USING (member_id)
 ), earning AS (
     SELECT member_id, total FROM priced
-    WHERE status IN ('CONFIRMED', 'COMPLETED') AND start_time >= TIMESTAMP '2025-08-11' AND start_time < TIMESTAMP '2025-09-11'
+    WHERE status IN ('CONFIRMED', 'COMPLETED')
+        AND start_time >= TIMESTAMP '2025-08-11' AND start_time < TIMESTAMP '2025-09-11'
 )
 SELECT *, row_number() OVER (ORDER BY spend_in_range DESC, unicode(full_name), member_id) AS report_position
 FROM (

@@ -7,7 +7,8 @@ WITH priced AS (
     FROM priced
     WHERE status IN ('CONFIRMED', 'COMPLETED') AND start_time < TIMESTAMP '2025-09-10 12:00:00'
 )
-SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, start_time)::INT AS months_since, cohort_size,
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, start_time)::INT AS months_since,
+    cohort_size,
     count(DISTINCT member_id) AS active_members, sum(total)::DECIMAL(36, 8) AS revenue,
     active_members / cohort_size AS retention
 FROM visits JOIN (SELECT cohort, count(DISTINCT member_id) AS cohort_size FROM visits GROUP BY ALL) USING (cohort)

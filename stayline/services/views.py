@@ -49,7 +49,15 @@ def booking_overview(tables: Tables) -> DataFrame:
     """Every booking of a known member, with the member's name and email, its total and its item count."""
     members = tables["service_members"].select("member_id", "full_name", "email")
     return attach(booking_totals(tables), members, "member_id", "inner").select(
-        "booking_id", "member_id", "start_time", "end_time", "status", "full_name", "email", "booking_total", "item_count"
+        "booking_id",
+        "member_id",
+        "start_time",
+        "end_time",
+        "status",
+        "full_name",
+        "email",
+        "booking_total",
+        "item_count",
     )
 
 

@@ -83,11 +83,9 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def commit(self, update: Update) -> "Snapshot":
         """Publish the next version. Raises ``FileExistsError`` if another writer has done so first."""
-        steps = {
-            name: partial(step, name, rows)
-            for step, frames in ((self._replace, update.replace), (self._append, update.append), (self._merge, update.merge))
-            for name, rows in frames.items()
-        }
+        steps = {name: partial(self._replace, name, rows) for name, rows in update.replace.items()}
+        steps |= {name: partial(self._append, name, rows) for name, rows in update.append.items()}
+        steps |= {name: partial(self._merge, name, rows) for name, rows in update.merge.items()}
         written = dict(zip(steps, side_by_side(self.spark, *steps.values())))
         return self._publish(written, update.marks, update.drop)
 
@@ -96,7 +94,9 @@ class Snapshot(Mapping[str, DataFrame]):
         located = {table: files.absolute(self.spark, exports.path(table.name)) for table in tables}
         return self._publish({table.name: StoredTable(table.ddl, [path]) for table, path in located.items()}, {}, drop)
 
-    def _publish(self, tables: Mapping[str, StoredTable], marks: Mapping[str, int], drop: tuple[str, ...]) -> "Snapshot":
+    def _publish(
+        self, tables: Mapping[str, StoredTable], marks: Mapping[str, int], drop: tuple[str, ...]
+    ) -> "Snapshot":
         stored = {name: table for name, table in self.stored.items() if name not in drop} | dict(tables)
         marks = {name: value for name, value in self.marks.items() if name not in drop} | dict(marks)
         manifest = {"tables": {name: asdict(table) for name, table in stored.items()}, "marks": marks}

@@ -35,7 +35,9 @@ def request_job(name: str, source: Table, command: Command) -> StreamJob:
     return StreamJob(name, source, lambda store, log, _: apply_requests(store, command, log).tables)
 
 
-def start(spark: SparkSession, job: StreamJob, inbox: str, store_folder: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, job: StreamJob, inbox: str, store_folder: str, every: str | None = None
+) -> StreamingQuery:
     """Read the Parquet files in ``inbox``, resuming where the job last stopped on this store.
 
     The query ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.

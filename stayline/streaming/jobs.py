@@ -8,6 +8,7 @@ from stayline.rooms.changes import APPLY_BOOKING_CHANGES
 from stayline.schema import ROOM_AUDIT, ROOM_CHANGES, ROOM_REQUESTS, SERVICE_ITEMS, SERVICE_REQUESTS
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
 from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
+from stayline.services.replay import REPLAY_SERVICE_LOG
 from stayline.streaming.feed import StreamJob, request_job
 from stayline.streaming.totals import POST_PAYMENTS, add_audit_to_outlook, add_items_to_member_spend
 
@@ -17,6 +18,7 @@ BOOKING_AUDIT = request_job("booking_audit", ROOM_CHANGES, APPLY_BOOKING_CHANGES
 BOOKING_ADMISSION = request_job("booking_admission", SERVICE_REQUESTS, ADMIT_SERVICE_BOOKINGS)
 MEMBER_UPSERTS = request_job("member_upserts", SERVICE_REQUESTS, UPSERT_MEMBERS)
 MEMBER_DEACTIVATION = request_job("member_deactivation", SERVICE_REQUESTS, CHANGE_MEMBER_STATUS)
+SERVICE_LOG = request_job("service_log", SERVICE_REQUESTS, REPLAY_SERVICE_LOG)
 MEMBER_VALUE = StreamJob("member_value", SERVICE_ITEMS, add_items_to_member_spend)
 
 

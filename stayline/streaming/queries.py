@@ -11,6 +11,7 @@ from stayline.schema import ROOM_BOOKINGS, ROOM_IDS, ROOM_TABLES, SERVICE_TABLES
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.services.members import UPSERT_MEMBERS
+from stayline.services.replay import REPLAY_SERVICE_LOG
 from stayline.sources.exports import REPORT_DATE, Exports
 from stayline.sources.store import Snapshot, scratch_store
 from stayline.streaming import jobs
@@ -70,6 +71,13 @@ def stream_member_deactivation(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_DEACTIVATION)[1][CANCELLATIONS]
 
 
+def stream_service_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every service request, all four kinds judged against each other as they arrive."""
+    _, store = _run(spark, folder, SERVICE_TABLES, jobs.SERVICE_LOG, REPLAY_SERVICE_LOG)
+    outcomes = store[SERVICE_SYSTEM.outcomes]
+    return outcomes.select("kind", "request_seq", "accepted", "error_code", "reason", "booking_id", "member_id")
+
+
 def stream_member_value(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and segment of every member with an item."""
     return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_VALUE)[1][MEMBER_SPEND]

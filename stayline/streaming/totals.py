@@ -16,8 +16,8 @@ from stayline.rooms.payments import ADD_PAYMENTS, add_payments
 from stayline.services.views import item_totals, value_segment
 from stayline.sources.store import Snapshot, Update
 
-DAILY_TAKINGS = "daily_takings"
-MEMBER_SPEND = "member_spend"
+DAILY_TAKINGS = "room_daily_takings"
+MEMBER_SPEND = "service_member_spend"
 ROOM_OUTLOOK = "room_outlook"
 _BOOKING_STATES = "room_outlook_bookings"
 
@@ -71,7 +71,8 @@ def add_audit_to_outlook(store: Snapshot, audit: DataFrame, window: Period) -> S
     stay = f"IF({LEAVES_ROOM_HELD}, struct(new_start_date AS start_date, new_end_date AS end_date), NULL)"
     states = checkpoint(latest(audit.select("booking_id", "audit_id", *named(stay=stay)), "booking_id", "audit_id"))
     marks = {f"{ROOM_OUTLOOK}_first_day": window.start.toordinal(), f"{ROOM_OUTLOOK}_days": window.days}
-    parts = [store.spark.range(window.days, numPartitions=1).selectExpr(f"DATE '{window.start.date()}' + int(id) AS stay_date")]
+    days = store.spark.range(window.days, numPartitions=1)
+    parts = [days.selectExpr(f"DATE '{window.start.date()}' + int(id) AS stay_date")]
 
     if _BOOKING_STATES in store:
         stored = store[_BOOKING_STATES]

@@ -7,6 +7,7 @@ make hot keys, ties, touching intervals and requests that depend on each other t
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import count
 
 from stayline.schema import ENTITY_TABLES
 
@@ -22,17 +23,20 @@ ROOM_STATUSES = ["CONFIRMED"] * 4 + ["CHECKED_IN", "CHECKED_OUT", "CANCELLED", "
 SERVICE_STATUSES = ["PENDING", "CONFIRMED"] * 3 + ["COMPLETED", "COMPLETED", "CANCELLED", "WAITLIST"]
 MEMBER_STATUSES = ["ACTIVE"] * 5 + ["INACTIVE", "INACTIVE", "SUSPENDED"]
 
-BROKEN_PAYLOADS = [
-    None, "", "null", "[]", '[{"member_id":"1"}]', "7", '"text"', "{", '{"a":"1"} trailing', '{"a":"1"}{"b":"2"}',
-    '{"a":"1"},{"seal":"0"}', '{"a":"1"},{}]', "{'a':'1'}", '{"a":NaN}', '{"a":01}', '{"a":"1",}', '{"a":"x\ty"}',
-    '{1:"a"}', '{"a":1.}', '{"a":-}', '{"a":+1}', '{"a":1 2}', '{"a":"1"/*c*/}', "{}", ' {"unknown":[1,{"x":2.50}]}\n',
-]
+NOT_OBJECTS = [None, "", "null", "[]", '[{"member_id":"1"}]', "7", '"text"', "{"]
+WITH_TAILS = ['{"a":"1"} trailing', '{"a":"1"}{"b":"2"}', '{"a":"1"},{"seal":"0"}', '{"a":"1"},{}]']
+LAX_SYNTAX = ["{'a':'1'}", '{"a":"1",}', '{"a":"x\ty"}', '{1:"a"}', '{"a":"1"/*c*/}']
+LAX_NUMBERS = ['{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":-}', '{"a":+1}', '{"a":1 2}']
+BROKEN_PAYLOADS = [*NOT_OBJECTS, *WITH_TAILS, *LAX_SYNTAX, *LAX_NUMBERS, "{}", ' {"unknown":[1,{"x":2.50}]}\n']
+
+NEAR_BOUNDS = ["0", "-0.004", "-0.005", "0.004", "10.49", "10.5", "99.5", "100.004", "100.005"]
+VERY_LONG = ["99999999.994", "99999999.995", "9" * 45 + ".999", "-" + "8" * 40, "0.4" + "9" * 50]
+UNREAL_TIMES = ["2025-02-30 00:00:00", "2025-09-10 24:00:00", "2025-09-10 12:00:60", "0000-01-01 00:00:00"]
+MISSHAPEN_TIMES = ["2025-09-10", "2025-09-10T12:00:00", "2025-9-10 12:00:00", "2025-09-10 12:00:00\n"]
 ODD_TEXTS = {
     "id": ["007", "-3", "+4", " 5", "5\n", "1.0", "٣", "9223372036854775808", 6, True],
-    "number": ["0", "-0.004", "-0.005", "0.004", "10.49", "10.5", "99.5", "100.004", "100.005", "1e2", ".5", "5.", "00002",
-               "99999999.994", "99999999.995", "9" * 45 + ".999", "-" + "8" * 40, "0.4" + "9" * 50, 3, 12345678.5],
-    "time": ["2025-02-30 00:00:00", "2025-09-10", "2025-09-10T12:00:00", "2025-09-10 24:00:00", "2025-09-10 12:00:60",
-             "0000-01-01 00:00:00", "2025-9-10 12:00:00", "2025-09-10 12:00:00\n", f"{IN_CLOCK_GAP}", "1500-02-28 01:00:00"],
+    "number": [*NEAR_BOUNDS, "1e2", ".5", "5.", "00002", *VERY_LONG, 3, 12345678.5],
+    "time": [*UNREAL_TIMES, *MISSHAPEN_TIMES, f"{IN_CLOCK_GAP}", "1500-02-28 01:00:00"],
     "text": [" ", "active", "é" * 6, "é" * 11, "x" * 256, 'say "5", 6}', "back\\", 12, False],
 }
 
@@ -49,7 +53,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
     def moment() -> datetime:
         near = NOW + timedelta(hours=12 * rng.randint(-25, 65))
-        return sometimes(near, near - timedelta(days=rng.randint(0, 650), seconds=pick([0, 1])), IN_CLOCK_GAP, chance=0.25)
+        return sometimes(
+            near, near - timedelta(days=rng.randint(0, 650), seconds=pick([0, 1])), IN_CLOCK_GAP, chance=0.25
+        )
 
     def interval(start: str, end: str, nullable: bool = False) -> dict:
         first = moment()
@@ -58,7 +64,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
     def log(requests: list[dict], first_seq: int) -> list[dict]:
         stamped = [
-            {**request, "request_seq": first_seq + 10**9 * n, "request_ts": NOW + timedelta(hours=12 * rng.randint(-10, 40))}
+            {
+                **request,
+                "request_seq": first_seq + 10**9 * n,
+                "request_ts": NOW + timedelta(hours=12 * rng.randint(-10, 40)),
+            }
             for n, request in enumerate(requests)
         ]
         return rng.sample(stamped, len(stamped)) + rng.sample(stamped, len(stamped) // 10)
@@ -69,7 +79,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
         return values | interval("start_date", "end_date", nullable)
 
     room_bookings = [
-        {"booking_id": n, **stay(), "status": pick(ROOM_STATUSES), "created_at": sometimes(moment())} for n in range(1, 71)
+        {
+            "booking_id": n,
+            **stay(),
+            "status": pick(ROOM_STATUSES),
+            "created_at": sometimes(moment()),
+        }
+        for n in range(1, 71)
     ]
 
     def room_request() -> dict:
@@ -77,7 +93,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
             return {"kind": sometimes("BOOK", "book"), "actor": pick(["WEB", None]), **stay(nullable=True)}
         amount = pick(["10", "19.995", "0", "250", "-0.004", "99999999.994", "99999999.995", None])
         method = pick(["CARD", "CASH", "VOUCHER", None, "", "cash", "é" * 11])
-        return {"kind": "PAY", "booking_id": sometimes(pick([hot(80), rng.randint(60, 80)])), "amount": amount, "method": method}
+        return {
+            "kind": "PAY",
+            "booking_id": sometimes(pick([hot(80), rng.randint(60, 80)])),
+            "amount": amount,
+            "method": method,
+        }
 
     def room_change() -> dict:
         booking_id = pick([rng.randint(1, 80), rng.randint(60, 80), 75])
@@ -95,9 +116,17 @@ def tables(seed: int) -> dict[str, list[dict]]:
         member = {"kind": kind, "member_id": sometimes(hot(15))}
         if kind == "BOOK":
             status = sometimes(pick(SERVICE_STATUSES), None, "", chance=0.2)
-            return member | {"booking_id": pick([None, hot(110)]), "status": status} | interval("start_time", "end_time", True)
+            return (
+                member
+                | {"booking_id": pick([None, hot(110)]), "status": status}
+                | interval("start_time", "end_time", True)
+            )
         if kind == "CANCEL":
-            return {"kind": kind, "booking_id": sometimes(hot(115)), "reason": pick([None, "", "ill", "é" * 2000, "é" * 2001])}
+            return {
+                "kind": kind,
+                "booking_id": sometimes(hot(115)),
+                "reason": pick([None, "", "ill", "é" * 2000, "é" * 2001]),
+            }
         member["status"] = sometimes(pick(MEMBER_STATUSES), None, "", "inactive", chance=0.15)
         if kind == "STATUS":
             return member
@@ -114,12 +143,15 @@ def tables(seed: int) -> dict[str, list[dict]]:
             booking_id = hot(75)
             stored = room_bookings[booking_id % 70 - 1]
             fresh = {"status": pick(ROOM_STATUSES), **interval("start_date", "end_date", nullable=True)}
-            old, new = sometimes(current.get(booking_id, {}), fresh), pick([fresh, stored, current.get(booking_id, fresh)])
+            old = sometimes(current.get(booking_id, {}), fresh)
+            new = pick([fresh, stored, current.get(booking_id, fresh)])
             current[booking_id] = new
             images = {f"{side}_{name}": row.get(name) for side, row in (("old", old), ("new", new)) for name in fresh}
             action = pick(["INSERT", "INSERT", "UPDATE", "UPDATE", "UPDATE", "DELETE", "update"])
             action_ts = sometimes(moment() - timedelta(days=40), None, datetime(2025, 9, 1), chance=0.2)
-            rows.append({"audit_id": 300 + 2 * n, "booking_id": booking_id, "action": action, "action_ts": action_ts, **images})
+            rows.append(
+                {"audit_id": 300 + 2 * n, "booking_id": booking_id, "action": action, "action_ts": action_ts, **images}
+            )
         return rows
 
     def dump_line(line_id: int) -> dict:
@@ -134,20 +166,30 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 "text": lambda: pick(field.allowed[:2] * 2 + field.allowed or [f"v{hot(25)}"]),
             }[field.kind]()
             if rng.random() > (0.15 if field.default or field.name == table.key else 0.02):
-                fields[field.name] = sometimes(usual, None, "", *ODD_TEXTS[field.kind], chance=0.3 if field.kind == "number" else 0.06)
+                fields[field.name] = sometimes(
+                    usual, None, "", *ODD_TEXTS[field.kind], chance=0.3 if field.kind == "number" else 0.06
+                )
         payload = json.dumps(fields, ensure_ascii=pick([True, False]), indent=pick([None, 1]))
         return {
             "line_id": line_id,
             "table_name": sometimes(table.name, table.name.upper(), chance=0.02),
-            "payload": BROKEN_PAYLOADS[line_id // 20] if line_id % 20 == 0 and line_id < 20 * len(BROKEN_PAYLOADS) else payload,
+            "payload": dict(zip(count(step=20), BROKEN_PAYLOADS)).get(line_id, payload),
         }
 
     def person(member_id: int) -> dict:
-        return {"member_id": member_id, "full_name": pick(NAMES), "email": pick(EMAILS), "created_at": moment() - timedelta(days=400)}
+        return {
+            "member_id": member_id,
+            "full_name": pick(NAMES),
+            "email": pick(EMAILS),
+            "created_at": moment() - timedelta(days=400),
+        }
 
     return {
         "room_members": [
-            person(n) | {"membership_level": pick(["GOLD", "STANDARD", None]), "status": {2: None, 3: "INACTIVE", 4: ""}.get(n, "ACTIVE")}
+            person(n) | {
+                "membership_level": pick(["GOLD", "STANDARD", None]),
+                "status": {2: None, 3: "INACTIVE", 4: ""}.get(n, "ACTIVE"),
+            }
             for n in [*range(1, 11), 20]
         ],
         "rooms": [
@@ -173,11 +215,24 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ],
         "room_audit": audit_trail(),
         "service_members": [
-            person(n) | {"phone": pick(PHONES), "status": "ACTIVE" if n == 1 else pick(MEMBER_STATUSES)} for n in [*range(1, 13), 30]
+            person(n) | {
+                "phone": pick(PHONES),
+                "status": "ACTIVE" if n == 1 else pick(MEMBER_STATUSES),
+            }
+            for n in [*range(1, 13), 30]
         ],
         "service_bookings": [
-            {"booking_id": n, "member_id": hot(14), **interval("start_time", "end_time"), "status": pick(SERVICE_STATUSES)}
-            | {"cancellation_reason": pick([None, "", "old"]), "created_at": moment(), "updated_at": sometimes(moment(), chance=0.5)}
+            {
+                "booking_id": n,
+                "member_id": hot(14),
+                **interval("start_time", "end_time"),
+                "status": pick(SERVICE_STATUSES),
+            }
+            | {
+                "cancellation_reason": pick([None, "", "old"]),
+                "created_at": moment(),
+                "updated_at": sometimes(moment(), chance=0.5),
+            }
             for n in range(1, 101)
         ],
         "service_items": [

@@ -21,6 +21,10 @@ def less(a, b) -> bool:
     return a is not None and b is not None and a < b
 
 
+def overlap(a: dict, b: dict, unit: str) -> bool:
+    return less(a[f"start_{unit}"], b[f"end_{unit}"]) and less(b[f"start_{unit}"], a[f"end_{unit}"])
+
+
 def not_after(end, start) -> bool:
     return end is not None and start is not None and end <= start
 
@@ -40,7 +44,14 @@ class _System:
         outcomes = []
         for _, request in sorted(once.items()):
             if request["kind"] in kinds:
-                outcome = {"op": None, "payment_id": None, "audit_id": None, **request, "reason": None, "error_code": None}
+                outcome = {
+                    "op": None,
+                    "payment_id": None,
+                    "audit_id": None,
+                    **request,
+                    "reason": None,
+                    "error_code": None,
+                }
                 try:
                     outcome |= getattr(self, request["kind"].lower())(request) or {}
                 except Refused as refusal:
@@ -73,8 +84,12 @@ class Rooms(_System):
         if new:
             self.bookings[booking_id] = new | {"booking_id": booking_id}
         ids = {"audit_id": self.next_id(), "booking_id": booking_id}
-        images = {f"{side}_{name}": row.get(name) for side, row in (("old", old), ("new", new)) for name in ("status", *STAY)}
-        self.audit.append(ids | images | {"action": action, "action_ts": request["request_ts"], "action_user": request["actor"]})
+        images = {
+            f"{side}_{name}": row.get(name) for side, row in (("old", old), ("new", new)) for name in ("status", *STAY)
+        }
+        self.audit.append(
+            ids | images | {"action": action, "action_ts": request["request_ts"], "action_user": request["actor"]}
+        )
         return ids
 
     def book(self, r: dict) -> dict:
@@ -85,7 +100,7 @@ class Rooms(_System):
         refuse(not_after(r["end_date"], r["start_date"]), "bad_interval", -20003)
         for b in self.bookings.values():
             if b["room_id"] == r["room_id"] and b["status"] in HOLDING:
-                refuse(less(r["start_date"], b["end_date"]) and less(b["start_date"], r["end_date"]), "room_unavailable", -20004)
+                refuse(overlap(r, b, "date"), "room_unavailable", -20004)
         refuse(any(r[name] is None for name in STAY), "missing_value", -1400)
         refuse(not 1 <= r["num_guests"] <= 10, "out_of_range", -2290)
         new = r | {"status": "CONFIRMED", "cancel_reason": None, "created_at": r["request_ts"]}
@@ -101,7 +116,13 @@ class Rooms(_System):
         refuse(amount >= 10**8, "too_large", -1438)
         refuse(longer(method, 20), "too_long", -12899)
         refuse(method not in ("CARD", "CASH", "TRANSFER", "VOUCHER"), "not_listed", -2290)
-        stored = {"payment_id": self.next_id(), "amount": amount, "method": method, "paid_date": r["request_ts"], "note": None}
+        stored = {
+            "payment_id": self.next_id(),
+            "amount": amount,
+            "method": method,
+            "paid_date": r["request_ts"],
+            "note": None,
+        }
         self.payments.append(r | stored)
         return stored
 
@@ -151,7 +172,7 @@ class Services(_System):
         refuse(status in OPEN and self.members[r["member_id"]]["status"] != "ACTIVE", "member_not_active", -20001)
         for b in self.bookings.values() if status in OPEN else ():
             if b["member_id"] == r["member_id"] and b["status"] in OPEN and b["booking_id"] != booking_id:
-                refuse(less(r["start_time"], b["end_time"]) and less(b["start_time"], r["end_time"]), "member_overlap", -20001)
+                refuse(overlap(r, b, "time"), "member_overlap", -20001)
         refuse(r["start_time"] is None or r["end_time"] is None, "missing_value", -1400)
         refuse(status not in (*OPEN, "CANCELLED", "COMPLETED"), "not_listed", -2290)
         if booking_id is None:
@@ -191,10 +212,15 @@ class Services(_System):
         refuse(not r["email"] or not r["full_name"], "missing_value", -1400)
         refuse(any(map(longer, details.values(), (255, 200, 50))), "too_long", -12899)
         refuse(status not in MEMBER_STATUSES, "not_listed", -2290)
-        refuse(any(m["email"] == r["email"] and key != member_id for key, m in self.members.items()), "duplicate_email", -20002)
+        refuse(
+            any(m["email"] == r["email"] and key != member_id for key, m in self.members.items()),
+            "duplicate_email",
+            -20002,
+        )
         effect = "updated" if member_id in self.members else "inserted"
         if member_id is None:
             member_id = self.last_member = self.last_member + 1
-        self.members.setdefault(member_id, {"member_id": member_id, "status": status, "created_at": r["request_ts"]}).update(details)
+        new = {"member_id": member_id, "status": status, "created_at": r["request_ts"]}
+        self.members.setdefault(member_id, new).update(details)
         self.status(r | {"member_id": member_id, "status": status})
         return {"member_id": member_id, "effect": effect}

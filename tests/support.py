@@ -2,7 +2,7 @@
 
 import math
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
@@ -55,6 +55,11 @@ def sql_rows(folder: str, sql: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def rounded(number, places: int = 2) -> Decimal:
+    """Half away from zero, and never a negative zero."""
+    return Decimal(number).quantize(Decimal(10) ** -places, ROUND_HALF_UP) + 0
+
+
 def rows_of(df) -> list[dict]:
     return df.toArrow().to_pylist()
 
@@ -65,7 +70,9 @@ def tuples_of(df, *columns: str) -> list[tuple]:
 
 
 def _sorted(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(value is not None, 0 if isinstance(value, float) else value) for value in row])
+    return sorted(
+        rows, key=lambda row: [(value is not None, 0 if isinstance(value, float) else value) for value in row]
+    )
 
 
 def assert_rows(df, expected: list[dict]) -> None:

@@ -17,7 +17,7 @@ from stayline.schema import COUNTER_OF, COUNTERS, ENTITY_TABLES, IMPORT_LINES, N
 from stayline.sources.exports import REPORT_DATE, Exports, read_table
 from stayline.sources.store import scratch_store
 from tests.awkward import BROKEN_PAYLOADS
-from tests.one_at_a_time import OPEN, less, not_after
+from tests.one_at_a_time import OPEN, less, not_after, overlap
 from tests.support import assert_rows, read_exports, rows_of, tuples_of, write_exports, write_table
 
 IN_RANGE = {
@@ -71,7 +71,13 @@ def parsed_lines(folder, table):
 def all_cells(folder):
     return [
         line
-        | {"table": table, "field": f, "column_name": f.name, "is_key": f.name == table.key, "omitted": f.name not in fields}
+        | {
+            "table": table,
+            "field": f,
+            "column_name": f.name,
+            "is_key": f.name == table.key,
+            "omitted": f.name not in fields,
+        }
         | {"field_value": fields.get(f.name), "value": read(f, fields.get(f.name))}
         for table in ENTITY_TABLES
         for line, fields in parsed_lines(folder, table)
@@ -124,7 +130,8 @@ def test_checks_of_single_values(spark, folder):
     missing, unlisted, outside, wide = [], [], [], []
     for cell in all_cells(folder):
         field, value = cell["field"], cell["value"]
-        if field.required and not cell["is_key"] and not cell["field_value"] and not (cell["omitted"] and field.default):
+        defaulted = cell["omitted"] and field.default
+        if field.required and not (cell["is_key"] or cell["field_value"] or defaulted):
             missing.append(cell | {"error_code": -1400})
         if field.allowed and value not in (*field.allowed, None):
             unlisted.append(cell | {"error_code": -2290})
@@ -200,9 +207,12 @@ def insert(table, fields, loaded):
     values = {f: read(f, text) for f, text in texts.items()}
     row = defaultdict(lambda: None, {f.name: value for f, value in values.items()})
     given = {f: value for f, value in values.items() if value is not None}
-    parents = {f.parent: next((p for p in loaded[f.parent] if p[f.name] == v), {}) for f, v in given.items() if f.parent}
+    parents = {
+        f.parent: next((p for p in loaded[f.parent] if p[f.name] == v), {}) for f, v in given.items() if f.parent
+    }
     member = parents.get("service_members") if row["status"] in OPEN else None
     rivals = [b for b in loaded[table.name] if member and b["member_id"] == row["member_id"] and b["status"] in OPEN]
+    repeated = {f for f, value in given.items() for other in loaded[table.name] if other[f.name] == value}
     failures = {
         "unreadable": any(text is not None and f not in given for f, text in texts.items()),
         "too_wide": any(width(f, value) > (f.width or 0) for f, value in given.items()),
@@ -210,12 +220,12 @@ def insert(table, fields, loaded):
         "no_parent": not all(parents.values()),
         "over_capacity": less(parents.get("rooms", {}).get("capacity"), row["num_guests"]),
         "member_not_active": member and member["status"] != "ACTIVE",
-        "member_overlap": any(less(row["start_time"], b["end_time"]) and less(b["start_time"], row["end_time"]) for b in rivals),
+        "member_overlap": any(overlap(row, rival, "time") for rival in rivals),
         "missing_value": any(f.required and f not in given for f in table.fields[table.name in COUNTER_OF :]),
         "not_listed": any(f.allowed and value not in f.allowed for f, value in given.items()),
         "out_of_range": any(f.name in IN_RANGE and not IN_RANGE[f.name](value) for f, value in given.items()),
-        "repeated_key": row[table.key] is not None and any(row[table.key] == other[table.key] for other in loaded[table.name]),
-        "repeated_value": any(f.unique and other[f.name] == v for f, v in given.items() for other in loaded[table.name]),
+        "repeated_key": table.fields[0] in repeated,
+        "repeated_value": any(field.unique for field in repeated),
     }
     return next((outcome for outcome, failed in failures.items() if failed), "loaded"), row
 

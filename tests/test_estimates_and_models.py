@@ -36,7 +36,9 @@ def check_quantiles(estimates, exact, keys, quantiles, slack):
 
 
 def test_booking_value_quantiles(spark, folder):
-    exact = sql_rows(folder, f"SELECT strftime(start_time, '%Y-%m') AS month, list(total::DOUBLE) AS found FROM {VISITS} GROUP BY 1")
+    exact = sql_rows(
+        folder, f"SELECT strftime(start_time, '%Y-%m') AS month, list(total::DOUBLE) AS found FROM {VISITS} GROUP BY 1"
+    )
     check_quantiles(rows_of(approx_booking_value_quantiles(spark, folder)), exact, ["month"], (0.5, 0.9, 0.99), 0.005)
 
 
@@ -47,13 +49,17 @@ def test_lead_time_quantiles(spark, folder):
                list(date_diff('second', created_at, start_date) / 86400) AS found
            FROM room_bookings JOIN rooms USING (room_id) WHERE created_at IS NOT NULL GROUP BY ALL""",
     )
-    check_quantiles(rows_of(approx_lead_time_quantiles(spark, folder)), exact, ["room_type", "month"], (0.1, 0.5, 0.9), 0.01)
+    check_quantiles(
+        rows_of(approx_lead_time_quantiles(spark, folder)), exact, ["room_type", "month"], (0.1, 0.5, 0.9), 0.01
+    )
 
 
 def test_active_members(spark, folder):
     exact = sql_rows(
         folder,
-        """WITH visits AS (SELECT start_time::DATE AS day, member_id FROM service_bookings WHERE status IN ('CONFIRMED', 'COMPLETED'))
+        """WITH visits AS (
+               SELECT start_time::DATE AS day, member_id
+               FROM service_bookings WHERE status IN ('CONFIRMED', 'COMPLETED'))
            SELECT activity_date, count(*) AS num_bookings, count(DISTINCT member_id) AS members
            FROM (SELECT DISTINCT day AS activity_date FROM visits) JOIN visits ON activity_date - day BETWEEN 0 AND 29
            GROUP BY ALL""",
@@ -67,12 +73,16 @@ def test_active_members(spark, folder):
 
 def test_every_later_booking_gets_a_risk(spark, folder):
     risks = models.cancellation_risk(spark, folder)
-    expected = "SELECT booking_id, status = 'CANCELLED' AS cancelled FROM room_bookings WHERE start_date >= '2025-05-01'"
+    expected = (
+        "SELECT booking_id, status = 'CANCELLED' AS cancelled FROM room_bookings WHERE start_date >= '2025-05-01'"
+    )
     assert_rows(risks.where("risk BETWEEN 0 AND 1").drop("risk"), sql_rows(folder, expected))
 
 
 def test_risk_ranks_and_is_calibrated(spark, sample_folder):
-    past = sql_rows(sample_folder, "SELECT booking_id FROM room_bookings WHERE start_date < '2025-09-10' AND status IS NOT NULL")
+    past = sql_rows(
+        sample_folder, "SELECT booking_id FROM room_bookings WHERE start_date < '2025-09-10' AND status IS NOT NULL"
+    )
     scored = frame(models.cancellation_risk(spark, sample_folder)).merge(pd.DataFrame(past))
     cancelled = scored.cancelled.astype(bool)
     area_under_curve = (scored.risk.rank()[cancelled].mean() - (cancelled.sum() + 1) / 2) / (~cancelled).sum()
@@ -84,7 +94,8 @@ def daily_demand(folder):
     rows = sql_rows(
         folder,
         """SELECT service_name, start_time::DATE AS day, count(DISTINCT booking_id) AS n
-           FROM service_items JOIN service_bookings USING (booking_id) WHERE status IN ('CONFIRMED', 'COMPLETED') GROUP BY ALL""",
+           FROM service_items JOIN service_bookings USING (booking_id)
+           WHERE status IN ('CONFIRMED', 'COMPLETED') GROUP BY ALL""",
     )
     return defaultdict(int, {(row["service_name"], row["day"]): row["n"] for row in rows})
 
@@ -111,13 +122,15 @@ def test_demand_forecast_beats_repeating_last_week(spark, sample_folder):
         for service, day in zip(rows.service_name, rows.forecast_date)
     ]
     assert rows.forecast_bookings.sum() == pytest.approx(rows.actual_bookings.sum(), rel=0.35)
-    assert ((rows.forecast_bookings - rows.actual_bookings) ** 2).sum() <= 0.8 * ((last_week - rows.actual_bookings) ** 2).sum()
+    error, naive_error = rows.forecast_bookings - rows.actual_bookings, last_week - rows.actual_bookings
+    assert (error**2).sum() <= 0.8 * (naive_error**2).sum()
 
 
 def uses(folder):
     """Each member's services before and after the cut-off, and the candidates by popularity."""
     earlier, later, users = defaultdict(set), defaultdict(set), defaultdict(int)
-    query = f"SELECT DISTINCT member_id, service_name, start_time < '2025-06-01' AS early FROM {VISITS} JOIN service_items USING (booking_id)"
+    query = f"""SELECT DISTINCT member_id, service_name, start_time < '2025-06-01' AS early
+                FROM {VISITS} JOIN service_items USING (booking_id)"""
     for row in sql_rows(folder, query):
         (earlier if row["early"] else later)[row["member_id"]].add(row["service_name"])
         users[row["service_name"]] += row["early"]
@@ -141,7 +154,9 @@ def test_recommendations_beat_popularity(spark, sample_folder):
     earlier, later, candidates = uses(sample_folder)
     picks = rows_of(models.service_recommendations(spark, sample_folder))
     hits = {row["member_id"] for row in picks if row["service_name"] in later[row["member_id"]]}
-    popular_hits = [m for m, used in earlier.items() if later[m] & set([name for name in candidates if name not in used][:5])]
+    popular_hits = [
+        m for m, used in earlier.items() if later[m] & set([name for name in candidates if name not in used][:5])
+    ]
     assert len(hits) >= 1.25 * len(popular_hits)
 
 
@@ -164,10 +179,14 @@ def test_clusters_are_tight(spark, sample_folder):
 
 
 def test_every_existing_member_gets_a_spend_forecast(spark, folder):
-    expected = f"""SELECT member_id, coalesce(sum(total) FILTER (start_time >= '2025-03-01' AND start_time < '2025-09-01'), 0) AS actual_spend
-                   FROM service_members m LEFT JOIN {VISITS} USING (member_id) WHERE m.created_at < '2025-03-01' GROUP BY ALL"""
+    in_period = "start_time >= '2025-03-01' AND start_time < '2025-09-01'"
+    expected = f"""SELECT member_id, coalesce(sum(total) FILTER ({in_period}), 0) AS actual_spend
+                   FROM service_members m LEFT JOIN {VISITS} USING (member_id)
+                   WHERE m.created_at < '2025-03-01' GROUP BY ALL"""
     forecasts = models.member_spend_forecast(spark, folder)
-    assert_rows(forecasts.where("predicted_spend BETWEEN 0 AND 1e9").drop("predicted_spend"), sql_rows(folder, expected))
+    assert_rows(
+        forecasts.where("predicted_spend BETWEEN 0 AND 1e9").drop("predicted_spend"), sql_rows(folder, expected)
+    )
 
 
 def test_spend_forecast_ranks_members(spark, sample_folder):

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from stayline.rooms.queries import reassign_double_bookings
 from stayline.sources.exports import REPORT_DATE
-from tests.one_at_a_time import HOLDING, by_key
+from tests.one_at_a_time import HOLDING, by_key, overlap
 from tests.support import read_exports, tuples_of, write_exports
 
 
@@ -13,14 +13,15 @@ def check(spark, folder):
     rooms, taken, displaced = by_key(tables["rooms"], "room_id"), defaultdict(list), {}
 
     def is_free(room_id, stay):
-        return not any(stay["start_date"] < b["end_date"] and b["start_date"] < stay["end_date"] for b in taken[room_id])
+        return not any(overlap(stay, other, "date") for other in taken[room_id])
 
     def can_take(room, stay):
         alike = room["room_type"] == rooms[stay["room_id"]]["room_type"] and room["capacity"] >= stay["num_guests"]
         return alike and is_free(room["room_id"], stay)
 
     for booking_id, stay in sorted(by_key(tables["room_bookings"], "booking_id").items()):
-        if stay["status"] in HOLDING and stay["room_id"] in rooms and stay["end_date"] > max(stay["start_date"], REPORT_DATE):
+        is_ahead = stay["end_date"] > max(stay["start_date"], REPORT_DATE)
+        if stay["status"] in HOLDING and stay["room_id"] in rooms and is_ahead:
             if is_free(stay["room_id"], stay):
                 taken[stay["room_id"]].append(stay)
             else:
@@ -49,7 +50,9 @@ def test_copies_of_one_stay_fill_every_free_room(spark, tmp_path, group_limit):
     group_limit(16)
     rooms = [{"room_id": n, "room_type": "SUITE", "capacity": 1 if n % 3 else 2} for n in range(45)]
     stay = {"room_id": 0, "start_date": "2025-10-01", "end_date": "2025-10-03", "num_guests": 2, "status": "CONFIRMED"}
-    moves = check(spark, write_exports(tmp_path, rooms=rooms, room_bookings=[{"booking_id": n, **stay} for n in range(20)]))
+    moves = check(
+        spark, write_exports(tmp_path, rooms=rooms, room_bookings=[{"booking_id": n, **stay} for n in range(20)])
+    )
     assert sum(room_id is not None for _, _, room_id in moves) == 14
 
 

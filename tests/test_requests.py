@@ -1,18 +1,27 @@
 """A batch of requests has the outcomes and leaves the tables that one call at a time would."""
 
+from collections import Counter, defaultdict
+from datetime import timedelta
+
 import pytest
 
 from stayline.catalog import COMMANDS
+from stayline.errors import RuleError
+from stayline.operators.joins import stack
 from stayline.plans.requests import apply_requests
+from stayline.rooms import queries as rooms
 from stayline.rooms.changes import RECORD_BOOKING_CHANGES
+from stayline.rooms.payments import ADD_PAYMENTS
+from stayline.schema import ROOM_TABLES
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.sources.exports import Exports
-from stayline.sources.store import scratch_store
+from stayline.sources.store import open_store, scratch_store
+from stayline.streaming.feed import reserve_ids
 from tests.one_at_a_time import Rooms, Services
-from tests.support import assert_rows, read_exports
+from tests.support import assert_rows, read_exports, rounded
 
 
-def check(spark, name, folder):
+def check(spark, name, folder, earlier_run=None):
     command, logs = COMMANDS[name]
     tables = read_exports(folder)
     requests = [request for log in logs for request in tables[log.name]]
@@ -22,12 +31,18 @@ def check(spark, name, folder):
         model = Services(tables)
     outcomes = model.run(requests, *command.kinds)
 
-    start = scratch_store(spark, folder, command.system.tables)
-    store = apply_requests(start, command, *(Exports(spark, folder)[log.name] for log in logs)).tables
+    frames = [Exports(spark, folder)[log.name] for log in logs]
+    store = start = scratch_store(spark, folder, command.system.tables)
+    if earlier_run:
+        store = reserve_ids(store, command, stack(frames))
+        store = apply_requests(store, command, *(log.where(earlier_run) for log in frames)).tables
+    store = apply_requests(store, command, *frames).tables
 
     verdict = ["request_seq", "kind", "reason", "error_code"]
     assert_rows(store[command.system.outcomes].select(*verdict, "accepted", "booking_id", "payment_id"), outcomes)
-    assert_rows(store[command.system.rejects].where("message <> ''").select(verdict), [o for o in outcomes if o["reason"]])
+    assert_rows(
+        store[command.system.rejects].where("message <> ''").select(verdict), [o for o in outcomes if o["reason"]]
+    )
     untouched = {"room_bookings": tables["room_bookings"]} if command is RECORD_BOOKING_CHANGES else {}
     for table, rows in (model.tables() | untouched).items():
         assert store[table].dtypes == start[table].dtypes
@@ -50,3 +65,52 @@ def test_empty_log_and_tables(spark, name, empty_folder):
 def test_splitting_hot_keys_changes_nothing(spark, name, awkward_folder, group_limit):
     group_limit(24)
     check(spark, name, awkward_folder)
+
+
+@pytest.mark.parametrize("name", ["record_booking_changes", "replay_room_logs"])
+def test_a_longer_log_adds_only_its_new_requests(spark, name, awkward_folder):
+    check(spark, name, awkward_folder, earlier_run="request_seq < 100e9")
+
+
+def test_strict_mode_fails_on_the_first_refusal_and_publishes_nothing(spark, awkward_folder):
+    tables = read_exports(awkward_folder)
+    first = next(outcome for outcome in Rooms(tables).run(tables["room_requests"], "PAY") if outcome["reason"])
+    store = scratch_store(spark, awkward_folder, ROOM_TABLES)
+    with pytest.raises(RuleError) as raised:
+        apply_requests(store, ADD_PAYMENTS, Exports(spark, awkward_folder)["room_requests"], strict=True)
+    assert raised.value.code == first["error_code"]
+    assert open_store(spark, store.folder).version == store.version
+
+
+@pytest.mark.parametrize(
+    ("query", "logs", "kinds"),
+    [
+        (rooms.create_bookings, ["room_requests"], ["BOOK"]),
+        (rooms.add_payments, ["room_requests"], ["PAY"]),
+        (rooms.replay_room_logs, ["room_requests", "room_changes"], ["BOOK", "PAY", "WRITE"]),
+    ],
+)
+def test_room_queries_return_the_outcomes(spark, awkward_folder, query, logs, kinds):
+    tables = read_exports(awkward_folder)
+    requests = [request for log in logs for request in tables[log]]
+    outcomes = Rooms(tables, requests if "WRITE" in kinds else []).run(requests, *kinds)
+    nothing_stored = dict.fromkeys(["amount", "method", "paid_date"])
+    assert_rows(query(spark, awkward_folder), [o if o["accepted"] else o | nothing_stored for o in outcomes])
+
+
+def test_turned_away_demand(spark, folder):
+    tables = read_exports(folder)
+    model, weeks = Rooms(tables), defaultdict(Counter)
+    for call in model.run(tables["room_requests"], "BOOK"):
+        if call["reason"] in (None, "room_unavailable") and call["num_guests"] in range(1, 11):
+            room, day, lost = model.rooms[call["room_id"]], call["start_date"].date(), not call["accepted"]
+            seconds = lost * int((call["end_date"] - call["start_date"]).total_seconds())
+            figures = dict(
+                num_calls=1, turned_away=lost, lost_nights=seconds / 86400, value=room["base_rate"] * seconds
+            )
+            weeks[room["room_type"], day - timedelta(day.weekday())].update(figures)
+    expected = [
+        {**sums, "room_type": room_type, "arrival_week": week, "lost_revenue": rounded(sums["value"] / 86400)}
+        for (room_type, week), sums in weeks.items()
+    ]
+    assert_rows(rooms.turned_away_demand(spark, folder), expected)

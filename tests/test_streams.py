@@ -43,7 +43,15 @@ def test_booking_admission(spark, folder):
 def test_member_upserts(spark, folder):
     tables = read_exports(folder)
     outcomes = Services(tables).run(tables["service_requests"], "UPSERT")
-    assert_rows(queries.stream_member_upserts(spark, folder), [o | {"outcome": o["reason"] or o["effect"]} for o in outcomes])
+    assert_rows(
+        queries.stream_member_upserts(spark, folder), [o | {"outcome": o["reason"] or o["effect"]} for o in outcomes]
+    )
+
+
+def test_service_log(spark, awkward_folder):
+    tables = read_exports(awkward_folder)
+    outcomes = Services(tables).run(tables["service_requests"], "BOOK", "CANCEL", "UPSERT", "STATUS")
+    assert_rows(queries.stream_service_log(spark, awkward_folder).drop("member_id"), outcomes)
 
 
 class Feeder:
