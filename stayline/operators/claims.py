@@ -16,7 +16,7 @@ from stayline.functions.times import micros
 from stayline.operators import in_task
 from stayline.operators.components import connected_components
 from stayline.operators.intervals import with_islands
-from stayline.operators.joins import attach, stack
+from stayline.operators.joins import attach, broadcast_if_few, stack
 from stayline.operators.lineage import checkpoint, checkpoint_counted, write_scratch
 from stayline.operators.ordered import after, before, running
 from stayline.operators.spans import summarise_spans
@@ -121,12 +121,13 @@ def _cutoffs(rows: DataFrame, limit: int) -> DataFrame | None:
     crowded, found = checkpoint_counted(rows.groupBy("component").count().where(f"count > {limit}"))
     if not found:
         return None
-    turns = attach(rows, crowded, "component", "left_semi").groupBy("component", "seq").count()
-    return checkpoint(
-        running(turns, ["component"], ["seq"], earlier=before("sum", "count"))
+    rows = attach(rows, broadcast_if_few(crowded, found), "component", "left_semi")
+    cutoffs = checkpoint(
+        running(rows.groupBy("component", "seq").count(), ["component"], ["seq"], earlier=before("sum", "count"))
         .where(f"earlier <= {limit} AND earlier + count > {limit}")
         .select("component", *named(cutoff="seq", crowded="true"))
     )
+    return broadcast_if_few(cutoffs, found)
 
 
 def _grant_unopposed(rows: DataFrame, tied_by: str | None) -> DataFrame:

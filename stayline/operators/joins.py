@@ -2,12 +2,33 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import named
 
+# Up to this many rows of keys, some tens of megabytes, are worth a broadcast that spares a table its shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
+    """Mark counted rows of a few key columns for broadcast. Spark cannot tell a checkpoint's size itself."""
+    return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys
+
+
+def within_reach(table: DataFrame, batch: DataFrame, batch_rows: int, shared: Iterable[str]) -> DataFrame:
+    """At least the table's rows that agree with a row of the batch in one of the ``shared`` columns.
+
+    A small batch filters the table as it is scanned, so that joining the two shuffles next to nothing.
+    For a large batch the table comes back whole.
+    """
+    if batch_rows > BROADCAST_KEYS:
+        return table
+    hashes = map(F.xxhash64, shared)
+    return table.where(reduce(or_, (value.isin(F.broadcast(batch.select(value))) for value in hashes)))
+
 
 def attach(
     rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "left", where: str = "true"
@@ -52,6 +73,4 @@ def overlay(stored: DataFrame, writes: DataFrame, by: str, **on_insert: str) ->
         elif name in writes.columns:
             folds[f"_new_{name}"] = f"max_by({name}, nvl2({name}, {by}, NULL))"
             merged[name] = f"coalesce(_new_{name}, {name})"
-    # The semi join lets a few writes find their rows without shuffling the table.
-    touched = stored.join(writes.select(key).distinct(), key, "left_semi")
-    return writes.groupBy(key).agg(*named(**folds)).join(touched, key, "left").select(key, *named(**merged))
+    return writes.groupBy(key).agg(*named(**folds)).join(stored, key, "left").select(key, *named(**merged))

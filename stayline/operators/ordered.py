@@ -9,7 +9,7 @@ large keys, all that remains is the ordinary window.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
@@ -87,7 +87,7 @@ class Ordering:
         self._part = f"struct({', '.join([*keys, '_slice'])})"
         terms = ", ".join(f"{term} AS by{position}" for position, term in enumerate(by))
         self._place = f"struct({self._key_hash} AS key_hash, {terms})"
-        self._is_large, self._slice = self._find_slices(source.count() if rows is None else rows)
+        self._cuts = self._find_cuts(source.count() if rows is None else rows)
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to the source, or to rows derived from it."""
@@ -95,10 +95,10 @@ class Ordering:
         def windows(keys: list[str]) -> dict[str, Column]:
             return columns(**{name: measure.over(keys, self.by) for name, measure in measures.items()})
 
-        if self._slice is None:
+        if not self._cuts:
             return df.withColumns(windows(self.keys))
 
-        sliced = (df if df is self.source else checkpoint(df)).withColumn("_slice", self._slice)
+        sliced = self._with_slice(df if df is self.source else checkpoint(df))
         local = sliced.withColumns(windows([*self.keys, "_slice"]))
         carried = F.broadcast(self._other_slices(sliced, measures))
         whole = {name: m.combine(name, f"_far.{name}", local.schema[name].dataType) for name, m in measures.items()}
@@ -108,10 +108,21 @@ class Ordering:
             .drop("_slice", "_part", "_far")
         )
 
+    def _with_slice(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before the row, by binary search: one bit per step."""
+        place_type = df.selectExpr(self._place).schema[0].dataType
+        df = df.withColumns(columns(_place=self._place, _slice="0"))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = ",".join(cut.json for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(place_type)), "_slice")
+            df = df.withColumn("_slice", F.col("_slice") * 2 + F.when(pivot <= F.col("_place"), 1).otherwise(0))
+        return df.drop("_place")
+
     def _other_slices(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a large key, the measures over the slices that it continues."""
+        large_keys = ", ".join({f"{cut.key_hash}L" for cut in self._cuts})
         totals = (
-            sliced.where(self._is_large)
+            sliced.where(f"{self._key_hash} IN ({large_keys})")
             .groupBy(*self.keys, "_slice")
             .agg(*named(**{name: measure.total(self.by) for name, measure in measures.items()}))
         )
@@ -121,34 +132,22 @@ class Ordering:
         )
         return totals.select(*named(_part=self._part, _far=f"struct({', '.join(carried)})"))
 
-    def _find_slices(self, rows: int) -> tuple[str | None, Column | None]:
-        """The condition for rows of large keys and each row's slice number; None if no key is large."""
+    def _find_cuts(self, rows: int) -> list[Row]:
+        """Evenly spaced places within the large keys, in order, each as ``key_hash`` and ``json``."""
         spark = self.source.sparkSession
         limit = group_limit(spark)
         if rows <= limit:
-            return None, None
+            return []
         slices = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * rows // limit, MAX_SLICES)
         step = min(SAMPLES_PER_SLICE, max(rows // slices, 1))
         sample = self.source.select(*named(place=self._place)).sample(min(step * slices / rows, 1.0), seed=0)
         is_cut = f"i % {step} = 0 AND place.key_hash = get(places, i - {step}).key_hash"
-        found = (
+        return (
             sample.agg(*named(places="sort_array(collect_list(place))"))
-            .select(*named(cuts=f"filter(places, (place, i) -> {is_cut})"))
-            .select(*named(json="to_json(cuts)", hashes="cuts.key_hash"))
-            .first()
+            .select(*named(cut=f"explode(filter(places, (place, i) -> {is_cut}))"))
+            .select("cut.key_hash", *named(json="to_json(cut)"))
+            .collect()
         )
-        if not found.hashes:
-            return None, None
-
-        is_large = f"{self._key_hash} IN ({', '.join(f'{value}L' for value in set(found.hashes))})"
-        cuts = F.sort_array(F.from_json(F.lit(found.json), ArrayType(sample.schema["place"].dataType)))
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(found.hashes).bit_length())))
-        place = F.expr(self._place)
-
-        def halve(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return is_large, F.when(F.expr(is_large), F.aggregate(F.expr(f"array({strides})"), F.lit(0), halve))
 
 
 def running(df: DataFrame, keys: Sequence[str], by: Sequence[str], **measures: Measure) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from stayline.functions.sql import columns, named
-from stayline.operators.joins import attach, stack
+from stayline.operators.joins import attach, broadcast_if_few, stack
 from stayline.operators.lineage import checkpoint, checkpoint_counted
 from stayline.operators.ordered import before, running, through
 from stayline.session import group_limit
@@ -25,11 +25,12 @@ def summarise_spans(
     functions. A sum over no spans is 0. Probes must be distinct rows, and both inputs are read twice.
     """
     limit = min(FEW_SPANS, group_limit(spans.sparkSession))
-    crowded, any_crowded = checkpoint_counted(spans.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+    crowded, num_crowded = checkpoint_counted(spans.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
     probes = probes.withColumns(columns(_at=at, _below=below))
     spans = spans.select(*keys, *named(_since="since", _until="until", _level="level"), *measures)
 
-    if any_crowded:
+    if num_crowded:
+        crowded = broadcast_if_few(crowded, num_crowded)
         found = stack(
             method(attach(probes, crowded, keys, side), attach(spans, crowded, keys, side), keys, measures)
             for method, side in ((_test_each, "left_anti"), (_search_tree, "left_semi"))

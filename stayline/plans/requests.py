@@ -5,14 +5,15 @@ outcomes are committed together with their effects, and a request that already h
 out. So a log can be delivered twice, or a job stopped and rerun, without harm.
 """
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from stayline.errors import ROOM_ERRORS, SERVICE_ERRORS, Catalogue, raise_first, with_errors
 from stayline.functions.sql import columns, named, one_of, quote
-from stayline.operators.joins import stack
+from stayline.operators.joins import stack, within_reach
 from stayline.schema import ROOM_TABLES, SERVICE_TABLES, Counter, Table
 from stayline.sources.store import Snapshot, Update
 
@@ -58,13 +59,15 @@ class Decision:
 class Command:
     """A rule for some kinds of request: ``decide(tables, requests, **last_ids)`` gives a ``Decision``.
 
-    ``counters`` are those it draws keys from. Where requests may bring keys of their own, the counter is
-    mapped to the log column that holds them and stays above them all.
+    ``reads`` maps the tables that it needs to the columns through which a request can concern their rows.
+    ``counters`` are those it draws keys from; ``decide`` gets their last values by name. Where requests
+    may bring keys of their own, the counter is mapped to that log column and stays above them all.
     """
 
     system: System
     kinds: tuple[str, ...]
     decide: Callable[..., Decision]
+    reads: Mapping[str, Sequence[str]]
     counters: Mapping[Counter, str | None] = field(default_factory=dict)
 
 
@@ -114,8 +117,15 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     """
     system = command.system
     log = stack(map(as_requests, logs))
-    requests = _unseen(distinct_requests(log, *command.kinds), tables, system)
-    decision = command.decide(tables, requests, **last_ids(tables, command, log))
+    batch = log.where(one_of("kind", command.kinds))
+    size = batch.count()
+    requests = distinct_requests(batch, *command.kinds)
+    if system.outcomes in tables:
+        seen = within_reach(tables[system.outcomes], batch, size, ["request_seq"])
+        requests = requests.join(seen, ["request_seq", "kind"], "left_anti")
+
+    concerned = {name: within_reach(tables[name], batch, size, shared) for name, shared in command.reads.items()}
+    decision = command.decide(ChainMap(concerned, tables), requests, **last_ids(tables, command, log))
     verdicts = with_errors(decision.verdicts, system.errors)
     request = f"to_json(struct({', '.join(log.columns)}))"
     rejects = verdicts.where("NOT accepted").select(
@@ -127,15 +137,6 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     return Applied(verdicts, tables.commit(decision.update | record))
 
 
-def _unseen(requests: DataFrame, tables: Snapshot, system: System) -> DataFrame:
-    if system.outcomes not in tables:
-        return requests
-    identity = ["request_seq", "kind"]
-    # Narrowing the outcomes first lets a small batch be checked without shuffling all of them.
-    seen = tables[system.outcomes].select(identity).join(requests.select(identity), identity, "left_semi")
-    return requests.join(seen, identity, "left_anti")
-
-
 def _outcomes(verdicts: DataFrame) -> DataFrame:
     """The verdicts in the one schema that all commands share."""
     optional = {"member_id": "BIGINT", "booking_id": "BIGINT", "payment_id": "BIGINT", "effect": "STRING"}

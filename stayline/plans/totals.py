@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import named
+from stayline.operators.joins import broadcast_if_few
+from stayline.operators.lineage import checkpoint_counted
 from stayline.sources.store import Snapshot
 
 
-def add_to_totals(store: Snapshot, name: str, changes: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+def add_to_totals(store: Snapshot, name: str, changes: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """The new rows of a stored table for the keys that ``changes`` touches.
 
-    Each aggregate reads the column that it produces, so that it folds changes and stored totals alike.
+    Each aggregate reads only columns that the aggregates produce, so it folds changes and totals alike.
     """
-    if name in store:
-        touched = store[name].join(changes.select(keys).distinct(), keys, "left_semi")
-        changes = changes.unionByName(touched)
-    return changes.groupBy(keys).agg(*named(**aggregates))
+    totals = changes.groupBy(key).agg(*named(**aggregates))
+    if name not in store:
+        return totals
+    totals, size = checkpoint_counted(totals)
+    touched = store[name].join(broadcast_if_few(totals.select(key), size), key, "left_semi")
+    return totals.unionByName(touched).groupBy(key).agg(*named(**aggregates))

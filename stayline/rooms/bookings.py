@@ -74,4 +74,10 @@ def create_bookings(tables: Tables, requests: DataFrame, room_ids: int) -> Decis
     return Decision(verdicts, update)
 
 
-CREATE_BOOKINGS = Command(ROOM_SYSTEM, ("BOOK",), create_bookings, {ROOM_IDS: None})
+CREATE_BOOKINGS = Command(
+    ROOM_SYSTEM,
+    ("BOOK",),
+    create_bookings,
+    reads={"room_members": ["member_id"], "rooms": ["room_id"], "room_bookings": ["room_id"]},
+    counters={ROOM_IDS: None},
+)

@@ -46,4 +46,6 @@ def add_payments(tables: Tables, requests: DataFrame, room_ids: int) -> Decision
     return Decision(verdicts, Update(append={"room_payments": payments}, marks={ROOM_IDS.name: room_ids}))
 
 
-ADD_PAYMENTS = Command(ROOM_SYSTEM, ("PAY",), add_payments, {ROOM_IDS: None})
+ADD_PAYMENTS = Command(
+    ROOM_SYSTEM, ("PAY",), add_payments, reads={"room_bookings": ["booking_id"]}, counters={ROOM_IDS: None}
+)

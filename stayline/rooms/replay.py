@@ -83,4 +83,15 @@ def _holds(tables: Tables, applied: DataFrame) -> DataFrame:
     return holds(states, "room_id", "request_seq", during=STAY, until="next_write")
 
 
-REPLAY_ROOM_LOGS = Command(ROOM_SYSTEM, ("BOOK", "PAY", "WRITE"), replay_room_logs, {ROOM_IDS: "booking_id"})
+REPLAY_ROOM_LOGS = Command(
+    ROOM_SYSTEM,
+    ("BOOK", "PAY", "WRITE"),
+    replay_room_logs,
+    reads={
+        "room_members": ["member_id"],
+        "rooms": ["room_id"],
+        "room_bookings": ["booking_id", "room_id"],
+        "room_payments": ["booking_id"],
+    },
+    counters={ROOM_IDS: "booking_id"},
+)

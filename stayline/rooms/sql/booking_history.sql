@@ -1,6 +1,7 @@
 WITH states AS (
     SELECT *,
-        if(action = 'DELETE', 'deleted', (new_status IS NULL, new_status, new_start_date, new_end_date)::VARCHAR) AS state
+        if(action = 'DELETE', 'deleted',
+            (new_status IS NULL, new_status, new_start_date, new_end_date)::VARCHAR) AS state
     FROM room_audit
     WHERE action IN ('INSERT', 'UPDATE', 'DELETE')
 ), changes AS (

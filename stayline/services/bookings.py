@@ -77,4 +77,10 @@ def admit_service_bookings(tables: Tables, requests: DataFrame, service_booking_
     return Decision(verdicts, Update(merge={"service_bookings": merged}, marks={SERVICE_BOOKING_IDS.name: last_id}))
 
 
-ADMIT_SERVICE_BOOKINGS = Command(SERVICE_SYSTEM, ("BOOK",), admit_service_bookings, {SERVICE_BOOKING_IDS: "booking_id"})
+ADMIT_SERVICE_BOOKINGS = Command(
+    SERVICE_SYSTEM,
+    ("BOOK",),
+    admit_service_bookings,
+    reads={"service_members": ["member_id"], "service_bookings": ["booking_id", "member_id"]},
+    counters={SERVICE_BOOKING_IDS: "booking_id"},
+)

@@ -89,4 +89,4 @@ def cancel_bookings(tables: Tables, requests: DataFrame) -> Decision:
     return Decision(verdicts, record_cancellations(tables["service_bookings"], cancellations))
 
 
-CANCEL_BOOKINGS = Command(SERVICE_SYSTEM, ("CANCEL",), cancel_bookings)
+CANCEL_BOOKINGS = Command(SERVICE_SYSTEM, ("CANCEL",), cancel_bookings, reads={"service_bookings": ["booking_id"]})

@@ -96,5 +96,16 @@ def _with_cascade(tables: Tables, requests: DataFrame, update: Update) -> Decisi
     return Decision(verdicts, update | record_cancellations(bookings, cancellations))
 
 
-UPSERT_MEMBERS = Command(SERVICE_SYSTEM, ("UPSERT",), upsert_members, {SERVICE_MEMBER_IDS: "member_id"})
-CHANGE_MEMBER_STATUS = Command(SERVICE_SYSTEM, ("STATUS",), change_member_status)
+UPSERT_MEMBERS = Command(
+    SERVICE_SYSTEM,
+    ("UPSERT",),
+    upsert_members,
+    reads={"service_members": ["member_id", "email"], "service_bookings": ["member_id"]},
+    counters={SERVICE_MEMBER_IDS: "member_id"},
+)
+CHANGE_MEMBER_STATUS = Command(
+    SERVICE_SYSTEM,
+    ("STATUS",),
+    change_member_status,
+    reads={"service_members": ["member_id"], "service_bookings": ["member_id"]},
+)

@@ -116,5 +116,6 @@ REPLAY_SERVICE_LOG = Command(
     SERVICE_SYSTEM,
     ("BOOK", "CANCEL", "UPSERT", "STATUS"),
     replay_service_log,
-    {SERVICE_MEMBER_IDS: "member_id", SERVICE_BOOKING_IDS: "booking_id"},
+    reads={"service_members": ["member_id", "email"], "service_bookings": ["booking_id", "member_id"]},
+    counters={SERVICE_MEMBER_IDS: "member_id", SERVICE_BOOKING_IDS: "booking_id"},
 )

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams repeat the same few hundred plans, so building and compiling them should be cheap.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from stayline.functions.numbers import cents, unrounded
 from stayline.functions.sql import columns, named
 from stayline.functions.times import Period, as_days, days_of, seconds_on
-from stayline.operators.joins import latest, stack
-from stayline.operators.lineage import checkpoint
+from stayline.operators.joins import broadcast_if_few, latest, stack, within_reach
+from stayline.operators.lineage import checkpoint, checkpoint_counted
 from stayline.plans.requests import Decision
 from stayline.plans.totals import add_to_totals
 from stayline.rooms.history import LEAVES_ROOM_HELD
 from stayline.rooms.payments import ADD_PAYMENTS, add_payments
-from stayline.services.views import item_totals, value_segment
+from stayline.services.views import item_totals, of_known_members, value_segment
 from stayline.sources.store import Snapshot, Update
 
 DAILY_TAKINGS = "room_daily_takings"
@@ -43,18 +43,13 @@ def add_items_to_member_spend(store: Snapshot, items: DataFrame, batch_id: int)
     """Add priced items to their members' spend and segment. The batch id guards against adding them twice."""
     if batch_id <= store.marks.get(MEMBER_SPEND, -1):
         return store
-    changes = checkpoint(
-        item_totals(items)
-        .join(store["service_bookings"], "booking_id")
-        .groupBy("member_id")
-        .agg(*named(item_count="sum(item_count)", lifetime_spend="sum(booking_total)", value_segment="string(NULL)"))
-        .join(store["service_members"].select("member_id"), "member_id")
-    )
+    per_booking, size = checkpoint_counted(item_totals(items).withColumnRenamed("booking_total", "lifetime_spend"))
+    changes = per_booking.join(within_reach(store["service_bookings"], per_booking, size, ["booking_id"]), "booking_id")
     totals = add_to_totals(
         store,
         MEMBER_SPEND,
-        changes,
-        ["member_id"],
+        of_known_members(changes, store),
+        "member_id",
         item_count="sum(item_count)",
         lifetime_spend=unrounded("sum(lifetime_spend)"),
         value_segment=value_segment("sum(lifetime_spend)"),
@@ -69,14 +64,16 @@ def add_audit_to_outlook(store: Snapshot, audit: DataFrame, window: Period) -> S
     moved since the last step, the outlook is rebuilt from the stored states.
     """
     stay = f"IF({LEAVES_ROOM_HELD}, struct(new_start_date AS start_date, new_end_date AS end_date), NULL)"
-    states = checkpoint(latest(audit.select("booking_id", "audit_id", *named(stay=stay)), "booking_id", "audit_id"))
+    states = latest(audit.select("booking_id", "audit_id", *named(stay=stay)), "booking_id", "audit_id")
+    states, size = checkpoint_counted(states)
     marks = {f"{ROOM_OUTLOOK}_first_day": window.start.toordinal(), f"{ROOM_OUTLOOK}_days": window.days}
     days = store.spark.range(window.days, numPartitions=1)
     parts = [days.selectExpr(f"DATE '{window.start.date()}' + int(id) AS stay_date")]
 
     if _BOOKING_STATES in store:
         stored = store[_BOOKING_STATES]
-        rivals = checkpoint(stored.join(states.selectExpr("booking_id", "audit_id AS arrived"), "booking_id"))
+        arrived = broadcast_if_few(states.selectExpr("booking_id", "audit_id AS arrived"), size)
+        rivals = checkpoint(stored.join(arrived, "booking_id"))
         states = states.join(rivals.where("audit_id >= arrived"), "booking_id", "left_anti")
         same_window = marks.items() <= store.marks.items()
         parts.append(store[ROOM_OUTLOOK] if same_window else _per_day(stored, window, 1))
