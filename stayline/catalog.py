@@ -17,7 +17,7 @@ from stayline.schema import ROOM_CHANGES, ROOM_REQUESTS, SERVICE_REQUESTS
 from stayline.services import load, loyalty, sales
 from stayline.services import reports as service_reports
 from stayline.services import views as service_views
-from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
+from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS, member_conflicts
 from stayline.services.cancellations import CANCEL_BOOKINGS
 from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
 from stayline.services.replay import REPLAY_SERVICE_LOG
@@ -50,10 +50,19 @@ COMMANDS = {
     "replay_service_log": (REPLAY_SERVICE_LOG, [SERVICE_REQUESTS]),
 }
 
+# Reports that also read the booking requests of a log.
+REQUEST_REPORTS = {
+    availability.room_conflicts: ROOM_REQUESTS,
+    availability.room_alternatives: ROOM_REQUESTS,
+    availability.turned_away_demand: ROOM_REQUESTS,
+    member_conflicts: SERVICE_REQUESTS,
+}
+
 # Functions of the tables and some options.
 REPORTS = {
     report.__name__: report
     for report in (
+        *REQUEST_REPORTS,
         room_views.member_ltv,
         room_views.top_members,
         room_views.room_type_outlook,

@@ -8,15 +8,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.catalog import CHECKS, COMMANDS, REPORTS, SYSTEMS, streams
+from stayline.catalog import CHECKS, COMMANDS, REPORTS, REQUEST_REPORTS, SYSTEMS, streams
 from stayline.combined.rejects import publish_rejects, rejected_requests
-from stayline.dumps.install import install
+from stayline.dumps.install import INSERTABLE, insert_lines, install
 from stayline.dumps.keys import assign_ids
 from stayline.dumps.reading import Load
 from stayline.errors import RuleError
 from stayline.functions.times import Period
 from stayline.plans import publish
-from stayline.plans.requests import apply_requests
+from stayline.plans.requests import apply_requests, distinct_requests
+from stayline.rooms.history import publish_booking_history
 from stayline.rooms.refresh import fold_into_ltv
 from stayline.schema import (
     DECLARED,
@@ -34,6 +35,43 @@ from stayline.sources.store import Snapshot, open_store
 from stayline.sources.text import write_report
 from stayline.streaming import feed
 
+_JOBS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
+_ARGUMENTS = {
+    "system": dict(choices=SYSTEMS),
+    "check": dict(choices=CHECKS),
+    "command": dict(choices=COMMANDS),
+    "stream": dict(choices=streams()),
+    "report": dict(choices=REPORTS, metavar="report", help="one of: %(choices)s"),
+    "table": dict(choices=[table.name for table in ENTITY_TABLES]),
+    "into": dict(choices=[table.name for table in INSERTABLE]),
+    "store": dict(help="the store's folder"),
+    "exports": dict(help="a folder with one <table>.parquet per table"),
+    "tables": dict(help="a store or an export folder"),
+    "dump": dict(help="Parquet files of dump lines"),
+    "rows": dict(help="Parquet files of the table's rows"),
+    "bookings": dict(help="Parquet files of new room bookings"),
+    "payments": dict(help="Parquet files of new payments"),
+    "logs": dict(nargs="+", help="the request log; for replay_room_logs the calls, then the direct writes"),
+    "room_requests": dict(help="the log of booking and payment calls"),
+    "service_requests": dict(help="the log of service requests"),
+    "inbox": dict(help="the folder in which Parquet files arrive"),
+    "statement": dict(help="a Spark SQL query"),
+    "--output": dict(help="a new folder (default: show the first rows)"),
+    "--as-of": dict(type=datetime.fromisoformat, help="the report date or a model's cut-off (default: now)"),
+    "--period": dict(type=datetime.fromisoformat, nargs=2, metavar=("START", "END"), help="the end is exclusive"),
+    "--since": dict(type=datetime.fromisoformat, help="the first month of booking_pace"),
+    "--year": dict(type=int, help="default: that of the report date"),
+    "--member-id": dict(type=int, help="default: all members"),
+    "--requests": dict(help="the request log, for reports on booking requests"),
+    "--count-nights-once": dict(action="store_true", help="rather than once per payment"),
+    "--user": dict(default="IMPORT", help="the user of audit rows that name none"),
+    "--load-no": dict(type=int, required=True, help="rises with each load; an old number changes nothing"),
+    "--link": dict(action="store_true", help="read the exports in place and copy nothing"),
+    "--strict": dict(action="store_true", help="fail on the first refusal and publish nothing"),
+    "--backlog": dict(help="older rows, in any order, to deliver to the inbox first"),
+    "--every": dict(help='keep running with this trigger interval, such as "1 minute"'),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. A broken business rule prints its code and message and gives exit status 1."""
@@ -49,93 +87,82 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayline", description="Spark jobs for room and service reservations.")
     jobs = parser.add_subparsers(required=True, metavar="job")
-    moment = datetime.fromisoformat
-    as_of = dict(type=moment, default=datetime.now().replace(microsecond=0), help="the report date (default: now)")
-
-    def job(run: Callable, *arguments: str, **choices) -> argparse.ArgumentParser:
-        added = jobs.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for name, options in choices.items():
-            added.add_argument(name, choices=list(options))
-        for name in arguments:
-            added.add_argument(name)
-        return added
-
-    installing = job(_install, "dump", "store", system=SYSTEMS)
-    installing.add_argument("--as-of", **as_of)
-    installing.add_argument("--user", default="IMPORT")
-    job(_check, "dump", check=CHECKS).add_argument("--output", help="a new folder (default: show the first rows)")
-    job(_assign_ids, "dump", "store")
-
-    job(_publish, "exports", "store").add_argument("--link", action="store_true", help="read in place, copy nothing")
-    job(_append, "rows", "store", table=[table.name for table in ENTITY_TABLES])
-    job(_cluster, "store")
-    job(_compact, "store")
-    job(_refresh_ltv, "bookings", "payments", "store").add_argument("--load-no", type=int, required=True)
-
-    applying = job(_apply, "store", command=COMMANDS)
-    applying.add_argument("logs", nargs="+", help="the request log; for replay_room_logs the calls, then the writes")
-    applying.add_argument("--strict", action="store_true", help="fail on the first refusal and publish nothing")
-    job(_rejects, "room_requests", "service_requests", "store").add_argument("--strict", action="store_true")
-
-    streaming = job(_stream, "inbox", "store", stream=streams())
-    streaming.add_argument("--every", help='keep running with this trigger interval, such as "1 minute"')
-    streaming.add_argument("--as-of", type=moment, help="fix the outlook's first day (default: the day of each batch)")
-
-    reporting = job(_report, "tables", report=REPORTS)
-    reporting.add_argument("--output", help="a new folder (default: show the first rows)")
-    reporting.add_argument("--as-of", **as_of)
-    reporting.add_argument("--period", type=moment, nargs=2, metavar=("START", "END"))
-    reporting.add_argument("--year", type=int, help="default: that of the report date")
-    reporting.add_argument("--since", type=moment)
-    reporting.add_argument("--member-id", type=int)
-    reporting.add_argument("--count-nights-once", action="store_true", default=None)
-
-    querying = job(_sql, "tables", "statement")
-    querying.add_argument("--output", help="a new folder (default: show the first rows)")
-    querying.add_argument("--as-of", **as_of)
+    for name, (run, arguments) in _JOBS.items():
+        options = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for argument in arguments:
+            options.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
+def _job(name: str, *arguments: str) -> Callable:
+    def register(run: Callable) -> Callable:
+        _JOBS[name] = (run, arguments)
+        return run
+
+    return register
+
+
+@_job("install", "system", "dump", "store", "--as-of", "--user")
 def _install(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set a system up from a dump, quarantining the lines that break a rule."""
     lines = read_table(spark, IMPORT_LINES, args.dump)
-    installed = install(open_store(spark, args.store), SYSTEMS[args.system], lines, Load(args.as_of, args.user))
+    installed = install(open_store(spark, args.store), SYSTEMS[args.system], lines, Load(_now(args), args.user))
     _show_counts(installed.outcomes, "table_name", "outcome")
 
 
+@_job("insert", "into", "dump", "store", "--load-no", "--as-of")
+def _insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a dump's rooms, room members or items to a store, quarantining the lines that break a rule."""
+    lines = read_table(spark, IMPORT_LINES, args.dump)
+    insert_lines(_existing(spark, args.store), DECLARED[args.into], lines, Load(_now(args)), args.load_no)
+
+
+@_job("check", "check", "dump", "--output")
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a dump's breaches of one kind of rule."""
     _deliver(CHECKS[args.check](read_table(spark, IMPORT_LINES, args.dump)), args.output)
 
 
+@_job("assign-ids", "dump", "store")
 def _assign_ids(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give keys to a dump's keyless lines, continuing the store's counters."""
     assign_ids(open_store(spark, args.store), read_table(spark, IMPORT_LINES, args.dump))
 
 
+@_job("publish", "exports", "store", "--link")
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's tables by those of an export folder."""
     store, exports = open_store(spark, args.store), Exports(spark, args.exports)
     (publish.link_tables if args.link else publish.publish_tables)(store, exports)
 
 
+@_job("append", "table", "rows", "store")
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a later load of rows to a published table."""
     publish.append_rows(_existing(spark, args.store), args.table, read_table(spark, DECLARED[args.table], args.rows))
 
 
+@_job("cluster", "store")
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite bookings, payments and items in the order of their lookup columns."""
     store = _existing(spark, args.store)
     publish.cluster_tables(store, store, [table.name for table in ENTITY_TABLES if table.lookup])
 
 
+@_job("compact", "store")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables that many small updates have fragmented."""
     publish.compact(_existing(spark, args.store))
 
 
+@_job("history", "store")
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the stored table of booking versions from the audit trail."""
+    publish_booking_history(_existing(spark, args.store))
+
+
+@_job("refresh-ltv", "bookings", "payments", "store", "--load-no")
 def _refresh_ltv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a numbered load of new bookings and payments into the stored lifetime values."""
     bookings = read_table(spark, ROOM_BOOKINGS, args.bookings)
@@ -143,6 +170,7 @@ def _refresh_ltv(spark: SparkSession, args: argparse.Namespace) -> None:
     fold_into_ltv(open_store(spark, args.store), args.load_no, bookings, payments)
 
 
+@_job("apply", "command", "store", "logs", "--strict")
 def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the requests of a log that the store has not seen yet."""
     command, sources = COMMANDS[args.command]
@@ -153,6 +181,7 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_counts(applied.verdicts, "kind", "accepted", "reason")
 
 
+@_job("rejects", "room_requests", "service_requests", "store", "--strict")
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the payment and cancellation calls that would be refused, without applying any."""
     store = _existing(spark, args.store)
@@ -161,19 +190,38 @@ def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_rejects(store, rejected_requests(store, payments, cancellations), args.strict)
 
 
+@_job("stream", "stream", "inbox", "store", "--every", "--backlog", "--as-of")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the files that arrive in an inbox folder."""
-    folder = _existing(spark, args.store).folder
-    feed.start(spark, streams(args.as_of)[args.stream], args.inbox, folder, args.every).awaitTermination()
-
-
+    store, job = _existing(spark, args.store), streams(args.as_of)[args.stream]
+    if args.backlog:
+        feed.backfill(store, job, read_table(spark, job.source, args.backlog), args.inbox)
+    feed.start(spark, job, args.inbox, store.folder, args.every).awaitTermination()
+
+
+@_job(
+    "report",
+    "report",
+    "tables",
+    "--output",
+    "--as-of",
+    "--period",
+    "--year",
+    "--since",
+    "--member-id",
+    "--requests",
+    "--count-nights-once",
+)
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a view, report or model over a store or an export folder."""
+    as_of, log = _now(args), REQUEST_REPORTS.get(REPORTS[args.report])
+    requests = distinct_requests(read_table(spark, log, args.requests), "BOOK") if log and args.requests else None
     options = {
-        "as_of": args.as_of,
-        "learn_before": args.as_of,
-        "first_day": args.as_of.date(),
-        "year": args.year or args.as_of.year,
+        "as_of": as_of,
+        "learn_before": as_of,
+        "first_day": as_of.date(),
+        "year": args.year or as_of.year,
+        "requests": requests,
         "period": args.period and Period(*args.period),
         "since": args.since,
         "member_id": args.member_id,
@@ -187,14 +235,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(report(_tables(spark, args.tables), **given), args.output)
 
 
+@_job("sql", "tables", "statement", "--output", "--as-of")
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the tables and the four views."""
     tables = _tables(spark, args.tables)
     for system in SYSTEMS.values():
-        publish.create_views(tables, system, args.as_of)
+        publish.create_views(tables, system, _now(args))
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _now(args: argparse.Namespace) -> datetime:
+    return args.as_of or datetime.now().replace(microsecond=0)
+
+
 def _existing(spark: SparkSession, folder: str) -> Snapshot:
     store = open_store(spark, folder)
     if not store.version:

@@ -8,8 +8,7 @@ from stayline.functions.times import timestamp
 from stayline.operators.intervals import count_overlaps
 from stayline.operators.joins import attach, stack
 from stayline.rooms.changes import with_capacity
-from stayline.schema import IS_OPEN, ROOM_BOOKINGS, ROOM_PAYMENTS, SERVICE_BOOKINGS, SERVICE_ITEMS, Table, Tables
-from stayline.services.bookings import SLOT
+from stayline.schema import IS_OPEN, ROOM_BOOKINGS, ROOM_PAYMENTS, SERVICE_BOOKINGS, SERVICE_ITEMS, SLOT, Table, Tables
 
 
 def stored_rule_breaches(tables: Tables, as_of: datetime) -> DataFrame:

@@ -4,26 +4,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from stayline.functions.sql import first_true, one_of
 from stayline.functions.times import timestamp
-from stayline.operators.joins import stack
-from stayline.schema import IS_HOLDING, IS_OPEN, Tables
+from stayline.schema import Tables
 
 
 def unclosed_bookings(tables: Tables, as_of: datetime) -> DataFrame:
     """Ended bookings that still hold a room or a member's time, with the step that was never taken."""
-    never_done = "CASE status WHEN 'PENDING' THEN 'confirm' WHEN 'CHECKED_IN' THEN 'check_out' ELSE '{}' END"
-    return stack(
-        tables[name]
-        .where(f"{is_live} AND {end} <= {timestamp(as_of)}")
-        .selectExpr(
+
+    def overdue(name: str, end: str, **awaited_in: str) -> DataFrame:
+        step = first_true(**{step: f"status = '{status}'" for step, status in awaited_in.items()})
+        ended = tables[name].where(f"{one_of('status', awaited_in.values())} AND {end} <= {timestamp(as_of)}")
+        return ended.selectExpr(
             f"'{name}' AS table_name",
             "booking_id",
             "member_id",
-            f"{never_done.format(after_confirmation)} AS missing_step",
+            f"{step} AS missing_step",
             f"datediff({timestamp(as_of)}, {end}) AS days_since_end",
         )
-        for name, is_live, end, after_confirmation in (
-            ("room_bookings", IS_HOLDING, "end_date", "check_in"),
-            ("service_bookings", IS_OPEN, "end_time", "complete"),
-        )
-    )
+
+    stays = overdue("room_bookings", "end_date", check_in="CONFIRMED", check_out="CHECKED_IN")
+    return stays.unionByName(overdue("service_bookings", "end_time", confirm="PENDING", complete="CONFIRMED"))

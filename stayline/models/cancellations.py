@@ -10,9 +10,8 @@ from stayline.functions.sql import named
 from stayline.functions.times import as_days, seconds_between, timestamp
 from stayline.operators.joins import attach
 from stayline.operators.lineage import checkpoint
-from stayline.rooms.bookings import STAY
 from stayline.rooms.lead_times import LEAD_DAYS
-from stayline.schema import MEMBERSHIP_LEVELS, ROOM_TYPES, Tables
+from stayline.schema import MEMBERSHIP_LEVELS, ROOM_TYPES, STAY, Tables
 
 
 def _log_band(days: str) -> str:

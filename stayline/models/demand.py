@@ -1,24 +1,28 @@
 """Daily demand per service."""
 
+from collections import Counter
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import columns, named
-from stayline.operators.joins import attach
 from stayline.operators.lineage import checkpoint
 from stayline.schema import Tables
 from stayline.services.sales import service_uses
 
-# Half-lives. The overall level moves with the season, while the mix of services and weekdays is steady.
-LEVEL_HALF_LIFE_WEEKS = 4
+WEEKS_PER_YEAR = 52
+# The level is read from the last quarter, and the season from two months around this time last year.
+LEVEL_WEEKS = 13
+SEASON_WEEKS = slice(WEEKS_PER_YEAR - 5, WEEKS_PER_YEAR + 3)
+# The mix of services and weekdays is steady, so old bookings lose their weight in it only slowly.
 MIX_HALF_LIFE_WEEKS = 26
 
 
 def service_demand_forecast(tables: Tables, first_day: date, days: int = 14, min_history: int = 20) -> DataFrame:
     """Forecast each established service's bookings per day, next to the number that came.
 
-    A forecast is the recent weekly demand for all services, times the service's share, times the
+    A forecast is the expected weekly demand for all services, times the service's share, times the
     weekday's share. Pooling like this is steadier than a model per service, most of which are booked
     less than once a day.
     """
@@ -31,26 +35,42 @@ def service_demand_forecast(tables: Tables, first_day: date, days: int = 14, min
     )
     # Weights change only from one whole week to the next, so that they favour no weekday.
     past = demand.where(f"day < {start}").withColumns(columns(weeks_ago=f"(datediff({start}, day) - 1) DIV 7"))
-    mix = f"sum(bookings * pow(0.5, weeks_ago / {MIX_HALF_LIFE_WEEKS}))"
-    keep = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
-    overall = named(
-        recent=f"sum(bookings * pow({keep}D, weeks_ago))",
-        weeks=f"(1 - pow({keep}D, max(weeks_ago) + 1)) / (1 - {keep}D)",
-        mix=mix,
-    )
-    scale = past.agg(*overall).selectExpr("try_divide(recent / weeks, mix * mix)").scalar()
-    weekdays = past.groupBy(*named(weekday="weekday(day)")).agg(*named(weekday_mix=mix)).withColumn("scale", scale)
+    weight = f"CAST(pow(0.5, weeks_ago / {MIX_HALF_LIFE_WEEKS}) AS DECIMAL(7, 6))"
+    sums = named(history="sum(bookings)", mix=f"double(sum(bookings * {weight}))")
+
+    weekly, weekday_mix = Counter(), [0.0] * 7
+    # At most one row per day of the last two years, and seven for all time before.
+    calendar = named(week=f"least(weeks_ago, {2 * WEEKS_PER_YEAR})", weekday="weekday(day)")
+    for row in sorted(past.groupBy(*calendar).agg(*sums).collect()):
+        weekly[row.week] += row.history
+        weekday_mix[row.weekday] += row.mix
+    level = _expected_week([weekly[week] for week in range(max(weekly, default=0) + 1)])
+    per_unit_of_mix = ", ".join(f"{mix and level * mix / sum(weekday_mix) ** 2!r}D" for mix in weekday_mix)
 
-    horizon = (
+    return (
         past.groupBy("service_name")
-        .agg(*named(history="sum(bookings)", service_mix=mix))
+        .agg(*sums)
         .where(f"history >= {min_history:d}")
         .withColumns(columns(day=f"explode(sequence({start}, {start} + {days - 1:d}))"))
-        .withColumns(columns(weekday="weekday(day)"))
-    )
-    return attach(horizon, weekdays, "weekday").join(demand, ["service_name", "day"], "left").selectExpr(
-        "service_name",
-        "day AS forecast_date",
-        "coalesce(bookings, 0) AS actual_bookings",
-        "coalesce(scale * service_mix * weekday_mix, 0) AS forecast_bookings",
+        .join(demand, ["service_name", "day"], "left")
+        .selectExpr(
+            "service_name",
+            "day AS forecast_date",
+            "coalesce(bookings, 0) AS actual_bookings",
+            f"mix * array({per_unit_of_mix})[weekday(day)] AS forecast_bookings",
+        )
     )
+
+
+def _expected_week(weekly: list[int]) -> float:
+    """The coming weeks' demand from past weekly totals, latest first: the recent level, moved as it moved last year."""
+    level = _typical(weekly[:LEVEL_WEEKS])
+    year_ago = weekly[WEEKS_PER_YEAR : WEEKS_PER_YEAR + LEVEL_WEEKS]
+    if len(year_ago) < LEVEL_WEEKS or not all(year_ago):
+        return level
+    return level * _typical(weekly[SEASON_WEEKS]) / _typical(year_ago)
+
+
+def _typical(weeks: list[int]) -> float:
+    """The mean without the highest and lowest week, so that a single fair or closure moves nothing."""
+    return fmean(sorted(weeks)[1:-1] or weeks)

@@ -96,17 +96,20 @@ def distinct_requests(log: DataFrame, *kinds: str) -> DataFrame:
     return as_requests(log).where(one_of("kind", kinds)).dropDuplicates(["request_seq", "kind"])
 
 
-def last_ids(tables: Snapshot, command: Command, log: DataFrame) -> dict[str, int]:
-    """Where the command's counters stand before this log. Tables are scanned only for a counter's first use."""
-    known = {counter.name: tables.marks.get(counter.name, counter.floor) for counter in command.counters}
-    sources = []
-    for counter, column in command.counters.items():
-        scans = [] if counter.name in tables.marks else [(tables[table.name], table.key) for table in counter.tables]
-        for rows, key in scans + ([(log, column)] if column else []):
-            sources.append(rows.selectExpr(f"{quote(counter.name)} AS counter", f"{key} AS id"))
-    for name, highest in stack(sources).groupBy("counter").max("id").collect() if sources else ():
-        known[name] = max(known[name], highest or 0)
-    return known
+def last_ids(tables: Snapshot, counters: Mapping[Counter, str | None], log: DataFrame | None = None) -> dict[str, int]:
+    """Where the counters stand, raised above the log column that each is mapped to, if any.
+
+    Stored keys are scanned only the first time that a counter is used.
+    """
+    used = []
+    for counter, column in counters.items():
+        label = f"{quote(counter.name)} AS counter"
+        if counter.name not in tables.marks:
+            used += [tables[table.name].selectExpr(label, f"{table.key} AS id") for table in counter.tables]
+        if column:
+            used.append(log.selectExpr(label, f"{column} AS id"))
+    highest = dict(stack(used).dropna().groupBy("counter").max("id").collect()) if used else {}
+    return {c.name: max(tables.marks.get(c.name, c.floor), highest.get(c.name, c.floor)) for c in counters}
 
 
 def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict: bool = False) -> Applied:
@@ -125,7 +128,7 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
         requests = requests.join(seen, ["request_seq", "kind"], "left_anti")
 
     concerned = {name: within_reach(tables[name], batch, size, shared) for name, shared in command.reads.items()}
-    decision = command.decide(ChainMap(concerned, tables), requests, **last_ids(tables, command, log))
+    decision = command.decide(ChainMap(concerned, tables), requests, **last_ids(tables, command.counters, log))
     verdicts = with_errors(decision.verdicts, system.errors)
     request = f"to_json(struct({', '.join(log.columns)}))"
     rejects = verdicts.where("NOT accepted").select(

@@ -11,15 +11,16 @@ from stayline.operators.intervals import count_overlaps, gaps, with_islands
 from stayline.operators.joins import attach
 from stayline.operators.lineage import checkpoint
 from stayline.operators.spans import summarise_spans
-from stayline.rooms.bookings import STAY, judge_bookings, stored_holds
-from stayline.schema import IS_HOLDING, Tables
+from stayline.rooms.bookings import judge_bookings, stored_holds
+from stayline.schema import IS_HOLDING, STAY, Tables
 
 REAL_STAY = f"{IS_HOLDING} AND end_date > start_date"
 
 
 def room_conflicts(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Add ``overlap_count``, the number of stored bookings that hold the room during each request."""
-    return count_overlaps(requests, tables["room_bookings"].where(IS_HOLDING), "room_id", *STAY)
+    """For each request, how many stored bookings hold its room at some time during its stay."""
+    stays = requests.select("request_seq", "room_id", *STAY)
+    return count_overlaps(stays, tables["room_bookings"].where(IS_HOLDING), "room_id", *STAY).drop(*STAY)
 
 
 def double_booked_rooms(tables: Tables) -> DataFrame:
@@ -73,13 +74,13 @@ def search_gaps(stays: DataFrame, free: DataFrame, keys: list[str], **measures:
 
 def room_alternatives(tables: Tables, requests: DataFrame) -> DataFrame:
     """For each sound request whose room is taken: how many rooms of its type would do, and the cheapest."""
-    rooms = tables["rooms"]
+    rooms, taken = tables["rooms"], tables["room_bookings"].where(IS_HOLDING)
     sound = requests.where("end_date > start_date AND num_guests >= 1")
     types = rooms.select("room_id", "room_type")
     sound = attach(sound.select("request_seq", "room_id", *STAY, "num_guests"), types, "room_id", "inner")
-    blocked = checkpoint(room_conflicts(tables, sound).where("overlap_count > 0"))
+    blocked = checkpoint(count_overlaps(sound, taken, "room_id", *STAY).where("overlap_count > 0"))
 
-    free = gaps(rooms, tables["room_bookings"].where(IS_HOLDING), "room_id", *STAY)
+    free = gaps(rooms, taken, "room_id", *STAY)
     free = checkpoint(free.withColumns(columns(free_rooms="1", best="struct(base_rate, room_id)")))
     wish = ["room_type", *STAY, "num_guests"]
     offers = search_gaps(blocked.select(wish).distinct(), free, ["room_type"], free_rooms="sum", best="min")

@@ -9,10 +9,9 @@ from stayline.operators.joins import attach
 from stayline.operators.lineage import checkpoint
 from stayline.plans.requests import ROOM_SYSTEM, Command, Decision
 from stayline.rooms.changes import audit_rows, with_capacity
-from stayline.schema import IS_HOLDING, ROOM_BOOKINGS, ROOM_IDS, Tables
+from stayline.schema import IS_HOLDING, ROOM_BOOKINGS, ROOM_IDS, STAY, Tables
 from stayline.sources.store import Update
 
-STAY = ("start_date", "end_date")
 # A new booking takes one id for itself and the next for its audit row.
 IDS_PER_BOOKING = 2
 

@@ -17,9 +17,8 @@ from stayline.functions.times import (
 )
 from stayline.operators.joins import attach
 from stayline.operators.ordered import Ordering, before
-from stayline.rooms.bookings import STAY
 from stayline.rooms.views import COUNTS_AS_REVENUE, with_payments
-from stayline.schema import Tables
+from stayline.schema import STAY, Tables
 
 
 def daily_room_performance(tables: Tables) -> DataFrame:

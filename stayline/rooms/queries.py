@@ -8,7 +8,7 @@ from stayline.functions.sql import named
 from stayline.functions.times import Period, timestamp
 from stayline.plans.requests import Applied, Command, apply_requests, distinct_requests
 from stayline.rooms import availability, changes, finance, history, lead_times, reassign, refresh, reports, views
-from stayline.rooms.bookings import CREATE_BOOKINGS, STAY
+from stayline.rooms.bookings import CREATE_BOOKINGS
 from stayline.rooms.payments import ADD_PAYMENTS, PAYMENT_VALUES
 from stayline.rooms.replay import REPLAY_ROOM_LOGS
 from stayline.schema import ROOM_TABLES
@@ -67,8 +67,7 @@ def validate_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
 def room_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the stored bookings that block each booking call."""
     tables = Exports(spark, folder)
-    calls = distinct_requests(tables["room_requests"], "BOOK").select("request_seq", "room_id", *STAY)
-    return availability.room_conflicts(tables, calls).drop(*STAY)
+    return availability.room_conflicts(tables, distinct_requests(tables["room_requests"], "BOOK"))
 
 
 def room_alternatives(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,7 @@ from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint, checkpoint_counted, write_scratch
 from stayline.operators.ordered import ROW_NUMBER, running
 from stayline.rooms.availability import REAL_STAY, search_gaps
-from stayline.rooms.bookings import STAY
-from stayline.schema import Tables
+from stayline.schema import STAY, Tables
 from stayline.session import group_limit
 
 

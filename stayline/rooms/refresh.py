@@ -18,7 +18,7 @@ _WAITING_PAYMENTS = "room_member_ltv_waiting_payments"
 
 def fold_into_ltv(store: Snapshot, load_no: int, bookings: DataFrame, payments: DataFrame) -> Snapshot:
     """Add a load of new rows to the stored values. Loads are numbered upwards; an old number changes nothing."""
-    if LTV in store.marks and load_no <= store.marks[LTV]:
+    if store.has_passed(LTV, load_no):
         return store
     new_bookings = bookings.selectExpr("booking_id", "member_id", f"{COUNTS_AS_REVENUE} AS earns")
     known, unplaced = new_bookings, payments.selectExpr("booking_id", f"{cents('amount')} AS paid")

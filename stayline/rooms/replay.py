@@ -15,10 +15,10 @@ from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint
 from stayline.operators.ordered import Ordering, after, as_of
 from stayline.plans.requests import ROOM_SYSTEM, Command, Decision
-from stayline.rooms.bookings import IDS_PER_BOOKING, STAY, judge_bookings, new_bookings
+from stayline.rooms.bookings import IDS_PER_BOOKING, judge_bookings, new_bookings
 from stayline.rooms.changes import IDS_PER_WRITE, audit_rows, follow_writes, with_faults, written_bookings
 from stayline.rooms.payments import PAYMENT_FAILURE, new_payments
-from stayline.schema import IS_HOLDING, ROOM_IDS, Tables
+from stayline.schema import IS_HOLDING, ROOM_IDS, STAY, Tables
 from stayline.sources.store import Update
 
 

@@ -16,6 +16,10 @@ USER = "<user>"
 MEMBERSHIP_LEVELS = ("STANDARD", "SILVER", "GOLD", "PLATINUM")
 ROOM_TYPES = ("STANDARD", "DELUXE", "SUITE")
 
+# The columns that bound a room booking and a service booking. The end is exclusive.
+STAY = ("start_date", "end_date")
+SLOT = ("start_time", "end_time")
+
 # Room bookings that keep others out of the room.
 HOLDING_STATUSES = ("CONFIRMED", "CHECKED_IN")
 IS_HOLDING = one_of("status", HOLDING_STATUSES)

@@ -9,10 +9,9 @@ from stayline.operators.intervals import count_overlaps
 from stayline.operators.joins import attach, overlay
 from stayline.operators.lineage import checkpoint
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
-from stayline.schema import IS_OPEN, SERVICE_BOOKING_IDS, SERVICE_BOOKINGS, Tables
+from stayline.schema import IS_OPEN, SERVICE_BOOKING_IDS, SERVICE_BOOKINGS, SLOT, Tables
 from stayline.sources.store import Update
 
-SLOT = ("start_time", "end_time")
 _STATUS = "coalesce(nullif(status, ''), 'PENDING')"
 
 

@@ -14,8 +14,8 @@ from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint
 from stayline.operators.ordered import after, as_of, before, running
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
-from stayline.schema import IS_OPEN, SERVICE_BOOKING_IDS, SERVICE_MEMBER_IDS, Tables
-from stayline.services.bookings import SLOT, booking_writes, check_bookings, refuse_overlaps, written_bookings
+from stayline.schema import IS_OPEN, SERVICE_BOOKING_IDS, SERVICE_MEMBER_IDS, SLOT, Tables
+from stayline.services.bookings import booking_writes, check_bookings, refuse_overlaps, written_bookings
 from stayline.services.cancellations import (
     BEFORE_ALL_REQUESTS,
     CANCEL_FAILURE,

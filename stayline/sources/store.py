@@ -81,6 +81,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
+    def has_passed(self, mark: str, number: int) -> bool:
+        """Whether a load or batch of this number, or a higher one, has been committed under the mark."""
+        return mark in self.marks and number <= self.marks[mark]
+
     def commit(self, update: Update) -> "Snapshot":
         """Publish the next version. Raises ``FileExistsError`` if another writer has done so first."""
         steps = {name: partial(self._replace, name, rows) for name, rows in update.replace.items()}

@@ -5,17 +5,16 @@ at any time, so no watermark could expire anything safely, and nothing is droppe
 micro-batch is one commit, and applying a micro-batch twice changes nothing.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.functions.sql import named
 from stayline.plans.publish import compact
-from stayline.plans.requests import Command, apply_requests, as_requests, last_ids
-from stayline.schema import Table
-from stayline.session import scratch_folder
+from stayline.plans.requests import Command, apply_requests, last_ids
+from stayline.schema import Counter, Table
 from stayline.sources.store import Snapshot, Update, open_store
 
 COMPACT_EVERY_BATCHES = 100
@@ -23,16 +22,20 @@ COMPACT_EVERY_BATCHES = 100
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``step(store, rows, batch_id)`` commits what one micro-batch of the ``source`` table changes."""
+    """``step(store, rows, batch_id)`` commits what one micro-batch of the ``source`` table changes.
+
+    ``counters`` are those that the step draws keys from, as in a ``Command``.
+    """
 
     name: str
     source: Table
     step: Callable[[Snapshot, DataFrame, int], Snapshot]
+    counters: Mapping[Counter, str | None] = field(default_factory=dict)
 
 
 def request_job(name: str, source: Table, command: Command) -> StreamJob:
     """A command as a stream. Order is ``request_seq`` within a micro-batch and arrival across them."""
-    return StreamJob(name, source, lambda store, log, _: apply_requests(store, command, log).tables)
+    return StreamJob(name, source, lambda store, log, _: apply_requests(store, command, log).tables, command.counters)
 
 
 def start(
@@ -59,15 +62,13 @@ def start(
     )
 
 
-def reserve_ids(store: Snapshot, command: Command, log: DataFrame) -> Snapshot:
-    """Raise the command's counters above the keys in a log still to come, so that batch cuts change no key."""
-    return store.commit(Update(marks=last_ids(store, command, as_requests(log))))
+def backfill(store: Snapshot, job: StreamJob, backlog: DataFrame, inbox: str, deliveries: int = 2) -> Snapshot:
+    """Deliver an unordered backlog to the inbox in ascending ranges of its first column, catching up after each.
 
-
-def backfill(store: Snapshot, job: StreamJob, backlog: DataFrame, deliveries: int = 2) -> Snapshot:
-    """Stream an unordered backlog in ascending ranges of its first column, stopping and resuming in between."""
+    The counters are first raised above the keys of the whole backlog, so that the cuts change no new key.
+    """
     spark, key = store.spark, job.source.key
-    inbox = scratch_folder(spark, "inbox")
+    store.commit(Update(marks=last_ids(store, job.counters, backlog)))
     shares = ", ".join(f"{(delivery + 1) / deliveries}D" for delivery in range(deliveries))
     cuts = backlog.agg(*named(cuts=f"percentile_approx({key}, array({shares}))")).first().cuts or []
     bounds = [None, *sorted(set(cuts[:-1])), None]

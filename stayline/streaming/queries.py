@@ -5,34 +5,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM, Command
-from stayline.rooms.changes import APPLY_BOOKING_CHANGES
-from stayline.schema import ROOM_BOOKINGS, ROOM_IDS, ROOM_TABLES, SERVICE_TABLES, Table
-from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
+from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
+from stayline.schema import ROOM_BOOKINGS, ROOM_TABLES, SERVICE_TABLES, Table
 from stayline.services.cancellations import CANCELLATIONS
-from stayline.services.members import UPSERT_MEMBERS
-from stayline.services.replay import REPLAY_SERVICE_LOG
+from stayline.session import scratch_folder
 from stayline.sources.exports import REPORT_DATE, Exports
 from stayline.sources.store import Snapshot, scratch_store
 from stayline.streaming import jobs
-from stayline.streaming.feed import StreamJob, backfill, reserve_ids
+from stayline.streaming.feed import StreamJob, backfill
 from stayline.streaming.totals import DAILY_TAKINGS, MEMBER_SPEND, ROOM_OUTLOOK
 
 
-def _run(
-    spark: SparkSession, folder: str, tables: Sequence[Table], job: StreamJob, reserve_for: Command | None = None
-) -> tuple[Snapshot, Snapshot]:
-    """The store before and after the stream."""
+def _run(spark: SparkSession, folder: str, tables: Sequence[Table], job: StreamJob) -> Snapshot:
     backlog = Exports(spark, folder)[job.source.name]
-    store = scratch_store(spark, folder, tables)
-    if reserve_for:
-        store = reserve_ids(store, reserve_for, backlog)
-    return store, backfill(store, job, backlog)
+    return backfill(scratch_store(spark, folder, tables), job, backlog, scratch_folder(spark, "inbox"))
 
 
 def stream_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that the accepted calls made."""
-    _, store = _run(spark, folder, ROOM_TABLES, jobs.ROOM_BOOKING_CALLS)
+    store = _run(spark, folder, ROOM_TABLES, jobs.ROOM_BOOKING_CALLS)
     accepted = store[ROOM_SYSTEM.outcomes].where("accepted").select("request_seq", "booking_id")
     bookings = store["room_bookings"].drop("cancel_reason")
     return accepted.join(bookings, "booking_id").select("request_seq", *bookings.columns)
@@ -40,44 +31,45 @@ def stream_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The takings per day and method."""
-    return _run(spark, folder, [ROOM_BOOKINGS], jobs.DAILY_PAYMENTS)[1][DAILY_TAKINGS]
+    return _run(spark, folder, [ROOM_BOOKINGS], jobs.DAILY_PAYMENTS)[DAILY_TAKINGS]
 
 
 def stream_booking_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows of the applied writes."""
-    old, new = _run(spark, folder, ROOM_TABLES, jobs.BOOKING_AUDIT, APPLY_BOOKING_CHANGES)
-    return new["room_audit"].where(f"audit_id > {old.marks[ROOM_IDS.name]}")
+    last_exported = Exports(spark, folder)["room_audit"].selectExpr("coalesce(max(audit_id), 0)").scalar()
+    audit = _run(spark, folder, ROOM_TABLES, jobs.BOOKING_AUDIT)["room_audit"]
+    return audit.where(audit.audit_id > last_exported)
 
 
 def stream_room_outlook(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """Bookings, nights and arrivals for each of the next 30 days."""
-    _, store = _run(spark, folder, [], jobs.room_outlook(as_of))
+    store = _run(spark, folder, [], jobs.room_outlook(as_of))
     return store[ROOM_OUTLOOK].select("stay_date", "num_bookings", "booked_nights", "arrivals")
 
 
 def stream_booking_admission(spark: SparkSession, folder: str) -> DataFrame:
     """The whole service bookings table after admission."""
-    return _run(spark, folder, SERVICE_TABLES, jobs.BOOKING_ADMISSION, ADMIT_SERVICE_BOOKINGS)[1]["service_bookings"]
+    return _run(spark, folder, SERVICE_TABLES, jobs.BOOKING_ADMISSION)["service_bookings"]
 
 
 def stream_member_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each upsert: inserted, updated, or the reason it was refused."""
-    _, store = _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_UPSERTS, UPSERT_MEMBERS)
+    store = _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_UPSERTS)
     return store[SERVICE_SYSTEM.outcomes].selectExpr("request_seq", "coalesce(reason, effect) AS outcome", "member_id")
 
 
 def stream_member_deactivation(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that status changes cancelled."""
-    return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_DEACTIVATION)[1][CANCELLATIONS]
+    return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_DEACTIVATION)[CANCELLATIONS]
 
 
 def stream_service_log(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every service request, all four kinds judged against each other as they arrive."""
-    _, store = _run(spark, folder, SERVICE_TABLES, jobs.SERVICE_LOG, REPLAY_SERVICE_LOG)
+    store = _run(spark, folder, SERVICE_TABLES, jobs.SERVICE_LOG)
     outcomes = store[SERVICE_SYSTEM.outcomes]
     return outcomes.select("kind", "request_seq", "accepted", "error_code", "reason", "booking_id", "member_id")
 
 
 def stream_member_value(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and segment of every member with an item."""
-    return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_VALUE)[1][MEMBER_SPEND]
+    return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_VALUE)[MEMBER_SPEND]

@@ -41,7 +41,7 @@ POST_PAYMENTS = replace(ADD_PAYMENTS, decide=post_payments)
 
 def add_items_to_member_spend(store: Snapshot, items: DataFrame, batch_id: int) -> Snapshot:
     """Add priced items to their members' spend and segment. The batch id guards against adding them twice."""
-    if batch_id <= store.marks.get(MEMBER_SPEND, -1):
+    if store.has_passed(MEMBER_SPEND, batch_id):
         return store
     per_booking, size = checkpoint_counted(item_totals(items).withColumnRenamed("booking_total", "lifetime_spend"))
     changes = per_booking.join(within_reach(store["service_bookings"], per_booking, size, ["booking_id"]), "booking_id")

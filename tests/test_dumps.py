@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 
 from stayline.dumps import queries
-from stayline.dumps.install import install
+from stayline.dumps.install import INSERTABLE, insert_lines, install
 from stayline.dumps.keys import ASSIGNED_IDS, assign_ids
 from stayline.dumps.reading import Load, parse_lines
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
@@ -269,6 +269,24 @@ def test_reinstalling_replaces_tables_views_and_reports(spark, awkward_folder, e
     assert spark.table("member_ltv").count() == store["top_members"].count() == 0
 
 
+@pytest.mark.parametrize("table", INSERTABLE, ids=lambda table: table.name)
+def test_inserted_lines_compete_with_stored_rows_and_count_once(spark, awkward_folder, table):
+    rows, refused = read_exports(awkward_folder), []
+    for line, fields in parsed_lines(awkward_folder, table):
+        outcome, row = insert(table, fields, rows)
+        if outcome == "loaded":
+            rows[table.name].append(row)
+        else:
+            refused.append(line | {"outcome": outcome})
+
+    store = scratch_store(spark, awkward_folder, ENTITY_TABLES)
+    for _ in range(2):
+        store = insert_lines(store, table, Exports(spark, awkward_folder)["import_lines"], Load(REPORT_DATE), load_no=1)
+    assert_rows(store[table.name].drop(table.key), rows[table.name])
+    assert_rows(store[INSERTABLE[table].quarantine], refused)
+    assert store[table.name].select(table.key).dropna().distinct().count() == len(rows[table.name])
+
+
 def test_a_new_key_never_adopts_a_stray_reference(spark, tmp_path):
     slot = {"member_id": "1", "start_time": "2025-01-01 10:00:00", "end_time": "2025-01-01 11:00:00"}
     payloads = [

@@ -8,15 +8,14 @@ import pytest
 from stayline.catalog import COMMANDS
 from stayline.errors import RuleError
 from stayline.operators.joins import stack
-from stayline.plans.requests import apply_requests
+from stayline.plans.requests import apply_requests, last_ids
 from stayline.rooms import queries as rooms
 from stayline.rooms.changes import RECORD_BOOKING_CHANGES
 from stayline.rooms.payments import ADD_PAYMENTS
 from stayline.schema import ROOM_TABLES
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.sources.exports import Exports
-from stayline.sources.store import open_store, scratch_store
-from stayline.streaming.feed import reserve_ids
+from stayline.sources.store import Update, open_store, scratch_store
 from tests.one_at_a_time import Rooms, Services
 from tests.support import assert_rows, read_exports, rounded
 
@@ -34,7 +33,7 @@ def check(spark, name, folder, earlier_run=None):
     frames = [Exports(spark, folder)[log.name] for log in logs]
     store = start = scratch_store(spark, folder, command.system.tables)
     if earlier_run:
-        store = reserve_ids(store, command, stack(frames))
+        store = store.commit(Update(marks=last_ids(store, command.counters, stack(frames))))
         store = apply_requests(store, command, *(log.where(earlier_run) for log in frames)).tables
     store = apply_requests(store, command, *frames).tables
 
