@@ -79,10 +79,8 @@ def blocked_claims(asked: DataFrame, held: DataFrame | None = None, tied_by: str
         if cutoffs is None:
             return stack([*blocked, _replay(rows)])
 
-        rows = attach(rows, cutoffs, "component").withColumns(columns(past="seq IS NULL OR (seq < cutoff) IS TRUE"))
-        refused, _ = write_scratch(_replay(rows.where("crowded IS NULL OR (past AND cutoff IS NOT NULL)")))
-        rows = attach(rows.where("crowded"), refused.select("seq"), "seq", "left_anti", "NOT is_hold")
-        certain, rows, size = _apply_grants(rows.withColumns(columns(granted="is_hold OR past")), tied_by)
+        refused, rows = _replay_to_cutoffs(rows, cutoffs)
+        certain, rows, size = _apply_grants(rows, tied_by)
         blocked += [refused, certain]
         if size > limit:
             certain, rows, _ = _apply_grants(_grant_unopposed(rows, tied_by), tied_by)
@@ -130,6 +128,19 @@ def _cutoffs(rows: DataFrame, limit: int) -> DataFrame | None:
     return broadcast_if_few(cutoffs, found)
 
 
+def _replay_to_cutoffs(rows: DataFrame, cutoffs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replay small components whole and large ones up to their cutoff.
+
+    Returns the blocked claims, and the large components without the refused requests. There the rows
+    before the cutoff are marked ``past``, and they and all holds ``granted``.
+    """
+    rows = attach(rows, cutoffs, "component").withColumns(columns(past="seq IS NULL OR (seq < cutoff) IS TRUE"))
+    # A null cutoff means that the stored holds alone exceed the limit, so nothing can be replayed yet.
+    refused, _ = write_scratch(_replay(rows.where("crowded IS NULL OR (past AND cutoff IS NOT NULL)")))
+    standing = attach(rows.where("crowded"), refused.select("seq"), "seq", "left_anti", "NOT is_hold")
+    return refused, standing.withColumns(columns(granted="is_hold OR past"))
+
+
 def _grant_unopposed(rows: DataFrame, tied_by: str | None) -> DataFrame:
     """Narrow each ``node`` to an island of overlapping claims, and grant requests that no rival precedes.
 
@@ -180,18 +191,20 @@ def _apply_grants(rows: DataFrame, tied_by: str | None) -> tuple[DataFrame, Data
     """
     rows = _with_lifetimes(rows, tied_by)
     grants, waiting = rows.where("granted AND node IS NOT NULL"), rows.where("NOT granted").select(*_COLUMNS)
+    place = ["node", "resource"]
+    # ``reach`` is the furthest end among the grants that start before a claim ends.
     is_blocked = "((reach > start) IS TRUE)"
 
     # Grants that outlast the batch refuse the bulk and need only a sweep through time, so they go first.
     is_lasting = "past AND safe_until IS NULL"
-    lasting = grants.where(is_lasting).groupBy("node", "start").max("end").toDF("node", "end", "reach")
-    swept = running(stack([waiting, lasting]), ["node"], ["end", "seq IS NULL", "seq"], reach=before("max", "reach"))
+    lasting = grants.where(is_lasting).groupBy(*place, "start").max("end").toDF(*place, "end", "reach")
+    swept = running(stack([waiting, lasting]), place, ["end", "seq IS NULL", "seq"], reach=before("max", "reach"))
     swept = checkpoint(swept.where("seq IS NOT NULL"))
 
     terms = named(since="IF(past, NULL, seq)", until="safe_until", level="start", reach="end")
-    passing = grants.where(f"NOT ({is_lasting})").select("node", *terms)
+    passing = grants.where(f"NOT ({is_lasting})").select(*place, *terms)
     survivors = swept.where(f"NOT {is_blocked}").drop("reach")
-    tested = checkpoint(summarise_spans(survivors, passing, ["node"], at="seq", below="end", reach="max"))
+    tested = checkpoint(summarise_spans(survivors, passing, place, at="seq", below="end", reach="max"))
     blocked = stack([swept, tested]).where(is_blocked).select("seq", "resource")
 
     waiting = tested.where(f"NOT {is_blocked}")

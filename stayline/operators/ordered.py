@@ -120,7 +120,7 @@ class Ordering:
 
     def _other_slices(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a large key, the measures over the slices that it continues."""
-        large_keys = ", ".join({f"{cut.key_hash}L" for cut in self._cuts})
+        large_keys = ", ".join(sorted({f"{cut.key_hash}L" for cut in self._cuts}))
         totals = (
             sliced.where(f"{self._key_hash} IN ({large_keys})")
             .groupBy(*self.keys, "_slice")

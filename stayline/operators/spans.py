@@ -11,7 +11,7 @@ from stayline.operators.ordered import before, running, through
 from stayline.session import group_limit
 
 # Up to this many spans per key, testing each of them costs a probe less than the tree does.
-FEW_SPANS = 256
+FEW_SPANS = 1024
 
 
 def summarise_spans(

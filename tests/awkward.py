@@ -23,6 +23,7 @@ ROOM_STATUSES = ["CONFIRMED"] * 4 + ["CHECKED_IN", "CHECKED_OUT", "CANCELLED", "
 SERVICE_STATUSES = ["PENDING", "CONFIRMED"] * 3 + ["COMPLETED", "COMPLETED", "CANCELLED", "WAITLIST"]
 MEMBER_STATUSES = ["ACTIVE"] * 5 + ["INACTIVE", "INACTIVE", "SUSPENDED"]
 
+# Deliberately corrupted payloads and field values, made up for the tests.
 NOT_OBJECTS = [None, "", "null", "[]", '[{"member_id":"1"}]', "7", '"text"', "{"]
 WITH_TAILS = ['{"a":"1"} trailing', '{"a":"1"}{"b":"2"}', '{"a":"1"},{"seal":"0"}', '{"a":"1"},{}]']
 LAX_SYNTAX = ["{'a':'1'}", '{"a":"1",}', '{"a":"x\ty"}', '{1:"a"}', '{"a":"1"/*c*/}']

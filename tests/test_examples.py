@@ -13,7 +13,7 @@ from stayline.rooms import queries as rooms
 from stayline.rooms.views import room_type_occupancy
 from stayline.services import queries as services
 from stayline.sources.exports import REPORT_DATE, Exports
-from tests.support import tuples_of, write_exports
+from tests.support import read_exports, tuples_of, write_exports
 
 
 def table(columns: str, *rows: tuple, **constants) -> list[dict]:
@@ -245,6 +245,24 @@ def test_a_booking_is_cancelled_once_and_only_before_it_starts(spark, spa):
     assert reasons == [None, "already_cancelled", "already_completed", "already_started", "booking_not_found"]
 
 
+def test_kinds_of_request_see_each_other_when_replayed_together(spark, spa, tmp_path):
+    slot = {"kind": "BOOK", "member_id": 1000, "start_time": "2025-09-11 09:00", "end_time": "2025-09-11 10:00"}
+    leave, come_back = ({"kind": "STATUS", "member_id": 1000, "status": status} for status in ("INACTIVE", "ACTIVE"))
+    requests = log([slot, {"kind": "CANCEL", "booking_id": 1}, slot, slot, leave, slot, come_back, slot])
+    folder = write_exports(tmp_path, **read_exports(spa) | {"service_requests": requests})
+    outcomes = services.replay_service_log(spark, folder)
+    assert tuples_of(outcomes, "request_seq", "reason", "booking_id", "member_id") == [
+        (1, "member_overlap", None, 1000),
+        (2, None, 1, 1000),
+        (3, None, 7, 1000),
+        (4, "member_overlap", None, 1000),
+        (5, None, None, 1000),
+        (6, "member_not_active", None, 1000),
+        (7, None, None, 1000),
+        (8, None, 8, 1000),
+    ]
+
+
 def test_a_phone_that_too_many_members_gave_links_nobody(spark, tmp_path):
     members = [{"member_id": n, "email": f"{n}@example.test", "phone": f"555010{int(n > 50)}"} for n in range(101)]
     groups = services.member_identity_groups(spark, write_exports(tmp_path, service_members=members))

@@ -13,6 +13,7 @@ from stayline.rooms import queries as rooms
 from stayline.rooms.changes import RECORD_BOOKING_CHANGES
 from stayline.rooms.payments import ADD_PAYMENTS
 from stayline.schema import ROOM_TABLES
+from stayline.services import queries as services
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.sources.exports import Exports
 from stayline.sources.store import Update, open_store, scratch_store
@@ -97,6 +98,23 @@ def test_room_queries_return_the_outcomes(spark, awkward_folder, query, logs, ki
     assert_rows(query(spark, awkward_folder), [o if o["accepted"] else o | nothing_stored for o in outcomes])
 
 
+def test_write_queries_return_the_bookings_and_the_new_audit_rows(spark, awkward_folder):
+    tables = read_exports(awkward_folder)
+    applied, recorded = (Rooms(tables, tables["room_changes"], validate) for validate in (True, False))
+    for model in (applied, recorded):
+        model.run(tables["room_changes"], "WRITE")
+    assert_rows(rooms.apply_booking_changes(spark, awkward_folder), list(applied.bookings.values()))
+    assert_rows(rooms.booking_audit(spark, awkward_folder), recorded.audit[len(tables["room_audit"]) :])
+
+
+def test_upserts_cancel_the_bookings_of_members_they_deactivate(spark, sample_folder):
+    tables = read_exports(sample_folder)
+    model = Services(tables)
+    model.run(tables["service_requests"], "UPSERT")
+    assert model.cancellations
+    assert_rows(services.upsert_deactivation_cascade(spark, sample_folder), model.cancellations)
+
+
 def test_turned_away_demand(spark, folder):
     tables = read_exports(folder)
     model, weeks = Rooms(tables), defaultdict(Counter)
