@@ -2,8 +2,8 @@
 
 A window sends all rows of a key to one task. Here a sample finds the keys that are too large for that
 and cuts their order into slices. Each slice gets an ordinary window, and one total per slice carries
-the aggregate across the cuts. The sample only places the cuts; results do not depend on it. Without
-large keys, all that remains is the ordinary window.
+the aggregate across the cuts. The sample only places the cuts; results do not depend on it. A global
+order is always cut. With keys of which none is large, all that remains is the ordinary window.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,8 @@ from stayline.functions.sql import columns, named
 from stayline.operators.lineage import checkpoint, checkpoint_counted
 from stayline.session import group_limit
 
-# The sample, the cuts and the broadcast slice totals are all bounded by these two numbers.
+# These numbers, not the data, bound the sample, the cuts and the broadcast slice totals.
+MIN_SLICES = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
@@ -136,9 +137,10 @@ class Ordering:
         """Evenly spaced places within the large keys, in order, each as ``key_hash`` and ``json``."""
         spark = self.source.sparkSession
         limit = group_limit(spark)
-        if rows <= limit:
+        if rows <= (limit if self.keys else MIN_SLICES):
             return []
-        slices = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * rows // limit, MAX_SLICES)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(MIN_SLICES, min(4 * tasks, 2 * rows // limit, MAX_SLICES))
         step = min(SAMPLES_PER_SLICE, max(rows // slices, 1))
         sample = self.source.select(*named(place=self._place)).sample(min(step * slices / rows, 1.0), seed=0)
         is_cut = f"i % {step} = 0 AND place.key_hash = get(places, i - {step}).key_hash"

@@ -15,7 +15,7 @@ from stayline.functions.times import (
     seconds_on,
     timestamp,
 )
-from stayline.operators.joins import attach
+from stayline.operators.joins import attach, stack
 from stayline.operators.ordered import Ordering, before
 from stayline.rooms.views import COUNTS_AS_REVENUE, with_payments
 from stayline.schema import STAY, Tables
@@ -102,18 +102,15 @@ def payment_method_totals(tables: Tables) -> DataFrame:
         total_level="array('month_method', 'month', 'method', 'all')[int(grouping_id())]",
         num_payments="sum(payments)",
         num_bookings="count(DISTINCT booking_id)",
-        amount="sum(paid)",
-        cancelled_amount="sum(IF(cancelled, paid, 0))",
+        amount=cents("sum(paid)"),
+        cancelled_amount=cents("sum(paid) FILTER (WHERE cancelled)"),
     )
-    cube = per_booking.join(cancelled, "booking_id", "left").cube("paid_month", "method").agg(*totals)
-    # A cube over no payments has no grand total, but the report always does.
-    grand_total = cube.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS total_level")
-    return cube.join(grand_total, "total_level", "full").selectExpr(
-        "total_level",
-        "paid_month",
-        "method",
-        "coalesce(num_payments, 0) AS num_payments",
-        "coalesce(num_bookings, 0) AS num_bookings",
-        f"{cents('amount')} AS amount",
-        f"{cents('cancelled_amount')} AS cancelled_amount",
+    # A cube over no rows has no grand total, but the report always does.
+    nothing = per_booking.sparkSession.range(1, numPartitions=1).selectExpr("0L AS payments")
+    return (
+        stack([per_booking.join(cancelled, "booking_id", "left"), nothing])
+        .cube("paid_month", "method")
+        .agg(*totals)
+        .where("num_payments > 0 OR total_level = 'all'")
+        .select("total_level", "paid_month", "method", "num_payments", "num_bookings", "amount", "cancelled_amount")
     )

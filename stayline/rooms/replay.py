@@ -61,16 +61,19 @@ def _judge_writes_and_payments(tables: Tables, writes: DataFrame, calls: DataFra
     writes = checkpoint(with_faults(tables, writes))
     calls = checkpoint(attach(calls, bookings.selectExpr("booking_id", "struct(status) AS stored"), "booking_id"))
 
-    def judge(faulted_writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        followed = checkpoint(follow_writes(bookings, faulted_writes))
+    def judge(writes: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        followed = checkpoint(follow_writes(bookings, writes))
         seen = as_of(calls, followed.where("reason IS NULL"), "booking_id", "request_seq", write="struct(op, status)")
         booking = "CASE WHEN write IS NULL THEN stored WHEN write.op <> 'DELETE' THEN struct(write.status) END"
         judged = seen.withColumns(columns(booking=booking)).withColumns(columns(reason=PAYMENT_FAILURE))
         return followed, judged.drop("stored", "write", "booking")
 
-    first_paid = judge(writes)[1].where("reason IS NULL").groupBy("booking_id").agg(*named(paid_seq="min(request_seq)"))
+    # The first pass matters only for bookings that could otherwise be deleted.
+    deletable = writes.where("op = 'DELETE' AND NOT has_payments").select("booking_id").distinct()
+    _, trial = judge(*(attach(rows, deletable, "booking_id", "left_semi") for rows in (writes, calls)))
+    first_paid = trial.where("reason IS NULL").groupBy("booking_id").agg(*named(paid_seq="min(request_seq)"))
     now_paid = columns(has_payments="has_payments OR (paid_seq < request_seq) IS TRUE")
-    return judge(attach(writes, first_paid, "booking_id").withColumns(now_paid).drop("paid_seq"))
+    return judge(attach(writes, first_paid, "booking_id").withColumns(now_paid).drop("paid_seq"), calls)
 
 
 def _holds(tables: Tables, applied: DataFrame) -> DataFrame:

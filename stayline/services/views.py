@@ -31,14 +31,15 @@ def item_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("booking_id").agg(*named(booking_total=f"sum({LINE_TOTAL})", item_count="count(*)"))
 
 
+def with_totals(bookings: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each booking's ``booking_total`` and ``item_count``, both 0 without items."""
+    zeros = columns(booking_total=unrounded("booking_total"), item_count="coalesce(item_count, 0)")
+    return bookings.join(item_totals(items), "booking_id", "left").withColumns(zeros)
+
+
 def booking_totals(tables: Tables, where: str = "true") -> DataFrame:
-    """The chosen bookings, their member known or not, with a total and item count of 0 if they have no items."""
-    return (
-        tables["service_bookings"]
-        .where(where)
-        .join(item_totals(tables["service_items"]), "booking_id", "left")
-        .withColumns(columns(booking_total=unrounded("booking_total"), item_count="coalesce(item_count, 0)"))
-    )
+    """The chosen bookings, their member known or not, with their totals."""
+    return with_totals(tables["service_bookings"].where(where), tables["service_items"])
 
 
 def of_known_members(rows: DataFrame, tables: Tables) -> DataFrame:
