@@ -237,8 +237,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_job("sql", "tables", "statement", "--output", "--as-of")
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a Spark SQL query over the tables and the four views."""
+    """Run a Spark SQL query over the four views and all tables, outcomes, rejects and quarantines included."""
     tables = _tables(spark, args.tables)
+    for name in set(tables) - set(DECLARED):
+        tables[name].createOrReplaceTempView(name)
     for system in SYSTEMS.values():
         publish.create_views(tables, system, _now(args))
     _deliver(spark.sql(args.statement), args.output)

@@ -42,6 +42,7 @@ def reassign_double_bookings(tables: Tables, as_of: datetime) -> DataFrame:
 
 
 def _find_rooms(rooms: DataFrame, kept: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The ``room_id`` of each waiting booking that could be placed between the kept ones."""
     lane_rows = group_limit(rooms.sparkSession)
     waiting, num_waiting = checkpoint_counted(waiting)
     free, num_gaps = checkpoint_counted(gaps(rooms, kept, "room_id", *STAY))
@@ -57,6 +58,7 @@ def _find_rooms(rooms: DataFrame, kept: DataFrame, waiting: DataFrame) -> DataFr
     for attempt in count():
         moved, num_moved = write_scratch(waiting.join(_fill_lanes(directed, free), "booking_id"))
         moves.append(moved)
+        # Search fewer, wider areas once most of the present ones have stopped yielding moves.
         if attempt and num_moved < areas / 4:
             areas = ceil(areas / 8)
         free = checkpoint(gaps(rooms, stack([kept, *moves]), "room_id", *STAY).withColumns(lane_of_gap))
@@ -64,6 +66,7 @@ def _find_rooms(rooms: DataFrame, kept: DataFrame, waiting: DataFrame) -> DataFr
         hopeful, num_hopeful = write_scratch(_with_fitting_lane(waiting, free, areas, attempt))
         if areas == 1 and not num_hopeful:
             return stack(moves)
+        # Gaps only shrink, so a booking that fits nowhere at all can be given up.
         waiting = hopeful.drop("lane") if areas == 1 else write_scratch(waiting)[0]
         # Those that a full lane has no place for keep waiting for the next pass.
         directed = running(hopeful, ["lane"], ["booking_id"], turn=ROW_NUMBER).where(f"turn <= {lane_rows}")

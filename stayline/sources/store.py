@@ -50,6 +50,8 @@ class Update:
 
 @dataclass(frozen=True)
 class StoredTable:
+    """A manifest entry: the table's schema, the folders of its rows and the folder of its patch."""
+
     ddl: str
     parts: list[str] = field(default_factory=list)
     patch: str | None = None
@@ -112,6 +114,9 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _append(self, name: str, rows: DataFrame) -> StoredTable:
         table = self.stored.get(name) or StoredTable(_ddl(rows))
+        if table.patch is not None:
+            # The patch may mark one of the new keys as deleted, and would hide it in any part.
+            return self._merge(name, rows)
         return replace(table, parts=[*table.parts, self._write(name, rows)])
 
     def _merge(self, name: str, rows: DataFrame) -> StoredTable:

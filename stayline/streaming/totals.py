@@ -13,6 +13,7 @@ from stayline.plans.requests import Decision
 from stayline.plans.totals import add_to_totals
 from stayline.rooms.history import LEAVES_ROOM_HELD
 from stayline.rooms.payments import ADD_PAYMENTS, add_payments
+from stayline.schema import Tables
 from stayline.services.views import item_totals, of_known_members, value_segment
 from stayline.sources.store import Snapshot, Update
 
@@ -22,14 +23,14 @@ ROOM_OUTLOOK = "room_outlook"
 _BOOKING_STATES = "room_outlook_bookings"
 
 
-def post_payments(store: Snapshot, requests: DataFrame, room_ids: int) -> Decision:
+def post_payments(tables: Tables, requests: DataFrame, room_ids: int) -> Decision:
     """Add the payments, and in the same commit add them to the takings per day and method."""
-    posted = add_payments(store, requests, room_ids)
+    posted = add_payments(tables, requests, room_ids)
     takings = posted.update.append["room_payments"].selectExpr(
         "date(paid_date) AS paid_day", "method", "1L AS num_payments", "amount", "paid_date AS last_paid_at"
     )
-    if DAILY_TAKINGS in store:
-        takings = takings.unionByName(store[DAILY_TAKINGS])
+    if DAILY_TAKINGS in tables:
+        takings = takings.unionByName(tables[DAILY_TAKINGS])
     takings = takings.groupBy("paid_day", "method").agg(
         *named(num_payments="sum(num_payments)", amount=cents("sum(amount)"), last_paid_at="max(last_paid_at)")
     )

@@ -40,6 +40,12 @@ def test_appends_merges_and_deletes_pile_up_until_compacted(spark, store):
     assert tuples_of(first["t"]) == [(n, "a") for n in range(4)]
 
 
+def test_a_deleted_key_can_be_appended_again(spark, store):
+    store = store.commit(Update(replace={"t": numbers(spark, 0, 2, "old")}))
+    store = store.commit(Update(merge={"t": numbers(spark, 0, 2, "old").selectExpr("*", f"true AS {DELETED}")}))
+    assert tuples_of(store.commit(Update(append={"t": numbers(spark, 1, 2, "new")}))["t"]) == [(1, "new")]
+
+
 def test_a_commit_that_fails_midway_shows_nothing(spark, store):
     store = store.commit(Update(replace={"t": numbers(spark, 0, 1, "old")}))
     broken = spark.range(1).selectExpr("string(raise_error('disk full')) AS label")
