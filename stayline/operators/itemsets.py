@@ -4,14 +4,17 @@ MLlib's FP-growth cannot stop at a given size, and a few copies of one long bask
 every subset of that basket.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import columns, named
 from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint
 
-# Baskets with more frequent items than this only confirm sets that others propose.
+# A few baskets with more frequent items than this are not expanded. They only confirm sets that others propose.
 WIDE_BASKET = 64
+MAX_WIDE_BASKETS = 16
 
 
 def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
@@ -30,11 +33,8 @@ def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
         .groupBy("content")
         .agg(*named(copies="count(*)"))
     )
-    # While the wide baskets are too few to make a set frequent, every frequent set is in another basket too.
-    is_wide = f"size(content) > {WIDE_BASKET}"
-    num_wide = baskets.where(is_wide).agg(*named(copies="coalesce(sum(copies), 0)")).first().copies
-    if num_wide >= needed:
-        is_wide, num_wide = "false", 0
+    width, num_wide = _widest(baskets, needed)
+    is_wide = f"size(content) > {width}"
     wide = baskets.where(is_wide).selectExpr("explode(content.item) AS head", "content", "copies")
 
     def confirmed(proposals: DataFrame) -> DataFrame:
@@ -55,6 +55,19 @@ def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
     return stack([pairs, triples])
 
 
+def _widest(baskets: DataFrame, needed: int) -> tuple[int, int]:
+    """The size above which baskets count as wide, and how many do.
+
+    They are too few to make a set frequent among themselves, so every frequent set is still proposed.
+    """
+    sizes = baskets.selectExpr("size(content) AS size", "copies").where(f"size > {WIDE_BASKET}")
+    widest = sizes.orderBy("size", ascending=False).take(MAX_WIDE_BASKETS + 1)
+    totals = accumulate(basket.copies for basket in widest)
+    too_many = [basket.size for basket, total in zip(widest, totals) if total >= needed]
+    width = max([WIDE_BASKET, *too_many, *(basket.size for basket in widest[MAX_WIDE_BASKETS:])])
+    return width, sum(basket.copies for basket in widest if basket.size > width)
+
+
 def _extend(sets: DataFrame) -> DataFrame:
     """Grow each set by every item that follows it in its basket."""
     return sets.selectExpr("*", "posexplode(rest) AS (position, next)").selectExpr(

@@ -71,6 +71,7 @@ def _search_tree(probes: DataFrame, spans: DataFrame, keys: Sequence[str], measu
             df = attach(df, leaves.withColumnsRenamed({"_at": position, "_leaf": name}), [*keys, position])
         return attach(df, depths, keys).withColumns(columns(_height="explode(sequence(0, _depth))"))
 
+    # At each height a span covers the nodes from _left up to _right, and keeps those whose parent it does not cover.
     node = [*keys, "_height", "_node"]
     span_nodes = (
         by_height(spans, _first="_since", _stop="_until")

@@ -9,7 +9,7 @@ from stayline.operators.joins import attach
 from stayline.operators.lineage import checkpoint
 from stayline.operators.spans import summarise_spans
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
-from stayline.schema import IS_OPEN, SERVICE_BOOKINGS, Tables
+from stayline.schema import SERVICE_BOOKINGS, Tables
 from stayline.services.bookings import written_bookings
 from stayline.sources.store import Update
 
@@ -59,9 +59,9 @@ def with_first_cancellation(bookings: DataFrame, requests: DataFrame, key: str,
     return summarise_spans(bookings, spans, [key], at="written_seq", below="start_time", **{name: "min"})
 
 
-def cancelled_by_deactivation(bookings: DataFrame, deactivations: DataFrame) -> DataFrame:
+def cancelled_by_deactivation(open_bookings: DataFrame, deactivations: DataFrame) -> DataFrame:
     """The cancellations of the future open bookings of members who became INACTIVE."""
-    at_risk = attach(bookings.where(IS_OPEN), deactivations.select("member_id").distinct(), "member_id", "left_semi")
+    at_risk = attach(open_bookings, deactivations.select("member_id").distinct(), "member_id", "left_semi")
     at_risk = at_risk.selectExpr("booking_id", "member_id", "start_time", f"{BEFORE_ALL_REQUESTS} AS written_seq")
     return (
         with_first_cancellation(at_risk, deactivations, "member_id", DEACTIVATION_REASON, "cancellation")

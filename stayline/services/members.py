@@ -9,7 +9,7 @@ from stayline.operators.joins import attach, overlay
 from stayline.operators.lineage import checkpoint, checkpoint_counted
 from stayline.operators.ordered import Ordering, before
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
-from stayline.schema import SERVICE_MEMBER_IDS, SERVICE_MEMBERS, Tables
+from stayline.schema import IS_OPEN, SERVICE_MEMBER_IDS, SERVICE_MEMBERS, Tables
 from stayline.services.cancellations import cancelled_by_deactivation, record_cancellations
 from stayline.sources.store import Update
 
@@ -89,11 +89,11 @@ def change_member_status(tables: Tables, requests: DataFrame) -> Decision:
 
 
 def _with_cascade(tables: Tables, requests: DataFrame, update: Update) -> Decision:
-    members, bookings = tables["service_members"], tables["service_bookings"]
+    members, open_bookings = tables["service_members"], tables["service_bookings"].where(IS_OPEN)
     verdicts = follow_members(members, requests)
-    cancellations = checkpoint(cancelled_by_deactivation(bookings, verdicts.where(DEACTIVATES)))
+    cancellations = checkpoint(cancelled_by_deactivation(open_bookings, verdicts.where(DEACTIVATES)))
     update |= Update(merge={"service_members": written_members(members, verdicts)})
-    return Decision(verdicts, update | record_cancellations(bookings, cancellations))
+    return Decision(verdicts, update | record_cancellations(open_bookings, cancellations))
 
 
 UPSERT_MEMBERS = Command(

@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import columns
+from stayline.operators.lineage import checkpoint
 from stayline.schema import DECLARED, Table
 from stayline.session import scratch_folder, side_by_side
 from stayline.sources import files
@@ -124,7 +125,7 @@ class Snapshot(Mapping[str, DataFrame]):
         if DELETED not in rows.columns:
             rows = rows.withColumns(columns(**{DELETED: "false"}))
         if table.patch is not None:
-            rows = _patched(self._read_patch(table), rows)
+            rows = _patched(self._read_patch(table), checkpoint(rows))
         return replace(table, patch=self._write(name, rows))
 
     def _write(self, name: str, rows: DataFrame) -> str:

@@ -105,6 +105,14 @@ def test_a_nested_value_counts_as_its_json_text(spark):
     assert parse_lines(dump, [ROOMS]).first().fields == {"a": '[1,{"b":2,"c":"]"}]', "d": "1.50"}
 
 
+def test_a_huge_payload_is_read_whole(spark):
+    text = 'a"1,\\' * 200_000
+    payloads = [json.dumps({"a": text, "b": list(range(50_000)), "c": 1.5}), '{"c":1,"a":' + "[" * 100_000]
+    dump = spark.createDataFrame([(n, "rooms", payload) for n, payload in enumerate(payloads)], IMPORT_LINES.ddl)
+    fields = parse_lines(dump, [ROOMS]).select("line_id", "fields.a", "fields.c")
+    assert tuples_of(fields) == [(0, text, "1.5"), (1, None, None)]
+
+
 @pytest.mark.parametrize("table", ENTITY_TABLES, ids=lambda table: table.name)
 def test_typed_load(spark, folder, table):
     expected = []
