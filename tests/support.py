@@ -41,8 +41,12 @@ def write_exports(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def read_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def read_exports(folder: str) -> dict[str, list[dict]]:
-    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in DECLARED}
+    return {name: read_rows(folder, name) for name in DECLARED}
 
 
 def sql_rows(folder: str, sql: str) -> list[dict]:

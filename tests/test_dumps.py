@@ -18,7 +18,7 @@ from stayline.sources.exports import REPORT_DATE, Exports, read_table
 from stayline.sources.store import scratch_store
 from tests.awkward import BROKEN_PAYLOADS
 from tests.one_at_a_time import OPEN, less, not_after, overlap
-from tests.support import assert_rows, read_exports, rows_of, tuples_of, write_exports, write_table
+from tests.support import assert_rows, read_exports, read_rows, rows_of, tuples_of, write_exports, write_table
 
 IN_RANGE = {
     "capacity": lambda n: 1 <= n <= 10,
@@ -64,7 +64,7 @@ def default(field):
 
 
 def parsed_lines(folder, table):
-    lines = sorted(read_exports(folder)["import_lines"], key=lambda line: line["line_id"])
+    lines = sorted(read_rows(folder, "import_lines"), key=lambda line: line["line_id"])
     return [(line, parse(line["payload"])) for line in lines if line["table_name"] == table.name]
 
 

@@ -14,7 +14,7 @@ from stayline.schema import ENTITY_TABLES, ROOMS
 from stayline.session import shared_folder
 from stayline.sources.exports import Exports
 from stayline.sources.store import DELETED, Update, open_store
-from tests.support import assert_rows, read_exports, rows_of, tuples_of, write_exports
+from tests.support import assert_rows, read_exports, read_rows, rows_of, tuples_of, write_exports
 
 
 @pytest.fixture
@@ -87,7 +87,7 @@ def test_clustered_files_are_sorted_disjoint_and_split_hot_values(spark, store,
         keys = [tuple(row.values()) for rows in files for row in rows]
         assert keys == sorted(keys)
         assert max(map(len, files)) < len(keys) / 4
-        assert_rows(store[table.name], read_exports(awkward_folder)[table.name])
+        assert_rows(store[table.name], read_rows(awkward_folder, table.name))
 
 
 def test_folded_loads_equal_a_full_computation_and_count_once(spark, store, awkward_folder):
