@@ -26,6 +26,7 @@ COMMON_WORDS = """
     le la les un une du est sont ont et de que qui pour dans sur pas
     el los las una es son ha fue y del en por con para se
 """.split()
+TEXT_START = np.uint64(1)
 
 
 class SpotSigs:
@@ -37,7 +38,7 @@ class SpotSigs:
 
     def __init__(self, anchors: Sequence[str] = COMMON_WORDS, chain_length: int = 2, spot_distance: int = 1):
         self.fold, self.chain_length, self.spot_distance = Folding(), chain_length, spot_distance
-        self.anchors = np.unique(self._words(pa.array(anchors, pa.string()))[0])
+        self.anchors = np.unique(np.append(self._words(pa.array(anchors, pa.string()))[0], TEXT_START))
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         folded, offsets, _ = self.fold(*code_points(texts))
@@ -47,7 +48,7 @@ class SpotSigs:
 
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = self._words(texts)
-        opened = np.insert(words, offsets[:-1], self.anchors[0])
+        opened = np.insert(words, offsets[:-1], TEXT_START)
         is_anchor = self.anchors.take(np.searchsorted(self.anchors, opened), mode="clip") == opened
         spots, content = np.flatnonzero(is_anchor), np.append(opened[~is_anchor], np.uint64(0))
         spot_offsets = np.searchsorted(spots, offsets + np.arange(len(offsets)))
