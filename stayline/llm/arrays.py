@@ -119,6 +119,12 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return sliding(hashes, width, lambda left, right: mix(left * GOLDEN + right))
 
 
+def hash_characters(codes: np.ndarray, width: int) -> np.ndarray:
+    """A cheaper, 32-bit hash of every ``width`` consecutive code points. Its high bits are the good ones."""
+    odd = np.uint32(GOLDEN >> 32)
+    return sliding(codes, width, lambda left, right: (left ^ left >> 15) * odd + right) * odd
+
+
 def sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Fold every ``width`` consecutive values by doubling. The two halves that are combined may overlap."""
     covered = 1

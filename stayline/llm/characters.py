@@ -1,5 +1,7 @@
 """Lookup tables over all code points. They come from Arrow's Unicode data, which is newer than Python's."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,12 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
+def by_byte(classes: dict[bytes, int]) -> np.ndarray:
+    """For each byte, the sum of the values whose pattern it matches."""
+    members = [[bool(re.match(pattern, bytes([byte]))) for pattern in classes] for byte in range(256)]
+    return np.dot(members, list(classes.values())).astype(np.uint8)
+
+
 def character_offsets(data: np.ndarray) -> np.ndarray:
     """Where each character of UTF-8 bytes starts, and where the last one ends."""
     return np.flatnonzero(np.append((data & 0xC0) != 0x80, True))

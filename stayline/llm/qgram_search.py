@@ -11,11 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from stayline.llm.arrays import changes, offsets_of, owners, portions, ranges, sliding
+from stayline.llm.arrays import changes, hash_characters, offsets_of, owners, portions, ranges
 from stayline.llm.batches import code_points
 from stayline.llm.characters import Folding
 
-GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 DIAGONAL_BITS = 36
 HITS_AT_ONCE = 1 << 18
 ALIGNMENTS_AT_ONCE = 1 << 12
@@ -37,10 +36,6 @@ class Tolerance:
     q: int = 8
 
 
-def _grams(codes: np.ndarray, q: int) -> np.ndarray:
-    return sliding(codes, q, lambda left, right: ((left ^ left >> 15) * GRAM_MULTIPLIER + right)) * GRAM_MULTIPLIER
-
-
 class GramTable:
     """The q-grams of some probes by hash. Each entry is a probe and the diagonal that a hit at position 0 is on."""
 
@@ -53,7 +48,7 @@ class GramTable:
 
     def hits(self, codes: np.ndarray, places: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
         """The sorted (probe, diagonal) of shared q-grams, for stretches of the text that overlap by so much."""
-        buckets = _grams(codes, self.q) >> self.shift
+        buckets = hash_characters(codes, self.q) >> self.shift
         at = np.flatnonzero(self.used.take(buckets))
         buckets = buckets[at]
         firsts = self.offsets.take(buckets)
@@ -85,7 +80,7 @@ class ProbeIndex:
     def _table(self, q: int, probes: np.ndarray) -> GramTable:
         counts = self.lengths[probes] - q + 1
         entries = np.repeat(probes << DIAGONAL_BITS, counts) + self.reach - ranges(0, counts)
-        return GramTable(q, _grams(self.codes, q)[ranges(self.starts[probes], counts)], entries)
+        return GramTable(q, hash_characters(self.codes, q)[ranges(self.starts[probes], counts)], entries)
 
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The best occurrence of each probe in each text: ``row``, ``item``, ``edits``, and code points from and to."""

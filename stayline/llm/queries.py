@@ -9,8 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import named
-from stayline.llm import bottom_k, byte_bpe, decontamination, pii, secret_scan, substrings, token_counts
-from stayline.llm.corpus import read_documents, read_table, read_tokenizer
+from stayline.llm import (
+    bottom_k,
+    byte_bpe,
+    decontamination,
+    pii,
+    quality,
+    secret_scan,
+    substrings,
+    token_counts,
+    toxicity,
+)
+from stayline.llm.corpus import is_held_out, read_documents, read_table, read_tokenizer
+from stayline.llm.naive_bayes import labelled_texts
 from stayline.llm.spans import Rule, with_spans
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
@@ -37,10 +48,13 @@ def _span_report(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return scanned.select("doc_id", *named(**counts, base_sha256=f"sha2({listed(plain)}, 256)", spans=listed("spans")))
 
 
+def byte_vocabulary(tokenizer_folder: str | None = None) -> byte_bpe.Vocabulary:
+    return byte_bpe.Vocabulary(byte_bpe.parse_ranks(read_tokenizer(BYTE_BPE_FILE, tokenizer_folder)))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """How many tokens each text encodes to, and digests of the ids and of the bytes that they decode to."""
-    vocabulary = byte_bpe.Vocabulary(byte_bpe.parse_ranks(read_tokenizer(BYTE_BPE_FILE, tokenizer_folder)))
-    return byte_bpe.round_trip(read_documents(spark, folder), vocabulary).select(
+    return byte_bpe.round_trip(read_documents(spark, folder), byte_vocabulary(tokenizer_folder)).select(
         "doc_id",
         *named(
             n_tokens="BIGINT(size(token_ids))",
@@ -81,3 +95,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     listed = "array_join(transform(matches, m -> concat_ws(':', m.item_id, m.start, m.end, m.edits)), ',')"
     return found.select("doc_id", "contaminated", *named(n_items="BIGINT(size(matches))", matches=listed))
+
+
+def training_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """The folder's texts that have this label and are not held out."""
+    docs, labels = (read_table(spark, folder, name).where(~is_held_out()) for name in ("documents", "labels"))
+    return labelled_texts(docs, labels, label)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is of good quality, and whether its label was held out from training."""
+    model = quality.fit_quality(training_texts(spark, folder, "quality"))
+    return _score_report(quality.score_quality(read_documents(spark, folder), model))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, and whether its label was held out from training."""
+    model = toxicity.fit_toxicity(training_texts(spark, folder, "toxic"))
+    return _score_report(toxicity.score_toxicity(read_documents(spark, folder), model))
+
+
+def _score_report(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -4,7 +4,6 @@ The tagger sees each token's shape, its neighbouring words and the kind of file
 beginning of a secret, its inside or neither. Use a scanner with ``spans.with_spans`` or ``spans.redact``.
 """
 
-import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import GOLDEN, Runs, changes, hash_slices, mix, offsets_of, owners, sums
 from stayline.llm.batches import raw, whole_text
-from stayline.llm.characters import character_offsets
+from stayline.llm.characters import by_byte, character_offsets
 from stayline.llm.corpus import hashed_share
 from stayline.llm.crf import BEGIN, FEATURE_BITS, INSIDE, OUTSIDE, ChainModel, fit_chain
 from stayline.llm.secret_examples import planted_examples
@@ -32,14 +31,8 @@ BLANK, WORD, JOINER, SIGN = range(4)
 LOWER, UPPER, DIGIT, NOT_HEX, NOT_ASCII = 1, 2, 4, 8, 16
 LENGTH_STEPS = np.searchsorted([2, 3, 4, 5, 7, 9, 12, 13, 16, 20, 24, 32, 36, 37, 48], np.arange(49), "right")
 
-
-def _by_byte(classes: dict[bytes, int]) -> np.ndarray:
-    members = [[bool(re.match(pattern, bytes([byte]))) for pattern in classes] for byte in range(256)]
-    return np.dot(members, list(classes.values())).astype(np.uint8)
-
-
-KINDS = _by_byte({rb"[A-Za-z0-9\x80-\xff]": WORD, rb"[+/_.=-]": JOINER, rb"[^\w\s\x80-\xff+/.=-]": SIGN})
-TRAITS = _by_byte({b"[a-z]": LOWER, b"[A-Z]": UPPER, b"[0-9]": DIGIT, b"[g-zG-Z]": NOT_HEX, b"[\x80-\xff]": NOT_ASCII})
+KINDS = by_byte({rb"[A-Za-z0-9\x80-\xff]": WORD, rb"[+/_.=-]": JOINER, rb"[^\w\s\x80-\xff+/.=-]": SIGN})
+TRAITS = by_byte({b"[a-z]": LOWER, b"[A-Z]": UPPER, b"[0-9]": DIGIT, b"[g-zG-Z]": NOT_HEX, b"[\x80-\xff]": NOT_ASCII})
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> Runs:
