@@ -44,7 +44,7 @@ AT_WORD, DOT_WORD = "(?:at|arroba|arobase)", "(?:dot|punkt|punto|point)"
 BRACKETED = r" {{0,3}}[\[({{<] ?(?:{}) ?[\])}}>] {{0,3}}"
 MARKED_AT = rf"{BRACKETED.format(f'{AT_WORD}|@')}| @ ?|@ |_{AT_WORD}_"
 DISGUISED_DOT = rf"{BRACKETED.format(f'{DOT_WORD}|[.]')}| (?:{DOT_WORD}|[.]) |_{DOT_WORD}_"
-DOMAIN = rf"(?:[a-z0-9-]{{1,63}}+(?:[.]|{DISGUISED_DOT})){{1,8}}[a-z]{{2}}"
+DOMAIN = rf"(?=[0-9-]{{0,62}}[a-z])(?:[a-z0-9-]{{1,63}}+(?:[.]|{DISGUISED_DOT})){{1,8}}[a-z]{{2}}"
 
 
 def _digits(match: re.Match) -> list[int]:
