@@ -49,7 +49,7 @@ def _best_path(steps: np.ndarray) -> np.ndarray:
     return np.column_stack([between, after]).ravel()[:tokens]
 
 
-def fit_chain(features: np.ndarray, tags: np.ndarray, epochs: int = 3, rate: float = 0.25) -> ChainModel:
+def fit_chain(features: np.ndarray, tags: np.ndarray, epochs: int = 3, rate: float = 0.5) -> ChainModel:
     """Maximise the conditional likelihood of a stream of tagged tokens by Adagrad, on short chains in batches."""
     model = ChainModel(np.zeros((1 << FEATURE_BITS, len(TAGS)), np.float32), np.zeros((len(TAGS),) * 2, np.float32))
     squares = ChainModel(*(np.ones_like(weights) for weights in model))

@@ -93,7 +93,7 @@ def _drawn(template: str, random: Random) -> str:
 
 
 def planted_examples(
-    backgrounds: Iterable[str], bare_files: int = 300, seed: int = 0
+    backgrounds: Iterable[str], bare_files: int = 600, seed: int = 0
 ) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     """Texts with the places of their secrets: given and random prose with lines strewn in, and files of lines alone."""
     random = Random(seed)
