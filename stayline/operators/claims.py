@@ -6,9 +6,11 @@ Those links split a batch into components, nearly all tiny, which are replayed i
 
 A component above the group limit is never replayed whole. Its earliest rows are; joins then settle
 every later request whose fate is already certain, and the rest falls apart into smaller components
-for the next pass.
+for the next pass. What does not fall apart is a chain, and is settled slice by slice in its order.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import columns, named
@@ -20,13 +22,14 @@ from stayline.operators.joins import attach, broadcast_if_few, stack
 from stayline.operators.lineage import checkpoint, checkpoint_counted, write_scratch
 from stayline.operators.ordered import after, before, running
 from stayline.operators.spans import summarise_spans
-from stayline.session import group_limit
+from stayline.session import group_limit, scratch_folder
 
 # Rows with the same ``node`` or ``tie`` belong to one component. Both may be hashes: a collision only
 # joins two components, which changes no verdict.
 _COLUMNS = ["seq", "is_hold", "owner", "resource", "start", "end", "until", "node", "tie"]
 # Holds with a null seq were there from the start. At one seq, holds take their turn before requests.
 _TURN = ["seq", "NOT is_hold", "owner", "resource", "start", "end"]
+_BLOCKED = "seq BIGINT, resource STRING"
 
 
 def claims(
@@ -70,16 +73,23 @@ def blocked_claims(asked: DataFrame, held: DataFrame | None = None, tied_by: str
     ``tied_by`` names what links different resources: ``"owner"`` if claims have owners, or ``"seq"`` if
     requests, which then have none, make several claims that stand or fall together.
     """
-    limit = group_limit(asked.sparkSession)
     rows = (asked if held is None else asked.unionByName(held)).withColumns(columns(tie=tied_by or "node"))
-    blocked = []
+    return _settle(rows, tied_by, slice_chains=True)
+
+
+def _settle(rows: DataFrame, tied_by: str | None, slice_chains: bool) -> DataFrame:
+    limit, blocked, previous_size = group_limit(rows.sparkSession), [], inf
     while True:
-        rows, size = checkpoint_counted(_in_components(rows, tied_by))
-        cutoffs = _cutoffs(rows, limit) if size > limit else None
-        if cutoffs is None:
+        rows, size = _in_components(rows, tied_by, limit)
+        crowded = _crowded(rows, limit) if size > limit else None
+        if crowded is None:
             return stack([*blocked, _replay(rows)])
+        if slice_chains and size > max(previous_size / 2, 2 * limit):
+            chains, others = (attach(rows, crowded, "component", side) for side in ("left_semi", "left_anti"))
+            return stack([*blocked, _replay(others), _settle_in_slices(chains, tied_by, limit)])
 
-        refused, rows = _replay_to_cutoffs(rows, cutoffs)
+        refused, rows = _replay_to_cutoffs(rows, _cutoffs(rows, crowded, limit))
+        previous_size = size
         certain, rows, size = _apply_grants(rows, tied_by)
         blocked += [refused, certain]
         if size > limit:
@@ -92,40 +102,89 @@ def _replay(rows: DataFrame) -> DataFrame:
         rows.select(*in_task.Claim._fields)
         .repartition("component")
         .sortWithinPartitions("component", "seq", "is_hold", ascending=[True, True, False])
-        .mapInArrow(in_task.replay_claims, "seq BIGINT, resource STRING")
+        .mapInArrow(in_task.replay_claims, _BLOCKED)
     )
 
 
-def _in_components(rows: DataFrame, tied_by: str | None) -> DataFrame:
-    """Add ``component`` and leave out what can neither be blocked nor affect a claim that can."""
+def _in_components(rows: DataFrame, tied_by: str | None, limit: int) -> tuple[DataFrame, int]:
+    """Add ``component`` and leave out what can neither be blocked nor affect a claim that can.
+
+    Also returns a bound on the number of rows. Above the limit it is exact, and the rows are checkpointed.
+    """
     contested = rows.groupBy("node").agg(*named(contested="count(*) > 1 AND NOT every(is_hold)")).where("contested")
     if tied_by is None:
-        return attach(rows, contested, "node", "left_semi").withColumns(columns(component="node"))
+        return checkpoint_counted(attach(rows, contested, "node", "left_semi").withColumns(columns(component="node")))
 
     nothing_to_ask = columns(node="IF(contested, node, NULL)", resource="IF(contested, resource, NULL)")
     rows = attach(rows, contested, "node").withColumns(nothing_to_ask)
-    rows = checkpoint(rows.where("contested OR (owner IS NOT NULL AND seq IS NOT NULL)").select(*_COLUMNS))
+    rows = rows.where("contested OR (owner IS NOT NULL AND seq IS NOT NULL)")
+    rows, size = checkpoint_counted(rows.select(*_COLUMNS))
     rows = attach(rows, rows.groupBy("tie").agg(*named(anchor="min(node)")), "tie")
-    labels = connected_components(rows.select(*named(a="node", b="anchor")))
-    return (
+    labels = connected_components(rows.select(*named(a="node", b="anchor")), at_most=size)
+    rows = (
         attach(rows.withColumns(columns(anchor="coalesce(node, anchor)")), labels.toDF("anchor", "label"), "anchor")
         .where("anchor IS NOT NULL")
         .select(*_COLUMNS, *named(component="coalesce(label, anchor)"))
     )
+    return checkpoint_counted(rows) if size > limit else (rows, size)
+
 
+def _crowded(rows: DataFrame, limit: int) -> DataFrame | None:
+    """The components above the limit; None if all fit."""
+    crowded, found = checkpoint_counted(rows.groupBy("component").count().where(f"count > {limit}").drop("count"))
+    return broadcast_if_few(crowded, found) if found else None
 
-def _cutoffs(rows: DataFrame, limit: int) -> DataFrame | None:
-    """For each component above the limit, the seq at which its replay must stop; None if all fit."""
-    crowded, found = checkpoint_counted(rows.groupBy("component").count().where(f"count > {limit}"))
-    if not found:
-        return None
-    rows = attach(rows, broadcast_if_few(crowded, found), "component", "left_semi")
-    cutoffs = checkpoint(
-        running(rows.groupBy("component", "seq").count(), ["component"], ["seq"], earlier=before("sum", "count"))
+
+def _turns(rows: DataFrame) -> DataFrame:
+    """For each component and seq, the ``count`` of its rows and of those ``earlier``."""
+    return running(rows.groupBy("component", "seq").count(), ["component"], ["seq"], earlier=before("sum", "count"))
+
+
+def _cutoffs(rows: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+    """For each crowded component, the seq at which its replay must stop."""
+    cutoffs = (
+        _turns(attach(rows, crowded, "component", "left_semi"))
         .where(f"earlier <= {limit} AND earlier + count > {limit}")
         .select("component", *named(cutoff="seq", crowded="true"))
     )
-    return broadcast_if_few(cutoffs, found)
+    return broadcast_if_few(*checkpoint_counted(cutoffs))
+
+
+def _settle_in_slices(rows: DataFrame, tied_by: str | None, limit: int) -> DataFrame:
+    """Write the chains once, in slices of their order. Each pass judges one slice of each and writes only refusals.
+
+    Slice 0 holds what was there from the start.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "chains")
+    turns = checkpoint(_turns(rows.where("seq IS NOT NULL")))
+    turns = turns.select("component", "seq", *named(slice=f"earlier DIV {max(limit // 2, 1)} + 1"))
+    rows = attach(rows, turns, ["component", "seq"]).fillna({"slice": 0})
+    rows.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+    refusals = []
+    for number in range(1, turns.agg({"slice": "max"}).first()[0] + 1):
+        refused = spark.read.schema(_BLOCKED).parquet(*refusals)
+        current = rows.where(f"slice = {number}")
+        held = _in_force(rows.where(f"slice < {number}"), refused, current, tied_by)
+        current, size = checkpoint_counted(stack([current, held]))
+        fits = size <= limit or _crowded(current, limit) is None
+        refusals.append(f"{folder}/refused-{number}")
+        blocked = _replay(current) if fits else _settle(current.select(*_COLUMNS), tied_by, slice_chains=False)
+        blocked.write.parquet(refusals[-1])
+    return spark.read.schema(_BLOCKED).parquet(*refusals)
+
+
+def _in_force(earlier: DataFrame, refused: DataFrame, current: DataFrame, tied_by: str | None) -> DataFrame:
+    """As holds from the start, the earlier grants that have not been replaced and that the current rows could meet."""
+    grants = attach(earlier, refused.select("seq"), "seq", "left_anti", "NOT is_hold")
+    extents = current.groupBy("node").agg(*named(low="min(start)", high="max(end)", opens="min(seq)"))
+    near = attach(grants, extents, "node", "left_semi", "start < high AND low < end AND (until <= opens) IS NOT TRUE")
+    if tied_by == "owner":
+        of_owners = attach(grants, near.select("owner").distinct(), "owner", "left_semi")
+        lasts = of_owners.groupBy("component", "owner").agg(*named(last_turn="max(struct(seq, NOT is_hold))"))
+        near = attach(near, lasts, ["component", "owner"], "left_anti", "struct(seq, NOT is_hold) < last_turn")
+    return near.withColumns(columns(seq="bigint(NULL)", is_hold="true"))
 
 
 def _replay_to_cutoffs(rows: DataFrame, cutoffs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,15 +9,18 @@ from stayline.operators.lineage import checkpoint_counted, write_scratch
 from stayline.session import group_limit
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFrame:
     """Label the ends of the edges ``(a, b)`` as ``(node, component)``; a label is one of its own nodes.
 
     Nodes are bigints, and those linked only to themselves are left out. Every pass merges each node
     into its neighbour of lowest hash. That about halves even a long chain, so the passes are logarithmic
-    in number. The last few edges, no more than the group limit, are joined up in one task.
+    in number. The last few edges, no more than the group limit, are joined up in one task. Edges known
+    to be ``at_most`` that many need not be counted.
     """
     limit = group_limit(edges.sparkSession)
-    edges, remaining = checkpoint_counted(_simple(edges))
+    edges, remaining = _simple(edges), at_most
+    if at_most is None or at_most > limit:
+        edges, remaining = checkpoint_counted(edges)
     merges = []
     while remaining > limit:
         merged, _ = write_scratch(_merge_into_neighbours(edges, salt=len(merges)))

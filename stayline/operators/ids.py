@@ -1,25 +1,41 @@
-"""Consecutive new keys that do not depend on how the input is partitioned."""
+"""Consecutive numbers that do not depend on how the input is partitioned."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stayline.functions.sql import columns
-from stayline.operators.lineage import checkpoint, checkpoint_measured
-from stayline.operators.ordered import Ordering, through
+from stayline.functions.sql import columns, named
+from stayline.operators.lineage import checkpoint
+
+# A monotonically increasing id holds its partition above this many bits, and its place in the partition below.
+_PLACE_BITS = 33
 
 
 def draw_ids(df: DataFrame, by: Sequence[str], wanted: str, last_id: int) -> tuple[DataFrame, int]:
-    """Let the rows, in order, each draw ``wanted`` ids from a counter that stands at ``last_id``.
+    """Let the rows, in order, each draw a few ``wanted`` ids from a counter that stands at ``last_id``.
 
     Adds ``drawn_id``, the last id that the row drew or null if it drew none, and returns where the
-    counter stands afterwards. The result is checkpointed.
+    counter stands afterwards. The rows are sorted into ranges, counted within each and checkpointed
+    once. Only one total per range reaches the application.
     """
-    df = df.withColumns(columns(_wanted=wanted))
-    df, seen = checkpoint_measured(df, rows="count(*)", ids="coalesce(sum(_wanted), 0)")
-    counted = Ordering(df, [], by, seen["rows"]).scan(df, drawn_id=through("sum", "_wanted"))
-    drawn = counted.withColumns(columns(drawn_id=f"IF(_wanted > 0, {last_id}L + drawn_id, NULL)")).drop("_wanted")
-    return checkpoint(drawn), last_id + seen["ids"]
+    order = [F.expr(term) for term in by]
+    counted = checkpoint(
+        df.withColumns(columns(_wanted=wanted))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(F.expr("_wanted = 0"), *order)
+        .withColumns(columns(_nth="explode(sequence(least(_wanted, 1), _wanted))"))
+        .withColumn("_place", F.monotonically_increasing_id())
+        .where("_nth = _wanted")
+    )
+    part = f"int(shiftright(_place, {_PLACE_BITS}))"
+    totals = dict(counted.groupBy(*named(part=part)).sum("_wanted").collect())
+    starts = list(accumulate((totals.get(n, 0) for n in range(max(totals, default=0) + 1)), initial=last_id))
+    drawn = f"from_json('{json.dumps(starts)}', 'ARRAY<BIGINT>')[{part}] + _place % {2**_PLACE_BITS}L + 1"
+    numbered = counted.withColumns(columns(drawn_id=f"IF(_wanted > 0, {drawn}, NULL)"))
+    return numbered.drop("_wanted", "_nth", "_place"), starts[-1]
 
 
 def fill_ids(df: DataFrame, key: str, by: str, where: str, last_id: int) -> tuple[DataFrame, int]:

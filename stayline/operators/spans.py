@@ -22,15 +22,15 @@ def summarise_spans(
     A span matches the probes of its key for which ``since <= at < until`` and ``level < below``. Its
     ``since``, ``until`` and ``level`` may be null, which sets no condition. ``at`` and ``below`` are
     expressions over the probe; if either is null, nothing matches. ``measures`` maps span columns to
-    functions. A sum over no spans is 0. Probes must be distinct rows, and both inputs are read twice.
+    functions. A sum over no spans is 0. Probes must be distinct rows, and the spans cheap to read.
     """
     limit = min(FEW_SPANS, group_limit(spans.sparkSession))
-    crowded, num_crowded = checkpoint_counted(spans.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+    crowded = spans.groupBy(*keys).count().where(f"count > {limit}").drop("count")
     probes = probes.withColumns(columns(_at=at, _below=below))
     spans = spans.select(*keys, *named(_since="since", _until="until", _level="level"), *measures)
 
-    if num_crowded:
-        crowded = broadcast_if_few(crowded, num_crowded)
+    if crowded.count():
+        crowded, probes = broadcast_if_few(*checkpoint_counted(crowded)), checkpoint(probes)
         found = stack(
             method(attach(probes, crowded, keys, side), attach(spans, crowded, keys, side), keys, measures)
             for method, side in ((_test_each, "left_anti"), (_search_tree, "left_semi"))

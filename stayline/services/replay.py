@@ -37,7 +37,6 @@ def replay_service_log(
 ) -> Decision:
     """Judge bookings, cancellations, upserts and status changes against each other."""
     members, bookings = tables["service_members"], tables["service_bookings"]
-    requests = checkpoint(requests)
     cancels = requests.where("kind = 'CANCEL'")
 
     upserts, last_member_id = judge_upserts(members, requests.where("kind = 'UPSERT'"), service_member_ids)
@@ -84,9 +83,9 @@ def _versions(bookings: DataFrame, checked: DataFrame, cancels: DataFrame) -> Da
 
 def _with_cancellation(versions: DataFrame, cancels: DataFrame, deactivations: DataFrame) -> DataFrame:
     """Add the ``cancellation`` that ends each version unless a later write replaces it first."""
-    versions = checkpoint(versions.withColumns(columns(written_seq=f"coalesce(request_seq, {BEFORE_ALL_REQUESTS})")))
+    versions = versions.withColumns(columns(written_seq=f"coalesce(request_seq, {BEFORE_ALL_REQUESTS})"))
     sound_cancels = cancels.where(f"{REASON_TOO_LONG} IS NOT TRUE")
-    versions = checkpoint(with_first_cancellation(versions, sound_cancels, "booking_id", REQUESTED_REASON, "asked"))
+    versions = with_first_cancellation(versions, sound_cancels, "booking_id", REQUESTED_REASON, "asked")
     versions = with_first_cancellation(versions, deactivations, "member_id", DEACTIVATION_REASON, "forced")
     first = f"least(IF(status IN ('CANCELLED', 'COMPLETED'), NULL, asked), IF({IS_OPEN}, forced, NULL))"
     return checkpoint(versions.selectExpr("request_seq", *_VERSION, f"{first} AS cancellation"))
