@@ -1,13 +1,12 @@
 """Resolving rooms let twice by moving the later bookings to free rooms of the same type.
 
-Free gaps and displaced bookings are dealt into lanes of bounded size, and each lane is filled greedily.
-A booking left over may still fit a gap in another lane. Later passes look such a gap up, first among a
-few lanes so that like bookings go different ways, at last among all, until no booking left fits anywhere.
+The free gaps are dealt into lanes of a fixed size, and every displaced booking has a home lane. In each pass a
+booking proposes one lane, at first its home and then the nearest that has a fitting gap, so that like bookings
+go different ways. Each lane is filled greedily from its proposals. This repeats until no booking fits anywhere.
 """
 
 from datetime import datetime
 from itertools import count
-from math import ceil
 
 from pyspark.sql import DataFrame, GroupedData
 
@@ -21,7 +20,12 @@ from stayline.operators.lineage import checkpoint, checkpoint_counted, write_scr
 from stayline.operators.ordered import ROW_NUMBER, running
 from stayline.rooms.availability import REAL_STAY, search_gaps
 from stayline.schema import STAY, Tables
-from stayline.session import group_limit
+
+LANE_GAPS = 256
+# Further proposals to the same lane wait for the next pass.
+LANE_PROPOSALS = 4096
+# The search widens from a booking's own lane to ever larger blocks of lanes, each so many times the one before.
+WIDENING = 8
 
 
 def reassign_double_bookings(tables: Tables, as_of: datetime) -> DataFrame:
@@ -43,42 +47,39 @@ def reassign_double_bookings(tables: Tables, as_of: datetime) -> DataFrame:
 
 def _find_rooms(rooms: DataFrame, kept: DataFrame, waiting: DataFrame) -> DataFrame:
     """The ``room_id`` of each waiting booking that could be placed between the kept ones."""
-    lane_rows = group_limit(rooms.sparkSession)
-    waiting, num_waiting = checkpoint_counted(waiting)
     free, num_gaps = checkpoint_counted(gaps(rooms, kept, "room_id", *STAY))
-    lanes = max(ceil(max(num_waiting, num_gaps) / lane_rows), 1)
+    lanes = num_gaps // LANE_GAPS + 1
     lane_of_gap = columns(lane=f"pmod(xxhash64(room_id, gap_start), {lanes})")
-
     free = free.withColumns(lane_of_gap)
-    directed = waiting.withColumns(columns(lane=f"pmod(xxhash64(booking_id), {lanes})"))
-    if lanes == 1:
-        return _fill_lanes(directed, free)
+    proposals = checkpoint(waiting.withColumns(columns(lane=f"pmod(xxhash64(booking_id), {lanes})")))
 
-    moves, areas = [], ceil(lanes / 8)
+    moves = []
     for attempt in count():
-        moved, num_moved = write_scratch(waiting.join(_fill_lanes(directed, free), "booking_id"))
-        moves.append(moved)
-        # Search fewer, wider areas once most of the present ones have stopped yielding moves.
-        if attempt and num_moved < areas / 4:
-            areas = ceil(areas / 8)
+        heard = running(proposals, ["lane"], ["booking_id"], turn=ROW_NUMBER).where(f"turn <= {LANE_PROPOSALS}")
+        moves.append(write_scratch(proposals.drop("lane").join(_fill_lanes(heard, free), "booking_id"))[0])
         free = checkpoint(gaps(rooms, stack([kept, *moves]), "room_id", *STAY).withColumns(lane_of_gap))
-        waiting = waiting.join(moved, "booking_id", "left_anti")
-        hopeful, num_hopeful = write_scratch(_with_fitting_lane(waiting, free, areas, attempt))
-        if areas == 1 and not num_hopeful:
+        waiting = proposals.drop("lane").join(moves[-1], "booking_id", "left_anti")
+        # Gaps only shrink, so a booking that fits nowhere is given up.
+        proposals, num_proposals = write_scratch(_with_nearest_lane(waiting, free, lanes, attempt))
+        if not num_proposals:
             return stack(moves)
-        # Gaps only shrink, so a booking that fits nowhere at all can be given up.
-        waiting = hopeful.drop("lane") if areas == 1 else write_scratch(waiting)[0]
-        # Those that a full lane has no place for keep waiting for the next pass.
-        directed = running(hopeful, ["lane"], ["booking_id"], turn=ROW_NUMBER).where(f"turn <= {lane_rows}")
-
-
-def _with_fitting_lane(waiting: DataFrame, free: DataFrame, areas: int, attempt: int) -> DataFrame:
-    """The waiting bookings that fit a gap in their area of lanes, each with the lane of one such gap."""
-    stays = waiting.withColumns(columns(area=f"pmod(xxhash64(booking_id, {attempt}), {areas})"))
-    pick = f"struct(xxhash64(room_id, gap_start, {attempt}), lane)"
-    offers = free.withColumns(columns(area=f"lane % {areas}", pick=pick))
-    found = search_gaps(stays, offers, ["room_type", "area"], pick="min")
-    return found.where("pick IS NOT NULL").select(*waiting.columns, "pick.lane")
+
+
+def _with_nearest_lane(waiting: DataFrame, free: DataFrame, lanes: int, attempt: int) -> DataFrame:
+    """The bookings that fit some gap, each with the lane of one in the smallest block around its home that has any."""
+    widths = [1]
+    while widths[-1] < lanes:
+        widths.append(widths[-1] * WIDENING)
+
+    def blocks_around(lane: str) -> dict:
+        blocks = ", ".join(f"struct({width}L AS width, {lane} DIV {width} AS number)" for width in widths)
+        return columns(block=f"explode(array({blocks}))")
+
+    stays = waiting.withColumns(blocks_around(f"pmod(xxhash64(booking_id, {attempt}), {lanes})"))
+    pick = columns(pick=f"struct(block.width, xxhash64(room_id, gap_start, {attempt}), lane)")
+    offers = free.withColumns(blocks_around("lane")).withColumns(pick)
+    found = search_gaps(stays, offers, ["room_type", "block"], pick="min").where("pick IS NOT NULL")
+    return found.groupBy(*waiting.columns).agg(*named(lane="min(pick).lane"))
 
 
 def _fill_lanes(bookings: DataFrame, free: DataFrame) -> DataFrame:

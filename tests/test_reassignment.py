@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from stayline.rooms import reassign
 from stayline.rooms.queries import reassign_double_bookings
 from stayline.sources.exports import REPORT_DATE
 from tests.one_at_a_time import HOLDING, by_key, overlap
@@ -41,19 +42,29 @@ def test_moves_keep_the_laws(spark, folder):
     assert any(room_id is not None for _, _, room_id in check(spark, folder))
 
 
-def test_moves_keep_the_laws_across_many_lanes(spark, sample_folder, group_limit):
+def test_the_group_limit_changes_no_move(spark, sample_folder, group_limit):
+    moves = check(spark, sample_folder)
     group_limit(20)
+    assert check(spark, sample_folder) == moves
+
+
+def test_moves_keep_the_laws_across_many_lanes(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(reassign, "LANE_GAPS", 4)
     check(spark, sample_folder)
 
 
-def test_copies_of_one_stay_fill_every_free_room(spark, tmp_path, group_limit):
-    group_limit(16)
-    rooms = [{"room_id": n, "room_type": "SUITE", "capacity": 1 if n % 3 else 2} for n in range(45)]
+def test_copies_of_one_stay_fill_every_free_room_in_few_passes(spark, tmp_path, monkeypatch):
+    passes, fill_lanes = [], reassign._fill_lanes
+    monkeypatch.setattr(reassign, "LANE_GAPS", 8)
+    monkeypatch.setattr(reassign, "LANE_PROPOSALS", 16)
+    monkeypatch.setattr(reassign, "_fill_lanes", lambda *lanes: passes.append(1) or fill_lanes(*lanes))
+    rooms = [{"room_id": n, "room_type": "SUITE", "capacity": 1 if n % 3 else 2} for n in range(900)]
     stay = {"room_id": 0, "start_date": "2025-10-01", "end_date": "2025-10-03", "num_guests": 2, "status": "CONFIRMED"}
     moves = check(
-        spark, write_exports(tmp_path, rooms=rooms, room_bookings=[{"booking_id": n, **stay} for n in range(20)])
+        spark, write_exports(tmp_path, rooms=rooms, room_bookings=[{"booking_id": n, **stay} for n in range(400)])
     )
-    assert sum(room_id is not None for _, _, room_id in moves) == 14
+    assert sum(room_id is not None for _, _, room_id in moves) == 299
+    assert len(passes) <= 4
 
 
 def test_partitioning_changes_no_move(spark, awkward_folder, settings):
