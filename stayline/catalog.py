@@ -13,12 +13,13 @@ from stayline.rooms.bookings import CREATE_BOOKINGS
 from stayline.rooms.changes import APPLY_BOOKING_CHANGES, RECORD_BOOKING_CHANGES
 from stayline.rooms.payments import ADD_PAYMENTS
 from stayline.rooms.replay import REPLAY_ROOM_LOGS
-from stayline.schema import ROOM_CHANGES, ROOM_REQUESTS, SERVICE_REQUESTS
+from stayline.schema import ROOM_CHANGES, ROOM_REQUESTS, SERVICE_ITEM_CHANGES, SERVICE_REQUESTS
 from stayline.services import load, loyalty, sales
 from stayline.services import reports as service_reports
 from stayline.services import views as service_views
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS, member_conflicts
 from stayline.services.cancellations import CANCEL_BOOKINGS
+from stayline.services.items import APPLY_ITEM_CHANGES
 from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
 from stayline.services.replay import REPLAY_SERVICE_LOG
 from stayline.streaming import jobs
@@ -48,6 +49,7 @@ COMMANDS = {
     "upsert_members": (UPSERT_MEMBERS, [SERVICE_REQUESTS]),
     "change_member_status": (CHANGE_MEMBER_STATUS, [SERVICE_REQUESTS]),
     "replay_service_log": (REPLAY_SERVICE_LOG, [SERVICE_REQUESTS]),
+    "apply_item_changes": (APPLY_ITEM_CHANGES, [SERVICE_ITEM_CHANGES]),
 }
 
 # Reports that also read the booking requests of a log.
@@ -121,11 +123,13 @@ def streams(as_of: datetime | None = None) -> dict[str, StreamJob]:
         jobs.ROOM_BOOKING_CALLS,
         jobs.DAILY_PAYMENTS,
         jobs.BOOKING_AUDIT,
+        jobs.ROOM_LOG_FEED,
         jobs.room_outlook(as_of),
         jobs.BOOKING_ADMISSION,
         jobs.MEMBER_UPSERTS,
         jobs.MEMBER_DEACTIVATION,
         jobs.SERVICE_LOG,
+        jobs.ITEM_CHANGES,
         jobs.MEMBER_VALUE,
     )
     return {job.name: job for job in available}

@@ -29,6 +29,7 @@ from stayline.schema import (
     SERVICE_REQUESTS,
     Tables,
 )
+from stayline.services.restatement import RESTATEMENT, close_books, restate_revenue
 from stayline.session import build_session
 from stayline.sources.exports import Exports, read_table
 from stayline.sources.store import Snapshot, open_store
@@ -124,10 +125,10 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(CHECKS[args.check](read_table(spark, IMPORT_LINES, args.dump)), args.output)
 
 
-@_job("assign-ids", "dump", "store")
+@_job("assign-ids", "dump", "store", "--load-no")
 def _assign_ids(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give keys to a dump's keyless lines, continuing the store's counters."""
-    assign_ids(open_store(spark, args.store), read_table(spark, IMPORT_LINES, args.dump))
+    assign_ids(open_store(spark, args.store), read_table(spark, IMPORT_LINES, args.dump), args.load_no)
 
 
 @_job("publish", "exports", "store", "--link")
@@ -181,6 +182,18 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_counts(applied.verdicts, "kind", "accepted", "reason")
 
 
+@_job("close-books", "store")
+def _close_books(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fix the service booking totals and member segments as they are reported."""
+    close_books(_existing(spark, args.store))
+
+
+@_job("restate", "store", "--output")
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Explain the revenue figures that item changes have moved since the books were closed."""
+    _deliver(restate_revenue(_existing(spark, args.store))[RESTATEMENT], args.output)
+
+
 @_job("rejects", "room_requests", "service_requests", "store", "--strict")
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the payment and cancellation calls that would be refused, without applying any."""

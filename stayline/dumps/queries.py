@@ -40,7 +40,7 @@ def apply_defaults(spark: SparkSession, folder: str, as_of: datetime = REPORT_DA
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number the keyless lines and store the counters."""
-    return keys.assign_ids(scratch_store(spark), _lines(spark, folder))[keys.ASSIGNED_IDS]
+    return keys.assign_ids(scratch_store(spark), _lines(spark, folder), load_no=1)[keys.ASSIGNED_IDS]
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from stayline.functions.sql import columns, quote
 
-Catalogue = Mapping[str, Mapping[str, tuple[int, str]]]
+Catalogue = Mapping[str, Mapping[str, tuple[int | None, str]]]
 
 COLUMN_RULES = {
     "missing_value": (-1400, "A required value is missing."),
@@ -64,6 +64,10 @@ SERVICE_ERRORS: Catalogue = {
     "STATUS": {
         "member_not_found": (-1403, "The member does not exist."),
     },
+    "ITEM": {
+        "unknown_op": (None, "The operation must be INSERT, UPDATE or DELETE."),
+        "item_not_found": (None, "The item does not exist."),
+    },
 }
 
 BAD_PERIOD = (-20020, "Report period end_date must be after start_date.")
@@ -72,8 +76,8 @@ BAD_PERIOD = (-20020, "Report period end_date must be after start_date.")
 class RuleError(ValueError):
     """A broken business rule that stops a job."""
 
-    def __init__(self, code: int, message: str):
-        super().__init__(f"{code}: {message}")
+    def __init__(self, code: int | None, message: str):
+        super().__init__(f"{code}: {message}" if code else message)
         self.code = code
         self.message = message
 
@@ -81,8 +85,8 @@ class RuleError(ValueError):
 def with_errors(verdicts: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add ``accepted``, ``error_code`` and ``message`` to requests that have a ``kind`` and a ``reason``."""
 
-    def lookup(rules: Mapping[str, tuple[int, str]]) -> str:
-        entries = (f"'{reason}', struct({code}, {quote(text)})" for reason, (code, text) in rules.items())
+    def lookup(rules: Mapping[str, tuple[int | None, str]]) -> str:
+        entries = (f"'{reason}', struct(int({code or 'NULL'}), {quote(text)})" for reason, (code, text) in rules.items())
         return f"map({', '.join(entries)})[reason]"
 
     by_kind = " ".join(f"WHEN '{kind}' THEN {lookup(rules)}" for kind, rules in catalogue.items())

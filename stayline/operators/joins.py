@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.sql import named
+from stayline.functions.sql import columns, named
+from stayline.session import group_limit
 
 # Up to this many rows of keys, some tens of megabytes, are worth a broadcast that spares a table its shuffle.
 BROADCAST_KEYS = 1_000_000
@@ -18,18 +18,6 @@ def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys
 
 
-def within_reach(table: DataFrame, batch: DataFrame, batch_rows: int, shared: Iterable[str]) -> DataFrame:
-    """At least the table's rows that agree with a row of the batch in one of the ``shared`` columns.
-
-    A small batch filters the table as it is scanned, so that joining the two shuffles next to nothing.
-    For a large batch the table comes back whole.
-    """
-    if batch_rows > BROADCAST_KEYS:
-        return table
-    hashes = map(F.xxhash64, shared)
-    return table.where(reduce(or_, (value.isin(F.broadcast(batch.select(value))) for value in hashes)))
-
-
 def attach(
     rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "left", where: str = "true"
 ) -> DataFrame:
@@ -47,6 +35,21 @@ def attach(
     return rows.join(facts.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def attach_salted(rows: DataFrame, size: int, facts: DataFrame, key: str, row_id: str) -> DataFrame:
+    """An inner ``attach`` of ``size`` stored rows that does not wait for adaptive execution to split hot keys.
+
+    A key's rows are dealt by ``row_id`` into shares of the group limit, and its facts are copied to each share.
+    """
+    limit = group_limit(rows.sparkSession)
+    if size <= limit:
+        return rows.join(facts, key)
+    shares = rows.groupBy(key).agg(*named(_shares=f"ceil(count(*) / {limit})")).where("_shares > 1")
+    shares = broadcast_if_few(shares, size // limit)
+    rows = rows.join(shares, key, "left").withColumns(columns(_salt=f"pmod(xxhash64({row_id}), nvl(_shares, 1))"))
+    facts = facts.join(shares, key, "left").withColumns(columns(_salt="explode(sequence(0L, nvl(_shares, 1) - 1))"))
+    return rows.drop("_shares").join(facts.drop("_shares"), [key, "_salt"]).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -14,6 +14,9 @@ from stayline.services import views as service_views
 from stayline.sources.exports import Exports
 from stayline.sources.store import Snapshot, Update
 
+# A part is not folded until this many newer ones have followed it.
+NEWER_PARTS = 7
+
 
 def views(tables: Tables, system: System, as_of: datetime) -> dict[str, DataFrame]:
     if system is ROOM_SYSTEM:
@@ -83,25 +86,33 @@ def inventory(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return stack(map(describe, names))
 
 
+def _in_lookup_order(name: str, rows: DataFrame) -> DataFrame:
+    """The key comes last in the order, which lets a lookup value with very many rows continue in the next file."""
+    order = [*(DECLARED[name].lookup if name in DECLARED else ()), rows.columns[0]]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def cluster_tables(store: Snapshot, source: Tables, names: Iterable[str]) -> Snapshot:
-    """Rewrite tables in lookup order, so that Parquet statistics let a lookup skip nearly every file.
+    """Rewrite tables in lookup order, so that Parquet statistics let a lookup skip nearly every file."""
+    return store.commit(Update(replace={name: _in_lookup_order(name, source[name]) for name in names}))
 
-    With the store itself as the source, this compacts it. The key comes last in the order, which lets
-    a lookup value with very many rows continue in the next file.
-    """
 
-    def clustered(name: str) -> DataFrame:
-        rows = source[name]
-        order = [*(DECLARED[name].lookup if name in DECLARED else ()), rows.columns[0]]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def compact(store: Snapshot) -> Snapshot:
+    """Rewrite every table that has several parts as one, in lookup order."""
+    return store.fold({name: 0 for name, table in store.stored.items() if len(table.parts) > 1}, _in_lookup_order)
 
-    return store.commit(Update(replace={name: clustered(name) for name in names}))
 
+def compact_by_size(store: Snapshot) -> Snapshot:
+    """Fold a part together with those after it, once they are several and outweigh it.
 
-def compact(store: Snapshot) -> Snapshot:
-    """Rewrite the tables that have a patch or several parts."""
-    fragmented = [name for name, table in store.stored.items() if table.patch or len(table.parts) > 1]
-    return cluster_tables(store, store, fragmented)
+    So a row is rewritten only as often as its part doubles, and a large table not until as much has changed.
+    """
+    firsts = {}
+    for name, table in store.stored.items():
+        sizes = [part.size for part in table.parts]
+        if due := [n for n in range(len(sizes) - NEWER_PARTS) if sum(sizes[n + 1 :]) >= sizes[n]]:
+            firsts[name] = due[0]
+    return store.fold(firsts, _in_lookup_order)
 
 
 def lookup_summary(tables: Tables, names: Iterable[str]) -> DataFrame:

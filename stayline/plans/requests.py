@@ -11,9 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from stayline.errors import ROOM_ERRORS, SERVICE_ERRORS, Catalogue, raise_first, with_errors
+from stayline.errors import ROOM_ERRORS, SERVICE_ERRORS, Catalogue, RuleError, raise_first, with_errors
 from stayline.functions.sql import columns, named, one_of, quote
-from stayline.operators.joins import stack, within_reach
+from stayline.operators.joins import stack
+from stayline.operators.reach import reach_of
 from stayline.schema import ROOM_TABLES, SERVICE_TABLES, Counter, Table
 from stayline.sources.store import Snapshot, Update
 
@@ -62,6 +63,9 @@ class Command:
     ``reads`` maps the tables that it needs to the columns through which a request can concern their rows.
     ``counters`` are those it draws keys from; ``decide`` gets their last values by name. Where requests
     may bring keys of their own, the counter is mapped to that log column and stays above them all.
+
+    ``treatment`` says what becomes of an accepted request. A request is handled only once, so a store must
+    treat all requests of a kind alike; commands with the same treatment can take turns.
     """
 
     system: System
@@ -69,6 +73,7 @@ class Command:
     decide: Callable[..., Decision]
     reads: Mapping[str, Sequence[str]]
     counters: Mapping[Counter, str | None] = field(default_factory=dict)
+    treatment: str = "applied"
 
 
 @dataclass(frozen=True)
@@ -80,15 +85,18 @@ class Applied:
 
 
 def as_requests(log: DataFrame) -> DataFrame:
-    """Any of the three logs as commands read it.
+    """Any log, or both room logs together, as commands read it.
 
-    Direct writes become requests of kind WRITE, in which empty text is null. The name ``reason`` is
-    freed for why a request is refused.
+    Direct writes to room bookings become requests of kind WRITE, in which empty text is null, and those to
+    items requests of kind ITEM. The name ``reason`` is freed for why a request is refused.
     """
-    if "kind" in log.columns:
-        return log.withColumnRenamed("reason", "cancellation_reason")
+    if "booking_item_id" in log.columns:
+        return log.withColumns(columns(kind="'ITEM'"))
+    called = "nullif(kind, 'WRITE')" if "kind" in log.columns else "'WRITE'"
+    if "op" not in log.columns:
+        return log.withColumns(columns(kind=called)).withColumnRenamed("reason", "cancellation_reason")
     texts = {name: f"nullif({name}, '')" for name in ("status", "cancel_reason")}
-    return log.withColumns(columns(kind="'WRITE'", **texts))
+    return log.withColumns(columns(kind=f"nvl2(op, 'WRITE', {called})", **texts))
 
 
 def distinct_requests(log: DataFrame, *kinds: str) -> DataFrame:
@@ -118,16 +126,16 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     A refused request goes to the reject table. With ``strict`` it fails the job instead, before
     anything is published.
     """
-    system = command.system
+    system, treatments = command.system, _treatments(tables, command)
     log = stack(map(as_requests, logs))
     batch = log.where(one_of("kind", command.kinds))
-    size = batch.count()
-    requests = distinct_requests(batch, *command.kinds)
+    reach = reach_of(batch, "request_seq", *sorted(set().union(*command.reads.values())))
+    requests = batch.dropDuplicates(["request_seq", "kind"])
     if system.outcomes in tables:
-        seen = within_reach(tables[system.outcomes], batch, size, ["request_seq"])
+        seen = reach.within(tables[system.outcomes], "request_seq")
         requests = requests.join(seen, ["request_seq", "kind"], "left_anti")
 
-    concerned = {name: within_reach(tables[name], batch, size, shared) for name, shared in command.reads.items()}
+    concerned = {name: reach.within(tables[name], *shared) for name, shared in command.reads.items()}
     decision = command.decide(ChainMap(concerned, tables), requests, **last_ids(tables, command.counters, log))
     verdicts = with_errors(decision.verdicts, system.errors)
     request = f"to_json(struct({', '.join(log.columns)}))"
@@ -136,13 +144,26 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     )
     if strict:
         raise_first(rejects)
-    record = Update(append={system.outcomes: _outcomes(verdicts), system.rejects: rejects})
+    record = Update(append={system.outcomes: _outcomes(verdicts), system.rejects: rejects}, marks=treatments)
     return Applied(verdicts, tables.commit(decision.update | record))
 
 
+def _treatments(store: Snapshot, command: Command) -> dict[str, int]:
+    """The marks that record how the command treats each kind. Fails if the store has treated one differently."""
+    marks = {}
+    for kind in command.kinds:
+        prefix = f"{command.system.name}_{kind}_requests_"
+        for earlier in (mark.removeprefix(prefix) for mark in store.marks if mark.startswith(prefix)):
+            if earlier != command.treatment:
+                raise RuleError(None, f"{kind} requests to this store are {earlier}, not {command.treatment}.")
+        marks[prefix + command.treatment] = store.version + 1
+    return marks
+
+
 def _outcomes(verdicts: DataFrame) -> DataFrame:
     """The verdicts in the one schema that all commands share."""
-    optional = {"member_id": "BIGINT", "booking_id": "BIGINT", "payment_id": "BIGINT", "effect": "STRING"}
+    optional = dict.fromkeys(("member_id", "booking_id", "booking_item_id", "payment_id", "audit_id"), "BIGINT")
+    optional |= {"op": "STRING", "effect": "STRING"}
     absent = {name: f"CAST(NULL AS {as_type})" for name, as_type in optional.items() if name not in verdicts.columns}
     return verdicts.withColumns(columns(**absent)).select(
         "request_seq", "request_ts", "kind", "accepted", "error_code", "reason", *optional

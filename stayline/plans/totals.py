@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import named
-from stayline.operators.joins import broadcast_if_few
-from stayline.operators.lineage import checkpoint_counted
+from stayline.operators.lineage import checkpoint
+from stayline.operators.reach import within_reach
 from stayline.sources.store import Snapshot
 
 
@@ -16,6 +16,6 @@ def add_to_totals(store: Snapshot, name: str, changes: DataFrame, key: str, **ag
     totals = changes.groupBy(key).agg(*named(**aggregates))
     if name not in store:
         return totals
-    totals, size = checkpoint_counted(totals)
-    touched = store[name].join(broadcast_if_few(totals.select(key), size), key, "left_semi")
+    totals = checkpoint(totals)
+    touched = within_reach(store[name], totals, key).join(totals, key, "left_semi")
     return totals.unionByName(touched).groupBy(key).agg(*named(**aggregates))

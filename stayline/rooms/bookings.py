@@ -67,7 +67,7 @@ def create_bookings(tables: Tables, requests: DataFrame, room_ids: int) -> Decis
     """Admit booking calls in order. Each accepted one becomes a CONFIRMED booking with an audit row."""
     verdicts = judge_bookings(tables, requests, stored_holds(tables))
     verdicts, room_ids = draw_ids(verdicts, ["request_seq"], f"nvl2(reason, 0, {IDS_PER_BOOKING})", room_ids)
-    verdicts = verdicts.withColumns(columns(booking_id="drawn_id - 1"))
+    verdicts = verdicts.withColumns(columns(booking_id="drawn_id - 1", audit_id="drawn_id"))
     bookings, audit = new_bookings(verdicts.where("reason IS NULL"))
     update = Update(append={"room_bookings": bookings, "room_audit": audit}, marks={ROOM_IDS.name: room_ids})
     return Decision(verdicts, update)

@@ -55,7 +55,7 @@ def booking_audit(spark: SparkSession, folder: str) -> DataFrame:
 def replay_room_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Apply both logs together and return the outcome of each request, with the keys that it was given."""
     verdicts = _apply(spark, folder, REPLAY_ROOM_LOGS, "room_requests", "room_changes").verdicts
-    return verdicts.select("kind", "op", *_OUTCOME, "payment_id", *named(audit_id="IF(kind = 'PAY', NULL, drawn_id)"))
+    return verdicts.select("kind", "op", *_OUTCOME, "payment_id", "audit_id")
 
 
 def validate_room_bookings(spark: SparkSession, folder: str) -> DataFrame:

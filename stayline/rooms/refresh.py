@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from stayline.functions.numbers import cents
 from stayline.functions.sql import named
-from stayline.operators.joins import stack, within_reach
-from stayline.operators.lineage import checkpoint, checkpoint_counted
+from stayline.operators.joins import stack
+from stayline.operators.lineage import checkpoint
+from stayline.operators.reach import within_reach
 from stayline.plans.totals import add_to_totals
 from stayline.rooms.views import COUNTS_AS_REVENUE
 from stayline.sources.store import Snapshot, Update
@@ -25,8 +26,8 @@ def fold_into_ltv(store: Snapshot, load_no: int, bookings: DataFrame, payments:
     if LTV in store:
         known, unplaced = stack([known, store[_LOADED_BOOKINGS]]), stack([unplaced, store[_WAITING_PAYMENTS]])
 
-    unplaced, size = checkpoint_counted(unplaced.groupBy("booking_id").agg(*named(paid=cents("sum(paid)"))))
-    placed = checkpoint(unplaced.join(within_reach(known, unplaced, size, ["booking_id"]), "booking_id", "left"))
+    unplaced = checkpoint(unplaced.groupBy("booking_id").agg(*named(paid=cents("sum(paid)"))))
+    placed = checkpoint(unplaced.join(within_reach(known, unplaced, "booking_id"), "booking_id", "left"))
     changes = stack(
         [
             bookings.selectExpr("member_id", "1L AS total_bookings", "start_date AS last_booking_date"),

@@ -11,34 +11,38 @@ from pyspark.sql import DataFrame
 from stayline.functions.sql import columns, named
 from stayline.operators.claims import holds
 from stayline.operators.ids import draw_ids
-from stayline.operators.joins import attach, stack
+from stayline.operators.joins import stack
 from stayline.operators.lineage import checkpoint
-from stayline.operators.ordered import Ordering, after, as_of
+from stayline.operators.ordered import Ordering, after, before
 from stayline.plans.requests import ROOM_SYSTEM, Command, Decision
 from stayline.rooms.bookings import IDS_PER_BOOKING, judge_bookings, new_bookings
-from stayline.rooms.changes import IDS_PER_WRITE, audit_rows, follow_writes, with_faults, written_bookings
+from stayline.rooms.changes import (
+    IDS_PER_WRITE,
+    REQUEST_ORDER,
+    audit_rows,
+    booking_timeline,
+    follow_writes,
+    with_faults,
+    written_bookings,
+)
 from stayline.rooms.payments import PAYMENT_FAILURE, new_payments
 from stayline.schema import IS_HOLDING, ROOM_IDS, STAY, Tables
 from stayline.sources.store import Update
 
 
 def replay_room_logs(tables: Tables, requests: DataFrame, room_ids: int) -> Decision:
-    """Judge all three kinds against each other and draw their ids from the shared counter in order.
-
-    Should the two logs share a ``request_seq``, the direct write goes first.
-    """
-    requests = checkpoint(requests)
+    """Judge all three kinds against each other and draw their ids from the shared counter in order."""
     writes, payments, calls = _by_kind(requests)
-    writes, payments = _judge_writes_and_payments(tables, writes, payments)
-    calls = judge_bookings(tables, calls, _holds(tables, writes.where("reason IS NULL")))
+    judged = _judge_writes_and_payments(tables, writes, payments)
+    calls = judge_bookings(tables, calls, _holds(tables, judged.where("kind = 'WRITE' AND reason IS NULL")))
 
-    verdicts = stack([writes, payments, calls])
     wanted = f"CASE kind WHEN 'BOOK' THEN {IDS_PER_BOOKING} WHEN 'WRITE' THEN {IDS_PER_WRITE} ELSE 1 END"
-    verdicts, room_ids = draw_ids(verdicts, ["request_seq", "kind <> 'WRITE'"], f"nvl2(reason, 0, {wanted})", room_ids)
+    verdicts, room_ids = draw_ids(stack([judged, calls]), REQUEST_ORDER, f"nvl2(reason, 0, {wanted})", room_ids)
     verdicts = verdicts.withColumns(
         columns(
             booking_id="coalesce(IF(kind = 'BOOK', NULL, booking_id), drawn_id - 1)",
             payment_id="IF(kind = 'PAY', drawn_id, NULL)",
+            audit_id="IF(kind = 'PAY', NULL, drawn_id)",
         )
     )
     applied, paid, booked = _by_kind(verdicts.where("reason IS NULL"))
@@ -55,46 +59,38 @@ def _by_kind(requests: DataFrame) -> list[DataFrame]:
     return [requests.where(f"kind = '{kind}'") for kind in ("WRITE", "PAY", "BOOK")]
 
 
-def _judge_writes_and_payments(tables: Tables, writes: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two passes suffice: ignoring the new payments is right up to a booking's first one, and finds it."""
-    bookings = tables["room_bookings"]
-    writes = checkpoint(with_faults(tables, writes))
-    calls = checkpoint(attach(calls, bookings.selectExpr("booking_id", "struct(status) AS stored"), "booking_id"))
+def _judge_writes_and_payments(tables: Tables, writes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Two passes suffice: ignoring the new payments is right up to a booking's first one, and finds it.
+
+    The first pass matters only if some booking could otherwise be deleted.
+    """
+    timeline = booking_timeline(tables["room_bookings"], stack([with_faults(tables, writes), payments]))
 
-    def judge(writes: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        followed = checkpoint(follow_writes(bookings, writes))
-        seen = as_of(calls, followed.where("reason IS NULL"), "booking_id", "request_seq", write="struct(op, status)")
-        booking = "CASE WHEN write IS NULL THEN stored WHEN write.op <> 'DELETE' THEN struct(write.status) END"
-        judged = seen.withColumns(columns(booking=booking)).withColumns(columns(reason=PAYMENT_FAILURE))
-        return followed, judged.drop("stored", "write", "booking")
+    def judge(rows: DataFrame) -> DataFrame:
+        followed = follow_writes(timeline, rows).withColumns(columns(booking="old"))
+        return followed.withColumns(columns(reason=f"IF(kind = 'PAY', {PAYMENT_FAILURE}, reason)"))
 
-    # The first pass matters only for bookings that could otherwise be deleted.
-    deletable = writes.where("op = 'DELETE' AND NOT has_payments").select("booking_id").distinct()
-    _, trial = judge(*(attach(rows, deletable, "booking_id", "left_semi") for rows in (writes, calls)))
-    first_paid = trial.where("reason IS NULL").groupBy("booking_id").agg(*named(paid_seq="min(request_seq)"))
-    now_paid = columns(has_payments="has_payments OR (paid_seq < request_seq) IS TRUE")
-    return judge(attach(writes, first_paid, "booking_id").withColumns(now_paid).drop("paid_seq"), calls)
+    rows = timeline.source
+    if not rows.where("op = 'DELETE' AND NOT has_payments").isEmpty():
+        trial = timeline.scan(judge(rows), newly_paid=before("max", "kind = 'PAY' AND reason IS NULL"))
+        rows = trial.withColumns(columns(has_payments="has_payments OR newly_paid IS TRUE")).select(rows.columns)
+    return checkpoint(judge(rows).select(*writes.columns, "reason", "old", "created_at"))
 
 
 def _holds(tables: Tables, applied: DataFrame) -> DataFrame:
-    """Each stored or written state of a booking holds its room until the booking's next applied write."""
-    stored = tables["room_bookings"].where(IS_HOLDING)
-    first_writes = applied.groupBy("booking_id").agg(*named(next_write="min(request_seq)"))
-    next_write = after("min", "nvl2(booking_id, request_seq, NULL)")
+    """Each stored or written state of a booking holds its room until the booking's next applied write takes effect."""
+    stored, in_effect = tables["room_bookings"].where(IS_HOLDING), "request_seq + 1"
+    first_writes = applied.groupBy("booking_id").agg(*named(next_write=f"min({in_effect})"))
+    next_write = after("min", f"nvl2(booking_id, {in_effect}, NULL)")
     written = Ordering(applied, ["booking_id"], ["request_seq"]).scan(applied, next_write=next_write)
     states = stack([stored.join(first_writes, "booking_id", "left"), written.where(f"op <> 'DELETE' AND {IS_HOLDING}")])
-    return holds(states, "room_id", "request_seq", during=STAY, until="next_write")
+    return holds(states, "room_id", in_effect, during=STAY, until="next_write")
 
 
 REPLAY_ROOM_LOGS = Command(
     ROOM_SYSTEM,
     ("BOOK", "PAY", "WRITE"),
     replay_room_logs,
-    reads={
-        "room_members": ["member_id"],
-        "rooms": ["room_id"],
-        "room_bookings": ["booking_id", "room_id"],
-        "room_payments": ["booking_id"],
-    },
+    reads={"room_members": ["member_id"], "rooms": ["room_id"], "room_bookings": ["booking_id", "room_id"]},
     counters={ROOM_IDS: "booking_id"},
 )

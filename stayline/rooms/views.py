@@ -13,6 +13,7 @@ from stayline.errors import BAD_PERIOD, RuleError
 from stayline.functions.numbers import cents, ratio, rounded_ratio
 from stayline.functions.sql import columns, named
 from stayline.functions.times import SECONDS_PER_DAY, Period, as_days, day_text
+from stayline.operators.reach import within_reach
 from stayline.schema import IS_HOLDING, Tables
 
 # False for a null status too.
@@ -98,7 +99,7 @@ def _outlook_seconds(tables: Tables, window: Period) -> DataFrame:
     touching = tables["room_bookings"].where(window.touches("start_date", "end_date"))
     held = f"IF({IS_HOLDING}, {window.seconds_of('start_date', 'end_date')}, 0)"
     per_room = (
-        with_payments(touching, tables["room_payments"])
+        with_payments(touching, within_reach(tables["room_payments"], touching, "booking_id"))
         .groupBy("room_id")
         .agg(*named(once=f"sum({held})", repeated=f"sum({held} * greatest(num_payments, 1))", paid="sum(paid)"))
     )

@@ -86,6 +86,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def scattered_keys(self) -> list[str]:
+        """The columns that identify a row but do not lead the stored order."""
+        return [field.name for field in self.fields if field.unique or (self.lookup and field.name == self.key)]
+
     def missing(self, *names: str) -> str:
         return any_of(f"{f.name} IS NULL" for f in self._pick(names) if f.required)
 
@@ -246,6 +251,8 @@ ROOM_CHANGES = Table(
     "room_changes",
     (*_REQUEST, text("op"), text("actor"), ident("booking_id"), *_STAY, text("status"), text("cancel_reason")),
 )
+# Both room logs as one feed. A row is a direct write if it has an ``op``.
+ROOM_LOGS = Table("room_logs", tuple(dict.fromkeys(ROOM_REQUESTS.fields + ROOM_CHANGES.fields)))
 SERVICE_REQUESTS = Table(
     "service_requests",
     (
@@ -258,8 +265,20 @@ SERVICE_REQUESTS = Table(
         *map(text, ("status", "reason", "email", "full_name", "phone")),
     ),
 )
+SERVICE_ITEM_CHANGES = Table(
+    "service_item_changes",
+    (
+        *_REQUEST,
+        text("op"),
+        ident("booking_item_id"),
+        ident("booking_id"),
+        text("service_name"),
+        number("quantity", 14, 3),
+        number("unit_price", 16, 3),
+        number("discount_pct", 9, 3),
+    ),
+)
+LOGS = (ROOM_REQUESTS, ROOM_CHANGES, SERVICE_REQUESTS, SERVICE_ITEM_CHANGES)
 IMPORT_LINES = Table("import_lines", (ident("line_id"), text("table_name"), text("payload")))
 
-DECLARED = {
-    table.name: table for table in (*ENTITY_TABLES, ROOM_REQUESTS, ROOM_CHANGES, SERVICE_REQUESTS, IMPORT_LINES)
-}
+DECLARED = {table.name: table for table in (*ENTITY_TABLES, *LOGS, IMPORT_LINES)}

@@ -10,8 +10,10 @@ from stayline.plans.requests import Applied, Command, apply_requests, distinct_r
 from stayline.schema import SERVICE_TABLES
 from stayline.services import bookings, load, loyalty, reports, sales, views
 from stayline.services.cancellations import CANCEL_BOOKINGS, CANCELLATIONS, REQUESTED_REASON
+from stayline.services.items import APPLY_ITEM_CHANGES
 from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
 from stayline.services.replay import REPLAY_SERVICE_LOG
+from stayline.services.restatement import RESTATEMENT, close_books, restate_revenue
 from stayline.session import scratch_folder
 from stayline.sources.exports import REPORT_DATE, Exports
 from stayline.sources.store import scratch_store
@@ -22,9 +24,8 @@ ACTIVITY_PERIOD = Period(datetime(2025, 8, 11), datetime(2025, 9, 11))
 _OUTCOME = ("request_seq", "accepted", "error_code", "reason", "booking_id")
 
 
-def _apply(spark: SparkSession, folder: str, command: Command) -> Applied:
-    log = Exports(spark, folder)["service_requests"]
-    return apply_requests(scratch_store(spark, folder, SERVICE_TABLES), command, log)
+def _apply(spark: SparkSession, folder: str, command: Command, log: str = "service_requests") -> Applied:
+    return apply_requests(scratch_store(spark, folder, SERVICE_TABLES), command, Exports(spark, folder)[log])
 
 
 def admit_service_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,19 @@ def replay_service_log(spark: SparkSession, folder: str) -> DataFrame:
     return _apply(spark, folder, REPLAY_SERVICE_LOG).verdicts.select("kind", *_OUTCOME, "member_id")
 
 
+def apply_item_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the changes to priced items and return the outcome of each, with the item that it left."""
+    verdicts = _apply(spark, folder, APPLY_ITEM_CHANGES, "service_item_changes").verdicts
+    return verdicts.select("request_seq", "accepted", "error_code", "reason", "booking_item_id", "item.*")
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the books, apply the changes to priced items, and explain every revenue figure that they moved."""
+    store = close_books(scratch_store(spark, folder, SERVICE_TABLES))
+    changed = apply_requests(store, APPLY_ITEM_CHANGES, Exports(spark, folder)["service_item_changes"])
+    return restate_revenue(changed.tables)[RESTATEMENT]
+
+
 def member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the member's stored open bookings that overlap each booking request."""
     tables = Exports(spark, folder)

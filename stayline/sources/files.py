@@ -39,5 +39,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    rename(spark, draft.toString(), path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft appear under its name. Never replaces what is there."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if there is neither."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def date_in_order(spark: SparkSession, folder: str, before: str) -> None:
+    """Backdate the part files of a folder, so that a file stream takes them in order and ahead of all in ``before``."""
+    system, location = _locate(spark, before)
+    oldest = min(entry.getModificationTime() for entry in system.listStatus(location))
+    parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    for age, name in enumerate(sorted(parts, key=lambda name: -int(name.split("-")[1])), 1):
+        system.setTimes(_locate(spark, f"{folder}/{name}")[1], oldest - 1000 * age, -1)

@@ -4,21 +4,21 @@ An update writes its rows to new folders under ``data/`` and then adds one manif
 that lists the folders of every table. Readers follow the highest manifest, so a job that stops midway
 has changed nothing. No file is ever overwritten or deleted. A store has one writer at a time.
 
-Updated and deleted rows are kept in one patch beside the table, so that a small batch does not rewrite
-a large table. Compacting a table folds its patch and its appended parts into one sorted part.
+An update writes only its own rows. Updated and deleted ones form a patch, which hides the rows with the same
+keys in the parts before it. Folding some parts into one drops what they hide.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayline.functions.sql import columns
-from stayline.operators.lineage import checkpoint
 from stayline.schema import DECLARED, Table
 from stayline.session import scratch_folder, side_by_side
 from stayline.sources import files
@@ -27,6 +27,8 @@ from stayline.sources.exports import Exports
 # A column that marks a merged row as deleted.
 DELETED = "_deleted"
 
+_BLOOM_FILTER_SIZES = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(2**22)}
+
 
 @dataclass(frozen=True)
 class Update:
@@ -49,13 +51,18 @@ class Update:
         )
 
 
+class Part(NamedTuple):
+    folder: str
+    size: int
+    is_patch: bool = False
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry: the table's schema, the folders of its rows and the folder of its patch."""
+    """A manifest entry: the table's schema and its parts, oldest first."""
 
     ddl: str
-    parts: list[str] = field(default_factory=list)
-    patch: str | None = None
+    parts: list[Part] = field(default_factory=list)
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,11 +76,7 @@ class Snapshot(Mapping[str, DataFrame]):
     marks: Mapping[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.stored.get(name) or StoredTable(DECLARED[name].ddl)
-        rows = self._read(table.ddl, *table.parts)
-        if table.patch is None:
-            return rows
-        return _patched(rows, self._read_patch(table)).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        return self._rows(self.stored.get(name) or StoredTable(DECLARED[name].ddl))
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -91,15 +94,29 @@ class Snapshot(Mapping[str, DataFrame]):
     def commit(self, update: Update) -> "Snapshot":
         """Publish the next version. Raises ``FileExistsError`` if another writer has done so first."""
         steps = {name: partial(self._replace, name, rows) for name, rows in update.replace.items()}
-        steps |= {name: partial(self._append, name, rows) for name, rows in update.append.items()}
-        steps |= {name: partial(self._merge, name, rows) for name, rows in update.merge.items()}
+        steps |= {name: partial(self._add, name, rows, False) for name, rows in update.append.items()}
+        steps |= {name: partial(self._add, name, rows, True) for name, rows in update.merge.items()}
         written = dict(zip(steps, side_by_side(self.spark, *steps.values())))
         return self._publish(written, update.marks, update.drop)
 
     def link(self, exports: Exports, tables: Iterable[Table], drop: tuple[str, ...] = ()) -> "Snapshot":
         """Publish exported tables where they lie, without copying them. Their files are only ever read."""
-        located = {table: files.absolute(self.spark, exports.path(table.name)) for table in tables}
-        return self._publish({table.name: StoredTable(table.ddl, [path]) for table, path in located.items()}, {}, drop)
+        paths = {table: files.absolute(self.spark, exports.path(table.name)) for table in tables}
+        parts = {table: Part(path, files.size_of(self.spark, path)) for table, path in paths.items()}
+        return self._publish({table.name: StoredTable(table.ddl, [part]) for table, part in parts.items()}, {}, drop)
+
+    def fold(self, firsts: Mapping[str, int], arrange: Callable[[str, DataFrame], DataFrame]) -> "Snapshot":
+        """Publish the same rows, with each named table's parts from the given one on rewritten as a single part."""
+
+        def folded(name: str) -> StoredTable:
+            table = self.stored[name]
+            older, newer = table.parts[: firsts[name]], table.parts[firsts[name] :]
+            is_patch = bool(older) and any(part.is_patch for part in newer)
+            rows = self._rows(replace(table, parts=newer), with_deleted=is_patch)
+            return replace(table, parts=[*older, self._write(name, arrange(name, rows), is_patch, searchable=True)])
+
+        written = side_by_side(self.spark, *(partial(folded, name) for name in firsts))
+        return self._publish(dict(zip(firsts, written)), {}, ()) if firsts else self
 
     def _publish(
         self, tables: Mapping[str, StoredTable], marks: Mapping[str, int], drop: tuple[str, ...]
@@ -111,34 +128,39 @@ class Snapshot(Mapping[str, DataFrame]):
         return replace(self, version=self.version + 1, stored=stored, marks=marks)
 
     def _replace(self, name: str, rows: DataFrame) -> StoredTable:
-        return StoredTable(_ddl(rows), [self._write(name, rows)])
-
-    def _append(self, name: str, rows: DataFrame) -> StoredTable:
-        table = self.stored.get(name) or StoredTable(_ddl(rows))
-        if table.patch is not None:
-            # The patch may mark one of the new keys as deleted, and would hide it in any part.
-            return self._merge(name, rows)
-        return replace(table, parts=[*table.parts, self._write(name, rows)])
+        return StoredTable(_ddl(rows), [self._write(name, rows, searchable=True)])
 
-    def _merge(self, name: str, rows: DataFrame) -> StoredTable:
+    def _add(self, name: str, rows: DataFrame, is_patch: bool) -> StoredTable:
         table = self.stored.get(name) or StoredTable(_ddl(rows.drop(DELETED)))
-        if DELETED not in rows.columns:
-            rows = rows.withColumns(columns(**{DELETED: "false"}))
-        if table.patch is not None:
-            rows = _patched(self._read_patch(table), checkpoint(rows))
-        return replace(table, patch=self._write(name, rows))
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"data/{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
-
-    def _read(self, ddl: str, *parts: str) -> DataFrame:
-        paths = (f"{self.folder}/{part}" if part.startswith("data/") else part for part in parts)
+        return replace(table, parts=[*table.parts, self._write(name, rows, is_patch)])
+
+    def _write(self, name: str, rows: DataFrame, is_patch: bool = False, searchable: bool = False) -> Part:
+        """A ``searchable`` part has Bloom filters on the identifying columns that it is not sorted by."""
+        folder = f"data/{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        filtered = DECLARED[name].scattered_keys if searchable and name in DECLARED else ()
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in filtered}
+        rows.write.options(**options, **_BLOOM_FILTER_SIZES).parquet(f"{self.folder}/{folder}")
+        return Part(folder, files.size_of(self.spark, f"{self.folder}/{folder}"), is_patch)
+
+    def _read(self, ddl: str, parts: Iterable[Part]) -> DataFrame:
+        paths = (f"{self.folder}/{folder}" if folder.startswith("data/") else folder for folder, _, _ in parts)
         return self.spark.read.schema(ddl).parquet(*paths)
 
-    def _read_patch(self, table: StoredTable) -> DataFrame:
-        return self._read(f"{table.ddl}, {DELETED} BOOLEAN", table.patch)
+    def _rows(self, table: StoredTable, with_deleted: bool = False) -> DataFrame:
+        patches = [part for part in table.parts if part.is_patch]
+        if not patches:
+            return self._read(table.ddl, table.parts)
+        ddl = f"{table.ddl}, {DELETED} BOOLEAN"
+        first, last = table.parts.index(patches[0]), table.parts.index(patches[-1])
+        # A part's folder is named after the version that wrote it, so the names sort by age.
+        written = "substring_index(_metadata.file_path, '/', -2)"
+        older = self._read(ddl, table.parts[:first]).selectExpr("*", "'' AS _written")
+        older = older.union(self._read(ddl, table.parts[first:last]).selectExpr("*", f"left({written}, 8)"))
+        key = older.columns[0]
+        hiding = self._read(ddl, patches).selectExpr(f"{key} AS _key", f"left({written}, 8) AS _patched")
+        rows = older.join(hiding, F.expr(f"{key} = _key AND _written < _patched"), "left_anti").drop("_written")
+        rows = rows.union(self._read(ddl, table.parts[last:]))
+        return rows if with_deleted else rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
 
 def open_store(spark: SparkSession, folder: str) -> Snapshot:
@@ -148,7 +170,8 @@ def open_store(spark: SparkSession, folder: str) -> Snapshot:
     if not version:
         return Snapshot(spark, folder)
     manifest = json.loads(files.read_text(spark, _manifest_path(folder, version)))
-    stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+    tables = manifest["tables"].items()
+    stored = {name: StoredTable(table["ddl"], list(map(Part._make, table["parts"]))) for name, table in tables}
     return Snapshot(spark, folder, version, stored, manifest["marks"])
 
 
@@ -164,8 +187,3 @@ def _manifest_path(folder: str, version: int) -> str:
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-
-
-def _patched(rows: DataFrame, patch: DataFrame) -> DataFrame:
-    key = rows.columns[0]
-    return rows.join(patch.select(key), key, "left_anti").unionByName(patch, allowMissingColumns=True)

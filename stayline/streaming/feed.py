@@ -5,19 +5,27 @@ at any time, so no watermark could expire anything safely, and nothing is droppe
 micro-batch is one commit, and applying a micro-batch twice changes nothing.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayline.functions.sql import named
-from stayline.plans.publish import compact
+from stayline.plans.publish import compact_by_size
 from stayline.plans.requests import Command, apply_requests, last_ids
 from stayline.schema import Counter, Table
+from stayline.sources import files
 from stayline.sources.store import Snapshot, Update, open_store
 
-COMPACT_EVERY_BATCHES = 100
+# A micro-batch takes the oldest waiting files, up to this size.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(2**30)}
+# A backlog is written as files of about so many rows, and so many of them make a micro-batch.
+BACKLOG_FILE_ROWS = 1_000_000
+BACKLOG_BATCH_FILES = 32
+
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -39,21 +47,33 @@ def request_job(name: str, source: Table, command: Command) -> StreamJob:
 
 
 def start(
-    spark: SparkSession, job: StreamJob, inbox: str, store_folder: str, every: str | None = None
+    spark: SparkSession,
+    job: StreamJob,
+    inbox: str,
+    store_folder: str,
+    every: str | None = None,
+    batch_limit: Mapping[str, str] = BATCH_LIMIT,
 ) -> StreamingQuery:
-    """Read the Parquet files in ``inbox``, resuming where the job last stopped on this store.
+    """Read the Parquet files in and below ``inbox``, resuming where the job last stopped on this store.
 
-    The query ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
+    The query ends once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``. Counters
+    first rise above the keys in all files that are there, so that how those are cut changes no new key.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        store = job.step(open_store(rows.sparkSession, store_folder), rows, batch_id)
-        if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
-            compact(store)
+        compact_by_size(job.step(open_store(rows.sparkSession, store_folder), rows, batch_id))
+
+    if any(job.counters.values()):
+        store = open_store(spark, store_folder)
+        present = spark.read.schema(job.source.ddl).options(**_INBOX_OPTIONS).parquet(inbox)
+        marks = last_ids(store, job.counters, present)
+        if not marks.items() <= store.marks.items():
+            store.commit(Update(marks=marks))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         spark.readStream.schema(job.source.ddl)
+        .options(**_INBOX_OPTIONS, **batch_limit)
         .parquet(inbox)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{store_folder}/streams/{job.name}")
@@ -62,19 +82,20 @@ def start(
     )
 
 
-def backfill(store: Snapshot, job: StreamJob, backlog: DataFrame, inbox: str, deliveries: int = 2) -> Snapshot:
-    """Deliver an unordered backlog to the inbox in ascending ranges of its first column, catching up after each.
+def backfill(store: Snapshot, job: StreamJob, backlog: DataFrame, inbox: str, batches: int = 2) -> Snapshot:
+    """Deliver an unordered backlog to the inbox, sorted by its first column, and catch up in ``batches`` or more.
 
-    The counters are first raised above the keys of the whole backlog, so that the cuts change no new key.
+    The backlog arrives whole or not at all, in a folder named after its content. So after a stop it is safe to
+    give it again, and once it has arrived, starting the stream without it finishes the work too.
     """
     spark, key = store.spark, job.source.key
-    store.commit(Update(marks=last_ids(store, job.counters, backlog)))
-    shares = ", ".join(f"{(delivery + 1) / deliveries}D" for delivery in range(deliveries))
-    cuts = backlog.agg(*named(cuts=f"percentile_approx({key}, array({shares}))")).first().cuts or []
-    bounds = [None, *sorted(set(cuts[:-1])), None]
-    for low, high in zip(bounds, bounds[1:]):
-        above = "true" if low is None else f"{key} > {low}"
-        up_to = "true" if high is None else f"{key} <= {high}"
-        backlog.where(f"{above} AND {up_to}").write.mode("append").parquet(inbox)
-        start(spark, job, inbox, store.folder).awaitTermination()
+    rows, digest = backlog.selectExpr("count(*)", "abs(sum(CAST(xxhash64(*) AS DECIMAL(20, 0))))").first()
+    name, num_files = f"backlog-{rows}-{digest or 0}", max(batches, ceil(rows / BACKLOG_FILE_ROWS))
+    if name not in files.list_names(spark, inbox):
+        draft = f"{inbox}/_draft-{uuid.uuid4().hex}"
+        backlog.repartitionByRange(num_files, key).write.parquet(draft)
+        files.date_in_order(spark, draft, before=inbox)
+        files.rename(spark, draft, f"{inbox}/{name}")
+    limit = {"maxFilesPerTrigger": str(min(num_files // batches, BACKLOG_BATCH_FILES))}
+    start(spark, job, inbox, store.folder, batch_limit=limit).awaitTermination()
     return open_store(spark, store.folder)

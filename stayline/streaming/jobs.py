@@ -5,8 +5,18 @@ from datetime import datetime
 from stayline.functions.times import Period
 from stayline.rooms.bookings import CREATE_BOOKINGS
 from stayline.rooms.changes import APPLY_BOOKING_CHANGES
-from stayline.schema import ROOM_AUDIT, ROOM_CHANGES, ROOM_REQUESTS, SERVICE_ITEMS, SERVICE_REQUESTS
+from stayline.rooms.replay import REPLAY_ROOM_LOGS
+from stayline.schema import (
+    ROOM_AUDIT,
+    ROOM_CHANGES,
+    ROOM_LOGS,
+    ROOM_REQUESTS,
+    SERVICE_ITEM_CHANGES,
+    SERVICE_ITEMS,
+    SERVICE_REQUESTS,
+)
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
+from stayline.services.items import APPLY_ITEM_CHANGES
 from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
 from stayline.services.replay import REPLAY_SERVICE_LOG
 from stayline.streaming.feed import StreamJob, request_job
@@ -15,10 +25,12 @@ from stayline.streaming.totals import POST_PAYMENTS, add_audit_to_outlook, add_i
 ROOM_BOOKING_CALLS = request_job("room_bookings", ROOM_REQUESTS, CREATE_BOOKINGS)
 DAILY_PAYMENTS = request_job("daily_payments", ROOM_REQUESTS, POST_PAYMENTS)
 BOOKING_AUDIT = request_job("booking_audit", ROOM_CHANGES, APPLY_BOOKING_CHANGES)
+ROOM_LOG_FEED = request_job("room_logs", ROOM_LOGS, REPLAY_ROOM_LOGS)
 BOOKING_ADMISSION = request_job("booking_admission", SERVICE_REQUESTS, ADMIT_SERVICE_BOOKINGS)
 MEMBER_UPSERTS = request_job("member_upserts", SERVICE_REQUESTS, UPSERT_MEMBERS)
 MEMBER_DEACTIVATION = request_job("member_deactivation", SERVICE_REQUESTS, CHANGE_MEMBER_STATUS)
 SERVICE_LOG = request_job("service_log", SERVICE_REQUESTS, REPLAY_SERVICE_LOG)
+ITEM_CHANGES = request_job("item_changes", SERVICE_ITEM_CHANGES, APPLY_ITEM_CHANGES)
 MEMBER_VALUE = StreamJob("member_value", SERVICE_ITEMS, add_items_to_member_spend)
 
 

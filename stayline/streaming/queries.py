@@ -5,7 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.functions.sql import named
+from stayline.operators.joins import stack
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
+from stayline.rooms.views import with_payments
 from stayline.schema import ROOM_BOOKINGS, ROOM_TABLES, SERVICE_TABLES, Table
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.session import scratch_folder
@@ -41,6 +44,18 @@ def stream_booking_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.where(audit.audit_id > last_exported)
 
 
+def stream_room_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every booking after calls, payments and direct writes came in as one feed, with its payments and audit trail."""
+    exports = Exports(spark, folder)
+    backlog = stack([exports["room_requests"], exports["room_changes"]])
+    store = scratch_store(spark, folder, ROOM_TABLES)
+    store = backfill(store, jobs.ROOM_LOG_FEED, backlog, scratch_folder(spark, "inbox"))
+    trails = store["room_audit"].groupBy("booking_id").agg(*named(audit_rows="count(*)", last_audit_id="max(audit_id)"))
+    figures = named(total_paid="paid", num_audit_rows="coalesce(audit_rows, 0)")
+    bookings = with_payments(store["room_bookings"], store["room_payments"]).join(trails, "booking_id", "left")
+    return bookings.select(*ROOM_BOOKINGS.columns, "num_payments", *figures, "last_audit_id")
+
+
 def stream_room_outlook(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """Bookings, nights and arrivals for each of the next 30 days."""
     store = _run(spark, folder, [], jobs.room_outlook(as_of))

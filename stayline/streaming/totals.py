@@ -1,4 +1,4 @@
-"""Stored figures that streams keep current. Each step reads only the stored rows that its batch touches."""
+"""Stored figures that streams keep current. Each step looks up the stored rows by the keys of its batch."""
 
 from dataclasses import replace
 
@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from stayline.functions.numbers import cents, unrounded
 from stayline.functions.sql import columns, named
 from stayline.functions.times import Period, as_days, days_of, seconds_on
-from stayline.operators.joins import broadcast_if_few, latest, stack, within_reach
-from stayline.operators.lineage import checkpoint, checkpoint_counted
+from stayline.operators.joins import attach, latest, stack
+from stayline.operators.lineage import checkpoint
+from stayline.operators.reach import within_reach
 from stayline.plans.requests import Decision
 from stayline.plans.totals import add_to_totals
 from stayline.rooms.history import LEAVES_ROOM_HELD
 from stayline.rooms.payments import ADD_PAYMENTS, add_payments
 from stayline.schema import Tables
-from stayline.services.views import item_totals, of_known_members, value_segment
+from stayline.services.views import item_totals, value_segment
 from stayline.sources.store import Snapshot, Update
 
 DAILY_TAKINGS = "room_daily_takings"
@@ -37,19 +38,21 @@ def post_payments(tables: Tables, requests: DataFrame, room_ids: int) -> Decisio
     return Decision(posted.verdicts, posted.update | Update(replace={DAILY_TAKINGS: takings}))
 
 
-POST_PAYMENTS = replace(ADD_PAYMENTS, decide=post_payments)
+POST_PAYMENTS = replace(ADD_PAYMENTS, decide=post_payments, treatment="applied and added to the daily takings")
 
 
 def add_items_to_member_spend(store: Snapshot, items: DataFrame, batch_id: int) -> Snapshot:
     """Add priced items to their members' spend and segment. The batch id guards against adding them twice."""
     if store.has_passed(MEMBER_SPEND, batch_id):
         return store
-    per_booking, size = checkpoint_counted(item_totals(items).withColumnRenamed("booking_total", "lifetime_spend"))
-    changes = per_booking.join(within_reach(store["service_bookings"], per_booking, size, ["booking_id"]), "booking_id")
+    per_booking = item_totals(items).withColumnRenamed("booking_total", "lifetime_spend")
+    bookings = within_reach(store["service_bookings"], items, "booking_id").select("booking_id", "member_id")
+    changes = checkpoint(per_booking.join(bookings, "booking_id"))
+    members = within_reach(store["service_members"], changes, "member_id").select("member_id")
     totals = add_to_totals(
         store,
         MEMBER_SPEND,
-        of_known_members(changes, store),
+        attach(changes, members, "member_id", "left_semi"),
         "member_id",
         item_count="sum(item_count)",
         lifetime_spend=unrounded("sum(lifetime_spend)"),
@@ -66,15 +69,15 @@ def add_audit_to_outlook(store: Snapshot, audit: DataFrame, window: Period) -> S
     """
     stay = f"IF({LEAVES_ROOM_HELD}, struct(new_start_date AS start_date, new_end_date AS end_date), NULL)"
     states = latest(audit.select("booking_id", "audit_id", *named(stay=stay)), "booking_id", "audit_id")
-    states, size = checkpoint_counted(states)
+    states = checkpoint(states)
     marks = {f"{ROOM_OUTLOOK}_first_day": window.start.toordinal(), f"{ROOM_OUTLOOK}_days": window.days}
     days = store.spark.range(window.days, numPartitions=1)
     parts = [days.selectExpr(f"DATE '{window.start.date()}' + int(id) AS stay_date")]
 
     if _BOOKING_STATES in store:
         stored = store[_BOOKING_STATES]
-        arrived = broadcast_if_few(states.selectExpr("booking_id", "audit_id AS arrived"), size)
-        rivals = checkpoint(stored.join(arrived, "booking_id"))
+        arrived = states.selectExpr("booking_id", "audit_id AS arrived")
+        rivals = checkpoint(within_reach(stored, states, "booking_id").join(arrived, "booking_id"))
         states = states.join(rivals.where("audit_id >= arrived"), "booking_id", "left_anti")
         same_window = marks.items() <= store.marks.items()
         parts.append(store[ROOM_OUTLOOK] if same_window else _per_day(stored, window, 1))

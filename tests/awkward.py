@@ -138,6 +138,19 @@ def tables(seed: int) -> dict[str, list[dict]]:
             "phone": sometimes(pick(PHONES), "5" * 51),
         }
 
+    def item_change() -> dict:
+        values = {
+            "booking_id": hot(104),
+            "service_name": sometimes(pick(SERVICES), " ", "é" * 100, "é" * 101),
+            "quantity": sometimes(pick(["2", "0.005"]), "0.004", "99999999.994", "99999999.995", chance=0.15),
+            "unit_price": sometimes(pick(["19.995", "900"]), "-0.004", "-0.005", "-9999999999.995", chance=0.15),
+            "discount_pct": sometimes(pick(["0", "12.5"]), "100.004", "100.005", "999.995", chance=0.15),
+        }
+        return {name: sometimes(value, chance=0.2) for name, value in values.items()} | {
+            "op": pick(["INSERT"] * 5 + ["UPDATE"] * 5 + ["DELETE"] * 3 + ["insert"]),
+            "booking_item_id": sometimes(hot(640), chance=0.15),
+        }
+
     def audit_trail() -> list[dict]:
         rows, current = [], {}
         for n in range(150):
@@ -248,7 +261,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for n in range(1, 601)
         ],
         "room_requests": log([room_request() for _ in range(200)], first_seq=-5),
-        "room_changes": log([room_change() for _ in range(200)], first_seq=7),
+        "room_changes": log([room_change() for _ in range(200)], first_seq=-5),
         "service_requests": log([service_request() for _ in range(400)], first_seq=1),
         "import_lines": [dump_line(n) for n in rng.sample(range(700), 700)],
+        "service_item_changes": log([item_change() for _ in range(400)], first_seq=3),
     }

@@ -6,6 +6,7 @@ HOLDING = ("CONFIRMED", "CHECKED_IN")
 OPEN = ("PENDING", "CONFIRMED")
 MEMBER_STATUSES = ("ACTIVE", "INACTIVE", "SUSPENDED")
 STAY = ("room_id", "start_date", "end_date", "num_guests")
+ITEM_VALUES = ("booking_id", "service_name", "quantity", "unit_price", "discount_pct")
 
 
 class Refused(Exception):
@@ -40,23 +41,20 @@ def by_key(rows: list[dict], key: str) -> dict[int, dict]:
 class _System:
     def run(self, requests: list[dict], *kinds: str) -> list[dict]:
         """Apply the requests of these kinds, once each and in order, and return their outcomes."""
-        once = {(row["request_seq"], "kind" in row): {"kind": "WRITE", **row} for row in requests}
+        once = {
+            (row["request_seq"], "op" in row): {"kind": "ITEM" if "booking_item_id" in row else "WRITE", **row}
+            for row in requests
+        }
         outcomes = []
         for _, request in sorted(once.items()):
             if request["kind"] in kinds:
-                outcome = {
-                    "op": None,
-                    "payment_id": None,
-                    "audit_id": None,
-                    **request,
-                    "reason": None,
-                    "error_code": None,
-                }
+                outcome = {"reason": None, "error_code": None}
                 try:
                     outcome |= getattr(self, request["kind"].lower())(request) or {}
                 except Refused as refusal:
                     outcome["reason"], outcome["error_code"] = refusal.args
-                outcomes.append(outcome | {"accepted": outcome["reason"] is None})
+                unused = dict.fromkeys(["op", "payment_id", "audit_id"])
+                outcomes.append(unused | request | outcome | {"accepted": outcome["reason"] is None})
         return outcomes
 
 
@@ -158,12 +156,37 @@ class Services(_System):
     def __init__(self, tables: dict[str, list[dict]]):
         self.members = by_key(tables["service_members"], "member_id")
         self.bookings = by_key(tables["service_bookings"], "booking_id")
-        self.cancellations = []
+        self.items, self.cancellations = by_key(tables["service_items"], "booking_item_id"), []
+        self.last_item = max([0, *self.items, *(r["booking_item_id"] or 0 for r in tables["service_item_changes"])])
         self.last_member = max([999, *self.members, *(r["member_id"] or 0 for r in tables["service_requests"])])
         self.last_booking = max([0, *self.bookings, *(r["booking_id"] or 0 for r in tables["service_requests"])])
 
     def tables(self) -> dict[str, list[dict]]:
-        return {"service_members": list(self.members.values()), "service_bookings": list(self.bookings.values())}
+        stored = {"service_members": self.members, "service_bookings": self.bookings, "service_items": self.items}
+        return {name: list(rows.values()) for name, rows in stored.items()}
+
+    def item(self, r: dict) -> dict | None:
+        op, item_id = r["op"], r["booking_item_id"]
+        refuse(op not in ("INSERT", "UPDATE", "DELETE"), "unknown_op", None)
+        refuse(op != "INSERT" and item_id not in self.items, "item_not_found", None)
+        if op == "DELETE":
+            del self.items[item_id]
+            return None
+
+        given = {name: r[name] for name in ITEM_VALUES if r[name] is not None}
+        given |= {name: v.quantize(Decimal("0.01"), ROUND_HALF_UP) for name, v in given.items() if type(v) is Decimal}
+        lacking = op == "INSERT" and not {"booking_id", "service_name", "unit_price"} <= set(given)
+        quantity, price, discount = (given.get(name, 1) for name in ITEM_VALUES[2:])
+        refuse(r["service_name"] == "" or lacking, "missing_value", -1400)
+        refuse(abs(quantity) >= 10**8 or abs(price) >= 10**10 or abs(discount) >= 1000, "too_large", -1438)
+        refuse(longer(r["service_name"], 200), "too_long", -12899)
+        refuse(quantity <= 0 or price < 0 or not 0 <= discount <= 100, "out_of_range", -2290)
+        refuse(op == "INSERT" and item_id in self.items, "repeated_key", -1)
+        refuse("booking_id" in given and r["booking_id"] not in self.bookings, "no_parent", -2291)
+        if item_id is None:
+            item_id = self.last_item = self.last_item + 1
+        self.items.setdefault(item_id, {"booking_item_id": item_id, "quantity": 1, "discount_pct": 0}).update(given)
+        return {"booking_item_id": item_id, "item": dict(self.items[item_id])}
 
     def book(self, r: dict) -> dict:
         status, booking_id = r["status"] or "PENDING", r["booking_id"]
@@ -184,6 +207,7 @@ class Services(_System):
 
     def cancel(self, r: dict) -> dict:
         booking = self.bookings.get(r["booking_id"])
+        r["member_id"] = booking and booking["member_id"]
         refuse(not booking, "booking_not_found", -20004)
         refuse(booking["status"] == "CANCELLED", "already_cancelled", -20003)
         refuse(booking["status"] == "COMPLETED", "already_completed", -20003)

@@ -7,12 +7,16 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stayline.dumps import queries
 from stayline.dumps.install import INSERTABLE, insert_lines, install
+from stayline.dumps.json_objects import object_fields
 from stayline.dumps.keys import ASSIGNED_IDS, assign_ids
 from stayline.dumps.reading import Load, parse_lines
-from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
+from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM, apply_requests
+from stayline.rooms.payments import ADD_PAYMENTS
 from stayline.schema import COUNTER_OF, COUNTERS, ENTITY_TABLES, IMPORT_LINES, NOW, ROOMS, USER
 from stayline.sources.exports import REPORT_DATE, Exports, read_table
 from stayline.sources.store import scratch_store
@@ -202,9 +206,56 @@ def test_new_ids_follow_the_largest_given_key(spark, folder):
 def test_the_next_dump_continues_the_counters(spark, tmp_path):
     lines = [{"line_id": n, "table_name": "service_members", "payload": "{}"} for n in (8, 3)]
     dump = Exports(spark, write_exports(tmp_path, import_lines=lines))["import_lines"]
-    first = assign_ids(scratch_store(spark), dump)
+    first = assign_ids(scratch_store(spark), dump, load_no=1)
     assert tuples_of(first[ASSIGNED_IDS], "line_id", "new_id") == [(3, 1000), (8, 1001)]
-    assert tuples_of(assign_ids(first, dump)[ASSIGNED_IDS], "line_id", "new_id") == [(3, 1002), (8, 1003)]
+    assert tuples_of(assign_ids(first, dump, load_no=1)[ASSIGNED_IDS]) == tuples_of(first[ASSIGNED_IDS])
+    assert tuples_of(assign_ids(first, dump, load_no=2)[ASSIGNED_IDS], "line_id", "new_id") == [(3, 1002), (8, 1003)]
+
+
+def test_assigned_ids_collide_with_no_stored_or_later_key(spark, awkward_folder, tmp_path):
+    payloads = ['{"payment_id":"5"}', "{}"]
+    lines = [{"line_id": n, "table_name": "room_payments", "payload": text} for n, text in enumerate(payloads)]
+    dump = Exports(spark, write_exports(tmp_path, import_lines=lines))["import_lines"]
+    store = assign_ids(scratch_store(spark, awkward_folder, ENTITY_TABLES), dump, load_no=1)
+    store = apply_requests(store, ADD_PAYMENTS, Exports(spark, awkward_folder)["room_requests"]).tables
+    keys = tuples_of(store["room_payments"], "payment_id") + tuples_of(store[ASSIGNED_IDS], "new_id")
+    keys += tuples_of(store["room_bookings"], "booking_id")
+    assert len(keys) == len(set(keys))
+
+
+def test_the_depth_of_one_field_changes_no_other(spark, tmp_path):
+    fields = [
+        ("room_payments", '"amount":12345678.90'),
+        ("room_payments", '"amount":-123456789012.50'),
+        ("rooms", '"room_id":ID,"room_number":ID,"room_type":"SUITE","capacity":2,"base_rate":12345678.90'),
+        ("service_members", '"member_id":900719925474099ID,"email":[ID],"full_name":{"a": 1.50, "b": [1e2]}'),
+    ]
+    lines = [
+        {
+            "line_id": 10 * n + place,
+            "table_name": table,
+            "payload": f'{{"x":{"[" * depth}1{"]" * depth},{text.replace("ID", str(n))}}}',
+        }
+        for n, depth in enumerate((1, 5, 50, 5000))
+        for place, (table, text) in enumerate(fields)
+    ]
+    folder = write_exports(tmp_path, import_lines=lines)
+    assert tuples_of(queries.typed_load(spark, folder), "amount") == [(None,)] * 4 + [(Decimal("12345678.90"),)] * 4
+    assert tuples_of(queries.check_width(spark, folder), "column_name", "actual_width") == [("amount", 12)] * 4
+    assert tuples_of(queries.check_range(spark, folder), "field_value") == [("-123456789012.50",)] * 4
+    dump = Exports(spark, folder)["import_lines"]
+    rooms, services = (install(scratch_store(spark), s, dump, Load(REPORT_DATE)) for s in (ROOM_SYSTEM, SERVICE_SYSTEM))
+    assert tuples_of(rooms.tables["rooms"], "base_rate") == [(Decimal("12345678.90"),)] * 4
+    assert tuples_of(services.tables["service_members"], "full_name") == [('{"a": 1.50, "b": [1e2]}',)] * 4
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'[]{}:, \n"', '"a"', '"b":', "1", "-0.50", "e2", "null", "true", "[]"]), max_size=7))
+def test_the_exact_reader_accepts_what_a_strict_parser_does(pieces):
+    payload = f'{{"first":{"".join(pieces)},"last":1.0}}'
+    fields = object_fields(payload)
+    assert (fields is None) == (parse(payload) is None)
+    assert fields is None or fields["last"] == "1.0"
 
 
 def insert(table, fields, loaded):

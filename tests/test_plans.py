@@ -1,11 +1,20 @@
 """Properties of the physical plans on which scale depends."""
 
+import re
+
 import pytest
 
+from stayline.functions.sql import columns
+from stayline.operators import reach
 from stayline.operators.joins import attach
 from stayline.operators.ordered import ROW_NUMBER, Ordering
+from stayline.plans.publish import cluster_tables
 from stayline.rooms import queries as rooms
 from stayline.services import queries as services
+from stayline.services import reports
+from stayline.sources.exports import Exports
+from stayline.sources.store import Update, scratch_store
+from tests.support import tuples_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,7 +41,6 @@ def skewed(spark):
     "query",
     [
         rooms.top_members,
-        rooms.room_type_occupancy,
         rooms.member_statement,
         rooms.daily_room_performance,
         rooms.booking_pace,
@@ -85,3 +93,48 @@ def test_no_task_of_a_scan_sees_a_whole_hot_key(skewed, settings, group_limit, k
     numbered = Ordering(skewed, keys, ["id"]).scan(skewed, place=ROW_NUMBER)
     tasks = numbered.where("place > 0").selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(rows for _, rows in tasks.collect()) < 90_000 / 10
+
+
+@pytest.mark.parametrize(("listed", "broadcast"), [(500, 10**6), (5, 10**6), (5, 20)])
+def test_a_batch_reaches_all_its_rows_and_few_others(spark, monkeypatch, listed, broadcast):
+    monkeypatch.setattr(reach, "LISTED_KEYS", listed)
+    monkeypatch.setattr(reach, "BROADCAST_KEYS", broadcast)
+    table = spark.range(5000).selectExpr("id", "concat('$', '{x}\\'', id) AS email")
+    batch = spark.range(40).selectExpr("nullif(id * 100, 0) AS id", "concat('$', '{x}\\'', id * 100 + 1) AS email")
+    found = {row[0] for row in tuples_of(reach.reach_of(batch, "id", "email").within(table, "id", "email"))}
+    assert {*range(100, 4000, 100), *range(1, 4000, 100)} <= found and len(found) < 120
+
+
+def test_a_small_batch_reads_few_rows_by_room_and_by_booking(spark, sample_folder, plan, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    bookings = Exports(spark, sample_folder)["room_bookings"]
+    store = cluster_tables(scratch_store(spark), {"room_bookings": bookings}, ["room_bookings"])
+    booking_id, room_id = bookings.selectExpr("percentile_approx(booking_id, 0.5)", "max(room_id)").first()
+    batch = spark.createDataFrame([(booking_id, room_id)], "booking_id BIGINT, room_id BIGINT")
+    near = reach.reach_of(batch, *batch.columns)
+
+    found = near.within(store["room_bookings"], *batch.columns)
+    assert len(found.collect()) == bookings.where(f"booking_id = {booking_id} OR room_id = {room_id}").count()
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(2)) < bookings.count() / 4
+
+    patched = store.commit(Update(merge={"room_bookings": bookings.limit(3)}))["room_bookings"]
+    text = plan(near.within(patched, *batch.columns))
+    assert min(text.count(f"EqualTo(booking_id,{booking_id})"), text.count(f"EqualTo(room_id,{room_id})")) >= 2
+
+
+def test_the_outlook_narrows_the_payments_at_their_scan(spark, sample_folder, plan):
+    text = plan(rooms.room_type_occupancy(spark, sample_folder))
+    assert re.search(r"room_payments.*PushedFilters: .*(In|GreaterThanOrEqual)\(booking_id", text)
+    assert not any(step in text for step in ("Python", "Arrow", "Cartesian"))
+
+
+def test_a_huge_tab_is_spread_over_tasks(spark, sample_folder, settings, group_limit):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    group_limit(200)
+    tables, period = dict(Exports(spark, sample_folder)), services.ACTIVITY_PERIOD
+    tab = reports.member_activity_bookings(tables, period).first().booking_id
+    moved = tables["service_items"].withColumns(columns(booking_id=f"IF(booking_item_id % 3 = 0, {tab}, booking_id)"))
+    items = reports.member_activity_items(tables | {"service_items": moved}, period)
+    tasks = [rows for _, rows in items.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(tasks) > moved.count() / 4 and max(tasks) < sum(tasks) / 4

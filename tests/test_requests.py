@@ -10,13 +10,14 @@ from stayline.errors import RuleError
 from stayline.operators.joins import stack
 from stayline.plans.requests import apply_requests, last_ids
 from stayline.rooms import queries as rooms
-from stayline.rooms.changes import RECORD_BOOKING_CHANGES
+from stayline.rooms.changes import APPLY_BOOKING_CHANGES, RECORD_BOOKING_CHANGES
 from stayline.rooms.payments import ADD_PAYMENTS
 from stayline.schema import ROOM_TABLES
 from stayline.services import queries as services
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.sources.exports import Exports
 from stayline.sources.store import Update, open_store, scratch_store
+from stayline.streaming.totals import POST_PAYMENTS
 from tests.one_at_a_time import Rooms, Services
 from tests.support import assert_rows, read_exports, rounded
 
@@ -39,7 +40,8 @@ def check(spark, name, folder, earlier_run=None):
     store = apply_requests(store, command, *frames).tables
 
     verdict = ["request_seq", "kind", "reason", "error_code"]
-    assert_rows(store[command.system.outcomes].select(*verdict, "accepted", "booking_id", "payment_id"), outcomes)
+    ids = ["booking_id", "payment_id", "audit_id"]
+    assert_rows(store[command.system.outcomes].select(*verdict, "accepted", *ids), outcomes)
     assert_rows(
         store[command.system.rejects].where("message <> ''").select(verdict), [o for o in outcomes if o["reason"]]
     )
@@ -61,13 +63,13 @@ def test_empty_log_and_tables(spark, name, empty_folder):
     check(spark, name, empty_folder)
 
 
-@pytest.mark.parametrize("name", ["replay_room_logs", "replay_service_log"])
+@pytest.mark.parametrize("name", ["replay_room_logs", "replay_service_log", "apply_item_changes"])
 def test_splitting_hot_keys_changes_nothing(spark, name, awkward_folder, group_limit):
     group_limit(24)
     check(spark, name, awkward_folder)
 
 
-@pytest.mark.parametrize("name", ["record_booking_changes", "replay_room_logs"])
+@pytest.mark.parametrize("name", ["record_booking_changes", "replay_room_logs", "apply_item_changes"])
 def test_a_longer_log_adds_only_its_new_requests(spark, name, awkward_folder):
     check(spark, name, awkward_folder, earlier_run="request_seq < 100e9")
 
@@ -82,6 +84,17 @@ def test_strict_mode_fails_on_the_first_refusal_and_publishes_nothing(spark, awk
     assert open_store(spark, store.folder).version == store.version
 
 
+@pytest.mark.parametrize(
+    ("first", "second", "log"),
+    [(RECORD_BOOKING_CHANGES, APPLY_BOOKING_CHANGES, "room_changes"), (ADD_PAYMENTS, POST_PAYMENTS, "room_requests")],
+)
+def test_a_store_refuses_to_treat_one_kind_of_request_in_two_ways(spark, awkward_folder, first, second, log):
+    requests = Exports(spark, awkward_folder)[log]
+    store = apply_requests(scratch_store(spark, awkward_folder, ROOM_TABLES), first, requests).tables
+    with pytest.raises(RuleError, match=f"are {first.treatment}, not {second.treatment}"):
+        apply_requests(store, second, requests)
+
+
 @pytest.mark.parametrize(
     ("query", "logs", "kinds"),
     [

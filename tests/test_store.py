@@ -13,7 +13,7 @@ from stayline.rooms.refresh import fold_into_ltv, stored_ltv
 from stayline.schema import ENTITY_TABLES, ROOMS
 from stayline.session import shared_folder
 from stayline.sources.exports import Exports
-from stayline.sources.store import DELETED, Update, open_store
+from stayline.sources.store import DELETED, StoredTable, Update, open_store
 from tests.support import assert_rows, read_exports, read_rows, rows_of, tuples_of, write_exports
 
 
@@ -35,7 +35,7 @@ def test_appends_merges_and_deletes_pile_up_until_compacted(spark, store):
     expected = [(0, "a"), (2, "d"), (3, "d"), (4, "b"), (9, "c")]
     assert tuples_of(open_store(spark, store.folder)["t"]) == expected
     compacted = publish.compact(store)
-    assert tuples_of(compacted["t"]) == expected and compacted.stored["t"].patch is None
+    assert tuples_of(compacted["t"]) == expected and len(compacted.stored["t"].parts) == 1
     assert open_store(spark, store.folder).marks == {"counter": 2**62}
     assert tuples_of(first["t"]) == [(n, "a") for n in range(4)]
 
@@ -46,6 +46,31 @@ def test_a_deleted_key_can_be_appended_again(spark, store):
     assert tuples_of(store.commit(Update(append={"t": numbers(spark, 1, 2, "new")}))["t"]) == [(1, "new")]
 
 
+def test_equal_batches_write_equally_little_and_leave_a_large_table_alone(spark, store):
+    store = store.commit(Update(replace={"t": numbers(spark, 0, 50_000, "old")}))
+    base, expected, written = store.stored["t"].parts[0], dict.fromkeys(range(50_000), "old"), []
+    for batch in range(20):
+        start, label = 7 * batch, f"{batch:02d}"
+        rows = numbers(spark, start, start + 10, label).selectExpr("*", f"id = {start + 8 * (batch % 2)} AS {DELETED}")
+        expected |= dict.fromkeys(range(start, start + 10), label)
+        del expected[start + 8 * (batch % 2)]
+        store = store.commit(Update(merge={"t": rows}))
+        written.append(store.stored["t"].parts[-1].size)
+        store = publish.compact_by_size(store)
+        assert store.stored["t"].parts[0] == base and len(store.stored["t"].parts) <= publish.NEWER_PARTS + 2
+    assert max(written) < 1.1 * min(written)
+    assert tuples_of(store["t"]) == sorted(expected.items())
+
+
+def test_a_table_is_rewritten_once_as_much_has_changed(spark, store):
+    for batch in range(publish.NEWER_PARTS + 1):
+        assert len(publish.compact_by_size(store).stored.get("t", StoredTable("")).parts) == batch
+        store = store.commit(Update(merge={"t": numbers(spark, 0, 3, batch)}))
+    store = publish.compact_by_size(store)
+    assert [part.is_patch for part in store.stored["t"].parts] == [False]
+    assert tuples_of(store["t"]) == [(n, str(publish.NEWER_PARTS)) for n in range(3)]
+
+
 def test_a_commit_that_fails_midway_shows_nothing(spark, store):
     store = store.commit(Update(replace={"t": numbers(spark, 0, 1, "old")}))
     broken = spark.range(1).selectExpr("string(raise_error('disk full')) AS label")
@@ -82,7 +107,7 @@ def test_clustered_files_are_sorted_disjoint_and_split_hot_values(spark, store,
     tables = [table for table in ENTITY_TABLES if table.lookup]
     store = publish.cluster_tables(store, Exports(spark, awkward_folder), [table.name for table in tables])
     for table in tables:
-        paths = sorted(Path(store.folder, *store.stored[table.name].parts).glob("part-*"))
+        paths = sorted(Path(store.folder, store.stored[table.name].parts[0].folder).glob("part-*"))
         files = [pq.read_table(path, columns=list(table.lookup)).to_pylist() for path in paths]
         keys = [tuple(row.values()) for rows in files for row in rows]
         assert keys == sorted(keys)

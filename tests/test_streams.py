@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayline.operators.joins import stack
+from stayline.plans import publish
 from stayline.rooms.bookings import CREATE_BOOKINGS
 from stayline.schema import ENTITY_TABLES
-from stayline.sources.exports import REPORT_DATE
+from stayline.sources.exports import REPORT_DATE, Exports
 from stayline.sources.store import open_store, scratch_store
 from stayline.streaming import feed, jobs, queries
 from stayline.streaming.totals import DAILY_TAKINGS, MEMBER_SPEND, ROOM_OUTLOOK
@@ -51,7 +53,68 @@ def test_member_upserts(spark, folder):
 def test_service_log(spark, awkward_folder):
     tables = read_exports(awkward_folder)
     outcomes = Services(tables).run(tables["service_requests"], "BOOK", "CANCEL", "UPSERT", "STATUS")
-    assert_rows(queries.stream_service_log(spark, awkward_folder).drop("member_id"), outcomes)
+    assert_rows(queries.stream_service_log(spark, awkward_folder), outcomes)
+
+
+def replayed_rooms(folder):
+    tables = read_exports(folder)
+    requests = tables["room_requests"] + tables["room_changes"]
+    model = Rooms(tables, ids_above=requests)
+    return model, model.run(requests, "BOOK", "PAY", "WRITE")
+
+
+def test_room_logs(spark, folder):
+    model, expected = replayed_rooms(folder)[0], []
+    for booking_id, booking in model.bookings.items():
+        paid = [payment["amount"] for payment in model.payments if payment["booking_id"] == booking_id]
+        trail = [row["audit_id"] for row in model.audit if row["booking_id"] == booking_id]
+        figures = {"num_payments": len(paid), "total_paid": sum(paid), "num_audit_rows": len(trail)}
+        expected.append(booking | figures | {"last_audit_id": max(trail, default=None)})
+    assert_rows(queries.stream_room_logs(spark, folder), expected)
+
+
+def backfill_with_a_crash_after_every_batch(spark, folder, job, backlog, inbox, batches):
+    """Resume now with the backlog and now without it."""
+    store, crashed = scratch_store(spark, folder, ENTITY_TABLES), []
+
+    def crash(store, rows, batch_id):
+        store = job.step(store, rows, batch_id)
+        if batch_id in crashed:
+            return store
+        crashed.append(batch_id)
+        raise OSError("power cut")
+
+    for _ in range(batches):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            feed.backfill(open_store(spark, store.folder), replace(job, step=crash), backlog, str(inbox), batches)
+    feed.start(spark, job, str(inbox), store.folder).awaitTermination()
+    return open_store(spark, store.folder)
+
+
+def test_an_interrupted_backfill_counts_each_item_once(spark, awkward_folder, tmp_path):
+    items = Exports(spark, awkward_folder)["service_items"]
+    store = backfill_with_a_crash_after_every_batch(spark, awkward_folder, jobs.MEMBER_VALUE, items, tmp_path, 3)
+    assert_rows(store[MEMBER_SPEND], sql_rows(awkward_folder, (SQL / "stream_member_value.sql").read_text()))
+
+
+def test_an_interrupted_room_feed_ends_like_one_replay(spark, awkward_folder, tmp_path):
+    logs = stack(Exports(spark, awkward_folder)[name] for name in ("room_requests", "room_changes"))
+    store = backfill_with_a_crash_after_every_batch(spark, awkward_folder, jobs.ROOM_LOG_FEED, logs, tmp_path, 3)
+    model, outcomes = replayed_rooms(awkward_folder)
+    assert_rows(store["room_outcomes"].drop("member_id", "booking_item_id", "effect"), outcomes)
+    assert store["room_rejects"].where("message <> ''").count() == sum(not outcome["accepted"] for outcome in outcomes)
+    for name, rows in model.tables().items():
+        assert_rows(store[name], rows)
+
+
+def test_a_pile_of_files_is_taken_in_bounded_batches(spark, tmp_path):
+    sizes = []
+    job = replace(jobs.MEMBER_VALUE, step=lambda store, rows, _: sizes.append(rows.count()) or store)
+    for n in range(5):
+        size = Path(write_table(tmp_path / f"{n}.parquet", "service_items", [{"booking_item_id": n}])).stat().st_size
+    limit = dict.fromkeys(feed.BATCH_LIMIT, str(2 * size))
+    feed.start(spark, job, str(tmp_path), scratch_store(spark).folder, batch_limit=limit).awaitTermination()
+    assert sizes == [2, 2, 1]
 
 
 class Feeder:
@@ -88,7 +151,7 @@ def feeder(spark, awkward_folder, tmp_path):
 
 
 def test_requests_delivered_again_or_interrupted_apply_once(feeder, awkward_folder, monkeypatch):
-    monkeypatch.setattr(feed, "COMPACT_EVERY_BATCHES", 3)
+    monkeypatch.setattr(publish, "NEWER_PARTS", 2)
     tables = read_exports(awkward_folder)
     log = sorted(tables["room_requests"], key=lambda request: request["request_seq"])
     feeder.deliver(jobs.ROOM_BOOKING_CALLS, log[:50])
@@ -100,7 +163,7 @@ def test_requests_delivered_again_or_interrupted_apply_once(feeder, awkward_fold
     assert_rows(store[CREATE_BOOKINGS.system.outcomes].select("request_seq", "reason", "booking_id"), outcomes)
     for name, rows in model.tables().items():
         assert_rows(store[name], rows)
-        assert len(store.stored[name].parts) == 1
+    assert len(store.stored[CREATE_BOOKINGS.system.outcomes].parts) < 4
 
 
 @pytest.mark.parametrize(
@@ -120,6 +183,13 @@ def test_totals_survive_any_order_and_a_crash(feeder, awkward_folder, job, table
     assert_rows(store[table].drop("seconds"), sql_rows(awkward_folder, (SQL / f"{sql}.sql").read_text()))
 
 
+def test_the_room_feed_reads_files_of_either_log(feeder, awkward_folder):
+    for name in ("room_requests", "room_changes"):
+        write_table(feeder.inbox / f"{name}.parquet", name, read_exports(awkward_folder)[name])
+    outcomes = feeder.resume(jobs.ROOM_LOG_FEED)["room_outcomes"]
+    assert_rows(outcomes.drop("member_id", "booking_item_id", "effect"), replayed_rooms(awkward_folder)[1])
+
+
 def test_the_outlook_follows_its_window(spark, feeder, awkward_folder):
     audit, later = read_exports(awkward_folder)["room_audit"], REPORT_DATE + timedelta(days=3)
     feeder.deliver(jobs.room_outlook(REPORT_DATE), audit[::2])
