@@ -1,6 +1,7 @@
 """Building small export folders and comparing results."""
 
 import math
+import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -59,6 +60,16 @@ def sql_rows(folder: str, sql: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def documented_columns() -> dict[tuple[str, str], list[tuple[str, ...]]]:
+    """By module and job, the names and types that ``docs/columns.md`` promises."""
+    sections = (Path(__file__).parents[1] / "docs" / "columns.md").read_text().split("\n## `")[1:]
+    return {
+        (section.split("`")[0], job): [tuple(column.split()) for column in columns.split(", ")]
+        for section in sections
+        for job, columns in re.findall(r"^- `(\w+)`: (.*)", section, re.MULTILINE)
+    }
+
+
 def rounded(number, places: int = 2) -> Decimal:
     """Half away from zero, and never a negative zero."""
     return Decimal(number).quantize(Decimal(10) ** -places, ROUND_HALF_UP) + 0

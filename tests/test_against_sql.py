@@ -1,4 +1,4 @@
-"""Every query that has a .sql file beside it gives what DuckDB gives for that file."""
+"""Every query that has a .sql file beside it gives what DuckDB gives for that file, in the documented columns."""
 
 from importlib import import_module
 from pathlib import Path
@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import stayline
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, documented_columns, sql_rows
 
 SQL_FILES = {path.stem: path for path in sorted(Path(stayline.__file__).parent.glob("*/sql/*.sql"))}
 
@@ -32,10 +32,11 @@ WITH_HOT_KEY_PATHS = [
 
 def check(spark, name, folder):
     path = SQL_FILES[name]
-    query = getattr(import_module(f"stayline.{path.parent.parent.name}.queries"), name)
-    result, expected = query(spark, folder), sql_rows(folder, path.read_text())
+    module = f"stayline.{path.parent.parent.name}.queries"
+    result, expected = getattr(import_module(module), name)(spark, folder), sql_rows(folder, path.read_text())
     assert_rows(result, expected)
     assert not expected or result.columns == list(expected[0])
+    assert result.dtypes == documented_columns()[module, name]
     return expected
 
 
@@ -53,3 +54,8 @@ def test_query_equals_its_sql_on_empty_tables(spark, name, empty_folder):
 def test_splitting_hot_keys_changes_nothing(spark, name, awkward_folder, group_limit):
     group_limit(5)
     check(spark, name, awkward_folder)
+
+
+@pytest.mark.parametrize(("module", "name"), [job for job in documented_columns() if job[1] not in SQL_FILES])
+def test_a_query_without_sql_has_its_documented_columns_too(spark, module, name, empty_folder):
+    assert getattr(import_module(module), name)(spark, empty_folder).dtypes == documented_columns()[module, name]
