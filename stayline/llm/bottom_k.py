@@ -23,12 +23,14 @@ from stayline.llm.set_links import (
     BLOCK_SETS,
     as_fraction,
     cells,
+    distinct_sets,
     least_overlap,
-    links_within,
-    originals,
+    links_in,
     rarest_postings,
-    similar_sets,
+    thin_out,
+    tiles_of,
     with_components,
+    with_hubs,
 )
 from stayline.llm.set_tiles import sorted_sets
 from stayline.operators.joins import broadcast_if_few
@@ -111,24 +113,26 @@ def near_duplicates(docs: DataFrame, method: BottomK = BottomK(), block_sets: in
     texts, threshold = docs.select("doc_id", "text"), method.similarity
     sketch = per_text(method.sketch, "size INT, digest BINARY, members ARRAY<BIGINT>")
     sketches, _ = write_scratch(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
-    documents, _ = write_scratch(originals(sketches.drop("members")))
-
-    distinct = sketches.join(documents.where("doc_id = original").select("doc_id"), "doc_id", "semi")
-    postings = rarest_postings(distinct, f"least({method.sketch_overlap}, {least_overlap(threshold)})")
-    blocked = cells(postings, block_sets)
-    crowded = f"blocks > {CROWDED_BLOCKS}"
-    candidates = blocked.groupBy("doc_id").agg(*named(crowded=f"bool_or({crowded})"))
-    candidates, seen = checkpoint_measured(candidates, rows="count(*)", crowded="count_if(crowded)")
+    distinct, num_distinct = distinct_sets(sketches)
+    overlap = f"least({method.sketch_overlap}, {least_overlap(threshold)})"
+    postings = write_scratch(rarest_postings(distinct, method.k * num_distinct, overlap))
+    candidates, num_candidates = cells(with_hubs(*postings), block_sets)
 
     members = per_text(lambda chunk: lists(*method.shingles(chunk)), "ARRAY<BIGINT>").alias("members")
-    sets = texts.join(broadcast_if_few(candidates, seen["rows"]), "doc_id").select("doc_id", "crowded", members)
+    sets = texts.join(broadcast_if_few(candidates, num_candidates), "doc_id", "semi").select("doc_id", members)
     sets = write_scratch(sets.withColumn("size", F.size("members")))[0].where("size > 0")
-    links = links_within(blocked.where(f"NOT {crowded}"), sets, threshold, method.screen)
-    if seen["crowded"]:
-        links = links.union(similar_sets(sets.where("crowded"), threshold, block_sets, method.screen))
+
+    crowded = candidates.where(f"blocks > {CROWDED_BLOCKS}").select("doc_id")
+    crowded, num_crowded = checkpoint_counted(crowded)
+    links, tiles = [], tiles_of(candidates.where(f"blocks <= {CROWDED_BLOCKS}"))
+    if num_crowded:
+        crowd = sets.join(broadcast_if_few(crowded, num_crowded), "doc_id", "semi")
+        first_links, further_tiles = thin_out(crowd, threshold, block_sets, method.screen)
+        links, tiles = [first_links], tiles.union(further_tiles)
+    links.append(links_in(tiles, sets, threshold, method.screen))
 
     verdict = named(n_shingles="CAST(size AS BIGINT)", component_id="component_id", kept="doc_id <=> component_id")
-    return with_components(documents, links).select("doc_id", *verdict)
+    return with_components(sketches, distinct, links).select("doc_id", *verdict)
 
 
 def drop_near_duplicates(docs: DataFrame, method: BottomK = BottomK()) -> DataFrame:

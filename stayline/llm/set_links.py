@@ -6,6 +6,7 @@ cell and not once per list or pair. A cell is compared in one task or, cut into
 blocks. Only links that connect something new come back.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 from math import log
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from stayline.functions.sql import columns, named
 from stayline.llm.set_tiles import Screen, spanning_links
 from stayline.operators.components import connected_components
-from stayline.operators.joins import attach
-from stayline.operators.lineage import write_scratch
+from stayline.operators.joins import attach, broadcast_if_few, stack
+from stayline.operators.lineage import checkpoint_counted, write_scratch
 
 # A block holds about this many sets. A large set counts as one for each ``SET_UNIT`` of its values.
 BLOCK_SETS = 512
@@ -34,8 +35,14 @@ def least_overlap(threshold: Fraction) -> str:
     return f"({threshold.numerator}L * size + {threshold.denominator - 1}) DIV {threshold.denominator}"
 
 
-def rarest_postings(sets: DataFrame, overlap: str) -> DataFrame:
-    """Inverted lists of ``members`` in which any two rows that share ``overlap`` of them meet.
+def distinct_sets(described: DataFrame) -> tuple[DataFrame, int]:
+    """Of ``(doc_id, size, digest, members)``, each set that is not empty under its smallest id, and their number."""
+    comparable = described.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest", "size")
+    return write_scratch(comparable.agg(*named(doc_id="min(doc_id)", members="any_value(members)")))
+
+
+def rarest_postings(sets: DataFrame, num_values: int, overlap: str) -> DataFrame:
+    """Inverted lists of the ``members``, at most ``num_values`` in all, in which any two that share ``overlap`` meet.
 
     Values are taken from rare to frequent, and the last ``overlap - 1`` are left out. So boilerplate forms no
     list unless documents consist largely of it. ``remaining`` counts a value and those after it. ``weight`` is
@@ -43,92 +50,90 @@ def rarest_postings(sets: DataFrame, overlap: str) -> DataFrame:
     """
     values = sets.select("doc_id", "size", *named(value="explode(members)"))
     frequencies = values.groupBy("value").agg(*named(holders="count(*)")).where("holders > 1")
-    ranked = attach(values, frequencies, "value", "inner").groupBy("doc_id", "size")
+    ranked = attach(values, broadcast_if_few(frequencies, num_values // 2), "value", "inner").groupBy("doc_id", "size")
     ranked = ranked.agg(*named(shared="sort_array(collect_list(struct(holders, value))).value", total="sum(holders)"))
     prefix = f"posexplode(slice(shared, 1, CAST(greatest(size(shared) - ({overlap}) + 1, 0) AS INT))) AS (place, value)"
     postings = ranked.selectExpr("doc_id", "size", "total / sqrt(size) AS weight", "size(shared) AS shared", prefix)
     return postings.select("value", "doc_id", "size", "weight", *named(remaining="shared - place"))
 
 
-def _hubs(postings: DataFrame) -> DataFrame:
-    """Add ``hub``, the weight and id of the list's most typical member. Lists of one member end here."""
-    hubs = postings.groupBy("value").agg(*named(hub="max(struct(weight, doc_id))", members="count(*)"))
-    return attach(postings, hubs.where("members > 1").drop("members"), "value", "inner")
+def with_hubs(postings: DataFrame, rows: int) -> DataFrame:
+    """Add ``hub``, the most typical member of the posting's list, and its ``hub_weight``. Lists of one end here."""
+    best = named(best="max(struct(weight AS hub_weight, doc_id AS hub))", members="count(*)")
+    hubs = postings.groupBy("value").agg(*best).where("members > 1").select("value", "best.*")
+    return attach(postings, broadcast_if_few(hubs, rows // 2), "value", "inner")
 
 
-def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
+def cells(members: DataFrame, block_sets: int) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` once per ``hub``, with its ``block`` among the ``blocks`` of that cell, and their number."""
+    members, rows = write_scratch(members.select("hub", "doc_id", "size").distinct())
     blocks = members.groupBy("hub").agg(*named(blocks=f"ceil(sum(greatest(size / {SET_UNIT}, 1)) / {block_sets})"))
-    return attach(members, blocks, "hub").withColumns(columns(block="pmod(xxhash64(doc_id), blocks)"))
-
-
-def cells(postings: DataFrame, block_sets: int) -> DataFrame:
-    """Each ``doc_id`` once per ``hub`` of its lists, with its ``block`` among the cell's ``blocks``."""
-    members = _hubs(postings).select("doc_id", "size", *named(hub="hub.doc_id")).distinct()
-    return write_scratch(_blocks(members, block_sets))[0]
+    blocked = attach(members, broadcast_if_few(blocks.where("blocks > 1"), rows), "hub").fillna({"blocks": 1})
+    return blocked.withColumns(columns(block="pmod(xxhash64(doc_id), blocks)")), rows
 
 
-def links_within(blocked: DataFrame, sets: DataFrame, threshold: Fraction, screen: Screen | None) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar members of each cell."""
+def tiles_of(blocked: DataFrame) -> DataFrame:
+    """Each member of a cell in every ``tile`` that pairs its block with one of the cell's blocks."""
     paired = blocked.withColumns(columns(other="explode(sequence(0L, blocks - 1))"))
-    tiles = paired.select("doc_id", "hub", *named(tile="least(block, other) * blocks + greatest(block, other)"))
-    return _compare(tiles, sets, threshold, screen)
+    return paired.select("hub", "doc_id", *named(tile="least(block, other) * blocks + greatest(block, other)"))
 
 
-def _compare(tiles: DataFrame, sets: DataFrame, threshold: Fraction, screen: Screen | None) -> DataFrame:
-    grouped = tiles.join(sets.select("doc_id", "members"), "doc_id").groupBy("hub", "tile")
+def links_in(tiles: DataFrame, sets: DataFrame, threshold: Fraction, screen: Screen | None) -> tuple[DataFrame, int]:
+    """Links ``(a, b)`` that connect all similar sets of each tile, and their number."""
+    grouped = sets.select("doc_id", "members").join(tiles, "doc_id").groupBy("hub", "tile")
     links = grouped.applyInArrow(lambda tile: spanning_links(tile, threshold, screen), "a BIGINT, b BIGINT")
-    return write_scratch(links)[0]
+    return write_scratch(links)
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, block_sets: int, screen: Screen | None = None) -> DataFrame:
-    """Links that connect all similar rows of ``(doc_id, size, members)``, however large their groups are.
+def thin_out(
+    sets: DataFrame, threshold: Fraction, block_sets: int, screen: Screen | None
+) -> tuple[tuple[DataFrame, int], DataFrame]:
+    """For sets in groups of any size: some links, and tiles that hold every similar pair which they do not connect.
 
-    Lists are partitioned by set length, each set entering its own length class and the next. First every set
-    meets only its best hub and one block of that hub's followers. That takes linear work and connects most of a
-    group. After it, a posting stays only if its list may still hold a partner that is not connected to it.
+    Lists are partitioned by set length, each set entering its own length class and the next. Every set meets
+    only its best hub and one block of that hub's followers, which takes linear work and connects most of a
+    group. After that, a posting stays only if its list may still hold a partner that is not connected to it.
     """
-    length_class = f"floor(ln(size) / {log(1.01 / threshold)})"
-    postings = rarest_postings(sets, least_overlap(threshold)).select(
-        "doc_id",
-        "size",
-        "weight",
-        *named(
-            value=f"explode(array(xxhash64(value, {length_class}), xxhash64(value, {length_class} + 1)))",
-            # The largest partner that is similar if the two share nothing rarer than this value.
-            reach=f"remaining * {threshold.numerator + threshold.denominator}L DIV {threshold.numerator} - size",
-        ),
+    length_class, (part, whole) = f"floor(ln(size) / {log(1.01 / threshold)})", threshold.as_integer_ratio()
+    by_length = columns(
+        value=f"explode(array(xxhash64(value, {length_class}), xxhash64(value, {length_class} + 1)))",
+        # The largest partner that is similar if the two share nothing rarer than this value.
+        reach=f"remaining * {part + whole}L DIV {part} - size",
     )
-    postings, _ = write_scratch(_hubs(postings))
+    postings = rarest_postings(sets, sets.agg(F.sum("size")).first()[0] or 0, least_overlap(threshold))
+    postings, rows = write_scratch(postings.withColumns(by_length))
+    postings = with_hubs(postings, rows)
 
-    followers = _blocks(postings.groupBy("doc_id", "size").agg(*named(hub="max(hub).doc_id")), block_sets)
-    with_hub = followers.select("hub", *named(tile="block", doc_id="explode(array(doc_id, hub))")).distinct()
-    first = _compare(with_hub, sets, threshold, screen)
-    unsettled = _unsettled(postings, connected_components(first))
-    return first.union(links_within(cells(unsettled, block_sets), sets, threshold, screen))
+    best_hubs = postings.groupBy("doc_id", "size").agg(*named(hub="max(struct(hub_weight, hub)).hub"))
+    followers, num_followers = cells(best_hubs, block_sets)
+    stars = followers.select("hub", *named(doc_id="explode(array(doc_id, hub))", tile="block")).distinct()
+    links = links_in(broadcast_if_few(stars, 2 * num_followers), sets, threshold, screen)
+    return links, tiles_of(cells(_unsettled(postings, rows, _components([links])), block_sets)[0])
 
 
-def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
-    placed = attach(postings, components.toDF("doc_id", "own"), "doc_id").withColumns(columns(hub="hub.doc_id"))
+def _unsettled(postings: DataFrame, rows: int, components: DataFrame) -> DataFrame:
+    placed = attach(postings, components.toDF("doc_id", "own"), "doc_id")
     placed = attach(placed, components.toDF("hub", "leading"), "hub")
     settled = named(settled="coalesce(own, doc_id) = coalesce(leading, hub)")
-    placed, _ = write_scratch(placed.select("value", "doc_id", "size", "weight", "reach", *settled))
+    placed, _ = write_scratch(placed.select("value", "hub", "doc_id", "size", "reach", *settled))
     kinds = placed.groupBy("value", "size", "settled").agg(*named(reach="max(reach)"))
     partners = kinds.groupBy("value").agg(*named(partners="collect_list(struct(size, settled, reach))"))
     possible = "other.size <= reach AND size <= other.reach AND NOT (settled AND other.settled)"
-    return attach(placed, partners, "value", "semi", where=f"exists(partners, other -> {possible})")
+    return attach(placed, broadcast_if_few(partners, rows), "value", "semi", f"exists(partners, other -> {possible})")
 
 
-def originals(documents: DataFrame) -> DataFrame:
-    """Add ``original`` to ``(doc_id, size, digest)``: the smallest id with the same set, unless that is empty."""
-    comparable = "size > 0 AND doc_id IS NOT NULL"
-    firsts = documents.where(comparable).groupBy("digest").agg(*named(original="min(doc_id)"))
-    joined = attach(documents, firsts, "digest")
-    return joined.withColumns(columns(original=f"IF({comparable}, original, doc_id)")).drop("digest")
+def _components(links: Sequence[tuple[DataFrame, int]]) -> DataFrame:
+    """Every linked ``doc_id`` with its ``component_id``, the smallest id that it is connected to."""
+    num_links = sum(rows for _, rows in links)
+    labels = connected_components(stack(found for found, _ in links), at_most=num_links)
+    smallest = labels.groupBy("component").agg(*named(component_id="min(node)"))
+    labelled = attach(labels, broadcast_if_few(smallest, num_links), "component")
+    return broadcast_if_few(*checkpoint_counted(labelled.selectExpr("node AS doc_id", "component_id")))
 
 
-def with_components(documents: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace ``original`` by ``component_id``, the smallest id that the links between originals lead to."""
-    labels = connected_components(links)
-    smallest = attach(labels, labels.groupBy("component").agg(*named(component_id="min(node)")), "component")
-    joined = attach(documents, smallest.select(F.col("node").alias("original"), "component_id"), "original")
-    return joined.withColumns(columns(component_id="coalesce(component_id, original)")).drop("original")
+def with_components(described: DataFrame, distinct: DataFrame, links: Sequence[tuple[DataFrame, int]]) -> DataFrame:
+    """``doc_id``, ``size`` and ``component_id`` of every row, from the links between the distinct sets."""
+    by_digest = distinct.join(_components(links), "doc_id", "left")
+    by_digest = by_digest.select("digest", *named(component_id="coalesce(component_id, doc_id)"))
+    component_id = named(component_id="nvl2(doc_id, coalesce(component_id, doc_id), NULL)")
+    return attach(described, by_digest, "digest").select("doc_id", "size", *component_id)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stayline.llm.arrays import GOLDEN, hash_rows, hash_slices, mix, offsets_of, owners, portions, ranges, runs
 from stayline.llm.batches import CHUNK_BYTES, binaries, code_points, lists, per_text, raw, structs, whole_text
 from stayline.llm.characters import Folding, character_offsets
-from stayline.llm.set_links import BLOCK_SETS, as_fraction, originals, similar_sets, with_components
+from stayline.llm.set_links import BLOCK_SETS, as_fraction, distinct_sets, links_in, thin_out, with_components
 from stayline.llm.set_tiles import sorted_sets
 from stayline.operators.lineage import write_scratch
 
@@ -135,7 +135,7 @@ def similar_documents(
 
     found = per_text(described, "size INT, digest BINARY, members ARRAY<BIGINT>")
     sets, _ = write_scratch(docs.select("doc_id", found.alias("found")).select("doc_id", "found.*"))
-    documents, _ = write_scratch(originals(sets.drop("members")))
-    distinct = sets.where("size > 0").join(documents.where("doc_id = original").select("doc_id"), "doc_id", "semi")
-    links = similar_sets(distinct, as_fraction(threshold), block_sets)
-    return with_components(documents, links).withColumnRenamed("size", "n_signatures")
+    distinct, _ = distinct_sets(sets)
+    first_links, tiles = thin_out(distinct, as_fraction(threshold), block_sets, screen=None)
+    links = [first_links, links_in(tiles, distinct, as_fraction(threshold), screen=None)]
+    return with_components(sets, distinct, links).withColumnRenamed("size", "n_signatures")
