@@ -31,7 +31,7 @@ def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
         .agg(*named(content="sort_array(collect_list(struct(item, baskets)))"))
         .where("size(content) > 1")
         .groupBy("content")
-        .agg(*named(copies="count(*)"))
+        .agg(*named(copies="count(*)", basket="min(basket)"))
     )
     width, num_wide = _widest(baskets, needed)
     is_wide = f"size(content) > {width}"
@@ -48,10 +48,16 @@ def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
         )
 
     narrow = baskets.where(f"NOT {is_wide}")
-    singles = _extend(narrow.selectExpr("slice(content, 1, 0) AS items", "content AS rest", "copies"))
-    proposed_pairs = _extend(singles.hint("rebalance"))
+    singles = _extend(narrow.selectExpr("slice(content, 1, 0) AS items", "content AS rest", "basket", "copies"))
+    proposed_pairs = _extend(singles.hint("rebalance")).drop("rest")
     pairs = checkpoint(confirmed(proposed_pairs))
-    triples = confirmed(_extend(attach(proposed_pairs, pairs.select("items"), "items", "left_semi")))
+    # Within a basket, an item grows only by the later items with which it forms a frequent pair.
+    partners = (
+        attach(proposed_pairs, pairs.select("items"), "items", "left_semi")
+        .groupBy("basket", "copies", *named(head="items[0]"))
+        .agg(*named(rest="sort_array(collect_list(items[1]))"))
+    )
+    triples = confirmed(_extend(_extend(partners.withColumns(columns(items="array(head)")))))
     return stack([pairs, triples])
 
 
@@ -71,5 +77,5 @@ def _widest(baskets: DataFrame, needed: int) -> tuple[int, int]:
 def _extend(sets: DataFrame) -> DataFrame:
     """Grow each set by every item that follows it in its basket."""
     return sets.selectExpr("*", "posexplode(rest) AS (position, next)").selectExpr(
-        "array_append(items, next) AS items", "slice(rest, position + 2, size(rest)) AS rest", "copies"
+        "array_append(items, next) AS items", "slice(rest, position + 2, size(rest)) AS rest", "basket", "copies"
     )
