@@ -12,6 +12,8 @@ from stayline.session import group_limit
 
 # Up to this many spans per key, testing each of them costs a probe less than the tree does.
 FEW_SPANS = 1024
+# A key with many probes goes to the tree too, once its tests cost one task more than a full group of rows.
+TESTS_PER_ROW = 100
 
 
 def summarise_spans(
@@ -22,10 +24,13 @@ def summarise_spans(
     A span matches the probes of its key for which ``since <= at < until`` and ``level < below``. Its
     ``since``, ``until`` and ``level`` may be null, which sets no condition. ``at`` and ``below`` are
     expressions over the probe; if either is null, nothing matches. ``measures`` maps span columns to
-    functions. A sum over no spans is 0. Probes must be distinct rows, and the spans cheap to read.
+    functions. A sum over no spans is 0. Probes must be distinct rows, and both inputs are read twice.
     """
-    limit = min(FEW_SPANS, group_limit(spans.sparkSession))
-    crowded = spans.groupBy(*keys).count().where(f"count > {limit}").drop("count")
+    limit = group_limit(spans.sparkSession)
+    both = stack([probes.select(*keys), spans.select(*keys, *named(_is_span="true"))])
+    sizes = both.groupBy(*keys).agg(*named(spans="count(_is_span)", probes="count_if(_is_span IS NULL)"))
+    too_many = f"spans > {min(FEW_SPANS, limit)} OR probes * spans > {TESTS_PER_ROW * limit}"
+    crowded = sizes.where(too_many).select(*keys)
     probes = probes.withColumns(columns(_at=at, _below=below))
     spans = spans.select(*keys, *named(_since="since", _until="until", _level="level"), *measures)
 
