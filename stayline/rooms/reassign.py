@@ -86,7 +86,7 @@ def _fill_lanes(bookings: DataFrame, free: DataFrame) -> DataFrame:
     def by_lane(rows: DataFrame, key: str, size: str, start: str, end: str) -> GroupedData:
         endless = 2**63 - 1
         bounds = named(start=f"coalesce({micros(start)}, -{endless})", end=f"coalesce({micros(end)}, {endless})")
-        return rows.select("room_type", "lane", *named(id=key, size=size), *bounds).groupBy("room_type", "lane")
+        return rows.select(*named(kind="room_type", pool="lane", id=key, size=size), *bounds).groupBy("kind", "pool")
 
     return (
         by_lane(bookings, "booking_id", "num_guests", *STAY)

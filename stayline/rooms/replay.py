@@ -79,7 +79,8 @@ def _judge_writes_and_payments(tables: Tables, writes: DataFrame, payments: Data
 
 def _holds(tables: Tables, applied: DataFrame) -> DataFrame:
     """Each stored or written state of a booking holds its room until the booking's next applied write takes effect."""
-    stored, in_effect = tables["room_bookings"].where(IS_HOLDING), "request_seq + 1"
+    stored = tables["room_bookings"].where(IS_HOLDING)
+    in_effect = "coalesce(try_add(request_seq, 1), request_seq)"
     first_writes = applied.groupBy("booking_id").agg(*named(next_write=f"min({in_effect})"))
     next_write = after("min", f"nvl2(booking_id, {in_effect}, NULL)")
     written = Ordering(applied, ["booking_id"], ["request_seq"]).scan(applied, next_write=next_write)
