@@ -2,7 +2,7 @@
 
 One hash function orders all shingles, and a document's sketch is its k smallest. Inverted lists of the retained
 values bring overlapping documents together, the sketch of their union estimates their similarity, and the full
-sets decide. The corpus itself is never shuffled, only sketches and the sets of documents that have a candidate.
+sets decide. Full sets are built only for the documents that have a candidate.
 """
 
 from dataclasses import dataclass
