@@ -166,5 +166,4 @@ def _sample(examples: DataFrame, grams: Grams, columns: np.ndarray, training: Tr
 
     drawn = examples.where(hashed_share(F.lit(shares.tolist())[F.col("label")], "text"))
     drawn = drawn.select("label", F.md5("text").alias("order"), per_text(indicators, "ARRAY<INT>").alias("indicators"))
-    sample = drawn.repartition(1).sortWithinPartitions("order", "label").limit(training.sample_rows)
-    return sample.toArrow(), shares
+    return drawn.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])[: training.sample_rows], shares
