@@ -16,6 +16,7 @@ from stayline.llm import (
     pii,
     quality,
     secret_scan,
+    spotsigs,
     substrings,
     token_counts,
     toxicity,
@@ -28,6 +29,11 @@ BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
 
 
+def similar_pages(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """The group of documents with much the same prose, whatever its case and frame, that each document belongs to."""
+    return spotsigs.similar_documents(read_documents(spark, folder), threshold)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Email addresses, IP addresses, card and phone numbers: counts of the plain ones, and all spans."""
     return _span_report(pii.find_personal_data(read_documents(spark, folder)), pii.RULES)

@@ -51,7 +51,8 @@ def components(sets: list[set], percent: int) -> list[int]:
     """For each set, the first one that a chain of similar pairs leads to."""
     first = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
-        if first[a] != first[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             low, high = sorted((first[a], first[b]))
             first = [low if value == high else value for value in first]
     return first

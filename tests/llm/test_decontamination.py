@@ -85,4 +85,5 @@ def test_report_flags_exactly_the_documents_that_quote_an_item(spark, sample_fol
     items = [row["text"].upper() for row in read_rows(sample_folder, "benchmark")]
     docs = read_rows(sample_folder, "documents")
     expected = [(row["doc_id"], any(item in row["text"].upper() for item in items)) for row in docs]
-    assert tuples_of(queries.benchmark_contamination(spark, sample_folder), "doc_id", "contaminated") == sorted(expected)
+    report = queries.benchmark_contamination(spark, sample_folder)
+    assert tuples_of(report, "doc_id", "contaminated") == sorted(expected)

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stayline.llm import spotsigs
+from stayline.llm import queries, spotsigs
 from tests.llm.support import ODD_TEXTS, components, edited, frame, prose
-from tests.support import rows_of, tuples_of
+from tests.support import read_rows, rows_of, tuples_of
 
 
 def chains(text, length=2, distance=1):
@@ -52,7 +52,15 @@ def test_a_page_frame_without_prose_hardly_matters(spark):
 
 
 def test_groups_equal_all_pairs(spark):
-    texts = [" ".join(edited(prose(seed % 4, 100 + 30 * (seed % 4)), seed % 13, seed)) for seed in range(150)] + ODD_TEXTS
+    texts = [" ".join(edited(prose(seed % 4, 100 + 30 * (seed % 4)), seed % 13, seed)) for seed in range(150)]
+    texts += ODD_TEXTS
     sets = [chains(text) for text in texts]
     expected = [(n, len(sets[n]), first) for n, first in enumerate(components(sets, 80))]
     assert tuples_of(spotsigs.similar_documents(frame(spark, texts), block_sets=8)) == expected
+
+
+def test_report(spark, sample_folder):
+    docs = sorted(read_rows(sample_folder, "documents"), key=lambda row: row["doc_id"])
+    firsts = components([chains(row["text"]) for row in docs], 80)
+    expected = [(row["doc_id"], docs[first]["doc_id"]) for row, first in zip(docs, firsts)]
+    assert tuples_of(queries.similar_pages(spark, sample_folder), "doc_id", "component_id") == expected

@@ -71,7 +71,8 @@ def test_removal_equals_counting_every_window(spark, group_limit, monkeypatch, w
     rows = sorted(rows_of(remove_repeats(frame(spark, texts), width)), key=lambda row: row["doc_id"])
     for text, row, kept in zip(texts, rows, kept_words(texts, width), strict=True):
         assert (words_of(row["kept_text"]), row["n_words"]) == (kept, len(words_of(text)))
-        assert row["n_removed"] == row["n_words"] - len(kept) == sum(gap["end"] - gap["start"] for gap in row["removed"])
+        assert row["n_removed"] == row["n_words"] - len(kept)
+        assert row["n_removed"] == sum(gap["end"] - gap["start"] for gap in row["removed"])
 
 
 def test_layout_is_kept_and_ids_may_be_null_or_repeat(spark):
