@@ -86,7 +86,7 @@ def with_errors(verdicts: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add ``accepted``, ``error_code`` and ``message`` to requests that have a ``kind`` and a ``reason``."""
 
     def lookup(rules: Mapping[str, tuple[int | None, str]]) -> str:
-        entries = (f"'{reason}', struct(int({code or 'NULL'}), {quote(text)})" for reason, (code, text) in rules.items())
+        entries = (f"'{name}', struct(int({code or 'NULL'}), {quote(text)})" for name, (code, text) in rules.items())
         return f"map({', '.join(entries)})[reason]"
 
     by_kind = " ".join(f"WHEN '{kind}' THEN {lookup(rules)}" for kind, rules in catalogue.items())
