@@ -7,8 +7,7 @@ sets decide. Full sets are built only for the documents that have a candidate.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
-from math import comb
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from stayline.llm.set_links import (
     with_components,
     with_hubs,
 )
-from stayline.llm.set_tiles import sorted_sets
+from stayline.llm.set_tiles import overlap_counter, sorted_sets
 from stayline.operators.joins import broadcast_if_few
 from stayline.operators.lineage import checkpoint_counted, checkpoint_measured, write_scratch
 
@@ -53,12 +52,15 @@ class BottomK:
     def similarity(self) -> Fraction:
         return as_fraction(self.threshold)
 
-    @property
-    def sketch_overlap(self) -> int:
-        """How many of the k smallest values of their union two similar sets share, but for the miss chance."""
-        k, share = self.k, self.threshold
-        tail = accumulate(comb(k, hits) * share**hits * (1 - share) ** (k - hits) for hits in range(k + 1))
-        return max(1, sum(chance <= self.miss_chance for chance in tail))
+    @cached_property
+    def least_shared(self) -> np.ndarray:
+        """By m, how many of the m smallest values of their union two similar sets share, but for the miss chance."""
+        share, chance, least = self.threshold, self.miss_chance / (2 * self.k + 1), []
+        distribution = np.ones(1)
+        for _ in range(2 * self.k + 1):
+            least.append(np.count_nonzero(np.cumsum(distribution) <= chance))
+            distribution = np.convolve(distribution, [1 - share, share])
+        return np.maximum(least, 1)
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted set of each text. With too few words for one shingle, the whole sequence counts as one."""
@@ -85,18 +87,17 @@ class BottomK:
         )
 
     def screen(self, values: np.ndarray, offsets: np.ndarray):
-        """The k smallest values of two sketches are a sample of the union; enough of them must lie in both."""
-        padding, overlap = np.iinfo(np.int64).max, self.sketch_overlap
-        places = offsets[:-1, None] + np.arange(self.k)
-        sketches = np.where(places < offsets[1:, None], values.take(places, mode="clip"), padding)
+        """Up to where the first of two sketches ends, they sample the union. Enough of that must lie in both."""
+        endless, retained = np.iinfo(np.int64).max, np.minimum(np.diff(offsets), self.k)
+        sketches = np.full((len(retained), self.k), endless)
+        kept = sketches[np.arange(self.k) < retained[:, None]] = values[ranges(offsets[:-1], retained)]
+        overlaps = overlap_counter(kept, offsets_of(retained))
 
         def passes(one: int, others: np.ndarray) -> np.ndarray:
-            union = np.sort(np.hstack([sketches[others], np.tile(sketches[one], (len(others), 1))]))
-            real = union[:, 1:] != padding
-            twin = real & (union[:, 1:] == union[:, :-1])
-            rank = 1 + np.cumsum(real & ~twin, axis=1)
-            in_both = (twin & (rank <= self.k)).sum(axis=1)
-            return in_both >= np.where(rank[:, -1] < self.k, np.floor(self.threshold * rank[:, -1]), overlap)
+            own = np.minimum(np.searchsorted(sketches[one], sketches[others, -1], "right"), retained[one])
+            theirs = np.minimum(np.count_nonzero(sketches[others] <= sketches[one, -1], axis=1), retained[others])
+            in_both = overlaps(one, others)
+            return in_both >= self.least_shared[own + theirs - in_both]
 
         return passes
 
@@ -114,7 +115,7 @@ def near_duplicates(docs: DataFrame, method: BottomK = BottomK(), block_sets: in
     sketch = per_text(method.sketch, "size INT, digest BINARY, members ARRAY<BIGINT>")
     sketches, _ = write_scratch(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     distinct, num_distinct = distinct_sets(sketches)
-    overlap = f"least({method.sketch_overlap}, {least_overlap(threshold)})"
+    overlap = f"least({method.least_shared[method.k]}, {least_overlap(threshold)})"
     postings = write_scratch(rarest_postings(distinct, method.k * num_distinct, overlap))
     candidates, num_candidates = cells(with_hubs(*postings), block_sets)
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from stayline.llm.arrays import changes, offsets_of, ranges, sums
+from stayline.llm.arrays import changes, offsets_of, owners, sums
 
 # Given the sets of a tile, a screen returns a test of which of some others may be similar to one of them.
 Screen = Callable[[np.ndarray, np.ndarray], Callable[[int, np.ndarray], np.ndarray]]
@@ -22,6 +22,16 @@ def sorted_sets(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return values[distinct], offsets_of(sums(distinct, offsets))
 
 
+def overlap_counter(values: np.ndarray, offsets: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Counts what one set shares with each of some others, on a bit for every value that two or more sets hold."""
+    _, numbers, holders = np.unique(values, return_inverse=True, return_counts=True)
+    shared = (holders > 1)[numbers]
+    places = offsets_of(holders > 1)[numbers[shared]]
+    bits = np.zeros((len(offsets) - 1, places.max(initial=0) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owners(offsets)[shared], places >> 6), 1 << (places & 63).astype(np.uint64))
+    return lambda one, others: np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
+
+
 def spanning_links(tile: pa.Table, threshold: Fraction, screen: Screen | None) -> pa.Table:
     """Fewer links than there are sets, which connect exactly the sets that all similar pairs would connect.
 
@@ -31,19 +41,16 @@ def spanning_links(tile: pa.Table, threshold: Fraction, screen: Screen | None) -
     ids, members = tile["doc_id"].to_numpy(), tile["members"].combine_chunks()
     values, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy().astype(np.int64)
     offsets, (part, whole) = offsets_of(sizes), threshold.as_integer_ratio()
-    passes = screen and screen(values, offsets)
-    distinct, numbers = np.unique(values, return_inverse=True)
-    holder, component, links = np.full(len(distinct), -1, np.int32), np.arange(len(ids)), []
+    passes, overlaps = screen and screen(values, offsets), overlap_counter(values, offsets)
+    component, links = np.arange(len(ids)), []
     for one in range(len(ids) - 1):
         near_in_size = whole * np.minimum(sizes, sizes[one]) >= part * np.maximum(sizes, sizes[one])
         others = one + np.flatnonzero((near_in_size & (component != component[one]))[one:])
         if passes and len(others):
             others = others[passes(one, others)]
-        if len(others):
-            holder[numbers[offsets[one] : offsets[one + 1]]] = one
-            common = sums(holder[numbers[ranges(offsets[others], sizes[others])]] == one, offsets_of(sizes[others]))
-            for other in others[whole * common >= part * (sizes[one] + sizes[others] - common)]:
-                if component[other] != component[one]:
-                    component[component == component[other]] = component[one]
-                    links.append((ids[one], ids[other]))
+        common = overlaps(one, others)
+        for other in others[whole * common >= part * (sizes[one] + sizes[others] - common)]:
+            if component[other] != component[one]:
+                component[component == component[other]] = component[one]
+                links.append((ids[one], ids[other]))
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), names=["a", "b"])
