@@ -64,18 +64,33 @@ def with_hubs(postings: DataFrame, rows: int) -> DataFrame:
     return attach(postings, broadcast_if_few(hubs, rows // 2), "value", "inner")
 
 
-def cells(members: DataFrame, block_sets: int) -> tuple[DataFrame, int]:
-    """Each ``doc_id`` once per ``hub``, with its ``block`` among the ``blocks`` of that cell, and their number."""
-    members, rows = write_scratch(members.select("hub", "doc_id", "size").distinct())
-    blocks = members.groupBy("hub").agg(*named(blocks=f"ceil(sum(greatest(size / {SET_UNIT}, 1)) / {block_sets})"))
-    blocked = attach(members, broadcast_if_few(blocks.where("blocks > 1"), rows), "hub").fillna({"blocks": 1})
-    return blocked.withColumns(columns(block="pmod(xxhash64(doc_id), blocks)")), rows
+def cells(members: DataFrame, block_sets: int, settled: str = "false") -> tuple[DataFrame, int]:
+    """Each ``doc_id`` once per ``hub``, with its ``block`` among the ``blocks`` of that cell, and their number.
+
+    ``settled`` is SQL for the members that are known to be connected to their hub. In a cell that has to be cut,
+    they fill blocks of their own, which follow the ``open_blocks`` of the other members.
+    """
+    members, rows = write_scratch(members.select("hub", "doc_id", "size", *named(settled=settled)).distinct())
+    load = f"greatest(size / {SET_UNIT}, 1)"
+    loads = members.groupBy("hub").agg(*named(open=f"sum(IF(settled, 0, {load}))", rest=f"sum(IF(settled, {load}, 0))"))
+    open_blocks = f"ceil(open / {block_sets})"
+    counts = named(open_blocks=open_blocks, blocks=f"{open_blocks} + ceil(rest / {block_sets})")
+    cut = loads.where(f"open + rest > {block_sets}").select("hub", *counts)
+    blocked = attach(members, broadcast_if_few(cut, rows), "hub").fillna({"open_blocks": 1, "blocks": 1})
+    block = """IF(settled AND blocks > open_blocks,
+                  open_blocks + pmod(xxhash64(doc_id), blocks - open_blocks),
+                  pmod(xxhash64(doc_id), open_blocks))"""
+    return blocked.withColumns(columns(block=block)), rows
 
 
 def tiles_of(blocked: DataFrame) -> DataFrame:
-    """Each member of a cell in every ``tile`` that pairs its block with one of the cell's blocks."""
-    paired = blocked.withColumns(columns(other="explode(sequence(0L, blocks - 1))"))
-    return paired.select("hub", "doc_id", *named(tile="least(block, other) * blocks + greatest(block, other)"))
+    """Each member of a cell in every ``tile`` that pairs its block with another, or itself, of which one is open.
+
+    Settled members never meet each other again, so a few strays around a huge group cost one pass over it.
+    """
+    paired = blocked.withColumns(columns(other="explode(sequence(0L, IF(settled, open_blocks, blocks) - 1))"))
+    tile = named(tile="least(block, other) * blocks + greatest(block, other)")
+    return paired.select("hub", "doc_id", "block", "settled", *tile)
 
 
 def links_in(tiles: DataFrame, sets: DataFrame, threshold: Fraction, screen: Screen | None) -> tuple[DataFrame, int]:
@@ -106,9 +121,11 @@ def thin_out(
 
     best_hubs = postings.groupBy("doc_id", "size").agg(*named(hub="max(struct(hub_weight, hub)).hub"))
     followers, num_followers = cells(best_hubs, block_sets)
-    stars = followers.select("hub", *named(doc_id="explode(array(doc_id, hub))", tile="block")).distinct()
+    star = named(doc_id="explode(array(doc_id, hub))", settled="false", tile="block")
+    stars = followers.select("hub", "block", *star).distinct()
     links = links_in(broadcast_if_few(stars, 2 * num_followers), sets, threshold, screen)
-    return links, tiles_of(cells(_unsettled(postings, rows, _components([links])), block_sets)[0])
+    undecided = _unsettled(postings, rows, _components([links]))
+    return links, tiles_of(cells(undecided, block_sets, settled="settled")[0])
 
 
 def _unsettled(postings: DataFrame, rows: int, components: DataFrame) -> DataFrame:

@@ -35,18 +35,24 @@ def overlap_counter(values: np.ndarray, offsets: np.ndarray) -> Callable[[int, n
 def spanning_links(tile: pa.Table, threshold: Fraction, screen: Screen | None) -> pa.Table:
     """Fewer links than there are sets, which connect exactly the sets that all similar pairs would connect.
 
-    A pair is passed over if it is connected already, if its sizes are too unequal or if the screen rules it out.
-    Every other pair gets its exact Jaccard similarity.
+    A tile of two blocks holds the pairs across them, and a tile of one block the pairs within it. The ``settled``
+    sets count as connected from the start. A pair is passed over if it is connected already, if its sizes are too
+    unequal or if the screen rules it out. Every other pair gets its exact Jaccard similarity.
     """
-    ids, members = tile["doc_id"].to_numpy(), tile["members"].combine_chunks()
+    tile = tile.sort_by("block")
+    ids, blocks, members = tile["doc_id"].to_numpy(), tile["block"].to_numpy(), tile["members"].combine_chunks()
     values, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy().astype(np.int64)
     offsets, (part, whole) = offsets_of(sizes), threshold.as_integer_ratio()
     passes, overlaps = screen and screen(values, offsets), overlap_counter(values, offsets)
-    component, links = np.arange(len(ids)), []
-    for one in range(len(ids) - 1):
+    component, links = np.where(tile["settled"].to_numpy(), -1, np.arange(len(ids))), []
+    second_block = int(np.searchsorted(blocks, blocks[-1]))
+    for one in range(second_block or len(ids) - 1):
+        start = max(one, second_block)
         near_in_size = whole * np.minimum(sizes, sizes[one]) >= part * np.maximum(sizes, sizes[one])
-        others = one + np.flatnonzero((near_in_size & (component != component[one]))[one:])
-        if passes and len(others):
+        others = start + np.flatnonzero((near_in_size & (component != component[one]))[start:])
+        if not len(others):
+            continue
+        if passes:
             others = others[passes(one, others)]
         common = overlaps(one, others)
         for other in others[whole * common >= part * (sizes[one] + sizes[others] - common)]:

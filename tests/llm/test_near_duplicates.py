@@ -1,6 +1,8 @@
 """Groups of near copies equal those of comparing every pair."""
 
 import re
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 
 from stayline.llm import plain_sql, queries
 from stayline.llm.bottom_k import BottomK, drop_near_duplicates, near_duplicates
+from stayline.llm.set_links import cells, tiles_of
 from tests.llm.support import ODD_TEXTS, components, edited, frame, prose, sql_rows, words_of
 from tests.support import assert_rows, tuples_of
 
@@ -42,6 +45,17 @@ def test_groups_equal_all_pairs(spark, group_limit, block_sets, limit):
     assert tuples_of(near_duplicates(frame(spark, texts), block_sets=block_sets)) == expected
 
 
+@pytest.mark.parametrize("strays", [3, 45])
+def test_strays_meet_every_member_of_a_large_group_which_is_not_paired_with_itself(spark, strays):
+    members = spark.range(2000).selectExpr("7L AS hub", "id AS doc_id", "100 AS size")
+    tiles = defaultdict(list)
+    for tile, doc_id in tuples_of(tiles_of(cells(members, 20, settled=f"doc_id >= {strays}")[0]), "tile", "doc_id"):
+        tiles[tile].append(doc_id)
+    met = {pair for ids in tiles.values() for pair in combinations(sorted(ids), 2)}
+    assert met >= {(stray, other) for stray in range(strays) for other in range(stray + 1, 2000)}
+    assert sum(map(len, tiles.values())) <= 2 * 2000 * (strays // 20 + 1)
+
+
 def test_the_union_sketch_passes_similar_sets_and_stops_others():
     base, method = prose(0, 2000), BottomK()
     texts = [base, edited(base, 40, 1), base[:1650], base[:300] + prose(1, 1700), prose(2, 2000)]
