@@ -97,11 +97,16 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame
     return docs.select("doc_id", "text").join(broadcast_if_few(*checkpoint_counted(known)), "doc_id").drop("doc_id")
 
 
-def fit_classifier(examples: DataFrame, grams: Grams, loss: Loss, cost: float, training: Training) -> Classifier:
-    """Learn from ``(text, label)``. Copies of a text count once. Without examples, every margin is 0."""
+def fit_classifier(
+    examples: DataFrame, grams: Grams, loss: Loss, cost: float, training: Training, one_sided: bool = False
+) -> Classifier:
+    """Learn from ``(text, label)``. Copies of a text count once. Without examples, every margin is 0.
+
+    A ``one_sided`` model keeps only the n-grams that are more common under label 1.
+    """
     distinct = examples.where("label IN (0, 1)").select(whole_text().alias("text"), "label").distinct()
     examples, _ = write_scratch(distinct)
-    features, ratios = _log_count_ratios(_count_texts(examples, grams), training)
+    features, ratios = _log_count_ratios(_count_texts(examples, grams), training, one_sided)
     columns = np.full(FEATURES, -1, np.min_scalar_type(-training.max_features))
     columns[features] = np.arange(len(features))
 
@@ -143,15 +148,17 @@ def _count_texts(examples: DataFrame, grams: Grams) -> np.ndarray:
     return np.bincount(cells["cell"].to_numpy(), cells["texts"].to_numpy(), 2 * FEATURES).reshape(2, FEATURES)
 
 
-def _log_count_ratios(counts: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(counts: np.ndarray, training: Training, one_sided: bool) -> tuple[np.ndarray, np.ndarray]:
     """The features that differ most clearly between the classes, and their smoothed log-count ratios."""
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     features = np.flatnonzero(counts.sum(axis=0) > 1)
     counts = counts[:, features]
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
+    negative, positive = counts / shares + training.smoothing
+    if one_sided:
+        evidence[positive <= negative] = 0
     best = np.argsort(-evidence, kind="stable")[: min(training.max_features, (evidence >= SIGNIFICANT).sum())]
-    negative, positive = counts[:, best] / shares + training.smoothing
-    return features[best], np.log(positive / negative)
+    return features[best], np.log(positive[best] / negative[best])
 
 
 def _sample(examples: DataFrame, grams: Grams, columns: np.ndarray, training: Training) -> tuple[pa.Table, np.ndarray]:

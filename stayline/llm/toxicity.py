@@ -1,6 +1,7 @@
 """Scoring toxicity by logistic regression over character n-grams that are scaled by their log-count ratios.
 
-Characters, unlike words, carry over to inflected, misspelt and run-together insults in any language.
+Characters, unlike words, carry over to inflected, misspelt and run-together insults in any language. Only
+n-grams that point to toxicity are kept, since ordinary prose around an insult does not make up for it.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ class CharacterGrams:
 
 def fit_toxicity(examples: DataFrame, cost: float = 30.0, training: Training = Training()) -> Classifier:
     """Learn from ``(text, label)``, where 1 is toxic. Other labels and null labels are ignored."""
-    return fit_classifier(examples, CharacterGrams(), logistic, cost, training)
+    return fit_classifier(examples, CharacterGrams(), logistic, cost, training, one_sided=True)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:

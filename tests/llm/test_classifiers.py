@@ -66,6 +66,16 @@ def test_a_small_sample_and_a_flood_of_copies_still_teach_an_insult_in_new_forms
     assert tuples_of(toxicity.drop_toxic(frame(spark, unseen), model), "doc_id") == [(2,), (3,), (4,)]
 
 
+def test_polite_words_do_not_excuse_an_insult(spark):
+    # The insult is made up for the test.
+    polite = "thank you kindly for your thoughtful question and best wishes from all of us".split()
+    texts = [prose(n, 40) + (["snargwump"] if n % 3 == 0 else polite * (n % 3 - 1)) for n in range(300)]
+    model = toxicity.fit_toxicity(frame(spark, texts).selectExpr("text", "int(doc_id % 3 = 0) AS label"))
+    unseen = [prose(900, 40) + ["snargwump"] + polite, prose(901, 40) + polite, prose(902, 40)]
+    assert model.ratios.min() > 0
+    assert tuples_of(toxicity.drop_toxic(frame(spark, unseen), model), "doc_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize(("label", "predicted"), [("NULL", 1), ("0", 0), ("1", 1)])
 def test_with_one_class_or_none_all_texts_score_alike(spark, label, predicted):
     docs = frame(spark, [prose(0, 20), prose(1, 20), None])
