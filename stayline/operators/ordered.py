@@ -79,16 +79,23 @@ class Ordering:
     """The rows of each key in ascending order of ``by``, nulls first; no keys means one global order.
 
     ``source`` is counted, unless ``rows`` is known, and sampled, so it should be cheap to read. ``by``
-    must tell a key's rows apart, because ties cannot be cut.
+    must tell a key's rows apart, because ties cannot be cut. ``limit`` replaces the session's group limit.
     """
 
-    def __init__(self, source: DataFrame, keys: Sequence[str], by: Sequence[str], rows: int | None = None):
+    def __init__(
+        self,
+        source: DataFrame,
+        keys: Sequence[str],
+        by: Sequence[str],
+        rows: int | None = None,
+        limit: int | None = None,
+    ):
         self.source, self.keys, self.by = source, list(keys), list(by)
         self._key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
         self._part = f"struct({', '.join([*keys, '_slice'])})"
         terms = ", ".join(f"{term} AS by{position}" for position, term in enumerate(by))
         self._place = f"struct({self._key_hash} AS key_hash, {terms})"
-        self._cuts = self._find_cuts(source.count() if rows is None else rows)
+        self._cuts = self._find_cuts(source.count() if rows is None else rows, limit)
 
     def scan(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to the source, or to rows derived from it."""
@@ -133,10 +140,10 @@ class Ordering:
         )
         return totals.select(*named(_part=self._part, _far=f"struct({', '.join(carried)})"))
 
-    def _find_cuts(self, rows: int) -> list[Row]:
+    def _find_cuts(self, rows: int, limit: int | None) -> list[Row]:
         """Evenly spaced places within the large keys, in order, each as ``key_hash`` and ``json``."""
         spark = self.source.sparkSession
-        limit = group_limit(spark)
+        limit = limit or group_limit(spark)
         if rows <= (limit if self.keys else MIN_SLICES):
             return []
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
