@@ -47,10 +47,10 @@ def per_text(
     return F.arrow_udf(over_texts, returns)(whole_text(column))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column."""
     for batch in batches:
-        for rows in portions(raw(batch["text"])[1], CHUNK_BYTES):
+        for rows in portions(raw(batch["text"])[1], chunk_bytes):
             yield batch[rows]
 
 

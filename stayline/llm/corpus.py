@@ -15,9 +15,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of it."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """A vocabulary file from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of it."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    return tokenizer_file(name, folder).read_text(encoding="utf-8")
 
 
 def spread(docs: DataFrame) -> DataFrame:
@@ -28,9 +32,9 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def is_held_out() -> Column:
-    """The fixed third of all documents from whose labels no model learns."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+def is_held_out(fold: int = 1, folds: int = 3) -> Column:
+    """A fixed share of all documents, by default a third, from whose labels a model must not learn."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def hashed_share(share: Column | float, *columns: Column | str) -> Column:

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import named
 from stayline.llm import (
+    alignment,
     bottom_k,
     byte_bpe,
     decontamination,
+    encoders,
+    languages,
     pii,
     quality,
     secret_scan,
@@ -21,12 +24,14 @@ from stayline.llm import (
     token_counts,
     toxicity,
 )
-from stayline.llm.corpus import is_held_out, read_documents, read_table, read_tokenizer
+from stayline.llm.corpus import is_held_out, read_documents, read_table, read_tokenizer, tokenizer_file
 from stayline.llm.naive_bayes import labelled_texts
 from stayline.llm.spans import Rule, with_spans
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
+BYTE_BPE_JSON_FILE = "byte_bpe_50k.json"
+PIECE_BPE_FILE = "piece_bpe_32k.model"
 
 
 def similar_pages(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
@@ -123,3 +128,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _score_report(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each text and its whole mixture, learnt from the languages of three documents in four."""
+    docs, held_out = read_documents(spark, folder), is_held_out(fold=2, folds=4)
+    identified = languages.identify_languages(docs, languages.fit_languages(docs.where(~held_out)))
+    mixture = "array_join(transform(languages, part -> part.lang || ':' || round(part.share, 3)), ',')"
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", *named(mixture=mixture))
+
+
+def byte_and_piece_aligner(tokenizer_folder: str | None = None) -> alignment.Aligner:
+    return alignment.Aligner(
+        encoders.byte_level_bpe(read_tokenizer(BYTE_BPE_JSON_FILE, tokenizer_folder)),
+        encoders.SentencePieces(tokenizer_file(PIECE_BPE_FILE, tokenizer_folder).read_bytes()),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each text line up, and how usual its links are."""
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    kept = ["doc_id", *sizes, *named(groups_sha256="IF(n_groups = 0, '', sha2(notation, 256))")]
+    aligner = byte_and_piece_aligner(tokenizer_folder)
+    supported = alignment.link_support(read_documents(spark, folder), aligner, [*sizes, "notation"], kept)
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
