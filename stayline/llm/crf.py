@@ -3,12 +3,13 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
-FEATURE_BITS = 18
+FEATURE_BITS = 20
 
 CHAIN_TOKENS = 24
-BATCH_CHAINS = 256
+BATCH_CHAINS = 64
 
 
 class ChainModel(NamedTuple):
@@ -49,7 +50,7 @@ def _best_path(steps: np.ndarray) -> np.ndarray:
     return np.column_stack([between, after]).ravel()[:tokens]
 
 
-def fit_chain(features: np.ndarray, tags: np.ndarray, epochs: int = 3, rate: float = 0.5) -> ChainModel:
+def fit_chain(features: np.ndarray, tags: np.ndarray, epochs: int = 4, rate: float = 0.5) -> ChainModel:
     """Maximise the conditional likelihood of a stream of tagged tokens by Adagrad, on short chains in batches."""
     model = ChainModel(np.zeros((1 << FEATURE_BITS, len(TAGS)), np.float32), np.zeros((len(TAGS),) * 2, np.float32))
     squares = ChainModel(*(np.ones_like(weights) for weights in model))
@@ -66,10 +67,11 @@ def fit_chain(features: np.ndarray, tags: np.ndarray, epochs: int = 3, rate: flo
             surplus[np.arange(tokens.size), previous[tokens.ravel()], tags[tokens.ravel()]] -= 1
 
             by_tag = np.tile(surplus.sum(axis=1).T, len(active))
-            by_feature = np.column_stack([np.bincount(active.ravel(), row, len(model.emissions)) for row in by_tag])
-            for weights, seen, gradient in zip(model, squares, (by_feature, surplus.sum(axis=0))):
-                seen += gradient**2
-                weights -= rate * gradient / np.sqrt(seen)
+            slots, touched = pd.factorize(active.ravel())
+            by_feature = np.column_stack([np.bincount(slots, row) for row in by_tag])
+            for weights, seen, at, gradient in zip(model, squares, (touched, ...), (by_feature, surplus.sum(axis=0))):
+                seen[at] += gradient**2
+                weights[at] -= rate * gradient / np.sqrt(seen[at])
     return model
 
 

@@ -1,11 +1,12 @@
 """Finding and dropping documents that quote a benchmark, even with changed case, punctuation or a few edits.
 
 The corpus is searched where it lies, without a shuffle. Null and empty texts match nothing, on either side.
-Repeated items count once, rows that repeat an id share their matches, and other columns play no part. An empty
-benchmark leaves every document clean.
+Equal items count as the one of lowest id, rows that repeat an id share their matches, and other columns play no
+part. An empty benchmark leaves every document clean.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,66 +14,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import columns, named
-from stayline.llm.batches import chunks, whole_text
+from stayline.llm.arrays import portions
+from stayline.llm.batches import chunks, raw, whole_text
+from stayline.llm.characters import Folding
+from stayline.llm.probes import distinct_probes
 from stayline.llm.qgram_search import ProbeIndex, Tolerance
 from stayline.operators.joins import broadcast_if_few, stack
-from stayline.operators.lineage import write_scratch
-
-# About so many characters of the benchmark are indexed at a time, which takes up to 120 MB in every task.
-SHARD_CHARS = 4_000_000
-MATCH = "doc_key BIGINT, item_id BIGINT, edits INT, start INT, end INT"
+from stayline.operators.lineage import checkpoint_measured, write_scratch
+
+# Probes hold up to twice the text of their items. Tasks get about so many bytes of them for one scan of the corpus.
+SCAN_BYTES = 256 << 20
+# They index so many at a time, which takes up to 120 MB, and search so many chunks of text with each index.
+SHARD_BYTES = 8_000_000
+CHUNKS_PER_INDEX = 128
+MATCH = "doc_key BIGINT, is_prompt BOOLEAN, item_id BIGINT, items BIGINT, edits INT, start INT, end INT"
 # A row without an id is told apart by its text.
 DOC_KEY = "coalesce(doc_id, xxhash64(text))"
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_chars: int = SHARD_CHARS
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
 ) -> tuple[DataFrame, int]:
-    """The best occurrence of each probe in each document, and their number.
+    """The best occurrence of each distinct probe of ``(item_id, text)`` in each document, and their number.
 
-    The size of ``(item_id, text)`` is measured first. A benchmark beyond ``shard_chars`` takes several passes.
+    The probes are measured first. The corpus is scanned once, and again only for every ``SCAN_BYTES`` of them.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    shards = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // shard_chars
+    probes, seen = checkpoint_measured(distinct_probes(benchmark, tolerance), size="sum(octet_length(probe))")
+    scans = 1 + (seen["size"] or 0) // SCAN_BYTES
     texts = docs.select(*named(doc_key=DOC_KEY), whole_text().alias("text"))
     passes = [
-        write_scratch(_search(texts, items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}"), tolerance))
-        for shard in range(shards)
+        write_scratch(_search(texts, probes.where(f"pmod(xxhash64(probe), {scans}) = {scan}"), tolerance, shard_bytes))
+        for scan in range(scans)
     ]
     return stack(found for found, _ in passes), sum(rows for _, rows in passes)
 
 
-def _search(texts: DataFrame, shard: DataFrame, tolerance: Tolerance) -> DataFrame:
-    item_ids, items = (column.combine_chunks() for column in shard.toArrow().columns)
-    index = ProbeIndex(items, tolerance)
+def _search(texts: DataFrame, probes: DataFrame, tolerance: Tolerance, shard_bytes: int) -> DataFrame:
+    fold, listed = Folding(), dict(zip(probes.columns, (column.combine_chunks() for column in probes.toArrow())))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            found = index.search(batch["text"])
-            keys = {"doc_key": batch["doc_key"].take(found.pop("row")), "item_id": item_ids.take(found.pop("item"))}
-            yield pa.record_batch(keys | {name: values.astype(np.int32) for name, values in found.items()})
+        shards = list(portions(raw(listed["probe"])[1], shard_bytes))
+        for block in batched(chunks(batches), CHUNKS_PER_INDEX) if len(shards) != 1 else [chunks(batches)]:
+            for shard in shards:
+                index = ProbeIndex(listed["probe"][shard], tolerance, fold)
+                for batch in block:
+                    found = index.search(batch["text"])
+                    keys, matched = {"doc_key": batch["doc_key"].take(found.pop("row"))}, found.pop("probe")
+                    keys |= {name: listed[name][shard].take(matched) for name in ("is_prompt", "item_id", "items")}
+                    yield pa.record_batch(keys | {name: values.astype(np.int32) for name, values in found.items()})
 
     return texts.mapInArrow(search, MATCH)
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_chars: int = SHARD_CHARS
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """For each row, ``doc_id``, ``contaminated`` and ``matches``.
+    """For each row, ``doc_id``, ``contaminated``, its ``matches`` and, apart from those, the matches of ``prompts``.
 
-    A match names an item, the code points from its first to its last probe found, and the fewest edits of a probe.
+    A match names an item, the code points from its first to its last probe found, the fewest edits of a probe, and
+    the fewest ``items`` that share one. A prompt alone does not contaminate.
     """
-    found, _ = benchmark_matches(docs, benchmark, tolerance, shard_chars)
-    by_item = found.groupBy("doc_key", "item_id").agg(*named(start="min(start)", end="max(end)", edits="min(edits)"))
-    listed = named(matches="sort_array(collect_list(struct(item_id, start, end, edits)))")
-    by_document = by_item.groupBy("doc_key").agg(*listed)
-    joined = docs.select("doc_id", *named(doc_key=DOC_KEY)).join(by_document, "doc_key", "left")
-    verdict = columns(contaminated="matches IS NOT NULL", matches="coalesce(matches, array())")
-    return joined.withColumns(verdict).select("doc_id", *verdict)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    found, _ = benchmark_matches(docs, benchmark, tolerance, shard_bytes)
+    extent = named(start="min(start)", end="max(end)", edits="min(edits)", items="min(items)")
+    by_item = found.groupBy("doc_key", "is_prompt", "item_id").agg(*extent)
+    listed = "sort_array(collect_list(struct(item_id, start, end, edits, items)) FILTER (WHERE {}))"
+    lists = named(matches=listed.format("NOT is_prompt"), prompts=listed.format("is_prompt"))
+    return (
+        docs.select("doc_id", *named(doc_key=DOC_KEY))
+        .join(by_item.groupBy("doc_key").agg(*lists), "doc_key", "left")
+        .withColumns(columns(matches="coalesce(matches, array())", prompts="coalesce(prompts, array())"))
+        .select("doc_id", *named(contaminated="size(matches) > 0"), "matches", "prompts")
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), prompts_too: bool = False
+) -> DataFrame:
     """The rows without a match, with all their columns."""
     found, rows = benchmark_matches(docs, benchmark, tolerance)
-    keys = broadcast_if_few(found.select("doc_key").distinct(), rows)
+    keys = broadcast_if_few(found.where(~found.is_prompt | F.lit(prompts_too)).select("doc_key").distinct(), rows)
     return docs.join(keys, F.expr(DOC_KEY) == keys["doc_key"], "anti")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from stayline.llm.arrays import changes, hash_characters, offsets_of, owners, portions, ranges
+from stayline.llm.arrays import changes, hash_characters, offsets_of, portions, ranges
 from stayline.llm.batches import code_points
 from stayline.llm.characters import Folding
 
@@ -26,14 +26,17 @@ class Tolerance:
 
     An item is cut into equal probes of ``probe_chars`` characters or more, and further probes straddle the cuts.
     A probe occurs if at most ``edit_rate`` edits per character turn it into a stretch of the text. So an item
-    that occurs whole within that rate is always found, and so is a long excerpt. Items of fewer than
-    ``shortest_item`` characters are too common to be evidence of anything.
+    that occurs whole within that rate is always found, and so is a long excerpt. Every item with a letter or a
+    number is searched for, unless ``shortest_item`` is raised to leave out those too common to be evidence.
+
+    Text that ``prompt_items`` different items or more have in common is a prompt, and is reported apart.
     """
 
     edit_rate: float = 0.1
     probe_chars: int = 64
-    shortest_item: int = 24
+    shortest_item: int = 1
     q: int = 8
+    prompt_items: int = 25
 
 
 class GramTable:
@@ -59,17 +62,12 @@ class GramTable:
 
 
 class ProbeIndex:
-    """The probes of some benchmark items."""
-
-    def __init__(self, items: pa.Array, tolerance: Tolerance):
-        self.fold = Folding()
-        self.codes, offsets, _ = self.fold(*code_points(items))
-        sizes = np.diff(offsets) - (np.append(0, self.codes)[offsets[1:]] == ord(" "))
-        parts = np.maximum(sizes // tolerance.probe_chars, 1)
-        probes = np.where(sizes >= max(tolerance.shortest_item, 1), 2 * parts - 1, 0)
-        self.items, halves = owners(offsets_of(probes)), ranges(0, probes)
-        start, end = (half * sizes[self.items] // (2 * parts[self.items]) for half in (halves, halves + 2))
-        self.starts, self.lengths = offsets[self.items] + start, end - start
+    """Some probes, which are folded texts and not empty."""
+
+    def __init__(self, probes: pa.Array, tolerance: Tolerance, fold: Folding | None = None):
+        self.fold = fold or Folding()
+        self.codes, offsets = code_points(probes)
+        self.starts, self.lengths = offsets[:-1], np.diff(offsets)
         self.budgets = (self.lengths * tolerance.edit_rate + 1e-9).astype(np.int64)
         self.reach = int((self.lengths + self.budgets).max(initial=0))
 
@@ -83,7 +81,7 @@ class ProbeIndex:
         return GramTable(q, hash_characters(self.codes, q)[ranges(self.starts[probes], counts)], entries)
 
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The best occurrence of each probe in each text: ``row``, ``item``, ``edits``, and code points from and to."""
+        """The best occurrence of each probe in each text: ``row``, ``probe``, ``edits``, code points from and to."""
         original, origins = code_points(texts)
         codes, offsets, sources = self.fold(original, origins)
         probes, rows, diagonals = self._bands(codes, offsets)
@@ -95,7 +93,7 @@ class ProbeIndex:
         found = found[:, np.lexsort(found[::-1])]
         rows, probes, edits, starts, ends = found[:, changes(*found[:2])]
         starts, ends = sources[starts] - origins[rows], sources[ends - 1] + 1 - origins[rows]
-        return {"row": rows, "item": self.items[probes], "edits": edits, "start": starts, "end": ends}
+        return {"row": rows, "probe": probes, "edits": edits, "start": starts, "end": ends}
 
     def _bands(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probe, text and first diagonal of each band that meets the bound. A band begins at every hit."""

@@ -46,8 +46,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Assigned passwords, access keys and hexadecimal strings, and all spans with those that the tagger adds."""
-    docs = read_documents(spark, folder)
-    return _span_report(with_spans(docs, secret_scan.bootstrap_secret_scanner(docs)), secret_scan.RULES)
+    scanned = with_spans(read_documents(spark, folder), secret_scan.bootstrap_secret_scanner())
+    return _span_report(scanned, secret_scan.RULES)
 
 
 def _span_report(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -102,10 +102,11 @@ def near_duplicates(spark: SparkSession, folder: str, threshold: float = 0.85) -
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document quotes the benchmark, and its matches as item_id:start:end:edits."""
+    """Whether each document quotes the benchmark, its matches as item_id:start:end:edits, and if it has a prompt."""
     found = decontamination.contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     listed = "array_join(transform(matches, m -> concat_ws(':', m.item_id, m.start, m.end, m.edits)), ',')"
-    return found.select("doc_id", "contaminated", *named(n_items="BIGINT(size(matches))", matches=listed))
+    summary = named(n_items="BIGINT(size(matches))", matches=listed, has_prompt="size(prompts) > 0")
+    return found.select("doc_id", "contaminated", *summary)
 
 
 def training_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:

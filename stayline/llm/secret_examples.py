@@ -32,7 +32,17 @@ CHOICES = {
         "xoxb-<digits 12>-<digits 12>-<alnum 24>",
         "eyJ<url64 20-34>.eyJ<url64 30-70>.<url64 43>",
     ],
-    "random": ["<alnum 20-48>", "<base64 24-64>", "<base64 22-42>==", "<url64 24-44>", "<hex 32-64>", "<HEX 32-64>"],
+    "random": [
+        "<alnum 18-28>",
+        "<alnum 20-64>",
+        "<lower 20-48>",
+        "<upper 20-40>",
+        "<base64 24-64>",
+        "<base64 22-42>==",
+        "<url64 24-44>",
+        "<hex 32-64>",
+        "<HEX 32-64>",
+    ],
     "value": ["<branded>", "<random>", "<random>", "<alnum 8-20>", "<lower 10-32>", "<upper 12-32>"],
     "key": """password passwd pwd passphrase secret client_secret SECRET_KEY token auth_token TOKEN api_key apiKey
         API_KEY access_key private_key credential DB_PASSWORD""".split(),
@@ -55,6 +65,7 @@ CHOICES = {
         "<upper 2-3>-<digits 3-6>",
     ],
     "prose": ["<letters 1-6>", "<letters 4-18>", "<letters 1-9>.", "<capitals 1-9>,", "<capitals 1><letters 1-9>"],
+    "name": ["<letters 2-9>", "<letters 2-6>_<letters 2-8>", "<capitals 1>-<capitals 1><letters 2-7>-<Word>"],
     "is": [" = ", "=", ": ", " := ", " => "],
     "line": [
         '<key><is>"«<value>»"',
@@ -68,6 +79,9 @@ CHOICES = {
         "«<branded>»",
         '<word>("«<branded>»")',
         "«<random>»",
+        "<name> «<random>»",
+        "<name><is>«<random>»",
+        "<name><is><harmless>",
         "<harmless>",
         "<harmless> <word> <harmless>",
         '<word><is>"<harmless>"',
@@ -93,7 +107,7 @@ def _drawn(template: str, random: Random) -> str:
 
 
 def planted_examples(
-    backgrounds: Iterable[str], bare_files: int = 600, seed: int = 0
+    backgrounds: Iterable[str], bare_files: int = 2000, seed: int = 0
 ) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     """Texts with the places of their secrets: given and random prose with lines strewn in, and files of lines alone."""
     random = Random(seed)

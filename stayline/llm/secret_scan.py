@@ -8,13 +8,10 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stayline.llm.arrays import GOLDEN, Runs, changes, hash_slices, mix, offsets_of, owners, sums
-from stayline.llm.batches import raw, whole_text
+from stayline.llm.arrays import GOLDEN, Runs, changes, hash_slices, offsets_of, owners, sums
+from stayline.llm.batches import built_once, raw
 from stayline.llm.characters import by_byte, character_offsets
-from stayline.llm.corpus import hashed_share
 from stayline.llm.crf import BEGIN, FEATURE_BITS, INSIDE, OUTSIDE, ChainModel, fit_chain
 from stayline.llm.secret_examples import planted_examples
 from stayline.llm.spans import Rule, Span, beyond, match_rules
@@ -26,6 +23,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{16}", "[0-9a-f]{16,}"),
 )
 TAGGED = "tagged"
+TEMPLATE_BITS = FEATURE_BITS - 4
 
 BLANK, WORD, JOINER, SIGN = range(4)
 LOWER, UPPER, DIGIT, NOT_HEX, NOT_ASCII = 1, 2, 4, 8, 16
@@ -90,9 +88,10 @@ def _features(data: np.ndarray, offsets: np.ndarray, tokens: Runs) -> np.ndarray
         *(words[spaced + distance] for distance in (-2, -1, 1)),
         *(shapes[spaced + distance] for distance in (-2, 2)),
     ]
+    # Each template hashes into a range of its own, so that no rare word can take on the weight of a telling shape.
     features = np.empty((len(templates), len(text)), np.int32)
-    for row, (values, salt) in enumerate(zip(templates, mix(np.arange(1, len(templates) + 1, dtype=np.uint64)))):
-        features[row] = (values.view(np.uint64) ^ salt) * GOLDEN >> 64 - FEATURE_BITS
+    for row, values in enumerate(templates):
+        features[row] = values.view(np.uint64) * GOLDEN >> 64 - TEMPLATE_BITS | row << TEMPLATE_BITS
     return features
 
 
@@ -141,16 +140,10 @@ def fit_secret_scanner(examples: Iterable[tuple[str, list[tuple[int, int]]]]) ->
     return SecretScanner(fit_chain(_features(data, offsets, tokens), tags))
 
 
-def bootstrap_secret_scanner(docs: DataFrame, sample_texts: int = 400, sample_text_chars: int = 4000) -> SecretScanner:
-    """Learn without labels, from drawn secrets and harmless look-alikes strewn into a sample of the corpus.
+@built_once
+def bootstrap_secret_scanner() -> SecretScanner:
+    """Learn without labels, from drawn secrets and harmless look-alikes strewn into drawn prose.
 
-    The sample is at most ``sample_texts`` documents of at most ``sample_text_chars`` each, and shows the tagger
-    what ordinary text is like here. Documents in which the rules find a secret are no such example and are left
-    out. With an empty table it learns from the drawn lines alone.
+    No text of the corpus is used. Its secrets are unknown, so the more one had leaked, the more harmless it would seem.
     """
-    share = 4 * sample_texts / max(docs.count(), 1)
-    texts = docs.select(whole_text().alias("text"))
-    chosen = texts.where(hashed_share(share, "text") & (F.length("text") <= sample_text_chars)).distinct()
-    sample = chosen.orderBy(F.md5("text")).limit(sample_texts).toArrow()["text"].combine_chunks()
-    clean = [text for text, spans in zip(sample.to_pylist(), match_rules(RULES, sample)) if not spans]
-    return fit_secret_scanner(planted_examples(clean))
+    return fit_secret_scanner(planted_examples(()))

@@ -5,8 +5,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from stayline.llm import qgram_search, queries
-from stayline.llm.decontamination import contamination, drop_contaminated
+from stayline.llm import decontamination, qgram_search, queries
+from stayline.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from stayline.llm.qgram_search import ProbeIndex, Tolerance
 from tests.llm.support import ODD_TEXTS, frame, prose
 from tests.support import read_rows, rows_of, tuples_of
@@ -42,7 +42,7 @@ def test_search_equals_aligning_everything(monkeypatch, rate, q, hits_at_once):
     texts = [noise(n % 3 * 9) + corrupted(items[n % 6], n % 7, rng) + noise(n % 4 * 5) for n in range(130)] + [""]
     found = ProbeIndex(pa.array(items), Tolerance(rate, 20, 10, q)).search(pa.array(texts))
     best = {(r, i): distance(item, text, True) for r, text in enumerate(texts) for i, item in enumerate(items)}
-    assert dict(zip(zip(found["row"], found["item"]), found["edits"])) == {
+    assert dict(zip(zip(found["row"], found["probe"]), found["edits"])) == {
         (row, item): edits for (row, item), edits in best.items() if edits <= rate * len(items[item]) + 1e-9
     }
     for row, item, edits, start, end in zip(*found.values()):
@@ -54,8 +54,8 @@ def test_no_match_runs_from_one_text_into_the_next():
     assert not len(ProbeIndex(pa.array([item]), Tolerance()).search(pa.array([item[:20], item[20:]]))["row"])
 
 
-@pytest.mark.parametrize("shard_chars", [10**6, 300])
-def test_quotations_are_found_through_their_disguises(spark, shard_chars):
+@pytest.mark.parametrize("shard_bytes", [10**6, 300])
+def test_quotations_are_found_through_their_disguises(spark, shard_bytes):
     item, other, filler = (" ".join(prose(seed, 40)) for seed in range(3))
     quoting = [
         f"😀 {filler} {item} {filler}",
@@ -67,12 +67,49 @@ def test_quotations_are_found_through_their_disguises(spark, shard_chars):
     clean = [filler, " ".join(sorted(item.split())), f"{filler} {item[:40]}", "yes", *ODD_TEXTS]
     benchmark = frame(spark, [item, item, other, None, "", "yes"], ids=[1, 1, None, 3, 4, 5]).toDF("item_id", "text")
     docs = frame(spark, quoting + clean)
-    rows = sorted(rows_of(contamination(docs, benchmark, shard_chars=shard_chars)), key=lambda row: row["doc_id"])
+    rows = rows_of(contamination(docs, benchmark, Tolerance(shortest_item=24), shard_bytes).orderBy("doc_id"))
     assert [row["contaminated"] for row in rows] == [True] * len(quoting) + [False] * len(clean)
-    assert rows[0]["matches"] == [{"item_id": 1, "start": len(filler) + 3, "end": len(filler + item) + 3, "edits": 0}]
+    place = {"start": len(filler) + 3, "end": len(filler + item) + 3}
+    assert rows[0]["matches"] == [{"item_id": 1, **place, "edits": 0, "items": 1}]
     assert [match["item_id"] for match in rows[4]["matches"]] == [None, 1]
 
 
+def test_short_items_are_searched_for_too(spark):
+    items = ["Who wrote Hamlet?", "中国的首都是哪一座城市？", "7", "?!"]
+    docs = frame(spark, ["So, who wrote Hamlet, then?", "请问中国的首都是哪一座城市呢", "7 seas", "Who wrote it?!"])
+    found = contamination(docs, frame(spark, items).toDF("item_id", "text"))
+    assert tuples_of(found, "doc_id", "matches.item_id") == [(0, [0]), (1, [1]), (2, [2]), (3, [])]
+
+
+def test_a_shared_prompt_is_reported_apart_and_not_once_per_item(spark):
+    prompt = "Read the following question with care, think step by step, and then answer with a single letter only."
+    items = [f"{prompt} {' '.join(prose(seed, 6 + seed % 20))}" for seed in range(2000)]
+    docs = frame(spark, [f"{prompt} {' '.join(prose(5000 + n, 30))}" for n in range(20)] + [items[77]])
+    benchmark = frame(spark, items).toDF("item_id", "text")
+    few, many = (benchmark_matches(docs, benchmark.where(f"item_id < {size}"))[1] for size in (200, 2000))
+    assert many < 2 * few and many < 10 * docs.count()
+
+    found = contamination(docs, benchmark).selectExpr("doc_id", "matches.item_id", "size(prompts) > 0")
+    assert tuples_of(found) == [(n, [], True) for n in range(20)] + [(20, [77], True)]
+    assert [drop_contaminated(docs, benchmark, prompts_too=too).count() for too in (False, True)] == [20, 0]
+
+
+@pytest.mark.parametrize(("scan_bytes", "scans"), [(10**6, 1), (6000, 2)])
+def test_many_shards_take_one_scan_of_the_corpus(spark, monkeypatch, scan_bytes, scans):
+    monkeypatch.setattr(decontamination, "SCAN_BYTES", scan_bytes)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, [prose(seed, 30) for seed in range(40)])
+    benchmark = docs.where("doc_id >= 10").toDF("item_id", "text")
+    found, _ = benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark, shard_bytes=500)
+    assert set(tuples_of(found, "doc_key", "item_id")) == {(n, n) for n in range(10, 40)} and read.value == 40 * scans
+
+
 def test_dropping_with_null_ids_and_with_an_empty_benchmark(spark):
     item = " ".join(prose(0, 30))
     docs = frame(spark, [item, "clean", item, item, None], ids=[None, None, 1, 1, 2])

@@ -3,8 +3,10 @@
 All passwords, keys and tokens are made up for the tests.
 """
 
+import random
 import re
 from itertools import product
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,8 @@ from hypothesis import strategies as st
 
 from stayline.llm import crf, queries, secret_scan
 from stayline.llm.secret_examples import planted_examples
-from tests.llm.support import listed, prose, sha256
-from tests.support import assert_rows, read_rows
+from tests.llm.support import frame, listed, prose, sha256
+from tests.support import assert_rows, read_rows, tuples_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [*" \"':=_ég", "token", "API_KEY", "ſecret", "AKIA", "AAAA000", "0000aaaa", "x/y.z"]
@@ -30,7 +32,7 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def scanner():
-    return secret_scan.fit_secret_scanner(planted_examples(" ".join(prose(seed, 250)) for seed in range(300)))
+    return secret_scan.bootstrap_secret_scanner()
 
 
 def path_scores(scores, transitions):
@@ -86,6 +88,20 @@ def test_the_tagger_adds_what_no_rule_names(scanner, lead, secret):
     assert scanner(pa.array([f"{lead}{secret} and so on"])) == [[("tagged", len(lead), len(lead + secret), False)]]
 
 
+@pytest.mark.parametrize("every", [200, 10, 2])
+def test_an_unknown_format_is_found_however_often_it_has_leaked(spark, tmp_path, every):
+    rng, texts, leaks = random.Random(every), [], {}
+    for n in range(2000):
+        text = " ".join(prose(n, 900 if n % 7 == 0 else 30))
+        if n % every == 0:
+            text += "\nX-Auth-Key: " + "".join(rng.choices(ascii_letters + digits, k=32))
+            leaks[n] = f"tagged:{len(text) - 32}:{len(text)}"
+        texts.append(f"{text}\nthe end")
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = dict(tuples_of(queries.secrets(spark, str(tmp_path)).where("spans <> ''"), "doc_id", "spans"))
+    assert set(found) <= set(leaks) and len(found.items() & leaks.items()) >= 0.9 * len(leaks)
+
+
 def test_report(spark, sample_folder):
     expected = []
     for row in read_rows(sample_folder, "documents"):
