@@ -120,7 +120,10 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def hash_characters(codes: np.ndarray, width: int) -> np.ndarray:
-    """A cheaper, 32-bit hash of every ``width`` consecutive code points. Its high bits are the good ones."""
+    """A cheaper, 32-bit hash of every ``width`` consecutive code points. Its high bits are the good ones.
+
+    Short n-grams over a small alphabet collide far more often than by chance, so it suits only features and filters.
+    """
     odd = np.uint32(GOLDEN >> 32)
     return sliding(codes, width, lambda left, right: (left ^ left >> 15) * odd + right) * odd
 

@@ -37,12 +37,11 @@ LENGTH_FLOOR = 3.0
 class Training:
     """The sample for the linear model has at most ``sample_rows`` texts, of about ``sample_chars`` in all.
 
-    Each class gets half of that room. ``max_features`` bounds the model, and with it each example.
+    Each class gets half of that room.
     """
 
     sample_rows: int = 20_000
     sample_chars: int = 40_000_000
-    max_features: int = 10_000
     smoothing: float = 5.0
 
 
@@ -102,12 +101,13 @@ def fit_classifier(
 ) -> Classifier:
     """Learn from ``(text, label)``. Copies of a text count once. Without examples, every margin is 0.
 
+    A text that has both labels counts once under each, however many copies have which, and so speaks for neither.
     A ``one_sided`` model keeps only the n-grams that are more common under label 1.
     """
     distinct = examples.where("label IN (0, 1)").select(whole_text().alias("text"), "label").distinct()
     examples, _ = write_scratch(distinct)
     features, ratios = _log_count_ratios(_count_texts(examples, grams), training, one_sided)
-    columns = np.full(FEATURES, -1, np.min_scalar_type(-training.max_features))
+    columns = np.full(FEATURES, -1, np.min_scalar_type(-1 - len(features)))
     columns[features] = np.arange(len(features))
 
     sample, shares = _sample(examples, grams, columns, training)
@@ -149,7 +149,7 @@ def _count_texts(examples: DataFrame, grams: Grams) -> np.ndarray:
 
 
 def _log_count_ratios(counts: np.ndarray, training: Training, one_sided: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The features that differ most clearly between the classes, and their smoothed log-count ratios."""
+    """All features that differ significantly between the classes, and their smoothed log-count ratios."""
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     features = np.flatnonzero(counts.sum(axis=0) > 1)
     counts = counts[:, features]
@@ -157,8 +157,8 @@ def _log_count_ratios(counts: np.ndarray, training: Training, one_sided: bool) -
     negative, positive = counts / shares + training.smoothing
     if one_sided:
         evidence[positive <= negative] = 0
-    best = np.argsort(-evidence, kind="stable")[: min(training.max_features, (evidence >= SIGNIFICANT).sum())]
-    return features[best], np.log(positive[best] / negative[best])
+    kept = evidence >= SIGNIFICANT
+    return features[kept], np.log(positive[kept] / negative[kept])
 
 
 def _sample(examples: DataFrame, grams: Grams, columns: np.ndarray, training: Training) -> tuple[pa.Table, np.ndarray]:

@@ -1,15 +1,18 @@
 """Both classifiers reach the optimum of their loss, generalise, and learn nothing from held-out labels."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stayline.llm import dual_descent, quality, queries, toxicity
+from stayline.llm import dual_descent, naive_bayes, quality, queries, toxicity
 from stayline.llm.naive_bayes import Training
-from tests.llm.support import frame, prose
+from tests.llm.support import frame, prose, words_of
 from tests.support import read_rows, rows_of, tuples_of
 
 
@@ -81,3 +84,64 @@ def test_with_one_class_or_none_all_texts_score_alike(spark, label, predicted):
     docs = frame(spark, [prose(0, 20), prose(1, 20), None])
     model = quality.fit_quality(docs.selectExpr("text", f"int({label}) AS label"))
     assert [row[1] for row in set(tuples_of(quality.score_quality(docs, model), "score", "predicted"))] == [predicted]
+
+
+def windows(units, widths) -> set:
+    return {(width, tuple(units[at : at + width])) for width in widths for at in range(len(units) - width + 1)}
+
+
+def plain_character_grams(text: str) -> set:
+    return windows(" " + re.sub(r"[\W_]+", " ", text.lower() + " ").lstrip(), toxicity.WIDTHS)
+
+
+def plain_word_grams(text: str) -> set:
+    words, kinds = words_of(text), [r"[a-z]|[^\0-\x7f]", "[A-Z]", "[0-9]", "[.,]", r"[!-+\-/:-@\[-`{-~]"]
+    shapes = [w == before or tuple(bool(re.search(k, w)) for k in kinds) for w, before in zip(words, [None, *words])]
+    return windows(words, quality.WORD_WIDTHS) | windows(shapes, quality.SHAPE_WIDTHS)
+
+
+def plain_ratios(examples: set, grams, one_sided: bool) -> dict:
+    counts = [Counter(gram for text, own in examples if own == label for gram in grams(text)) for label in (0, 1)]
+    shares, ratios = [(each.total() + 1) / (counts[0].total() + counts[1].total() + 2) for each in counts], {}
+    for gram, texts in (counts[0] + counts[1]).items():
+        seen = [(each[gram], share) for each, share in zip(counts, shares)]
+        evidence = 2 * sum(count * math.log(count / (share * texts)) for count, share in seen if count)
+        negative, positive = (count / share + Training().smoothing for count, share in seen)
+        if evidence >= naive_bayes.SIGNIFICANT and (positive > negative or not one_sided):
+            ratios[gram] = math.log(positive / negative)
+    return ratios
+
+
+@pytest.mark.parametrize("name", ["quality", "toxicity"])
+def test_ratios_and_scores_equal_a_model_of_dictionaries(spark, name):
+    fit, score, grams, loss, slope = {
+        "quality": (quality.fit_quality, quality.score_quality, plain_word_grams, dual_descent.hinge, quality.SLOPE),
+        "toxicity": (toxicity.fit_toxicity, toxicity.score_toxicity, plain_character_grams, dual_descent.logistic, 1),
+    }[name]
+    # So few words that no two of their n-grams share a hash. The insult is made up for the test.
+    rng, vocabulary = np.random.default_rng(0), [["Tea,", "café", "ok", "ok", "365"], ["SNARG!", "ok", "365", "café"]]
+    examples = [(" ".join(rng.choice(vocabulary[n % 2], 1 + n % 5)), int(n % 2 != (n % 17 == 0))) for n in range(400)]
+    distinct = sorted(set(examples))
+    ratios = plain_ratios(distinct, grams, one_sided=name == "toxicity")
+
+    def vector(text):
+        scaled = np.array([ratio * (gram in grams(text)) for gram, ratio in ratios.items()])
+        return scaled / math.sqrt(scaled @ scaled + naive_bayes.LENGTH_FLOOR**2)
+
+    frame_of_examples = spark.createDataFrame(examples, "text STRING, label INT")
+    model = fit(frame_of_examples, cost=1.0)
+    assert len(ratios) > 5 and sorted(model.ratios) == pytest.approx(sorted(ratios.values()))
+    vectors, signs = zip(*(((np.arange(len(ratios)), vector(text)), 2 * label - 1) for text, label in distinct))
+    weights, bias = dual_descent.fit_linear(vectors, signs, [1.0] * len(signs), len(ratios), loss, 500, 1e-6)
+    for row in rows_of(score(frame_of_examples, model)):
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-slope * (vector(row["text"]) @ weights + bias))), abs=0.03)
+
+
+def test_every_significant_gram_is_kept_and_a_text_with_both_labels_speaks_for_neither(spark):
+    good, bad = (" ".join(f"{kind}{n}" for n in range(6000)) for kind in ("good", "bad"))
+    examples = [(f"{text} {n}", label) for text, label in ((good, 1), (bad, 0)) for n in range(12)]
+    examples += [("disputed", 1)] * 50 + [("disputed", 0)]
+    model = quality.fit_quality(spark.createDataFrame(examples, "text STRING, label INT"))
+    assert len(model.ratios) > 23_500
+    scores = quality.score_quality(frame(spark, [good, bad, "disputed"]), model)
+    assert [score for _, score in tuples_of(scores, "doc_id", "score")] == pytest.approx([0.95, 0.05, 0.5], abs=0.05)
