@@ -1,7 +1,8 @@
 """SpotSigs fingerprints: the chains of content words that follow common words.
 
 Common words are frequent in running prose and rare in menus, banners and lists, so these signatures describe
-what a page says and largely ignore its frame. A fingerprint is the sorted set of their 64-bit hashes.
+what a page says and largely ignore a small frame. Where common words fail for long, as in a list or in another
+language, the content words stand in for them. A fingerprint is the sorted set of the signatures' 64-bit hashes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,33 +28,40 @@ COMMON_WORDS = """
     el los las una es son ha fue y del en por con para se
 """.split()
 TEXT_START = np.uint64(1)
+# Prose in one of those languages hardly ever has more bytes of content words in a row.
+LONGEST_STRETCH = 80
 
 
 class SpotSigs:
     """A signature is an anchor and the next ``chain_length`` content words, taking every ``spot_distance``-th.
 
-    Case and punctuation do not count. The start of a text is an anchor too, and a chain ends early at the end of
-    the text. A text of common words only has its word sequence as its one signature; one without words has none.
+    Case and punctuation do not count. The start of a text is an anchor too. So is every word of a long stretch
+    without one, or of a whole text without one. A chain ends early at the end of the text. A text of common words
+    only has its word sequence as its one signature; one without words has none.
     """
 
     def __init__(self, anchors: Sequence[str] = COMMON_WORDS, chain_length: int = 2, spot_distance: int = 1):
         self.fold, self.chain_length, self.spot_distance = Folding(), chain_length, spot_distance
         self.anchors = np.unique(np.append(self._words(pa.array(anchors, pa.string()))[0], TEXT_START))
 
-    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         folded, offsets, _ = self.fold(*code_points(texts))
         data = np.frombuffer(str(folded, "utf-32-le").encode(), np.uint8)
         words = runs(data != ord(" "), character_offsets(data)[offsets])
-        return hash_slices(data, words.starts, words.ends), words.offsets
+        return hash_slices(data, words.starts, words.ends), words.offsets, words.ends - words.starts
 
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = self._words(texts)
-        opened = np.insert(words, offsets[:-1], TEXT_START)
-        is_anchor = self.anchors.take(np.searchsorted(self.anchors, opened), mode="clip") == opened
-        spots, content = np.flatnonzero(is_anchor), np.append(opened[~is_anchor], np.uint64(0))
-        spot_offsets = np.searchsorted(spots, offsets + np.arange(len(offsets)))
-        content_offsets = offsets + np.arange(len(offsets)) - spot_offsets
-        following, end = spots - np.arange(len(spots)), content_offsets[1:][owners(spot_offsets)]
+        words, offsets, widths = self._words(texts)
+        opened, bounds = np.insert(words, offsets[:-1], TEXT_START), offsets + np.arange(len(offsets))
+        is_content = self.anchors.take(np.searchsorted(self.anchors, opened), mode="clip") != opened
+        content, passed = np.append(opened[is_content], np.uint64(0)), offsets_of(is_content)
+
+        stretch = np.arange(len(opened)) - passed[1:]
+        stands_in = np.bincount(stretch, np.insert(widths, offsets[:-1], 0) * is_content) > LONGEST_STRETCH
+        stands_in[stretch[bounds[:-1]]] |= stretch[bounds[:-1]] == stretch[bounds[1:] - 1]
+        spots = np.flatnonzero(~is_content | stands_in[stretch])
+        spot_offsets, content_offsets = np.searchsorted(spots, bounds), passed[bounds]
+        following, end = passed[spots + 1], content_offsets[1:][owners(spot_offsets)]
 
         signatures = opened[spots]
         for link in range(1, self.chain_length + 1):
@@ -68,7 +76,10 @@ class SpotSigs:
 
 
 def fingerprint(text: Column | str = "text", method: SpotSigs | None = None) -> Column:
-    """The signatures of a text as bytes, eight each. Equal texts have equal fingerprints; null gives an empty one."""
+    """The signatures of a text as bytes, eight each. Equal texts have equal fingerprints; null gives an empty one.
+
+    Like ``comparison``, this is a plain column. It reads no other column, and an empty table stays empty.
+    """
     method = method or SpotSigs()
     return per_text(lambda texts: binaries(*method.signatures(texts)), "BINARY", text)
 

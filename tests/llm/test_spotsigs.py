@@ -1,5 +1,6 @@
 """Fingerprints are the chains after common words, and compare as those sets do."""
 
+import random
 import re
 
 import pyarrow as pa
@@ -15,12 +16,15 @@ from tests.support import read_rows, rows_of, tuples_of
 def chains(text, length=2, distance=1):
     words, found = re.findall(r"[^\W_]+", (text or "").lower()), set()
     content = [word for word in words if word not in spotsigs.COMMON_WORDS]
-    passed = 0
-    for word in [None, *words]:
-        if word is not None and word not in spotsigs.COMMON_WORDS:
-            passed += 1
-        elif passed < len(content):
-            found.add((word, *content[passed + distance - 1 : passed + length * distance : distance]))
+    stretches, passed = [[None]], 0
+    for word in words:
+        stretches.append([word]) if word in spotsigs.COMMON_WORDS else stretches[-1].append(word)
+    for anchor, *stretch in stretches:
+        stands_in = len(stretches) == 1 or len("".join(stretch).encode()) > spotsigs.LONGEST_STRETCH
+        for at, word in enumerate([anchor, *stretch * stands_in], passed):
+            if at < len(content):
+                found.add((word, *content[at + distance - 1 : at + length * distance : distance]))
+        passed += len(stretch)
     return found or ({" ".join(words)} if words else set())
 
 
@@ -28,7 +32,8 @@ def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 1.0
 
 
-TEXT = st.lists(st.sampled_from([*spotsigs.COMMON_WORDS[::4], *["cat", "Été", "7", "dog,", "!!"] * 4]), max_size=15)
+CONTENT = ["cat", "Été", "7", "dog,", "!!", "ж" * 20]
+TEXT = st.lists(st.sampled_from([*spotsigs.COMMON_WORDS[::4], *CONTENT * 4]), max_size=15)
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -51,6 +56,24 @@ def test_a_page_frame_without_prose_hardly_matters(spark):
     assert [row["pruned"] for row in results] == [pytest.approx(0.95, abs=0.05), 0, 0, 1, 0, 0]
 
 
+def test_likenesses_of_the_sample_documents_equal_those_of_plain_sets(spark, sample_folder):
+    texts = [row["text"] for row in read_rows(sample_folder, "documents")]
+    rows = [(a, a[: -(len(a) // 2)] + b[: len(a) // 2], b) for a, b in zip(texts[1:], texts)]
+    compared = spotsigs.comparison("text", ["edited", "next"]).alias("c")
+    result = spark.createDataFrame(rows, "text STRING, edited STRING, next STRING").select(compared)
+    expected = [tuple(jaccard(chains(text), chains(other)) for other in others) for text, *others in rows]
+    assert list(map(tuple, result.select("c.near_edited", "c.near_next").collect())) == expected
+
+
+@pytest.mark.parametrize(("letters", "gap"), [("абвгдежз", " "), ("山川田人口日月木", "。"), ("bcdfgkpq", " | ")])
+def test_pages_without_common_words_are_told_apart_beyond_their_heading(spark, letters, gap):
+    rng = random.Random(0)
+    heading, one, other = (["".join(rng.choices(letters, k=5)) for _ in range(size)] for size in (4, 500, 500))
+    pages = [heading + one, heading + other, heading + one[:250] + one[253:], heading + one[:3], heading + other[:3]]
+    groups = spotsigs.similar_documents(frame(spark, [gap.join(page) for page in pages]))
+    assert [group for _, group in tuples_of(groups, "doc_id", "component_id")] == [0, 1, 0, 3, 4]
+
+
 def test_groups_equal_all_pairs(spark):
     texts = [" ".join(edited(prose(seed % 4, 100 + 30 * (seed % 4)), seed % 13, seed)) for seed in range(150)]
     texts += ODD_TEXTS
