@@ -28,6 +28,13 @@ class Prefix(NamedTuple):
     earliest_start: int = 0
 
 
+class Stem(NamedTuple):
+    """The last bytes of a piece so far, with the prefixes that end before and after each of them."""
+
+    data: bytes = b""
+    prefixes: tuple[Prefix, ...] = (Prefix(),)
+
+
 class Merges:
     """Tokens numbered by age: the 256 bytes within a word, the same at its end, then one token per merge."""
 
@@ -132,3 +139,9 @@ class Merges:
                     break
             prefixes.append(Prefix(ended, *going_on, earliest))
         return prefixes
+
+    def advance(self, stem: Stem, more: bytes) -> Stem:
+        """Continue a piece, and forget the part of it at which no later token can start."""
+        prefixes = self.extend(list(stem.prefixes), stem.data + more)
+        start = prefixes[-1].earliest_start
+        return Stem((stem.data + more)[start:], (*prefixes[start:-1], prefixes[-1]._replace(earliest_start=0)))

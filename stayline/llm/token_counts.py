@@ -13,18 +13,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import normalizers
 
 from stayline.llm.arrays import offsets_of
 from stayline.llm.batches import binaries, code_points, is_blank, lists, per_text, raw, whole_text
-from stayline.llm.characters import LETTER, NUMBER, OTHER, SPACE, character_offsets
-from stayline.llm.prefix_encoding import SIDE_BY_SIDE, Merges
+from stayline.llm.characters import SPACE, character_offsets
+from stayline.llm.encoders import entry_bytes
+from stayline.llm.irregular_words import IrregularWords
+from stayline.llm.prefix_encoding import Merges
 from stayline.llm.pretokenise import Pretokeniser, bare_pieces
 
-# The split that the tokenizer file must declare, and the same split over stand-ins for the character classes.
+# The split that the tokenizer file must declare.
 DECLARED_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|0|[#']+| ")
-STAND_INS = {OTHER: "#", LETTER: "x", NUMBER: "0", SPACE: " "}
 # All other characters are composed already and lower-case one to one.
 BEYOND_LATIN = r"[\x{130}\x{300}-\x{10FFFF}]"
 
@@ -33,18 +32,18 @@ CHUNK_BYTES = 4 << 20
 
 
 def _merge_list(model: dict) -> Iterator[tuple[bytes, bytes, bool]]:
-    """Tokenizer files write a visible byte as its Latin-1 character and number the others from U+0100."""
-    hidden = dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
     for merge in model["merges"]:
         left, right = merge.split(" ") if isinstance(merge, str) else merge
         bare = right.removesuffix(model["end_of_word_suffix"])
-        yield left.translate(hidden).encode("latin-1"), bare.translate(hidden).encode("latin-1"), bare != right
+        yield entry_bytes(left), entry_bytes(bare), bare != right
 
 
 class PrefixCounter:
     """Counts by a ``tokenizer.json``. Its special strings cost one token each, and white space costs none."""
 
     def __init__(self, tokenizer_json: str):
+        from tokenizers import normalizers
+
         spec = json.loads(tokenizer_json)
         steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
         splits_alike = json.dumps(DECLARED_SPLIT) in json.dumps(spec["pre_tokenizer"])
@@ -54,10 +53,7 @@ class PrefixCounter:
         self.specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self.normaliser = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.pretokeniser = Pretokeniser(bare_pieces)
-        stand_ins = np.array([ord(STAND_INS[kind]) for kind in sorted(STAND_INS)], np.uint8)[self.pretokeniser.classes]
-        for letter in b"'stremvld":
-            stand_ins[letter] = letter
-        self.stand_ins = str(stand_ins, "ascii")
+        self.irregular = IrregularWords(self.merges, self.specials, self.normaliser, normalizers.NFD())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """For each text, the counts of its prefixes of 0, 1, 2, ... code points."""
@@ -78,7 +74,7 @@ class PrefixCounter:
         unusual = pc.match_substring_regex(words, "|".join([BEYOND_LATIN, *map(re.escape, self.specials)]))
         checked = pa.array(map(self._normal_if_regular, words.filter(unusual).to_pylist()), words.type)
         normal = pc.replace_with_mask(pc.utf8_lower(words), unusual, checked)
-        counts = map(self._irregular_counts, words.filter(normal.is_null()).to_pylist())
+        counts = map(self.irregular.counts, words.filter(normal.is_null()).to_pylist())
         irregular = pa.array((np.diff(each).astype(np.int8).tobytes() for each in counts), pa.binary())
         return pc.replace_with_mask(self._regular_steps(normal.fill_null("")), normal.is_null(), irregular)
 
@@ -98,54 +94,12 @@ class PrefixCounter:
         steps = np.where(self.pretokeniser.classes.take(codes) == SPACE, 0, counts - before[:-1])
         return binaries(steps.astype(np.int8), offsets)
 
-    def _irregular_counts(self, word: str) -> list[int]:
-        """The prefix counts of a word in which a character can change what the ones before it mean.
-
-        A special string counts as text until it is complete, and a mark may fuse with its base. So the last
-        cluster and the last two pieces stay open, and only they are read again for each prefix.
-        """
-        counts, settled, since, tail, cluster = [0], 0, 0, "", ""
-        long_piece, long_prefixes = b"", []
-
-        def count(piece: str) -> int:
-            nonlocal long_piece, long_prefixes
-            data = piece.encode().strip(b" ")
-            shared = min(len(data), len(long_piece))
-            differences = np.frombuffer(data, np.uint8, shared) != np.frombuffer(long_piece, np.uint8, shared)
-            prefixes = self.merges.extend(long_prefixes[: np.append(differences, True).argmax() + 1], data)
-            if len(data) > SIDE_BY_SIDE:
-                long_piece, long_prefixes = data, prefixes
-            return prefixes[-1].tokens_if_ended
-
-        for end, character in enumerate(word, 1):
-            if special := next((text for text in self.specials if word.endswith(text, since, end)), None):
-                counts.append(counts[end - len(special)] + 1)
-                settled, since, tail, cluster = counts[-1], end, "", ""
-                continue
-            if self._starts_cluster(cluster, character):
-                pieces = self._open_pieces(tail, cluster)
-                settled += sum(map(count, pieces[:-2]))
-                tail, cluster = "".join(pieces[-2:]), ""
-            cluster += character
-            counts.append(settled + sum(map(count, self._open_pieces(tail, cluster))))
-        return counts
-
-    def _open_pieces(self, tail: str, cluster: str) -> list[str]:
-        normal = tail + self.normaliser.normalize_str(cluster)
-        pieces = SPLIT.finditer(normal.translate(self.stand_ins))
-        return [" " if found[0] == " " else normal[found.start() : found.end()] for found in pieces]
-
-    def _starts_cluster(self, cluster: str, character: str) -> bool:
-        normalise = self.normaliser.normalize_str
-        is_base = not unicodedata.combining(unicodedata.normalize("NFD", character)[0])
-        return is_base and normalise(cluster + character) == normalise(cluster) + normalise(character)
-
 
 def with_prefix_counts(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
     """Add or replace ``prefix_tokens``: at index i, the tokens that the first i code points of the text encode to.
 
     This works row by row, without a shuffle. A null or empty text gives ``[0]``, repeated rows are each
-    counted, and an empty table stays empty.
+    counted, and an empty table stays empty. The time is linear in the length of a text, even of one unbroken word.
     """
     return docs.withColumn("prefix_tokens", per_text(counter, "ARRAY<INT>", chunk_bytes=CHUNK_BYTES))
 

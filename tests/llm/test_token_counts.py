@@ -1,5 +1,7 @@
 """The stored count of every prefix is what encoding that prefix alone gives."""
 
+import time
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -42,6 +44,23 @@ def test_every_prefix_of_a_long_word(counter, library, unit):
     assert counter(pa.array([text])).to_pylist() == [every_prefix(library, text)]
 
 
+MARKS = [*map(chr, (0x300, 0x301, 0x313, 0x323, 0x334, 0x344, 0x345, 0x64B, 0x651, 0xE48, 0x1DF6, 0xFE20, 0x1D165))]
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from([*MARKS, *MARKS, *"aωİ's!1"]), st.integers(1, 9)), max_size=12))
+def test_every_prefix_of_long_runs_of_marks(counter, library, runs):
+    text = "".join(character * times for character, times in runs)
+    assert counter(pa.array([text])).to_pylist() == [every_prefix(library, text)]
+
+
+@pytest.mark.parametrize("unit", ["unbelievab", "!?", "".join(MARKS[:4]), "\N{COMBINING LIGATURE LEFT HALF}"])
+def test_one_unbroken_run_takes_linear_time(counter, library, unit):
+    text, started = "İ" + unit * (200_000 // len(unit)), time.process_time()
+    assert counter(pa.array([text]))[0][-1].as_py() == count(library, text)
+    assert time.process_time() - started < 60
+
+
 def test_every_token_of_the_vocabulary_within_and_at_the_end_of_a_word(counter, library):
     words = [token.removesuffix("</w>") + ending for token in library.get_vocab() for ending in ("", "q")]
     assert [counts[-1] for counts in counter(pa.array(words)).to_pylist()] == [count(library, word) for word in words]
