@@ -11,6 +11,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,3 +155,14 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     result = per_text(both_ways, "token_ids ARRAY<INT>, decoded BINARY, token_ends ARRAY<INT>")
     names = ("token_ids", "decoded", "token_ends")
     return docs.withColumn("token_ids", result).withColumns({name: F.col("token_ids")[name] for name in names})
+
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids``, and whether they are ``lossless``: whether they decode to exactly the bytes of the text."""
+
+    def checked(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return structs(token_ids=ids, lossless=pc.equal(vocabulary.decode(ids)[0], texts.cast(pa.binary())))
+
+    encoded = docs.withColumn("token_ids", per_text(checked, "token_ids ARRAY<INT>, lossless BOOLEAN"))
+    return encoded.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "lossless")})

@@ -22,6 +22,10 @@ def prose(seed: int, length: int) -> list[str]:
     return [rng.choice(COMMON) if rng.random() < 0.3 else "".join(rng.choices(SYLLABLES, k=3)) for _ in range(length)]
 
 
+# A text of over 3 MB.
+BOOK = " ".join(prose(7777, 520_000))
+
+
 def edited(words: list[str], edits: int, seed: int) -> list[str]:
     rng, words = random.Random(seed), list(words)
     for _ in range(edits):

@@ -1,4 +1,4 @@
-"""Every operator takes empty tables, odd texts, repeated rows and columns named like its own."""
+"""Every operator takes empty tables, odd and very long texts, repeated rows and columns named like its own."""
 
 from collections import Counter
 
@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline.llm import (
+    alignment,
     bottom_k,
     byte_bpe,
     decontamination,
+    languages,
+    merkle,
     pii,
     quality,
     queries,
@@ -20,39 +23,55 @@ from stayline.llm import (
     toxicity,
 )
 from stayline.llm.corpus import read_tokenizer
-from tests.llm.support import ODD_TEXTS, frame, prose
+from tests.llm.support import BOOK, ODD_TEXTS, frame, prose
 from tests.support import rows_of
 
 CLASHING = """size members digest original component_id kept crowded value start end anchor version doc_key places
-    spans score predicted label token_ids decoded prefix_tokens item_id matches result count""".split()
+    spans score predicted label token_ids decoded prefix_tokens item_id matches result count is_prompt lang_pred
+    languages a_ids links pair n_best leaf""".split()
 
 
 def labelled(docs):
     return docs.selectExpr("text", "int(doc_id % 2) AS label")
 
 
+def benchmark(docs):
+    return frame(docs.sparkSession, [prose(0, 30), "ab " * 20]).toDF("item_id", "text")
+
+
+def verified(docs):
+    rows = docs.withColumns({name: F.lit(None).cast("string") for name in ("source", "lang", "n_chars")})
+    return merkle.verify(rows, merkle.build_manifest(rows))
+
+
 OPERATORS = {
+    "fingerprints": lambda docs: docs.select("doc_id", spotsigs.fingerprint(), spotsigs.comparison("text", ["label"])),
     "spotsigs": spotsigs.similar_documents,
     "personal_data": pii.find_personal_data,
     "byte_bpe": lambda docs: byte_bpe.round_trip(docs, queries.byte_vocabulary()),
     "substrings": substrings.remove_repeats,
     "bottom_k": bottom_k.near_duplicates,
-    "decontamination": lambda docs: decontamination.contamination(
-        docs, frame(docs.sparkSession, [prose(0, 30), "ab " * 20]).toDF("item_id", "text")
-    ),
+    "decontamination": lambda docs: decontamination.contamination(docs, benchmark(docs)),
+    "drop_contaminated": lambda docs: decontamination.drop_contaminated(docs, benchmark(docs).limit(0)),
+    "redaction": pii.redact_personal_data,
     "quality": lambda docs: quality.score_quality(docs, quality.fit_quality(labelled(docs))),
-    "secrets": lambda docs: spans.with_spans(docs, secret_scan.bootstrap_secret_scanner(docs)),
+    "secrets": lambda docs: spans.with_spans(docs, secret_scan.bootstrap_secret_scanner()),
     "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled(docs))),
     "token_counts": lambda docs: token_counts.with_prefix_counts(
         docs, token_counts.PrefixCounter(read_tokenizer(queries.WORD_BPE_FILE))
     ),
+    "languages": lambda docs: languages.identify_languages(
+        docs, languages.fit_languages(labelled(docs).withColumnRenamed("label", "lang"))
+    ),
+    "alignment": lambda docs: alignment.link_support(docs, queries.byte_and_piece_aligner()),
+    "merkle": verified,
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_gets_a_result_and_repeated_rows_the_same(spark, name):
-    ids = [*range(len(ODD_TEXTS)), -1, -1, None]
-    docs = frame(spark, [*ODD_TEXTS, prose(0, 50), prose(0, 50), prose(1, 50)], ids)
+    ids = [*range(len(ODD_TEXTS) + 1), -1, -1, None]
+    docs = frame(spark, [*ODD_TEXTS, BOOK, prose(0, 50), prose(0, 50), prose(1, 50)], ids)
     rows = rows_of(OPERATORS[name](docs.withColumns({column: F.lit(None).cast("date") for column in CLASHING})))
     assert Counter(row["doc_id"] for row in rows) == Counter(ids)
     first, second = (row for row in rows if row["doc_id"] == -1)
@@ -61,4 +80,4 @@ def test_every_row_gets_a_result_and_repeated_rows_the_same(spark, name):
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_stays_empty(spark, name):
-    assert rows_of(OPERATORS[name](frame(spark, []))) == []
+    assert rows_of(OPERATORS[name](frame(spark, []).withColumn("label", F.lit("")))) == []
