@@ -3,6 +3,7 @@
 The corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on all that the
 one before it kept, and all but the last return the columns that they were given. Null and empty texts are never
 copies, quotations or secrets, and end up without tokens. Of repeated rows one stays. An empty table stays empty.
+Texts of any length are read whole, and further columns are carried along unchanged.
 """
 
 import argparse
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import columns
 from stayline.llm import bottom_k, byte_bpe, decontamination, queries, secret_scan, spans, toxicity
-from stayline.llm.batches import whole_text
 from stayline.llm.corpus import read_table, spread
 from stayline.operators.lineage import write_scratch
 from stayline.session import build_session
@@ -34,18 +34,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Blank out passwords, keys and tokens, and bring ``n_chars`` up to date."""
-    redacted = spans.redact(spread(docs), secret_scan.bootstrap_secret_scanner(docs))
+    redacted = spans.redact(spread(docs), secret_scan.bootstrap_secret_scanner())
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumns(columns(n_chars="coalesce(BIGINT(length(text)), n_chars)"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace each text by its ``token_ids``. ``lossless`` tells that they decode to exactly its bytes."""
-    encoded = byte_bpe.round_trip(spread(docs), queries.byte_vocabulary())
-    lossless = encoded["decoded"] == whole_text().cast("binary")
-    added = columns(n_tokens="BIGINT(size(token_ids))") | {"lossless": lossless}
-    return encoded.withColumns(added).drop("text", "decoded", "token_ends")
+    """Replace each text by ``token_ids``, ``lossless`` and ``n_tokens``, which overwrite columns of those names."""
+    encoded = byte_bpe.encode_checked(spread(docs), queries.byte_vocabulary())
+    return encoded.withColumns(columns(n_tokens="BIGINT(size(token_ids))")).drop("text")
 
 
 STAGES = [
@@ -58,11 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    """Apply all stages to the folder's documents. What a stage hands on is written to the shared folder and reread."""
+    docs, (*earlier, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    for _, stage in earlier:
         docs, _ = write_scratch(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
