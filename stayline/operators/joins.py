@@ -35,19 +35,21 @@ def attach(
     return rows.join(facts.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def attach_salted(rows: DataFrame, size: int, facts: DataFrame, key: str, row_id: str) -> DataFrame:
-    """An inner ``attach`` of ``size`` stored rows that does not wait for adaptive execution to split hot keys.
+def attach_salted(
+    rows: DataFrame, size: int, facts: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An ``attach`` of ``size`` stored rows that does not wait for adaptive execution to split hot keys.
 
     A key's rows are dealt by ``row_id`` into shares of the group limit, and its facts are copied to each share.
     """
     limit = group_limit(rows.sparkSession)
     if size <= limit:
-        return rows.join(facts, key)
+        return rows.join(facts, key, how)
     shares = rows.groupBy(key).agg(*named(_shares=f"ceil(count(*) / {limit})")).where("_shares > 1")
     shares = broadcast_if_few(shares, size // limit)
     rows = rows.join(shares, key, "left").withColumns(columns(_salt=f"pmod(xxhash64({row_id}), nvl(_shares, 1))"))
     facts = facts.join(shares, key, "left").withColumns(columns(_salt="explode(sequence(0L, nvl(_shares, 1) - 1))"))
-    return rows.drop("_shares").join(facts.drop("_shares"), [key, "_salt"]).drop("_salt")
+    return rows.drop("_shares").join(facts.drop("_shares"), [key, "_salt"], how).drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -266,3 +266,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "import_lines": [dump_line(n) for n in rng.sample(range(700), 700)],
         "service_item_changes": log([item_change() for _ in range(400)], first_seq=3),
     }
+
+
+def below_zero(rows: list[dict]) -> list[dict]:
+    """The same rows with every id negative."""
+    return [{k: v - 10**6 if k.endswith("_id") and v is not None else v for k, v in row.items()} for row in rows]

@@ -41,6 +41,18 @@ def settings(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan(capsys, settings):
+    """The physical plan of a frame as text; the final one if the frame has been collected."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+
+    def explain(df):
+        df.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain
+
+
 @pytest.fixture
 def group_limit(settings):
     """Lower the group limit, so that a few rows take the paths meant for hot keys."""
@@ -59,6 +71,12 @@ def awkward_folder(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def negative_folder(tmp_path_factory):
+    tables = {name: awkward.below_zero(rows) for name, rows in awkward.tables(seed=2).items()}
+    return write_exports(tmp_path_factory.mktemp("negative"), **tables | {"room_audit": []})
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("empty"))

@@ -14,20 +14,7 @@ from stayline.services import queries as services
 from stayline.services import reports
 from stayline.sources.exports import Exports
 from stayline.sources.store import Update, scratch_store
-from tests.support import tuples_of
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@pytest.fixture
-def plan(capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-
-    def explain(df):
-        df.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
+from tests.support import NO_BROADCAST, tuples_of
 
 
 @pytest.fixture
