@@ -65,7 +65,8 @@ class Command:
     may bring keys of their own, the counter is mapped to that log column and stays above them all.
 
     ``treatment`` says what becomes of an accepted request. A request is handled only once, so a store must
-    treat all requests of a kind alike; commands with the same treatment can take turns.
+    treat all requests of a kind alike; commands with the same treatment can take turns. ``prepare`` may first
+    publish derived tables that ``decide`` keeps current.
     """
 
     system: System
@@ -74,6 +75,7 @@ class Command:
     reads: Mapping[str, Sequence[str]]
     counters: Mapping[Counter, str | None] = field(default_factory=dict)
     treatment: str = "applied"
+    prepare: Callable[[Snapshot], Snapshot] | None = None
 
 
 @dataclass(frozen=True)
@@ -85,18 +87,16 @@ class Applied:
 
 
 def as_requests(log: DataFrame) -> DataFrame:
-    """Any log, or both room logs together, as commands read it.
+    """Any log, or both logs of a system together, as commands read it.
 
     Direct writes to room bookings become requests of kind WRITE, in which empty text is null, and those to
     items requests of kind ITEM. The name ``reason`` is freed for why a request is refused.
     """
-    if "booking_item_id" in log.columns:
-        return log.withColumns(columns(kind="'ITEM'"))
-    called = "nullif(kind, 'WRITE')" if "kind" in log.columns else "'WRITE'"
-    if "op" not in log.columns:
-        return log.withColumns(columns(kind=called)).withColumnRenamed("reason", "cancellation_reason")
-    texts = {name: f"nullif({name}, '')" for name in ("status", "cancel_reason")}
-    return log.withColumns(columns(kind=f"nvl2(op, 'WRITE', {called})", **texts))
+    direct = "'ITEM'" if "booking_item_id" in log.columns else "'WRITE'"
+    called = "IF(kind IN ('WRITE', 'ITEM'), NULL, kind)" if "kind" in log.columns else direct
+    kind = f"nvl2(op, {direct}, {called})" if "op" in log.columns else called
+    texts = {name: f"nullif({name}, '')" for name in ("status", "cancel_reason") if "cancel_reason" in log.columns}
+    return log.withColumns(columns(kind=kind, **texts)).withColumnRenamed("reason", "cancellation_reason")
 
 
 def distinct_requests(log: DataFrame, *kinds: str) -> DataFrame:
@@ -107,7 +107,7 @@ def distinct_requests(log: DataFrame, *kinds: str) -> DataFrame:
 def last_ids(tables: Snapshot, counters: Mapping[Counter, str | None], log: DataFrame | None = None) -> dict[str, int]:
     """Where the counters stand, raised above the log column that each is mapped to, if any.
 
-    Stored keys are scanned only the first time that a counter is used.
+    Stored keys are scanned only the first time that a counter is used. Without any key, it stands at 0.
     """
     used = []
     for counter, column in counters.items():
@@ -117,7 +117,7 @@ def last_ids(tables: Snapshot, counters: Mapping[Counter, str | None], log: Data
         if column:
             used.append(log.selectExpr(label, f"{column} AS id"))
     highest = dict(stack(used).dropna().groupBy("counter").max("id").collect()) if used else {}
-    return {c.name: max(tables.marks.get(c.name, c.floor), highest.get(c.name, c.floor)) for c in counters}
+    return {c.name: max({tables.marks.get(c.name), highest.get(c.name), c.floor} - {None}, default=0) for c in counters}
 
 
 def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict: bool = False) -> Applied:
@@ -126,6 +126,15 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     A refused request goes to the reject table. With ``strict`` it fails the job instead, before
     anything is published.
     """
+    tables = command.prepare(tables) if command.prepare else tables
+    decision = decide_requests(tables, command, *logs)
+    if strict:
+        raise_first(decision.update.append[command.system.rejects])
+    return Applied(decision.verdicts, tables.commit(decision.update))
+
+
+def decide_requests(tables: Snapshot, command: Command, *logs: DataFrame) -> Decision:
+    """What ``apply_requests`` would publish, for a caller that has more to commit with it."""
     system, treatments = command.system, _treatments(tables, command)
     log = stack(map(as_requests, logs))
     batch = log.where(one_of("kind", command.kinds))
@@ -142,10 +151,8 @@ def apply_requests(tables: Snapshot, command: Command, *logs: DataFrame, strict:
     rejects = verdicts.where("NOT accepted").select(
         "request_seq", "request_ts", "kind", "error_code", "reason", "message", *named(request=request)
     )
-    if strict:
-        raise_first(rejects)
     record = Update(append={system.outcomes: _outcomes(verdicts), system.rejects: rejects}, marks=treatments)
-    return Applied(verdicts, tables.commit(decision.update | record))
+    return Decision(verdicts, decision.update | record)
 
 
 def _treatments(store: Snapshot, command: Command) -> dict[str, int]:

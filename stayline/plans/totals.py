@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from stayline.functions.sql import named
 from stayline.operators.lineage import checkpoint
 from stayline.operators.reach import within_reach
-from stayline.sources.store import Snapshot
+from stayline.schema import Tables
 
 
-def add_to_totals(store: Snapshot, name: str, changes: DataFrame, key: str, **aggregates: str) -> DataFrame:
+def add_to_totals(store: Tables, name: str, changes: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """The new rows of a stored table for the keys that ``changes`` touches.
 
     Each aggregate reads only columns that the aggregates produce, so it folds changes and totals alike.

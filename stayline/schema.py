@@ -109,11 +109,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Counter:
-    """The source of new keys for some tables. Its first key is above ``floor``."""
+    """The source of new keys for some tables. It continues from their largest key, or from ``floor`` if higher."""
 
     name: str
     tables: tuple[Table, ...]
-    floor: int = 0
+    floor: int | None = None
 
 
 ROOM_MEMBERS = Table(
@@ -278,6 +278,8 @@ SERVICE_ITEM_CHANGES = Table(
         number("discount_pct", 9, 3),
     ),
 )
+# Both service logs as one feed. A row is an item change if it has an ``op``.
+SERVICE_LOGS = Table("service_logs", tuple(dict.fromkeys(SERVICE_REQUESTS.fields + SERVICE_ITEM_CHANGES.fields)))
 LOGS = (ROOM_REQUESTS, ROOM_CHANGES, SERVICE_REQUESTS, SERVICE_ITEM_CHANGES)
 IMPORT_LINES = Table("import_lines", (ident("line_id"), text("table_name"), text("payload")))
 

@@ -15,6 +15,7 @@ from stayline.operators.lineage import checkpoint_counted
 from stayline.operators.ordered import Ordering, before, through
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
 from stayline.schema import SERVICE_ITEM_IDS, SERVICE_ITEMS, Counter, Tables
+from stayline.services.cancellations import BEFORE_ALL_REQUESTS
 from stayline.services.views import LINE_TOTAL
 from stayline.sources.store import DELETED, Update
 
@@ -33,21 +34,28 @@ _VALUE_FAULT = first_true(
 )
 
 
-def judge_item_changes(tables: Tables, changes: DataFrame) -> DataFrame:
-    """Give each change its ``reason``, the ``item`` that it leaves, if any, and the item ``stored`` before them all."""
-    known = tables["service_bookings"].selectExpr("booking_id", "true AS booking_known")
+def judge_item_changes(tables: Tables, changes: DataFrame, made: DataFrame | None = None) -> DataFrame:
+    """Give each change its ``reason``, the ``item`` that it leaves, if any, and the item ``stored`` before them all.
+
+    Besides the stored bookings, a change can name one that was ``made`` at or before its own ``request_seq``.
+    """
+    known = tables["service_bookings"].selectExpr("booking_id", f"{BEFORE_ALL_REQUESTS} AS made_seq")
+    if made is not None:
+        known = known.union(made.select("booking_id", "request_seq"))
+        known = known.groupBy("booking_id").agg(*named(made_seq="min(made_seq)"))
     stored = tables["service_items"].selectExpr(_KEY, f"struct({', '.join(_VALUES)}) AS stored")
     rounded = {name: f"coalesce(round({name}, 2), {default})" for name, default in _DEFAULTS.items()}
     rows = changes.withColumns(columns(request="struct(*)")).withColumns(columns(**rounded))
-    rows, size = checkpoint_counted(attach(attach(rows, known, "booking_id"), stored, _KEY))
+    rows = attach(rows, known, "booking_id", where="made_seq <= request_seq")
+    rows, size = checkpoint_counted(attach(rows, stored, _KEY))
     order = Ordering(rows, [_KEY], ["request_seq"], size)
 
     # After a sound INSERT the line exists and after a DELETE it does not, whether or not they applied.
-    sound = f"{_VALUE_FAULT} IS NULL AND booking_known"
+    sound = f"{_VALUE_FAULT} IS NULL AND made_seq IS NOT NULL"
     leaves_present = f"CASE WHEN op = 'INSERT' AND {sound} THEN true WHEN op = 'DELETE' THEN false END"
     present = f"({_KEY} IS NOT NULL AND coalesce(left_present, stored IS NOT NULL))"
     later_fault = first_true(
-        repeated_key=f"op = 'INSERT' AND {present}", no_parent="booking_id IS NOT NULL AND booking_known IS NULL"
+        repeated_key=f"op = 'INSERT' AND {present}", no_parent="booking_id IS NOT NULL AND made_seq IS NULL"
     )
     reason = f"""CASE
         WHEN op IS NULL OR op NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'unknown_op'
@@ -62,20 +70,29 @@ def judge_item_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     return rows.select("request.*", "reason", "stored", *named(item=item))
 
 
+def _final_items(verdicts: DataFrame) -> DataFrame:
+    return latest(verdicts.where("reason IS NULL").select(_KEY, "request_seq", "stored", "item"), _KEY, "request_seq")
+
+
+def bill_changes(verdicts: DataFrame) -> DataFrame:
+    """Per booking, the ``change`` of its total and of its number of ``lines`` that numbered verdicts bring about."""
+    final = _final_items(verdicts)
+    lines = stack([final.selectExpr("item.*", "true AS is_new"), final.selectExpr("stored.*", "false AS is_new")])
+    moved = named(change=unrounded(f"sum(IF(is_new, {LINE_TOTAL}, -({LINE_TOTAL})))"), lines="sum(IF(is_new, 1, -1))")
+    return lines.where("booking_id IS NOT NULL").groupBy("booking_id").agg(*moved)
+
+
 def apply_item_changes(
-    tables: Tables, changes: DataFrame, service_item_ids: int, service_item_batches: int
+    tables: Tables, changes: DataFrame, service_item_ids: int, service_item_batches: int, made: DataFrame | None = None
 ) -> Decision:
     """Merge the sound changes into the items, and enter what they do to each booking's total in the ledger."""
-    verdicts = judge_item_changes(tables, changes)
+    verdicts = judge_item_changes(tables, changes, made)
     verdicts, last_id = fill_ids(verdicts, _KEY, "request_seq", "reason IS NULL", service_item_ids)
-    final = latest(verdicts.where("reason IS NULL").select(_KEY, "request_seq", "stored", "item"), _KEY, "request_seq")
 
     batch_no = service_item_batches + 1
-    lines = stack([final.selectExpr("item.*", "true AS is_new"), final.selectExpr("stored.*", "false AS is_new")])
-    moved = named(change=unrounded(f"sum(IF(is_new, {LINE_TOTAL}, -({LINE_TOTAL})))"))
-    entries = lines.groupBy("booking_id").agg(*moved).selectExpr(f"{batch_no}L AS batch_no", "*")
+    entries = bill_changes(verdicts).selectExpr(f"{batch_no}L AS batch_no", "booking_id", "change")
     update = Update(
-        merge={"service_items": final.selectExpr(_KEY, "item.*", f"item IS NULL AS {DELETED}")},
+        merge={"service_items": _final_items(verdicts).selectExpr(_KEY, "item.*", f"item IS NULL AS {DELETED}")},
         append={ITEM_LEDGER: entries.where("change <> 0")},
         marks={SERVICE_ITEM_IDS.name: last_id, ITEM_BATCHES.name: batch_no},
     )

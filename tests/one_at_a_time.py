@@ -38,6 +38,10 @@ def by_key(rows: list[dict], key: str) -> dict[int, dict]:
     return {row[key]: dict(row) for row in rows}
 
 
+def largest(*keyed: tuple[list[dict], str]) -> int:
+    return max((row[key] for rows, key in keyed for row in rows if row[key] is not None), default=0)
+
+
 class _System:
     def run(self, requests: list[dict], *kinds: str) -> list[dict]:
         """Apply the requests of these kinds, once each and in order, and return their outcomes."""
@@ -65,10 +69,8 @@ class Rooms(_System):
         self.bookings = by_key(tables["room_bookings"], "booking_id")
         self.payments, self.audit = list(tables["room_payments"]), list(tables["room_audit"])
         self.validate = validate
-        self.last_id = max(
-            [0, *self.bookings, *(p["payment_id"] for p in self.payments), *(a["audit_id"] for a in self.audit)]
-            + [request["booking_id"] or 0 for request in ids_above]
-        )
+        bookings = [*tables["room_bookings"], *ids_above]
+        self.last_id = largest((bookings, "booking_id"), (self.payments, "payment_id"), (self.audit, "audit_id"))
 
     def tables(self) -> dict[str, list[dict]]:
         return {"room_bookings": list(self.bookings.values()), "room_payments": self.payments, "room_audit": self.audit}
@@ -157,9 +159,10 @@ class Services(_System):
         self.members = by_key(tables["service_members"], "member_id")
         self.bookings = by_key(tables["service_bookings"], "booking_id")
         self.items, self.cancellations = by_key(tables["service_items"], "booking_item_id"), []
-        self.last_item = max([0, *self.items, *(r["booking_item_id"] or 0 for r in tables["service_item_changes"])])
-        self.last_member = max([999, *self.members, *(r["member_id"] or 0 for r in tables["service_requests"])])
-        self.last_booking = max([0, *self.bookings, *(r["booking_id"] or 0 for r in tables["service_requests"])])
+        requests = tables["service_requests"]
+        self.last_item = largest((tables["service_items"] + tables["service_item_changes"], "booking_item_id"))
+        self.last_member = max(999, largest((tables["service_members"] + requests, "member_id")))
+        self.last_booking = largest((tables["service_bookings"] + requests, "booking_id"))
 
     def tables(self) -> dict[str, list[dict]]:
         stored = {"service_members": self.members, "service_bookings": self.bookings, "service_items": self.items}

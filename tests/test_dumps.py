@@ -197,7 +197,7 @@ def test_new_ids_follow_the_largest_given_key(spark, folder):
     keys, expected = [cell for cell in all_cells(folder) if cell["is_key"]], []
     for counter in COUNTERS:
         own = sorted((cell for cell in keys if cell["table"] in counter.tables), key=lambda cell: cell["line_id"])
-        highest = max(counter.floor, *(cell["value"] or 0 for cell in own))
+        highest = max(counter.floor or 0, *(cell["value"] or 0 for cell in own))
         keyless = [cell for cell in own if cell["field_value"] is None]
         expected += [cell | {"new_id": new_id} for new_id, cell in enumerate(keyless, highest + 1)]
     assert_rows(queries.assign_ids(spark, folder), expected)
