@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.combined import breaches, closing, rejects, value
+from stayline.combined import breaches, closing, misspellings, rejects, value
 from stayline.functions.times import month_start, timestamp
 from stayline.plans import publish
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
@@ -52,3 +52,8 @@ def unclosed_bookings(spark: SparkSession, folder: str, as_of: datetime = REPORT
 def combined_member_value(spark: SparkSession, folder: str) -> DataFrame:
     """Total each person's value across both systems."""
     return value.combined_member_value(Exports(spark, folder))
+
+
+def misspelt_member_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the accounts whose email is one or two typing errors from another's."""
+    return misspellings.misspelt_member_emails(Exports(spark, folder))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.times import Period
-from stayline.models import cancellations, demand, members, recommendations
+from stayline.models import cancellations, demand, members, recommendations, survival
 from stayline.sources.exports import REPORT_DATE, Exports
 
 RISK_CUTOFF = datetime(2025, 5, 1)
@@ -39,3 +39,8 @@ def member_behaviour_clusters(spark: SparkSession, folder: str, as_of: datetime
 def member_spend_forecast(spark: SparkSession, folder: str, period: Period = SPEND_PERIOD) -> DataFrame:
     """Predict each member's spend over six months."""
     return members.member_spend_forecast(Exports(spark, folder), period)
+
+
+def time_to_cancellation(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
+    """Estimate per room type how long bookings last before they are cancelled."""
+    return survival.time_to_cancellation(Exports(spark, folder), as_of)

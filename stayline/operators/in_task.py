@@ -11,14 +11,19 @@ from heapq import heappop, heappush
 from itertools import count, groupby, islice
 from operator import attrgetter
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_BATCH_ROWS = 10_000
+# What one unit of a timer stands for. The times of both systems are whole seconds.
+TIMER_STEP_MICROS = 1_000_000
 
 Claim = namedtuple("Claim", "component seq is_hold owner resource start end until")
+Step = namedtuple("Step", "island place previous weight carried base")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -139,3 +144,54 @@ def fill_gaps(items: pa.Table, gaps: pa.Table) -> pa.Table:
                 placed["host"].append(host)
                 break
     return pa.table(placed, pa.schema({"item": pa.int64(), "host": pa.int64()}))
+
+
+def best_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best total up to each step, in order. Earlier slices give those just before it and at its ``previous``."""
+
+    def solve(island: Iterable[Step]) -> Iterator[tuple]:
+        totals: dict[int, int] = {}
+        for step in island:
+            without = totals.get(step.place - 1, step.carried)
+            totals[step.place] = max(without, totals.get(step.previous, step.base) + step.weight)
+            yield step.island, step.place, step.previous, totals[step.place], totals[step.place] > without
+
+    islands = groupby(map(Step._make, _rows(batches)), attrgetter("island"))
+    numbers = dict.fromkeys(("island", "place", "previous", "total"), pa.int64())
+    yield from _batches((row for _, island in islands for row in solve(island)), **numbers, improves=pa.bool_())
+
+
+def trace_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``(island, place, previous)`` in falling order, each that lies at or before the last one's ``previous``."""
+
+    def chain() -> Iterator[tuple]:
+        current = reached = None
+        for island, place, previous in _rows(batches):
+            if island != current or place <= reached:
+                current, reached = island, previous
+                yield island, place, previous
+
+    yield from _batches(chain(), **dict.fromkeys(("island", "place", "previous"), pa.int64()))
+
+
+def keep_deadline(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hold one ``message`` per key and emit it when its ``deadline`` passes.
+
+    An event replaces what is held as of ``reset_at``: by nothing if it has no message, and by one that is emitted
+    at once if it ``is_overdue``. Of several messages that fall due together, only the first is emitted.
+    """
+    held, due = state.getOption, []
+    if state.hasTimedOut:
+        held, due = None, [held[1]]
+    else:
+        for event in pd.concat(frames).dropna(subset="reset_at").sort_values("reset_at").itertuples():
+            due += [held[1]] if held and held[0] < event.reset_at else []
+            due += [event.message] if event.is_overdue else []
+            held = (event.deadline, event.message) if pd.notna(event.message) and not event.is_overdue else None
+    if held:
+        state.update(held)
+        state.setTimeoutTimestamp(held[0] // TIMER_STEP_MICROS)
+    else:
+        state.remove()
+    if due:
+        yield pd.DataFrame({"message": due[:1]})

@@ -1,6 +1,6 @@
 """Cutting lineage through shared storage, so that losing an executor loses no result."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from stayline.functions.sql import named
 from stayline.session import scratch_folder, shared_folder
@@ -23,13 +23,13 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return kept, seen["rows"]
 
 
-def write_scratch(df: DataFrame) -> tuple[DataFrame, int]:
+def write_scratch(df: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
     """Carry a loop's state to its next pass as a Parquet table, and count it.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply those estimates from pass
-    to pass until planning stalls. Files start again from their true size.
+    to pass until planning stalls. Files start again from their true size, and another session can be their ``reader``.
     """
     path = scratch_folder(df.sparkSession, "pass")
     df.write.parquet(path)
-    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written = (reader or df.sparkSession).read.schema(df.schema).parquet(path)
     return written, written.count()

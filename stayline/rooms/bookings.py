@@ -20,8 +20,8 @@ def stored_holds(tables: Tables) -> DataFrame:
     return holds(tables["room_bookings"].where(IS_HOLDING), "room_id", during=STAY)
 
 
-def judge_bookings(tables: Tables, requests: DataFrame, taken: DataFrame) -> DataFrame:
-    """Give each call the ``reason`` of its first failed check. ``taken`` are the holds on the rooms.
+def check_calls(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Add what a call fails on its own: a ``reason`` that ranks above an overlap, and a ``late_reason`` below it.
 
     A member without a status may book. Neither the room's status nor dates in the past are checked.
     """
@@ -38,12 +38,19 @@ def judge_bookings(tables: Tables, requests: DataFrame, taken: DataFrame) -> Dat
         missing_value=ROOM_BOOKINGS.missing("num_guests"), out_of_range=ROOM_BOOKINGS.out_of_range("num_guests")
     )
     checked = with_capacity(attach(requests, members, "member_id"), tables["rooms"])
-    checked = checkpoint(checked.withColumns(columns(reason=before_overlap, late_reason=after_overlap)))
+    return checked.withColumns(columns(reason=before_overlap, late_reason=after_overlap))
 
-    asked = claims(
-        checked.where("reason IS NULL"), "request_seq", "room_id", STAY, until="nvl2(late_reason, request_seq, NULL)"
-    )
-    blocked = blocked_claims(asked, taken).selectExpr("seq AS request_seq", "'room_unavailable' AS overlap")
+
+def unavailable_calls(calls: DataFrame, taken: DataFrame | None = None, until: str = "NULL") -> DataFrame:
+    """The calls that have an ``overlap`` with a hold or with an earlier call that got its room."""
+    asked = claims(calls, "request_seq", "room_id", STAY, until=until)
+    return blocked_claims(asked, taken).selectExpr("seq AS request_seq", "'room_unavailable' AS overlap")
+
+
+def judge_bookings(tables: Tables, requests: DataFrame, taken: DataFrame) -> DataFrame:
+    """Give each call the ``reason`` of its first failed check. ``taken`` are the holds on the rooms."""
+    checked = checkpoint(check_calls(tables, requests))
+    blocked = unavailable_calls(checked.where("reason IS NULL"), taken, until="nvl2(late_reason, request_seq, NULL)")
     return checked.join(blocked, "request_seq", "left").selectExpr(
         *requests.columns, "coalesce(reason, overlap, late_reason) AS reason"
     )

@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.functions.sql import named
 from stayline.functions.times import Period, timestamp
 from stayline.plans.requests import Applied, Command, apply_requests, distinct_requests
-from stayline.rooms import availability, changes, finance, history, lead_times, reassign, refresh, reports, views
+from stayline.rooms import (
+    availability,
+    best_revenue,
+    changes,
+    finance,
+    history,
+    lead_times,
+    reassign,
+    refresh,
+    reports,
+    views,
+)
 from stayline.rooms.bookings import CREATE_BOOKINGS
 from stayline.rooms.payments import ADD_PAYMENTS, PAYMENT_VALUES
 from stayline.rooms.replay import REPLAY_ROOM_LOGS
@@ -82,6 +93,12 @@ def turned_away_demand(spark: SparkSession, folder: str) -> DataFrame:
     return availability.turned_away_demand(tables, distinct_requests(tables["room_requests"], "BOOK"))
 
 
+def best_revenue_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the booking calls that would earn most, and compare with admitting them in order."""
+    tables = Exports(spark, folder)
+    return best_revenue.best_revenue_admission(tables, distinct_requests(tables["room_requests"], "BOOK"))
+
+
 def room_free_gaps(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """List the free stretches of every room in the next 30 days."""
     return availability.room_free_gaps(Exports(spark, folder), as_of)
