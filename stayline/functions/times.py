@@ -16,6 +16,11 @@ def timestamp(value: datetime) -> str:
     return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
 
 
+def duration(length: timedelta) -> str:
+    """An interval literal."""
+    return f"INTERVAL '{length.total_seconds():f}' SECOND"
+
+
 def midnight(day: str) -> str:
     return f"CAST({day} AS TIMESTAMP_NTZ)"
 
@@ -34,6 +39,10 @@ def micros(moment: str) -> str:
     return f"CAST({seconds_between(timestamp(datetime(1970, 1, 1)), moment)} * 1000000 AS BIGINT)"
 
 
+def from_micros(number: str) -> str:
+    return f"({timestamp(datetime(1970, 1, 1))} + {number} * INTERVAL 1 MICROSECOND)"
+
+
 def last_day_of(end: str) -> str:
     """The last calendar day that an interval with this exclusive end lies in."""
     return f"date({end} - INTERVAL 1 MICROSECOND)"

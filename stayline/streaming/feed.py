@@ -1,8 +1,8 @@
 """File streams that update a store.
 
-The store is the streams' only state. A booking may be for any date and a request may be delivered again
-at any time, so no watermark could expire anything safely, and nothing is dropped as late. Each
-micro-batch is one commit, and applying a micro-batch twice changes nothing.
+The store is the only state of the streams that apply requests. A booking may be for any date and a request may
+be delivered again at any time, so no watermark could expire anything safely, and nothing is dropped as late. Each
+micro-batch is one commit, and applying a micro-batch twice changes nothing. For streams that wait, see ``watch``.
 """
 
 import uuid
@@ -25,20 +25,22 @@ BATCH_LIMIT = {"maxBytesPerTrigger": str(2**30)}
 BACKLOG_FILE_ROWS = 1_000_000
 BACKLOG_BATCH_FILES = 32
 
-_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """``step(store, rows, batch_id)`` commits what one micro-batch of the ``source`` table changes.
 
-    ``counters`` are those that the step draws keys from, as in a ``Command``.
+    ``counters`` are those that the step draws keys from, as in a ``Command``. ``finish(store)`` commits what
+    the job holds back for as long as more files may come.
     """
 
     name: str
     source: Table
     step: Callable[[Snapshot, DataFrame, int], Snapshot]
     counters: Mapping[Counter, str | None] = field(default_factory=dict)
+    finish: Callable[[Snapshot], Snapshot] | None = None
 
 
 def request_job(name: str, source: Table, command: Command) -> StreamJob:
@@ -65,7 +67,7 @@ def start(
 
     if any(job.counters.values()):
         store = open_store(spark, store_folder)
-        present = spark.read.schema(job.source.ddl).options(**_INBOX_OPTIONS).parquet(inbox)
+        present = spark.read.schema(job.source.ddl).options(**INBOX_OPTIONS).parquet(inbox)
         marks = last_ids(store, job.counters, present)
         if not marks.items() <= store.marks.items():
             store.commit(Update(marks=marks))
@@ -73,7 +75,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         spark.readStream.schema(job.source.ddl)
-        .options(**_INBOX_OPTIONS, **batch_limit)
+        .options(**INBOX_OPTIONS, **batch_limit)
         .parquet(inbox)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{store_folder}/streams/{job.name}")

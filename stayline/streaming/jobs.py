@@ -13,14 +13,19 @@ from stayline.schema import (
     ROOM_REQUESTS,
     SERVICE_ITEM_CHANGES,
     SERVICE_ITEMS,
+    SERVICE_LOGS,
     SERVICE_REQUESTS,
 )
+from stayline.services.billing import BILL_SERVICE_LOGS
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
 from stayline.services.items import APPLY_ITEM_CHANGES
 from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
 from stayline.services.replay import REPLAY_SERVICE_LOG
 from stayline.streaming.feed import StreamJob, request_job
+from stayline.streaming.no_shows import NoShows
+from stayline.streaming.sessions import MemberSessions
 from stayline.streaming.totals import POST_PAYMENTS, add_audit_to_outlook, add_items_to_member_spend
+from stayline.streaming.unpaid import UnpaidCheckIns
 
 ROOM_BOOKING_CALLS = request_job("room_bookings", ROOM_REQUESTS, CREATE_BOOKINGS)
 DAILY_PAYMENTS = request_job("daily_payments", ROOM_REQUESTS, POST_PAYMENTS)
@@ -31,6 +36,7 @@ MEMBER_UPSERTS = request_job("member_upserts", SERVICE_REQUESTS, UPSERT_MEMBERS)
 MEMBER_DEACTIVATION = request_job("member_deactivation", SERVICE_REQUESTS, CHANGE_MEMBER_STATUS)
 SERVICE_LOG = request_job("service_log", SERVICE_REQUESTS, REPLAY_SERVICE_LOG)
 ITEM_CHANGES = request_job("item_changes", SERVICE_ITEM_CHANGES, APPLY_ITEM_CHANGES)
+SERVICE_BILLING = request_job("service_billing", SERVICE_LOGS, BILL_SERVICE_LOGS)
 MEMBER_VALUE = StreamJob("member_value", SERVICE_ITEMS, add_items_to_member_spend)
 
 
@@ -41,3 +47,15 @@ def room_outlook(as_of: datetime | None = None, days: int = 30) -> StreamJob:
         ROOM_AUDIT,
         lambda store, audit, _: add_audit_to_outlook(store, audit, Period.next_days(as_of or datetime.now(), days)),
     )
+
+
+def unpaid_alerts(watch: UnpaidCheckIns = UnpaidCheckIns()) -> StreamJob:
+    return StreamJob("unpaid_alerts", ROOM_LOGS, watch.step, finish=watch.finish)
+
+
+def no_show_alerts(watch: NoShows) -> StreamJob:
+    return StreamJob("no_show_alerts", ROOM_CHANGES, watch.step, APPLY_BOOKING_CHANGES.counters)
+
+
+def member_sessions(watch: MemberSessions = MemberSessions()) -> StreamJob:
+    return StreamJob("member_sessions", SERVICE_REQUESTS, watch.step, finish=watch.finish)

@@ -10,18 +10,23 @@ from stayline.operators.joins import stack
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
 from stayline.rooms.views import with_payments
 from stayline.schema import ROOM_BOOKINGS, ROOM_TABLES, SERVICE_TABLES, Table
+from stayline.services.billing import billed_bookings
 from stayline.services.cancellations import CANCELLATIONS
 from stayline.session import scratch_folder
 from stayline.sources.exports import REPORT_DATE, Exports
 from stayline.sources.store import Snapshot, scratch_store
 from stayline.streaming import jobs
 from stayline.streaming.feed import StreamJob, backfill
+from stayline.streaming.no_shows import NoShows
+from stayline.streaming.sessions import MemberSessions
 from stayline.streaming.totals import DAILY_TAKINGS, MEMBER_SPEND, ROOM_OUTLOOK
+from stayline.streaming.unpaid import UnpaidCheckIns
 
 
-def _run(spark: SparkSession, folder: str, tables: Sequence[Table], job: StreamJob) -> Snapshot:
-    backlog = Exports(spark, folder)[job.source.name]
-    return backfill(scratch_store(spark, folder, tables), job, backlog, scratch_folder(spark, "inbox"))
+def _run(spark: SparkSession, folder: str, tables: Sequence[Table], job: StreamJob, *logs: str) -> Snapshot:
+    backlog = stack(Exports(spark, folder)[log] for log in logs or [job.source.name])
+    store = backfill(scratch_store(spark, folder, tables), job, backlog, scratch_folder(spark, "inbox"))
+    return job.finish(store) if job.finish else store
 
 
 def stream_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,17 +44,14 @@ def stream_daily_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_booking_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows of the applied writes."""
-    last_exported = Exports(spark, folder)["room_audit"].selectExpr("coalesce(max(audit_id), 0)").scalar()
+    last_exported = Exports(spark, folder)["room_audit"].selectExpr("max(audit_id)").scalar()
     audit = _run(spark, folder, ROOM_TABLES, jobs.BOOKING_AUDIT)["room_audit"]
-    return audit.where(audit.audit_id > last_exported)
+    return audit.where(last_exported.isNull() | (audit.audit_id > last_exported))
 
 
 def stream_room_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Every booking after calls, payments and direct writes came in as one feed, with its payments and audit trail."""
-    exports = Exports(spark, folder)
-    backlog = stack([exports["room_requests"], exports["room_changes"]])
-    store = scratch_store(spark, folder, ROOM_TABLES)
-    store = backfill(store, jobs.ROOM_LOG_FEED, backlog, scratch_folder(spark, "inbox"))
+    store = _run(spark, folder, ROOM_TABLES, jobs.ROOM_LOG_FEED, "room_requests", "room_changes")
     trails = store["room_audit"].groupBy("booking_id").agg(*named(audit_rows="count(*)", last_audit_id="max(audit_id)"))
     figures = named(total_paid="paid", num_audit_rows="coalesce(audit_rows, 0)")
     bookings = with_payments(store["room_bookings"], store["room_payments"]).join(trails, "booking_id", "left")
@@ -88,3 +90,24 @@ def stream_service_log(spark: SparkSession, folder: str) -> DataFrame:
 def stream_member_value(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and segment of every member with an item."""
     return _run(spark, folder, SERVICE_TABLES, jobs.MEMBER_VALUE)[MEMBER_SPEND]
+
+
+def stream_service_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every booking after requests and item changes came in as one feed, with its bill and its member's segment."""
+    logs = ("service_requests", "service_item_changes")
+    return billed_bookings(_run(spark, folder, SERVICE_TABLES, jobs.SERVICE_BILLING, *logs))
+
+
+def stream_unpaid_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The check-ins for which nothing had been paid 24 hours later."""
+    return _run(spark, folder, ROOM_TABLES, jobs.unpaid_alerts(), "room_requests", "room_changes")[UnpaidCheckIns.name]
+
+
+def stream_no_show_alerts(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
+    """The bookings that were not over at the report date and still not checked in 24 hours after their start."""
+    return _run(spark, folder, ROOM_TABLES, jobs.no_show_alerts(NoShows(as_of)))[NoShows.name]
+
+
+def stream_member_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sittings of every service member, with what was asked for in each."""
+    return _run(spark, folder, SERVICE_TABLES, jobs.member_sessions())[MemberSessions.name]

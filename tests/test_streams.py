@@ -42,6 +42,11 @@ def test_booking_admission(spark, folder):
     assert_rows(queries.stream_booking_admission(spark, folder), list(model.bookings.values()))
 
 
+@pytest.mark.parametrize("check", [test_room_bookings, test_booking_audit, test_booking_admission])
+def test_new_ids_continue_from_the_largest_even_if_it_is_negative(spark, check, negative_folder):
+    check(spark, negative_folder)
+
+
 def test_member_upserts(spark, folder):
     tables = read_exports(folder)
     outcomes = Services(tables).run(tables["service_requests"], "UPSERT")
