@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from stayline.combined import breaches, closing, value
+from stayline.combined import breaches, closing, ledger, misspellings, value
 from stayline.dumps import checks
-from stayline.models import cancellations, demand, members, recommendations
+from stayline.models import cancellations, demand, members, recommendations, survival
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM
-from stayline.rooms import availability, finance, history, lead_times, reassign
+from stayline.rooms import availability, best_revenue, finance, history, lead_times, reassign
 from stayline.rooms import reports as room_reports
 from stayline.rooms import views as room_views
 from stayline.rooms.bookings import CREATE_BOOKINGS
@@ -17,6 +17,7 @@ from stayline.schema import ROOM_CHANGES, ROOM_REQUESTS, SERVICE_ITEM_CHANGES, S
 from stayline.services import load, loyalty, sales
 from stayline.services import reports as service_reports
 from stayline.services import views as service_views
+from stayline.services.billing import BILL_SERVICE_LOGS
 from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS, member_conflicts
 from stayline.services.cancellations import CANCEL_BOOKINGS
 from stayline.services.items import APPLY_ITEM_CHANGES
@@ -24,6 +25,7 @@ from stayline.services.members import CHANGE_MEMBER_STATUS, UPSERT_MEMBERS
 from stayline.services.replay import REPLAY_SERVICE_LOG
 from stayline.streaming import jobs
 from stayline.streaming.feed import StreamJob
+from stayline.streaming.no_shows import NoShows
 
 SYSTEMS = {"rooms": ROOM_SYSTEM, "services": SERVICE_SYSTEM}
 
@@ -50,6 +52,7 @@ COMMANDS = {
     "change_member_status": (CHANGE_MEMBER_STATUS, [SERVICE_REQUESTS]),
     "replay_service_log": (REPLAY_SERVICE_LOG, [SERVICE_REQUESTS]),
     "apply_item_changes": (APPLY_ITEM_CHANGES, [SERVICE_ITEM_CHANGES]),
+    "bill_service_logs": (BILL_SERVICE_LOGS, [SERVICE_REQUESTS, SERVICE_ITEM_CHANGES]),
 }
 
 # Reports that also read the booking requests of a log.
@@ -57,6 +60,7 @@ REQUEST_REPORTS = {
     availability.room_conflicts: ROOM_REQUESTS,
     availability.room_alternatives: ROOM_REQUESTS,
     availability.turned_away_demand: ROOM_REQUESTS,
+    best_revenue.best_revenue_admission: ROOM_REQUESTS,
     member_conflicts: SERVICE_REQUESTS,
 }
 
@@ -109,13 +113,30 @@ REPORTS = {
         value.combined_member_value,
         breaches.stored_rule_breaches,
         closing.unclosed_bookings,
+        ledger.booking_ledger,
+        misspellings.misspelt_member_emails,
         cancellations.cancellation_risk,
         demand.service_demand_forecast,
         recommendations.service_recommendations,
         members.member_behaviour_clusters,
         members.member_spend_forecast,
+        survival.time_to_cancellation,
     )
 }
+# Reports in which no row depends on two bookings, so that a bucketed copy can run them bucket by bucket.
+PER_BOOKING = {
+    ledger.booking_ledger,
+    room_reports.member_statement,
+    finance.booking_balances,
+    service_views.booking_overview,
+}
+# Reports that read nothing dated outside their period, so that a monthly copy can leave the other months out.
+WITHIN_PERIOD = {
+    service_reports.member_activity_summary,
+    service_reports.member_activity_bookings,
+    service_reports.member_activity_items,
+    service_reports.member_activity_lines,
+}
 
 
 def streams(as_of: datetime | None = None) -> dict[str, StreamJob]:
@@ -125,11 +146,15 @@ def streams(as_of: datetime | None = None) -> dict[str, StreamJob]:
         jobs.BOOKING_AUDIT,
         jobs.ROOM_LOG_FEED,
         jobs.room_outlook(as_of),
+        jobs.unpaid_alerts(),
+        jobs.no_show_alerts(NoShows(since=as_of or datetime.now())),
         jobs.BOOKING_ADMISSION,
         jobs.MEMBER_UPSERTS,
         jobs.MEMBER_DEACTIVATION,
         jobs.SERVICE_LOG,
         jobs.ITEM_CHANGES,
+        jobs.SERVICE_BILLING,
         jobs.MEMBER_VALUE,
+        jobs.member_sessions(),
     )
     return {job.name: job for job in available}

@@ -5,16 +5,20 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.catalog import CHECKS, COMMANDS, REPORTS, REQUEST_REPORTS, SYSTEMS, streams
+from stayline.catalog import CHECKS, COMMANDS, PER_BOOKING, REPORTS, REQUEST_REPORTS, SYSTEMS, WITHIN_PERIOD, streams
+from stayline.combined.ledger import calendar_figures, yearly_calendar
 from stayline.combined.rejects import publish_rejects, rejected_requests
 from stayline.dumps.install import INSERTABLE, insert_lines, install
 from stayline.dumps.keys import assign_ids
 from stayline.dumps.reading import Load
 from stayline.errors import RuleError
 from stayline.functions.times import Period
+from stayline.layouts import buckets, months
+from stayline.layouts.folders import layouts_in
 from stayline.plans import publish
 from stayline.plans.requests import apply_requests, distinct_requests
 from stayline.rooms.history import publish_booking_history
@@ -47,12 +51,13 @@ _ARGUMENTS = {
     "into": dict(choices=[table.name for table in INSERTABLE]),
     "store": dict(help="the store's folder"),
     "exports": dict(help="a folder with one <table>.parquet per table"),
-    "tables": dict(help="a store or an export folder"),
+    "tables": dict(help="a store, an export folder, or a bucketed or monthly copy"),
+    "copy": dict(help="a new folder for the copy"),
     "dump": dict(help="Parquet files of dump lines"),
     "rows": dict(help="Parquet files of the table's rows"),
     "bookings": dict(help="Parquet files of new room bookings"),
     "payments": dict(help="Parquet files of new payments"),
-    "logs": dict(nargs="+", help="the request log; for replay_room_logs the calls, then the direct writes"),
+    "logs": dict(nargs="+", help="the request log; where a command reads two, the calls and then the direct writes"),
     "room_requests": dict(help="the log of booking and payment calls"),
     "service_requests": dict(help="the log of service requests"),
     "inbox": dict(help="the folder in which Parquet files arrive"),
@@ -71,6 +76,10 @@ _ARGUMENTS = {
     "--strict": dict(action="store_true", help="fail on the first refusal and publish nothing"),
     "--backlog": dict(help="older rows, in any order, to deliver to the inbox first"),
     "--every": dict(help='keep running with this trigger interval, such as "1 minute"'),
+    "--end": dict(action="store_true", help="no more files will come: write out what was waiting for late rows"),
+    "--database": dict(help="the new catalog database (default: a unique name)"),
+    "--buckets": dict(type=int, help="default: from the size of the largest table"),
+    "--calendar": dict(help="Parquet files with a date column named day (default: the holidays of this year)"),
 }
 
 
@@ -151,6 +160,18 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.cluster_tables(store, store, [table.name for table in ENTITY_TABLES if table.lookup])
 
 
+@_job("bucket", "tables", "copy", "--database", "--buckets")
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the tables into a catalog database, bucketed so that joins by booking need no shuffle."""
+    buckets.write_bucketed(_tables(spark, args.tables), args.copy, args.database, args.buckets)
+
+
+@_job("partition", "tables", "copy")
+def _partition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the tables into folders by month, so that reports on some days read only those months."""
+    months.write_monthly(_tables(spark, args.tables), args.copy)
+
+
 @_job("compact", "store")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables that many small updates have fragmented."""
@@ -203,13 +224,15 @@ def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_rejects(store, rejected_requests(store, payments, cancellations), args.strict)
 
 
-@_job("stream", "stream", "inbox", "store", "--every", "--backlog", "--as-of")
+@_job("stream", "stream", "inbox", "store", "--every", "--backlog", "--as-of", "--end")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the files that arrive in an inbox folder."""
     store, job = _existing(spark, args.store), streams(args.as_of)[args.stream]
     if args.backlog:
         feed.backfill(store, job, read_table(spark, job.source, args.backlog), args.inbox)
     feed.start(spark, job, args.inbox, store.folder, args.every).awaitTermination()
+    if args.end and job.finish:
+        job.finish(open_store(spark, store.folder))
 
 
 @_job(
@@ -226,7 +249,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     "--count-nights-once",
 )
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a view, report or model over a store or an export folder."""
+    """Run a view, report or model over the tables."""
     as_of, log = _now(args), REQUEST_REPORTS.get(REPORTS[args.report])
     requests = distinct_requests(read_table(spark, log, args.requests), "BOOK") if log and args.requests else None
     options = {
@@ -245,7 +268,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {p.name: options[p.name] for p in parameters if options.get(p.name) is not None}
     if missing := [f"--{p.name}" for p in parameters if p.default is p.empty and p.name not in given]:
         raise SystemExit(f"{args.report} needs {' and '.join(missing)}")
-    _deliver(report(_tables(spark, args.tables), **given), args.output)
+    tables, run = _tables(spark, args.tables), partial(report, **given)
+    if isinstance(tables, months.Monthly) and report in WITHIN_PERIOD:
+        tables = tables.during(given["period"])
+    by_bucket = isinstance(tables, buckets.Bucketed) and report in PER_BOOKING
+    _deliver(tables.per_booking(run) if by_bucket else run(tables), args.output)
+
+
+@_job("days", "tables", "--calendar", "--output", "--as-of")
+def _days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report arrivals, takings, appointments and their revenue for the days of a calendar."""
+    tables = _tables(spark, args.tables)
+    calendar = spark.read.parquet(args.calendar) if args.calendar else yearly_calendar(spark, [_now(args).year])
+    if isinstance(tables, months.Monthly):
+        tables = tables.on_days(calendar)
+    _deliver(calendar_figures(tables, calendar), args.output)
 
 
 @_job("sql", "tables", "statement", "--output", "--as-of")
@@ -271,6 +308,11 @@ def _existing(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
+    layouts = layouts_in(spark, folder)
+    if buckets.LAYOUT in layouts:
+        return buckets.open_bucketed(spark, folder)
+    if months.LAYOUT in layouts:
+        return months.open_monthly(spark, folder)
     store = open_store(spark, folder)
     return store if store.version else Exports(spark, folder)
 

@@ -74,6 +74,14 @@ def test_a_longer_log_adds_only_its_new_requests(spark, name, awkward_folder):
     check(spark, name, awkward_folder, earlier_run="request_seq < 100e9")
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["create_bookings", "add_payments", "apply_booking_changes", "record_booking_changes", "bill_service_logs"],
+)
+def test_new_ids_continue_from_the_largest_even_if_it_is_negative(spark, name, negative_folder):
+    check(spark, name, negative_folder)
+
+
 def test_strict_mode_fails_on_the_first_refusal_and_publishes_nothing(spark, awkward_folder):
     tables = read_exports(awkward_folder)
     first = next(outcome for outcome in Rooms(tables).run(tables["room_requests"], "PAY") if outcome["reason"])
