@@ -184,7 +184,7 @@ def link_support(
     kept: Sequence[Column | str] = ("doc_id", "n_links"),
     common_pairs: int = BROADCAST_KEYS,
 ) -> DataFrame:
-    """How usual each row's links are in this corpus: ``n_best`` of them are best pairs, with ``count_sum`` links in all.
+    """How usual each row's links are in this corpus: ``n_best`` are best pairs, and ``count_sum`` adds their counts.
 
     These follow the ``kept`` columns, which may use the given ``fields``. Tasks get the counts of at most
     ``common_pairs`` of the most frequent pairs. Links of any others, none of which can be hot, are joined to theirs.

@@ -34,7 +34,7 @@ _NO_PROOF = "CAST(array() AS ARRAY<STRUCT<before: STRING, after: STRING>>)"
 
 
 class Manifest(NamedTuple):
-    """``entries`` give each row's ``leaf`` its ``place`` in a ``tree``. ``blocks`` hold all that proofs are cut from."""
+    """``entries`` give each row's ``leaf`` its ``place`` in a ``tree``. Proofs are cut from the ``blocks``."""
 
     entries: DataFrame
     blocks: DataFrame

@@ -36,8 +36,8 @@ def distinct_probes(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     items = items.where(F.length("text") >= max(tolerance.shortest_item, 1))
 
     windows = items.select("key", F.posexplode(per_text(_windows, "ARRAY<BIGINT>")).alias("at", "window"))
-    common = windows.groupBy("window").agg(*named(uses="count(DISTINCT key)")).where(f"uses >= {tolerance.prompt_items}")
-    shared = attach(windows, common, "window", "inner").groupBy("key")
+    uses = windows.groupBy("window").agg(*named(uses="count(DISTINCT key)"))
+    shared = attach(windows, uses.where(f"uses >= {tolerance.prompt_items}"), "window", "inner").groupBy("key")
     shared = shared.agg(*named(shared="sort_array(collect_list(array(at, uses, window)))"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,8 +48,8 @@ def plain_alignment():
             if a_at[byte] != a_at[byte + 1] and b_at[byte] != b_at[byte + 1]
         ]
         notation = ";".join(
-            "|".join(",".join(map(str, ids[one[end] : other[end]])) for ids, end in ((a_ids, "a_end"), (b_ids, "b_end")))
-            for one, other in pairwise([{"a_end": 0, "b_end": 0}, *groups])
+            "|".join(",".join(map(str, ids[last[at] : this[at]])) for ids, at in ((a_ids, "a_end"), (b_ids, "b_end")))
+            for last, this in pairwise([{"a_end": 0, "b_end": 0}, *groups])
         )
         links = [{"a": i, "b": j, "shared_bytes": size} for (i, j), size in shared.items()]
         sizes = {"n_a": len(a_ids), "n_b": len(b_ids), "n_groups": len(groups), "n_links": len(links)}

@@ -134,7 +134,8 @@ def test_ratios_and_scores_equal_a_model_of_dictionaries(spark, name):
     vectors, signs = zip(*(((np.arange(len(ratios)), vector(text)), 2 * label - 1) for text, label in distinct))
     weights, bias = dual_descent.fit_linear(vectors, signs, [1.0] * len(signs), len(ratios), loss, 500, 1e-6)
     for row in rows_of(score(frame_of_examples, model)):
-        assert row["score"] == pytest.approx(1 / (1 + math.exp(-slope * (vector(row["text"]) @ weights + bias))), abs=0.03)
+        margin = vector(row["text"]) @ weights + bias
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-slope * margin)), abs=0.03)
 
 
 def test_every_significant_gram_is_kept_and_a_text_with_both_labels_speaks_for_neither(spark):
