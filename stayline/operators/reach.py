@@ -1,9 +1,10 @@
 """Reading only the part of a large table that a batch of rows can concern."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from heapq import nlargest
+from itertools import batched, pairwise
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,12 @@ from stayline.functions.sql import any_of, named
 from stayline.operators.joins import BROADCAST_KEYS, stack
 
 # Up to this many rows, a batch's keys are spelled out in the filter.
-LISTED_KEYS = 500
-# Parquet skips by each value of a list this short, but only by the extremes of a longer one.
+LISTED_KEYS = 5000
+# Parquet asks its Bloom filters about every value of a list, but its statistics only if the list is this short.
 PARQUET_LIST = 10
-# Up to this many keys per 64-bit word, a Bloom filter still removes most other rows.
-KEYS_PER_WORD = 24
+# So up to this many keys are given as short lists, and more as one list beside a few ranges that cover them.
+SHORT_LISTED_KEYS = 500
+COVERING_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -39,22 +41,10 @@ class Reach:
             # Parquet cannot skip by one column's statistics and another's Bloom filter at once, so each gets a scan.
             return stack(table.where(f"{one} AND {any_of(wanted[:n])} IS NOT TRUE") for n, one in enumerate(wanted))
         table = table.where(any_of(wanted))
-        if self.rows > KEYS_PER_WORD * BROADCAST_KEYS:
+        if self.rows > BROADCAST_KEYS:
             return table
-        if self.rows <= BROADCAST_KEYS:
-            hashes = map(F.xxhash64, shared)
-            return table.where(reduce(or_, (value.isin(F.broadcast(self.batch.select(value))) for value in hashes)))
-        return self._through_bloom_filters(table, shared)
-
-    def _through_bloom_filters(self, table: DataFrame, shared: Iterable[str]) -> DataFrame:
-        probed, passes = table, []
-        for name in shared:
-            word = f"pmod(xxhash64({name}), {BROADCAST_KEYS})"
-            bits = " | ".join(f"shiftleft(1L, hash({name}, {seed}) & 63)" for seed in range(3))
-            words = self.batch.groupBy(*named(_word=word)).agg(*named(**{f"_{name}_bits": f"bit_or({bits})"}))
-            probed = probed.join(F.broadcast(words), F.expr(f"_word = {word}"), "left").drop("_word")
-            passes.append(f"(({bits}) & ~_{name}_bits) = 0")
-        return probed.where(any_of(passes)).select(table.columns)
+        hashes = map(F.xxhash64, shared)
+        return table.where(reduce(or_, (value.isin(F.broadcast(self.batch.select(value))) for value in hashes)))
 
 
 def reach_of(batch: DataFrame, *keys: str) -> Reach:
@@ -75,7 +65,18 @@ def within_reach(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _listed(name: str, values: list) -> str:
-    return any_of(f"{name} IN ({', '.join(map(_literal, some))})" for some in batched(values, PARQUET_LIST))
+    if len(values) <= SHORT_LISTED_KEYS:
+        return any_of(_among(name, some) for some in batched(values, PARQUET_LIST))
+    if isinstance(values[0], str):
+        return _among(name, values)
+    widest_gaps = nlargest(COVERING_RANGES - 1, range(1, len(values)), lambda at: values[at] - values[at - 1])
+    stretches = pairwise([0, *sorted(widest_gaps), len(values)])
+    ranges = any_of(_between(name, values[first], values[stop - 1]) for first, stop in stretches)
+    return f"({_among(name, values)} AND {ranges})"
+
+
+def _among(name: str, values: Sequence) -> str:
+    return f"{name} IN ({', '.join(map(_literal, values))})"
 
 
 def _between(name: str, low: int | str | None, high: int | str | None) -> str:

@@ -2,14 +2,18 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
+from stayline.dumps import reading
+from stayline.dumps.json_objects import read_objects
 from stayline.functions.sql import columns
 from stayline.operators import reach
 from stayline.operators.joins import attach
 from stayline.operators.ordered import ROW_NUMBER, Ordering
 from stayline.plans.publish import cluster_tables
 from stayline.rooms import queries as rooms
+from stayline.schema import IMPORT_LINES, ROOMS
 from stayline.services import queries as services
 from stayline.services import reports
 from stayline.sources.exports import Exports
@@ -82,16 +86,46 @@ def test_no_task_of_a_scan_sees_a_whole_hot_key(skewed, settings, group_limit, k
     assert max(rows for _, rows in tasks.collect()) < 90_000 / 10
 
 
-@pytest.mark.parametrize(("listed", "broadcast"), [(500, 10**6), (5, 10**6), (5, 20)])
-def test_a_batch_reaches_all_its_rows_and_few_others(spark, monkeypatch, listed, broadcast):
-    monkeypatch.setattr(reach, "LISTED_KEYS", listed)
-    monkeypatch.setattr(reach, "BROADCAST_KEYS", broadcast)
+@pytest.mark.parametrize("lowered", ["PARQUET_LIST", "SHORT_LISTED_KEYS", "LISTED_KEYS"])
+def test_a_batch_reaches_all_its_rows_and_few_others(spark, monkeypatch, lowered):
+    monkeypatch.setattr(reach, lowered, 5)
     table = spark.range(5000).selectExpr("id", "concat('$', '{x}\\'', id) AS email")
     batch = spark.range(40).selectExpr("nullif(id * 100, 0) AS id", "concat('$', '{x}\\'', id * 100 + 1) AS email")
     found = {row[0] for row in tuples_of(reach.reach_of(batch, "id", "email").within(table, "id", "email"))}
     assert {*range(100, 4000, 100), *range(1, 4000, 100)} <= found and len(found) < 120
 
 
+def test_a_batch_too_large_to_broadcast_reaches_the_range_of_its_keys(spark, monkeypatch, plan):
+    monkeypatch.setattr(reach, "LISTED_KEYS", 5)
+    monkeypatch.setattr(reach, "BROADCAST_KEYS", 20)
+    found = reach.within_reach(spark.range(5000), spark.range(100, 4000, 100), "id")
+    assert tuples_of(found) == [(n,) for n in range(100, 3901)] and "Broadcast" not in plan(found)
+
+
+def test_thousands_of_recent_keys_and_a_few_strays_read_little(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    spark.range(400_000, numPartitions=40).write.parquet(str(tmp_path / "table"))
+    batch = spark.range(394_000, 400_000, 2).union(spark.range(5, 10**6, 150_000))
+    found = reach.within_reach(spark.read.parquet(str(tmp_path / "table")), batch, "id")
+    assert len(found.collect()) == 3003
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_usual_dump_lines_stay_in_the_jvm(spark, monkeypatch):
+    handed_over = spark.sparkContext.accumulator(0)
+
+    def counted(payloads: pa.Array) -> pa.Array:
+        handed_over.add(len(payloads))
+        return read_objects(payloads)
+
+    monkeypatch.setattr(reading, "read_objects", counted)
+    payloads = ['{"room_id": "1"}'] * 20 + [None, '{"room_id": 2}']
+    lines = spark.createDataFrame([(n, "rooms", payload) for n, payload in enumerate(payloads)], IMPORT_LINES.ddl)
+    parsed = reading.parse_lines(lines, [ROOMS])
+    assert tuples_of(parsed, "fields.room_id") == [(None,), *[("1",)] * 20, ("2",)] and handed_over.value == 1
+
+
 def test_a_small_batch_reads_few_rows_by_room_and_by_booking(spark, sample_folder, plan, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"})
     bookings = Exports(spark, sample_folder)["room_bookings"]
