@@ -90,7 +90,8 @@ def write_bucketed(tables: Tables, folder: str, database: str | None = None, buc
             if found:
                 usual, apart = (attach(usual, broadcast_if_few(keys, found), _KEY, how) for how in ("anti", "semi"))
                 crowded.append(name)
-            writes += [partial(write_buckets, f"{name}_bucketed", usual), partial(write_plain, f"{name}_crowded", apart)]
+            writes.append(partial(write_buckets, f"{name}_bucketed", usual))
+            writes.append(partial(write_plain, f"{name}_crowded", apart))
     side_by_side(spark, *writes)
     seal(spark, folder, LAYOUT, database=database, buckets=buckets, crowded=crowded)
     return open_bucketed(spark, folder)

@@ -23,8 +23,8 @@ def close_pairs(texts: DataFrame, column: str, edits: int) -> DataFrame:
     An edit inserts, deletes or replaces one code point. The texts must not repeat, and may have any length.
     """
     # A text is listed under its own length, and probes the lengths that it could have come from by deletions.
-    roles = ["(false, length(text))", *(f"(true, length(text) + {lost})" for lost in range(edits + 1))]
-    entries = texts.select(*named(text=column)).selectExpr("text", f"inline(array({', '.join(roles)})) AS (probes, size)")
+    roles = ", ".join(["(false, length(text))", *(f"(true, length(text) + {lost})" for lost in range(edits + 1))])
+    entries = texts.select(*named(text=column)).selectExpr("text", f"inline(array({roles})) AS (probes, size)")
     entries = entries.withColumns(columns(block="bigint(size)", rest="text"))
     limit, pairs, remaining = group_limit(texts.sparkSession), [], True
     while remaining:

@@ -5,6 +5,8 @@ bookings made up to its own ``request_seq``. Bills and segments are committed wi
 a batch reads the old bill of each booking that it touches, and never that booking's other items.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stayline.functions.numbers import unrounded
@@ -19,6 +21,7 @@ from stayline.schema import SERVICE_BOOKING_IDS, SERVICE_ITEM_CHANGES, SERVICE_R
 from stayline.services.items import APPLY_ITEM_CHANGES, apply_item_changes, bill_changes
 from stayline.services.replay import REPLAY_SERVICE_LOG, replay_service_log
 from stayline.services.views import LINE_TOTAL, value_segment
+from stayline.session import side_by_side
 from stayline.sources.store import Snapshot, Update
 
 # Per booking its member, total and item count. Items whose booking is yet to be made have a bill without a member.
@@ -49,23 +52,26 @@ def bill_service_logs(
     item_columns = set(SERVICE_ITEM_CHANGES.columns) - set(SERVICE_REQUESTS.columns)
     calls = requests.where("kind <> 'ITEM'").drop(*item_columns)
     replayed = replay_service_log(tables, calls, service_member_ids, service_booking_ids)
-    written = {name: checkpoint(rows) for name, rows in replayed.update.merge.items()}
 
     changes = requests.where("kind = 'ITEM'").select("kind", *SERVICE_ITEM_CHANGES.columns)
     made = replayed.verdicts.where("kind = 'BOOK' AND reason IS NULL")
-    changed = apply_item_changes(tables, changes, **item_counters, made=made)
+    changed, members, bookings = side_by_side(
+        requests.sparkSession,
+        partial(apply_item_changes, tables, changes, **item_counters, made=made),
+        *(partial(checkpoint, replayed.update.merge[name]) for name in ("service_members", "service_bookings")),
+    )
 
     moved = bill_changes(changed.verdicts).selectExpr("booking_id", "change AS booking_total", "lines AS item_count")
-    touched = checkpoint(stack([moved, written["service_bookings"].selectExpr("booking_id", "member_id AS owner")]))
+    touched = checkpoint(stack([moved, bookings.selectExpr("booking_id", "member_id AS owner")]))
     old = checkpoint(within_reach(tables[BILLS], touched, "booking_id").join(touched, "booking_id", "left_semi"))
     bill = named(member_id="coalesce(max(owner), max(member_id))", **_BILL)
     new = checkpoint(stack([old, touched]).groupBy("booking_id").agg(*bill))
-    spends = stack([written["service_members"].select("member_id"), _spends(new), _spends(old, sign="-")])
+    spends = stack([members.select("member_id"), _spends(new), _spends(old, sign="-")])
     standings = add_to_totals(tables, STANDINGS, spends, "member_id", **_STANDING)
 
-    billed = Update(merge=written | {BILLS: new, STANDINGS: standings}, marks={BILLS: 1})
+    merged = {"service_members": members, "service_bookings": bookings, BILLS: new, STANDINGS: standings}
     verdicts = stack([replayed.verdicts, changed.verdicts.select(*changes.columns, "reason")])
-    return Decision(verdicts, replayed.update | changed.update | billed)
+    return Decision(verdicts, replayed.update | changed.update | Update(merge=merged, marks={BILLS: 1}))
 
 
 def _spends(bills: DataFrame, sign: str = "") -> DataFrame:

@@ -39,8 +39,9 @@ class MemberSessions(Watch):
         owners = within_reach(store["service_bookings"], unnamed, "booking_id").select("booking_id", "member_id")
         requests = stack([timely.where("member_id IS NOT NULL"), attach(unnamed, owners, "booking_id", "inner")])
         # Requests in one slot as long as the gap share a session. So even the busiest member has a few events a day.
-        slots = requests.groupBy("member_id", *named(slot=f"{event_micros('request_ts')} DIV {self.gap // MICROSECOND}"))
-        return slots.agg(*named(moment="min(request_ts)", until="max(request_ts)", **_COUNTS)).drop("slot"), update
+        slot = named(slot=f"{event_micros('request_ts')} DIV {self.gap // MICROSECOND}")
+        summary = named(moment="min(request_ts)", until="max(request_ts)", **_COUNTS)
+        return requests.groupBy("member_id", *slot).agg(*summary).drop("slot"), update
 
     def follow(self, events: DataFrame) -> DataFrame:
         open_for = F.make_interval(secs=F.expr(f"{seconds_between('moment', 'until')} + {self.gap.total_seconds():f}"))

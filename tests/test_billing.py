@@ -55,7 +55,7 @@ def test_items_see_only_earlier_bookings_and_bills_follow_their_booking(spark, t
         return {"request_seq": seq, "kind": "BOOK", "member_id": member_id, "booking_id": booking_id, **slot}
 
     def item(seq, booking_id, price):
-        return {"request_seq": seq, "op": "INSERT", "booking_id": booking_id, "service_name": "Spa", "unit_price": price}
+        return dict(request_seq=seq, op="INSERT", booking_id=booking_id, service_name="Spa", unit_price=price)
 
     requests = [book(2, 1, 50, 1), book(4, 1, None, 2), book(11, 2, 50, 1), book(12, 1, 40, 3)]
     requests += [{"request_seq": 6, "kind": "CANCEL", "booking_id": 50}, {"request_seq": 7, "kind": "ITEM"}]

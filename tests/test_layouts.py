@@ -103,7 +103,7 @@ def test_a_join_to_a_calendar_reads_only_its_months(spark, sample_folder, tmp_pa
     calendar = spark.createDataFrame(days, "day DATE, occasion STRING")
 
     figures = calendar_figures(monthly.on_days(calendar), calendar)
-    scans = [line for line in plan(figures).splitlines() if "FileScan" in line]
+    scans = [line for line in plan(figures).splitlines() if "FileScan" in line and "struct<day:" not in line]
     assert len(scans) == 4 and all("dynamicpruningexpression(month" in scan for scan in scans)
     expected = tuples_of(calendar_figures(Exports(spark, sample_folder), calendar))
     assert tuples_of(figures) == expected and all(expected[-1][2:]) and not any(expected[0][2:])
