@@ -16,25 +16,35 @@ from stayline.llm.corpus import read_table, spread
 from stayline.operators.lineage import write_scratch
 from stayline.session import build_session
 
+# Operators work on half a megabyte at a time. A larger batch only waits in the worker and in the JVM's buffers.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _ready(docs: DataFrame) -> DataFrame:
+    """Spread the rows over the cores, and keep Arrow batches small unless the session has a size of its own."""
+    settings, (key, size) = docs.sparkSession.conf, ARROW_BATCH_BYTES
+    settings.set(key, settings.get(key, size))
+    return spread(docs)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, finds toxic."""
-    return toxicity.drop_toxic(spread(docs), toxicity.fit_toxicity(queries.training_texts(spark, folder, "toxic")))
+    return toxicity.drop_toxic(_ready(docs), toxicity.fit_toxicity(queries.training_texts(spark, folder, "toxic")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles are at least 80% alike."""
-    return bottom_k.drop_near_duplicates(spread(docs), bottom_k.BottomK(threshold=0.8, shingle_words=5))
+    return bottom_k.drop_near_duplicates(_ready(docs), bottom_k.BottomK(threshold=0.8, shingle_words=5))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark."""
-    return decontamination.drop_contaminated(spread(docs), read_table(spark, folder, "benchmark"))
+    return decontamination.drop_contaminated(_ready(docs), read_table(spark, folder, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Blank out passwords, keys and tokens, and bring ``n_chars`` up to date."""
-    redacted = spans.redact(spread(docs), secret_scan.bootstrap_secret_scanner())
+    redacted = spans.redact(_ready(docs), secret_scan.bootstrap_secret_scanner())
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumns(columns(n_chars="coalesce(BIGINT(length(text)), n_chars)"))
@@ -42,7 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``lossless`` and ``n_tokens``, which overwrite columns of those names."""
-    encoded = byte_bpe.encode_checked(spread(docs), queries.byte_vocabulary())
+    encoded = byte_bpe.encode_checked(_ready(docs), queries.byte_vocabulary())
     return encoded.withColumns(columns(n_tokens="BIGINT(size(token_ids))")).drop("text")
 
 
