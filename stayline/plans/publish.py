@@ -9,7 +9,7 @@ from stayline.functions.sql import named, quote
 from stayline.operators.joins import stack
 from stayline.plans.requests import ROOM_SYSTEM, SERVICE_SYSTEM, System
 from stayline.rooms import views as room_views
-from stayline.schema import COUNTER_OF, DECLARED, ENTITY_TABLES, Tables
+from stayline.schema import COUNTER_OF, DECLARED, ENTITY_TABLES, OUTDATED_BY_LOAD, Tables
 from stayline.services import views as service_views
 from stayline.sources.exports import Exports
 from stayline.sources.store import Snapshot, Update
@@ -64,7 +64,7 @@ def link_tables(store: Snapshot, exports: Exports) -> Snapshot:
 def append_rows(store: Snapshot, name: str, rows: DataFrame) -> Snapshot:
     """Add a later load to a table. Its rows bring their own keys, so the table's counter is found anew."""
     table = DECLARED[name]
-    stale = (COUNTER_OF[name].name,) if name in COUNTER_OF else ()
+    stale = OUTDATED_BY_LOAD.get(name, ()) + ((COUNTER_OF[name].name,) if name in COUNTER_OF else ())
     return store.commit(Update(append={name: rows.select(table.columns)}, drop=stale))
 
 

@@ -231,6 +231,13 @@ ROOM_TABLES = (ROOM_MEMBERS, ROOMS, ROOM_BOOKINGS, ROOM_PAYMENTS, ROOM_AUDIT)
 SERVICE_TABLES = (SERVICE_MEMBERS, SERVICE_BOOKINGS, SERVICE_ITEMS)
 ENTITY_TABLES = ROOM_TABLES + SERVICE_TABLES
 
+# Per booking its member, total and item count. Items whose booking is yet to be made have a bill without a member.
+BILLS = "service_bills"
+# Per member the lifetime spend and segment, also for an id that so far only bookings name.
+STANDINGS = "service_member_standings"
+# Requests keep those current. A plain load into a table does not, so it drops them to be worked out again.
+OUTDATED_BY_LOAD = {table.name: (BILLS, STANDINGS) for table in SERVICE_TABLES}
+
 ROOM_IDS = Counter("room_ids", (ROOM_BOOKINGS, ROOM_PAYMENTS, ROOM_AUDIT))
 SERVICE_MEMBER_IDS = Counter("service_member_ids", (SERVICE_MEMBERS,), floor=999)
 SERVICE_BOOKING_IDS = Counter("service_booking_ids", (SERVICE_BOOKINGS,))

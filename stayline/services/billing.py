@@ -5,6 +5,7 @@ bookings made up to its own ``request_seq``. Bills and segments are committed wi
 a batch reads the old bill of each booking that it touches, and never that booking's other items.
 """
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,14 @@ from stayline.operators.reach import within_reach
 from stayline.plans.publish import cluster_tables
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
 from stayline.plans.totals import add_to_totals
-from stayline.schema import SERVICE_BOOKING_IDS, SERVICE_ITEM_CHANGES, SERVICE_REQUESTS, SLOT, Tables
+from stayline.schema import BILLS, SERVICE_BOOKING_IDS, SERVICE_ITEM_CHANGES, SERVICE_REQUESTS, SLOT, STANDINGS, Tables
 from stayline.services.items import APPLY_ITEM_CHANGES, apply_item_changes, bill_changes
 from stayline.services.replay import REPLAY_SERVICE_LOG, replay_service_log
 from stayline.services.views import LINE_TOTAL, value_segment
 from stayline.session import side_by_side
 from stayline.sources.store import Snapshot, Update
 
-# Per booking its member, total and item count. Items whose booking is yet to be made have a bill without a member.
-BILLS = "service_bills"
-# Per member the lifetime spend and segment, also for an id that so far only bookings name.
-STANDINGS = "service_member_standings"
-
+_PARENTS = ("service_members", "service_bookings")
 _BILL = {"booking_total": unrounded("sum(booking_total)"), "item_count": "coalesce(sum(item_count), 0)"}
 _STANDING = {"lifetime_spend": unrounded("sum(lifetime_spend)"), "value_segment": value_segment("sum(lifetime_spend)")}
 
@@ -49,6 +46,11 @@ def bill_service_logs(
     tables: Tables, requests: DataFrame, service_member_ids: int, service_booking_ids: int, **item_counters: int
 ) -> Decision:
     """Judge the requests of both logs against each other, and carry their effects through to bills and segments."""
+    # Many steps read these, so the stored tables are searched for them only once.
+    spark, rows = requests.sparkSession, [requests, *map(tables.get, _PARENTS)]
+    requests, *concerned = side_by_side(spark, *(partial(checkpoint, each) for each in rows))
+    tables = ChainMap(dict(zip(_PARENTS, concerned)), tables)
+
     item_columns = set(SERVICE_ITEM_CHANGES.columns) - set(SERVICE_REQUESTS.columns)
     calls = requests.where("kind <> 'ITEM'").drop(*item_columns)
     replayed = replay_service_log(tables, calls, service_member_ids, service_booking_ids)
@@ -56,9 +58,9 @@ def bill_service_logs(
     changes = requests.where("kind = 'ITEM'").select("kind", *SERVICE_ITEM_CHANGES.columns)
     made = replayed.verdicts.where("kind = 'BOOK' AND reason IS NULL")
     changed, members, bookings = side_by_side(
-        requests.sparkSession,
+        spark,
         partial(apply_item_changes, tables, changes, **item_counters, made=made),
-        *(partial(checkpoint, replayed.update.merge[name]) for name in ("service_members", "service_bookings")),
+        *(partial(checkpoint, replayed.update.merge[name]) for name in _PARENTS),
     )
 
     moved = bill_changes(changed.verdicts).selectExpr("booking_id", "change AS booking_total", "lines AS item_count")

@@ -5,10 +5,11 @@ from datetime import timedelta
 import pytest
 
 from stayline.operators.joins import stack
+from stayline.plans.publish import append_rows
 from stayline.plans.requests import apply_requests
-from stayline.schema import SERVICE_TABLES
+from stayline.schema import SERVICE_TABLES, STANDINGS
 from stayline.services import views
-from stayline.services.billing import BILL_SERVICE_LOGS, STANDINGS, billed_bookings
+from stayline.services.billing import BILL_SERVICE_LOGS, billed_bookings, open_bills
 from stayline.sources.exports import Exports
 from stayline.sources.store import scratch_store
 from stayline.streaming import jobs, queries
@@ -74,3 +75,6 @@ def test_items_see_only_earlier_bookings_and_bills_follow_their_booking(spark, t
     store = apply_requests(store, BILL_SERVICE_LOGS, *logs).tables
     assert tuples_of(store[STANDINGS]) == [(1, 4005, "Silver"), (2, 1000, "Silver"), (3, 0, "New")]
     assert_rows(billed_bookings(store), afresh(store))
+
+    loaded = append_rows(store, "service_items", Exports(spark, folder)["service_items"].replace(1, 99))
+    assert STANDINGS not in loaded and tuples_of(open_bills(loaded)[STANDINGS])[0] == (1, 4500, "Silver")
