@@ -17,7 +17,7 @@ from stayline.dumps.keys import assign_ids
 from stayline.dumps.reading import Load
 from stayline.errors import RuleError
 from stayline.functions.times import Period
-from stayline.layouts import buckets, months
+from stayline.layouts import buckets, changes, months
 from stayline.layouts.folders import layouts_in
 from stayline.plans import publish
 from stayline.plans.requests import apply_requests, distinct_requests
@@ -53,6 +53,7 @@ _ARGUMENTS = {
     "exports": dict(help="a folder with one <table>.parquet per table"),
     "tables": dict(help="a store, an export folder, or a bucketed or monthly copy"),
     "copy": dict(help="a new folder for the copy"),
+    "existing_copy": dict(help="a bucketed or monthly copy"),
     "dump": dict(help="Parquet files of dump lines"),
     "rows": dict(help="Parquet files of the table's rows"),
     "bookings": dict(help="Parquet files of new room bookings"),
@@ -172,6 +173,21 @@ def _partition(spark: SparkSession, args: argparse.Namespace) -> None:
     months.write_monthly(_tables(spark, args.tables), args.copy)
 
 
+@_job("top-up", "tables", "existing_copy")
+def _top_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the rows that a bucketed or monthly copy lacks. Running it again adds nothing twice."""
+    is_monthly = months.LAYOUT in layouts_in(spark, args.existing_copy)
+    top_up = months.top_up_monthly if is_monthly else buckets.top_up_bucketed
+    for name, rows in top_up(spark, args.existing_copy, _tables(spark, args.tables)).items():
+        print(f"{name}: {rows} added")
+
+
+@_job("drift", "tables", "existing_copy", "--output")
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the rows that a copy lacks, and those that were changed or deleted since it got them."""
+    _deliver(changes.drift(_tables(spark, args.existing_copy), _tables(spark, args.tables)), args.output)
+
+
 @_job("compact", "store")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables that many small updates have fragmented."""

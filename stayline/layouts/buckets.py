@@ -13,10 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import RuleError
-from stayline.functions.sql import quote
-from stayline.layouts.folders import details_of, require_new, seal
+from stayline.functions.sql import columns, quote
+from stayline.layouts.changes import new_rows
+from stayline.layouts.folders import details_of, is_marked, mark, require_new, seal
 from stayline.operators.joins import attach, broadcast_if_few, stack
 from stayline.operators.lineage import checkpoint_counted
+from stayline.operators.reach import within_reach
 from stayline.schema import ENTITY_TABLES, ROOM_TABLES, SERVICE_TABLES, Tables
 from stayline.session import group_limit, side_by_side
 from stayline.sources import files
@@ -55,7 +57,11 @@ class Bucketed(Mapping[str, DataFrame]):
     def per_booking(self, job: Callable[[Tables], DataFrame]) -> DataFrame:
         """Run a job in which no row of the result depends on two bookings. Only crowded bookings are shuffled."""
         parts = ["bucketed", "crowded"] if self.crowded else ["bucketed"]
-        return stack(job(dict(self) | {name: self._table(f"{name}_{part}") for name in _BY_BOOKING}) for part in parts)
+        return stack(job(dict(self) | self.part(part)) for part in parts)
+
+    def part(self, part: str) -> dict[str, DataFrame]:
+        """The ``bucketed`` or the ``crowded`` rows of the tables that belong to bookings."""
+        return {name: self._table(f"{name}_{part}") for name in _BY_BOOKING}
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
@@ -83,8 +89,7 @@ def write_bucketed(tables: Tables, folder: str, database: str | None = None, buc
 
     writes, crowded = [partial(write_plain, name, tables[name]) for name in _NAMES if name not in _BY_BOOKING], []
     for family in _FAMILIES:
-        sizes = stack(tables[name].select(_KEY) for name in family).groupBy(_KEY).count()
-        keys, found = checkpoint_counted(sizes.where(f"count > {group_limit(spark)}").select(_KEY))
+        keys, found = _crowded_bookings([tables[name] for name in family])
         for name in family:
             usual, apart = tables[name], tables[name].limit(0)
             if found:
@@ -97,9 +102,61 @@ def write_bucketed(tables: Tables, folder: str, database: str | None = None, buc
     return open_bucketed(spark, folder)
 
 
+def _crowded_bookings(family: Sequence[DataFrame]) -> tuple[DataFrame, int]:
+    sizes = stack(rows.select(_KEY) for rows in family).groupBy(_KEY).count()
+    return checkpoint_counted(sizes.where(f"count > {group_limit(sizes.sparkSession)}").select(_KEY))
+
+
+def top_up_bucketed(spark: SparkSession, folder: str, offered: Tables) -> dict[str, int]:
+    """Add the rows whose key the copy lacks, and count them by table. An interrupted run is finished by repeating it.
+
+    No stored row moves, and joins by booking still need no shuffle. A row goes to the part that already holds its
+    booking, so a booking that outgrows its bucket stays there until the next whole copy. One that arrives crowded
+    is set apart.
+    """
+    copy = open_bucketed(spark, folder)
+    fresh, sizes = new_rows(spark, copy, offered)
+    additions = {name: rows for name, rows in fresh.items() if name not in _BY_BOOKING}
+    bucket = columns(_bucket=f"pmod(hash({_KEY}), {copy.buckets})")
+    for family in _FAMILIES:
+        arrivals = {name: fresh[name] for name in family if name in fresh}
+        if not arrivals:
+            continue
+        keys, found = _set_apart(copy, family, list(arrivals.values()))
+        if found:
+            mark(spark, folder, _crowded_mark(family))
+        for name, rows in arrivals.items():
+            if found:
+                additions[f"{name}_crowded"] = attach(rows, broadcast_if_few(keys, found), _KEY, "semi")
+                rows = attach(rows, broadcast_if_few(keys, found), _KEY, "anti")
+            additions[f"{name}_bucketed"] = rows.withColumns(bucket).hint("rebalance", "_bucket").drop("_bucket")
+    writes = (partial(rows.write.insertInto, f"{copy.database}.{name}") for name, rows in additions.items())
+    side_by_side(spark, *writes)
+    open_bucketed(spark, folder)
+    return sizes
+
+
+def _set_apart(copy: Bucketed, family: Sequence[str], arrivals: Sequence[DataFrame]) -> tuple[DataFrame, int]:
+    """The bookings that lie outside the buckets, and those that arrive crowded and have no row in a bucket yet."""
+
+    def stored(part: str) -> DataFrame:
+        return stack(copy.part(part)[name].select(_KEY) for name in family)
+
+    large, _ = _crowded_bookings(arrivals)
+    placed = within_reach(stored("bucketed"), large, _KEY).distinct()
+    return checkpoint_counted(large.join(placed, _KEY, "anti").union(stored("crowded")).distinct())
+
+
+def _crowded_mark(family: Sequence[str]) -> str:
+    return f"crowded_{family[0]}"
+
+
 def open_bucketed(spark: SparkSession, folder: str) -> Bucketed:
     """A finished copy. Only the catalog tells Spark that files are buckets, so whatever it lacks is declared again."""
-    copy, folder = Bucketed(spark, **details_of(spark, folder, LAYOUT)), files.absolute(spark, folder)
+    details = details_of(spark, folder, LAYOUT)
+    since = [name for family in _FAMILIES if is_marked(spark, folder, _crowded_mark(family)) for name in family]
+    details["crowded"] = sorted({*details["crowded"], *since})
+    copy, folder = Bucketed(spark, **details), files.absolute(spark, folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {copy.database} LOCATION {quote(folder)}")
     if dict(spark.sql(f"DESCRIBE DATABASE {copy.database}").collect())["Location"] != folder:
         raise RuleError(None, f"The database {copy.database} belongs to another folder than {folder}.")
@@ -107,6 +164,7 @@ def open_bucketed(spark: SparkSession, folder: str) -> Bucketed:
     def declare(name: str, ddl: str, layout: str = "") -> None:
         location = f"LOCATION {quote(f'{folder}/{name}')}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {copy.database}.{name} ({ddl}) USING parquet {layout} {location}")
+        spark.catalog.refreshTable(f"{copy.database}.{name}")
 
     in_buckets = f"CLUSTERED BY ({_KEY}) SORTED BY ({_KEY}) INTO {copy.buckets} BUCKETS"
     for table in ENTITY_TABLES:
@@ -117,5 +175,5 @@ def open_bucketed(spark: SparkSession, folder: str) -> Bucketed:
         declare(f"{table.name}_crowded", table.ddl)
         view = f"{copy.database}.{table.name}"
         rest = f"UNION ALL TABLE {view}_crowded" if table.name in copy.crowded else ""
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS TABLE {view}_bucketed {rest}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS TABLE {view}_bucketed {rest}")
     return copy

@@ -31,3 +31,13 @@ def details_of(spark: SparkSession, folder: str, layout: str) -> dict:
     if layout not in found:
         raise RuleError(None, f"{folder} holds no finished {layout} copy.")
     return found[layout]
+
+
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Leave a lasting note for readers, ahead of the write that makes it matter."""
+    if not is_marked(spark, folder, name):
+        files.create_text(spark, f"{folder}/{name}.mark", "")
+
+
+def is_marked(spark: SparkSession, folder: str, name: str) -> bool:
+    return f"{name}.mark" in files.list_names(spark, folder)

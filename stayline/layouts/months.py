@@ -1,7 +1,8 @@
 """Tables partitioned by month, so that a report on some days reads only the files of their months.
 
 Items have no date, and everywhere else a report on one week has to scan them all. Here they lie under the month in
-which their booking starts. Rows without a date, and items without a booking, lie under the null month.
+which their booking starts. Rows without a date, and items without a booking, lie under the null month. An item
+stays there even if a top-up brings its booking, so reports on such a copy read the null month's items too.
 """
 
 import re
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import columns, named
 from stayline.functions.times import Period, month_start, timestamp
-from stayline.layouts.folders import details_of, require_new, seal
+from stayline.layouts.changes import new_rows
+from stayline.layouts.folders import details_of, is_marked, mark, require_new, seal
 from stayline.operators.joins import attach_salted, broadcast_if_few
 from stayline.operators.lineage import write_scratch
+from stayline.operators.reach import within_reach
 from stayline.schema import ENTITY_TABLES, Tables
 from stayline.session import side_by_side
 from stayline.sources import files
@@ -32,6 +35,7 @@ DATED_BY = {
 
 _TABLES = {table.name: table for table in ENTITY_TABLES}
 _PARTITIONED = (*DATED_BY, "service_items")
+_LATE_BOOKINGS = "late_bookings"
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,7 +67,7 @@ class Monthly(Mapping[str, DataFrame]):
     def during(self, period: Period) -> Tables:
         """The tables without the months that lie outside the period."""
         months = f"month >= date({timestamp(month_start(period.start))}) AND month < {timestamp(period.end)}"
-        return dict(self) | {name: self.with_month(name).where(months).drop("month") for name in _PARTITIONED}
+        return self._narrowed({name: self.with_month(name).where(months) for name in _PARTITIONED})
 
     def on_days(self, calendar: DataFrame) -> Tables:
         """The rows dated on a ``day`` of the calendar, and the items of those days' months.
@@ -77,6 +81,12 @@ class Monthly(Mapping[str, DataFrame]):
         for name, moment in DATED_BY.items():
             dated = self.with_month(name).withColumns(columns(day=f"date({moment})"))
             chosen[name] = dated.join(days, ["month", "day"], "left_semi")
+        return self._narrowed(chosen)
+
+    def _narrowed(self, chosen: dict[str, DataFrame]) -> Tables:
+        if is_marked(self.spark, self.folder, _LATE_BOOKINGS):
+            early = self.with_month("service_items").where("month IS NULL")
+            chosen = chosen | {"service_items": chosen["service_items"].unionByName(early)}
         return dict(self) | {name: rows.select(_TABLES[name].columns) for name, rows in chosen.items()}
 
 
@@ -85,20 +95,47 @@ def write_monthly(tables: Tables, folder: str) -> Monthly:
     items = tables["service_items"]
     spark = items.sparkSession
     require_new(spark, folder)
-    dated = {name: tables[name].withColumns(columns(month=f"trunc({by}, 'MM')")) for name, by in DATED_BY.items()}
-    months = dated["service_bookings"].select("booking_id", "month")
-    dated["service_items"] = attach_salted(items, items.count(), months, "booking_id", "booking_item_id", "left")
+    _add(spark, folder, {name: tables[name] for name in _TABLES}, tables["service_bookings"], items.count())
+    seal(spark, folder, LAYOUT)
+    return open_monthly(spark, folder)
+
+
+def top_up_monthly(spark: SparkSession, folder: str, offered: Tables) -> dict[str, int]:
+    """Add the rows whose key the copy lacks, and count them by table. An interrupted run is finished by repeating it.
+
+    Only the months of new rows get new files, and no file is rewritten. An item goes by its booking as the copy has it.
+    """
+    copy = open_monthly(spark, folder)
+    fresh, sizes = new_rows(spark, copy, offered)
+    bookings = copy["service_bookings"]
+    if "service_bookings" in fresh:
+        orphans = copy.with_month("service_items").where("month IS NULL").select("booking_id").distinct()
+        if not orphans.join(fresh["service_bookings"], "booking_id", "semi").isEmpty():
+            mark(spark, folder, _LATE_BOOKINGS)
+        bookings = bookings.unionByName(fresh["service_bookings"])
+    if "service_items" in fresh:
+        bookings = within_reach(bookings, fresh["service_items"], "booking_id")
+    _add(spark, folder, fresh, bookings, sizes.get("service_items", 0))
+    return sizes
+
+
+def _add(spark: SparkSession, folder: str, tables: Tables, bookings: DataFrame, num_items: int) -> None:
+    """Write rows under their months. The service ``bookings`` date the items."""
+
+    def with_month(name: str, rows: DataFrame) -> DataFrame:
+        if name in DATED_BY:
+            return rows.withColumns(columns(month=f"trunc({DATED_BY[name]}, 'MM')"))
+        months = with_month("service_bookings", bookings).select("booking_id", "month")
+        return attach_salted(rows, num_items, months, "booking_id", "booking_item_id", "left")
 
     def write(name: str) -> None:
         writer = tables[name].write
-        if name in dated:
-            rows = dated[name].select(*_TABLES[name].columns, "month").hint("rebalance", "month")
+        if name in _PARTITIONED:
+            rows = with_month(name, tables[name]).select(*_TABLES[name].columns, "month").hint("rebalance", "month")
             writer = rows.sortWithinPartitions("month", DATED_BY.get(name, "booking_id")).write.partitionBy("month")
-        writer.parquet(f"{folder}/{name}")
+        writer.parquet(f"{folder}/{name}", mode="append")
 
-    side_by_side(spark, *(partial(write, name) for name in _TABLES))
-    seal(spark, folder, LAYOUT)
-    return open_monthly(spark, folder)
+    side_by_side(spark, *(partial(write, name) for name in tables))
 
 
 def open_monthly(spark: SparkSession, folder: str) -> Monthly:

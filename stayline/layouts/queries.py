@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.combined import ledger
-from stayline.layouts.buckets import write_bucketed
+from stayline.layouts.buckets import open_bucketed, top_up_bucketed, write_bucketed
 from stayline.layouts.months import write_monthly
+from stayline.plans.requests import apply_requests
+from stayline.rooms.payments import ADD_PAYMENTS
+from stayline.schema import ROOM_TABLES
 from stayline.session import scratch_folder
 from stayline.sources.exports import Exports
+from stayline.sources.store import scratch_store
 
 
 def bucketed_booking_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +18,15 @@ def bucketed_booking_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return write_bucketed(Exports(spark, folder), scratch_folder(spark, "buckets")).per_booking(ledger.booking_ledger)
 
 
+def topped_up_booking_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the tables, post the payment calls, add just their payments to the buckets, and total every booking."""
+    exports, copy = Exports(spark, folder), scratch_folder(spark, "buckets")
+    write_bucketed(exports, copy)
+    posted = apply_requests(scratch_store(spark, folder, ROOM_TABLES), ADD_PAYMENTS, exports["room_requests"])
+    top_up_bucketed(spark, copy, {"room_payments": posted.tables["room_payments"]})
+    return open_bucketed(spark, copy).per_booking(ledger.booking_ledger)
+
+
 def holiday_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Partition the tables by month, and compare the holidays of all years from their months alone."""
     monthly = write_monthly(Exports(spark, folder), scratch_folder(spark, "months"))
