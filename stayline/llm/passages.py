@@ -1,6 +1,6 @@
 """The steps of substring deduplication that run inside tasks: choosing, cutting, searching and removing passages."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,10 @@ KEY = ["doc_key", "version"]
 SHARD_WORDS = 1 << 18
 
 
-def _with(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({**{name: batch[name].take(rows) for name in KEY}, **columns})
+def _with(
+    batch: pa.RecordBatch, rows: np.ndarray, key: Sequence[str] = KEY, **columns: np.ndarray | pa.Array
+) -> pa.RecordBatch:
+    return pa.record_batch({**{name: batch[name].take(rows) for name in key}, **columns})
 
 
 @dataclass(frozen=True)
@@ -72,20 +74,20 @@ class Windows:
             start, length = (starts - words.offsets[rows]).astype(np.int32), lengths.astype(np.int32)
             yield _with(batch, rows, anchor=anchors, start=start, length=length, recurs=uses > 1)
 
-    def repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Index passages that come sorted by anchor, shard by shard, and report their repeated intervals."""
+    def repeats(self, batches: Iterable[pa.RecordBatch], key: Sequence[str] = KEY) -> Iterator[pa.RecordBatch]:
+        """Index passages that come sorted by anchor, shard by shard, and report repeated intervals with their key."""
         pending = None
         for batch in batches:
             pending = batch if pending is None else pa.concat_batches([pending, batch])
             firsts = np.flatnonzero(np.append(changes(pending["anchor"].to_numpy()), True))
             *complete, rest = portions(offsets_of(pending["length"].to_numpy())[firsts], SHARD_WORDS)
             for shard in complete:
-                yield self._search(pending[firsts[shard.start] : firsts[shard.stop]])
+                yield self._search(pending[firsts[shard.start] : firsts[shard.stop]], key)
             pending = pending[firsts[rest.start] :]
         if pending is not None:
-            yield self._search(pending)
+            yield self._search(pending, key)
 
-    def _search(self, shard: pa.RecordBatch) -> pa.RecordBatch:
+    def _search(self, shard: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
         """Equal passages are indexed once, so for them one occurrence in the index is already a repeat."""
         passages = shard["passage"].dictionary_encode()
         split, which = pc.split_pattern(passages.dictionary, " "), passages.indices.to_numpy()
@@ -98,7 +100,7 @@ class Windows:
         first = np.minimum.reduceat(np.where(repeated, places, self.per_passage), offsets[:-1])[which]
         end = np.maximum.reduceat(np.where(repeated, places + lengths, 0), offsets[:-1])[which]
         rows, start = np.flatnonzero(end), shard["start"].to_numpy()
-        return _with(shard, rows, start=(start + first)[rows], end=(start + end)[rows])
+        return _with(shard, rows, key, start=(start + first)[rows], end=(start + end)[rows])
 
 
 def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

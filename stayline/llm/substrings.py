@@ -4,8 +4,14 @@ Searching each document in each shard's FM-index would be quadratic. So shards a
 to the shard of its anchor, where every other occurrence of its windows must arrive too. Passages whose anchor
 occurs only once cannot repeat and are never shipped. Each shard indexes its passages, streams them through the
 index by backward search, and reports the intervals whose matching statistics reach the window length.
+
+Boilerplate would send all its copies to one shard. So the passages of a popular anchor are bundled with their
+copies first, each distinct one is searched once, and its interval is handed back to its bundles.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +23,9 @@ from stayline.operators.joins import attach
 from stayline.operators.lineage import write_scratch
 from stayline.session import group_limit
 
-KEY_FIELDS = "doc_key BIGINT, version INT"
-PLACE_FIELDS = f"{KEY_FIELDS}, anchor BIGINT, start INT, length INT"
+# An anchor with more passages than this is popular.
+FEW_USES = 256
+PLACE_FIELDS = "doc_key BIGINT, version INT, anchor BIGINT, start INT, length INT"
 RESULT = {
     "kept_text": "STRING",
     "n_words": "BIGINT",
@@ -41,10 +48,9 @@ def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
     texts = texts.withColumns(columns(doc_key="coalesce(doc_id, xxhash64(text))", version="hash(text)"))
 
     places = _places_of_shared_anchors(texts, windows)
-    sharded = _passages(texts, places.where("NOT crowded")).repartition("anchor").sortWithinPartitions("anchor")
-    repeats = sharded.mapInArrow(windows.repeats, f"{KEY_FIELDS}, start INT, end INT")
-    if not places.where("crowded").isEmpty():
-        repeats = repeats.union(_crowded_repeats(_passages(texts, places.where("crowded")), windows))
+    repeats = _search_shards(_passages(texts, places.where("NOT popular")), KEY, windows)
+    if not places.where("popular").isEmpty():
+        repeats = repeats.union(_popular_repeats(_passages(texts, places.where("popular")), windows))
     intervals = repeats.groupBy(*KEY).agg(*named(intervals="collect_set(struct(start, end))"))
 
     remove = F.arrow_udf(passages.remove, ", ".join(map(" ".join, RESULT.items())))
@@ -53,28 +59,69 @@ def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
 
 
 def _places_of_shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Per text, the ``places`` that may repeat. They are ``crowded`` if their anchor has too many for one shard."""
-    limit = min(windows.passages_per_anchor, group_limit(texts.sparkSession))
+    """Per text, the ``places`` that may repeat, those with a ``popular`` anchor apart from the others."""
+    limit = min(FEW_USES, _shard_limit(texts, windows))
     places = texts.mapInArrow(windows.anchors, f"{PLACE_FIELDS}, recurs BOOLEAN")
     uses = places.groupBy("anchor").agg(*named(uses="sum(IF(recurs, 2, 1))")).where("uses > 1")
-    shared = attach(places, uses.select("anchor", *named(crowded=f"uses > {limit}")), "anchor", "inner")
-    gathered = shared.groupBy(*KEY, "crowded").agg(*named(places="collect_set(struct(anchor, start, length))"))
+    shared = attach(places, uses.select("anchor", *named(popular=f"uses > {limit}")), "anchor", "inner")
+    gathered = shared.groupBy(*KEY, "popular").agg(*named(places="collect_set(struct(anchor, start, length))"))
     return write_scratch(gathered)[0]
 
 
+def _shard_limit(rows: DataFrame, windows: Windows) -> int:
+    """The most passages that one anchor may bring to its shard."""
+    return min(windows.passages_per_anchor, group_limit(rows.sparkSession))
+
+
 def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(places, KEY).mapInArrow(passages.cut, f"{PLACE_FIELDS}, passage STRING")
 
 
-def _crowded_repeats(found: DataFrame, windows: Windows) -> DataFrame:
-    """The same intervals for anchors that no shard could hold, split by window and summed before every shuffle."""
-    distinct = found.groupBy("passage").agg(*named(copies="count(*)"))
-    split = distinct.select("copies", *named(digest="unhex(md5(passage))", words="split(passage, ' ')"))
+def _search_shards(found: DataFrame, key: Sequence[str], windows: Windows) -> DataFrame:
+    """The ``key`` of each passage that holds a repeated window, with the ``start`` and ``end`` of what repeats."""
+    fields = f"{found.select(*key).schema.toDDL()}, start INT, end INT"
+    sharded = found.repartition("anchor").sortWithinPartitions("anchor")
+    return sharded.mapInArrow(partial(windows.repeats, key=key), fields)
+
+
+def _popular_repeats(found: DataFrame, windows: Windows) -> DataFrame:
+    """The same intervals, searched once per distinct passage.
+
+    A bundle holds the copies of a passage within one ``share`` of the texts, as their shuffle has dealt them. It forms
+    before the next shuffle and is never joined with other bundles, so no task meets all copies. Every later step needs
+    the whole bundles and has no nulls to filter, which lets Spark cut the passages once for all of them.
+    """
+    shares = found.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    passage, key, digest = ["anchor", "length", "passage"], ", ".join(KEY), columns(digest="md5(passage)")
+    bundles = found.fillna(0).fillna("").groupBy(*passage, *named(share=f"pmod(hash({key}), {shares})"))
+    bundles = bundles.agg(*named(holders=f"collect_list(struct({key}, start))"))
+    distinct = bundles.groupBy(*passage).agg(*named(spread="collect_list(struct(share, size(holders) AS held))"))
+    # A second copy tells all that further ones could.
+    distinct = distinct.withColumns(digest | columns(copies="IF(size(spread) > 1 OR spread[0].held > 1, 2, 1)"))
+
+    hits = _search_distinct(distinct, windows).toDF("digest", "first", "end").join(distinct, "digest")
+    hits = hits.select("digest", "first", "end", *named(share="explode(spread.share)"))
+    located = attach(bundles.withColumns(digest), hits, ["digest", "share"], "inner")
+    located = located.selectExpr("inline(holders)", "first", "end")
+    return located.select(*KEY, *named(start="start + first", end="start + end"))
+
+
+def _search_distinct(distinct: DataFrame, windows: Windows) -> DataFrame:
+    """The ``digest`` of each passage that holds a repeated window, with the ``start`` and ``end`` within it."""
+    load = distinct.groupBy("anchor").agg(*named(load="sum(copies)"))
+    crowded = load.where(f"load > {_shard_limit(distinct, windows)}").select("anchor")
+    indexed = attach(distinct, crowded, "anchor", "anti").withColumns(columns(start="explode(array_repeat(0, copies))"))
+    counted = _count_windows(attach(distinct, crowded, "anchor", "semi"), windows)
+    return _search_shards(indexed.drop("spread"), ["digest"], windows).distinct().union(counted)
+
+
+def _count_windows(distinct: DataFrame, windows: Windows) -> DataFrame:
+    """The intervals of anchors with more distinct passages than a shard holds, summed by window before the shuffle."""
+    split = distinct.select("digest", "copies", *named(words="split(passage, ' ')"))
     window = f"unhex(md5(array_join(slice(words, first, {windows.words}), ' ')))"
     every = f"transform(sequence(1, size(words) - {windows.words - 1}), first -> {window})"
     occurrences = split.selectExpr("digest", "copies", f"posexplode({every}) AS (shift, window)")
     repeated = occurrences.groupBy("window").agg(*named(total="sum(copies)")).where("total > 1")
-    hits = attach(occurrences, repeated, "window", "semi").groupBy("digest")
-    hits = hits.agg(*named(first="min(shift)", last="max(shift)"))
-    located = attach(found.select(*KEY, "start", *named(digest="unhex(md5(passage))")), hits, "digest", "inner")
-    return located.select(*KEY, *named(start="start + first", end=f"start + last + {windows.words}"))
+    partly = attach(occurrences.where("copies = 1"), repeated, "window", "semi").groupBy("digest")
+    partly = partly.agg(*named(start="min(shift)", end=f"max(shift) + {windows.words}"))
+    return partly.union(distinct.where("copies > 1").select("digest", *named(start="0", end="length")))

@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stayline.llm import passages, plain_sql, queries
+from stayline.llm import passages, plain_sql, queries, substrings
 from stayline.llm.arrays import offsets_of
 from stayline.llm.fm_index import FMIndex
 from stayline.llm.substrings import remove_repeats
 from tests.llm.support import ODD_TEXTS, edited, frame, prose, sql_rows, words_of
-from tests.support import assert_rows, rows_of, tuples_of
+from tests.support import NO_BROADCAST, assert_rows, rows_of, tuples_of
 
 SEQUENCES = st.lists(st.text("0001123", max_size=20), min_size=1, max_size=6)
 
@@ -75,6 +75,26 @@ def test_removal_equals_counting_every_window(spark, group_limit, monkeypatch, w
         assert row["n_removed"] == sum(gap["end"] - gap["start"] for gap in row["removed"])
 
 
+def test_more_copies_than_a_shard_holds_are_still_found_by_the_index(spark, group_limit, monkeypatch):
+    group_limit(20)
+    count_windows = substrings._count_windows
+    monkeypatch.setattr(substrings, "_count_windows", lambda *given: count_windows(*given).limit(0))
+    notice = prose(0, 60)
+    texts = [*[notice] * 300, prose(1, 50) + notice[10:50] + prose(2, 50), notice[:34] + prose(3, 50), prose(4, 80)]
+    texts = list(map(" ".join, texts))
+    cleaned = tuples_of(remove_repeats(frame(spark, texts)), "doc_id", "kept_text")
+    assert [words_of(text) for _, text in cleaned] == list(kept_words(texts, 35))
+
+
+def test_popular_passages_are_cut_once_also_where_their_anchor_is_crowded(spark, group_limit, plan, request):
+    group_limit(8)
+    request.getfixturevalue("settings")(NO_BROADCAST)
+    cleaned = remove_repeats(frame(spark, corpus(35)))
+    assert cleaned.collect()
+    # One cut is that of the other anchors.
+    assert plan(cleaned).count("MapInArrow cut") == 2
+
+
 def test_layout_is_kept_and_ids_may_be_null_or_repeat(spark):
     texts = ["Title\n\na b\nc d end.\n", "x a b c", "p q r", "p q r", "A B C"]
     cleaned = remove_repeats(frame(spark, texts, ids=[1, 1, 2, 2, None]), window_words=3)
