@@ -13,14 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.arrays import hash_characters, offsets_of, owners, ranges, runs
+from stayline.llm.arrays import mix, offsets_of, owners, ranges, runs
 from stayline.llm.batches import CHUNK_BYTES, binaries, chunks, code_points, lists, per_text, raw, structs, whole_text
 from stayline.llm.characters import LETTER, Folding, character_classes
 from stayline.llm.mixtures import Evidence, select_components
 from stayline.llm.naive_bayes import within_texts
 
 UNDETERMINED = "und"
-WIDTHS = (1, 2, 3, 4)
+LONGEST_GRAM = 4
 # Longer runs of letters are cut, so that a script without spaces has words too.
 LONGEST_WORD = 16
 # N-grams are hashed to so many bits, or to fewer if the table would otherwise have more than MODEL_CELLS cells.
@@ -58,8 +58,10 @@ def _grams(words: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]
     offsets = offsets // 4
     padded = np.insert(data.view(np.uint32), offsets.repeat(2)[1:-1], ord(" "))
     rows = owners(offsets + 2 * np.arange(len(offsets)))
-    for width in WIDTHS:
-        yield within_texts(hash_characters(padded, width) >> 32 - bits, rows)
+    hashes = np.zeros(len(padded) + 1, np.uint64)
+    for last in range(LONGEST_GRAM):
+        hashes = mix(hashes[:-1] + padded[last:])
+        yield within_texts((hashes >> 64 - bits).view(np.int64), rows)
 
 
 def _tally(groups: np.ndarray, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +86,7 @@ class LanguageModel:
             for total, table in zip(scores, self.log_probabilities):
                 total += np.bincount(owner, table.take(grams), len(total))
         # Every width reads the same letters again, so their evidence is averaged.
-        scores = np.maximum((scores - scores.max(axis=0)) / len(WIDTHS), -STRONGEST_WORD)
+        scores = np.maximum((scores - scores.max(axis=0)) / LONGEST_GRAM, -STRONGEST_WORD)
         rows, distinct, counts = _tally(rows, words)
         lettered, sizes = np.unique(rows, return_counts=True)
         likelihoods = np.exp(scores).astype(np.float32).take(distinct, axis=1)

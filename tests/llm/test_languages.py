@@ -51,6 +51,16 @@ def test_the_fitted_shares_are_as_likely_as_any_on_a_grid():
         assert shares[:, text] == pytest.approx(grid[plain.argmax()], abs=0.03)
 
 
+def test_n_grams_share_a_hash_no_more_often_than_by_chance():
+    spelt = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    cut, _ = languages.Words()(pa.array([" ".join(spelt)]))
+    cells = 1 << languages.GRAM_BITS
+    for width, (hashes, _) in enumerate(languages._grams(cut.dictionary, languages.GRAM_BITS), 1):
+        grams = [f" {word} "[at : at + width] for word in spelt for at in range(7 - width)]
+        assert len(set(zip(grams, hashes, strict=True))) == len(set(grams))
+        assert len(set(hashes)) > 0.99 * cells * (1 - (1 - 1 / cells) ** len(set(grams)))
+
+
 @pytest.mark.parametrize(
     "make_up", [{"south": 300}, {"north": 210, "south": 90}, {"signs": 150, "south": 100, "north": 50}]
 )
