@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayline.functions.sql import columns, named
 from stayline.llm.set_tiles import Screen, spanning_links
 from stayline.operators.components import connected_components
-from stayline.operators.joins import attach, broadcast_if_few, stack
+from stayline.operators.joins import attach, attach_salted, broadcast_if_few, stack
 from stayline.operators.lineage import checkpoint_counted, write_scratch
 
 # A block holds about this many sets. A large set counts as one for each ``SET_UNIT`` of its values.
@@ -149,8 +149,13 @@ def _components(links: Sequence[tuple[DataFrame, int]]) -> DataFrame:
 
 
 def with_components(described: DataFrame, distinct: DataFrame, links: Sequence[tuple[DataFrame, int]]) -> DataFrame:
-    """``doc_id``, ``size`` and ``component_id`` of every row, from the links between the distinct sets."""
+    """``doc_id``, ``size`` and ``component_id`` of every row, from the links between the distinct sets.
+
+    Exact copies share a digest, and so do all empty sets, so a digest with many rows is salted.
+    """
     by_digest = distinct.join(_components(links), "doc_id", "left")
     by_digest = by_digest.select("digest", *named(component_id="coalesce(component_id, doc_id)"))
     component_id = named(component_id="nvl2(doc_id, coalesce(component_id, doc_id), NULL)")
-    return attach(described, by_digest, "digest").select("doc_id", "size", *component_id)
+    rows = described.select("doc_id", "size", "digest")
+    placed = attach_salted(rows, rows.count(), by_digest, "digest", "doc_id", "left")
+    return placed.select("doc_id", "size", *component_id)

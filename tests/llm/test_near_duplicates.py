@@ -45,6 +45,14 @@ def test_groups_equal_all_pairs(spark, group_limit, block_sets, limit):
     assert tuples_of(near_duplicates(frame(spark, texts), block_sets=block_sets)) == expected
 
 
+def test_salting_exact_copies_and_empty_texts_changes_no_group(spark, group_limit):
+    group_limit(20)
+    copied = prose(0, 100)
+    texts = [*[copied] * 100, *[None, ""] * 50, [*copied, "more"], prose(1, 100)]
+    groups = tuples_of(near_duplicates(frame(spark, texts)), "doc_id", "component_id")
+    assert groups == list(enumerate([*[0] * 100, *range(100, 200), 0, 201]))
+
+
 @pytest.mark.parametrize("strays", [3, 45])
 def test_strays_meet_every_member_of_a_large_group_which_is_not_paired_with_itself(spark, strays):
     members = spark.range(2000).selectExpr("7L AS hub", "id AS doc_id", "100 AS size")
