@@ -122,19 +122,21 @@ def fit_languages(examples: DataFrame) -> LanguageModel:
     return LanguageModel(cut, names, np.log(smoothed).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, most: int = 4, penalty: float = 4.0) -> DataFrame:
-    """Add or replace ``languages``, up to ``most`` with their share of the words, and ``lang_pred``, the largest.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, most: int | None = None, penalty: float = 4.0
+) -> DataFrame:
+    """Add or replace ``languages``, each with its share of the words, and ``lang_pred``, the largest.
 
     The ``score`` is that language's share, discounted if the text is too short to tell. A higher ``penalty`` asks
-    more evidence of each further language. Equal shares go by name. This works row by row, without a shuffle, on
-    texts of any length. A null text, or one without a letter, has no languages and is ``und`` with a score of 0.
-    Equal texts get equal results, and an empty table stays empty.
+    more evidence of each further language; unless ``most`` is given, nothing else limits their number. Equal shares
+    go by name. This works row by row, without a shuffle, on texts of any length. A null text, or one without a letter,
+    has no languages and is ``und`` with a score of 0. Equal texts get equal results, and an empty table stays empty.
     """
     labels = pa.concat_arrays([model.names.cast(pa.string()), pa.array([UNDETERMINED])])
 
     def identify(texts: pa.Array) -> pa.Array:
         lettered, evidence = model.evidence(texts)
-        shares, confidence = select_components(evidence, most, penalty)
+        shares, confidence = select_components(evidence, most or len(model.names), penalty)
         main, score = np.full(len(texts), len(model.names)), np.zeros(len(texts))
         main[lettered], score[lettered] = shares.argmax(axis=0), shares.max(axis=0) * confidence
         found, rows = np.nonzero(shares)

@@ -67,6 +67,8 @@ def select_components(evidence: Evidence, most: int, penalty: float) -> tuple[np
     price = penalty * np.log1p(evidence.total())
     for extra in range(1, min(most, len(alone))):
         tried = np.flatnonzero(ceiling - extra * price > best_fit)
+        if not len(tried):
+            break
         shares, fit = fit_shares(evidence.of(tried), ranks[:, tried] <= extra)
         fit -= extra * price[tried]
         wins = fit > best_fit[tried]

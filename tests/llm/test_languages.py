@@ -78,6 +78,20 @@ def test_a_further_language_must_earn_its_penalty(spark, model):
     assert len(identified(spark, model, text, penalty=0.5, most=1)[0]["languages"]) == 1
 
 
+def test_a_leaflet_in_many_languages_gets_them_all(spark):
+    def text(first_letter, count, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(chr(ord(first_letter) + rng.randrange(9)) for _ in range(5)) for _ in range(count))
+
+    alphabets = "aqαаաაא一"
+    rows = [(text(first_letter, 500, 1), first_letter) for first_letter in alphabets]
+    model = languages.fit_languages(spark.createDataFrame(rows, "text STRING, lang STRING"))
+    sizes = dict(zip(alphabets, range(100, 30, -10)))
+    (row,) = identified(spark, model, [[text(first_letter, size, 2) for first_letter, size in sizes.items()]])
+    found = {part["lang"]: part["share"] * sum(sizes.values()) for part in row["languages"]}
+    assert found == pytest.approx(sizes, abs=1)
+
+
 def test_the_end_of_a_long_text_counts_and_so_does_a_script_without_spaces(spark, model):
     texts = [words("north", 100_000) + words("south", 300_000), "".join(words("signs", 4000)) + " skvor", "LAMITO!"]
     assert [row["lang_pred"] for row in identified(spark, model, texts)] == ["south", "signs", "south"]
