@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.sql import columns, named
+from stayline.functions.sql import columns, first_true, named
 from stayline.operators.ids import draw_ids
-from stayline.operators.joins import attach
+from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import write_scratch
 from stayline.operators.ordered import Ordering, before
 
@@ -101,6 +101,32 @@ def missing_entries(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return manifest.entries.join(docs.select(*named(leaf=LEAF)).distinct(), "leaf", "anti").select("doc_id", "leaf")
 
 
+def changed_blocks(old: Manifest, new: Manifest) -> DataFrame:
+    """The ``tree`` and ``block`` of each block that only one manifest has, or whose top digests differ."""
+    top = f"level{BLOCK_LEVELS}"
+    tops = stack(manifest.blocks.select("tree", "block", top) for manifest in (old, new))
+    agree = named(agree=f"count(*) = 2 AND min({top}) = max({top})")
+    return tops.groupBy("tree", "block").agg(*agree).where("NOT agree").drop("agree")
+
+
+def differences(old: Manifest, new: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose ``state`` is ``added``, ``removed`` or ``changed`` between two releases, without any text.
+
+    Only the entries of changed blocks are compared. An edit changes one block, while a row more or less shifts all
+    later blocks of its source. Repeated rows each count in ``rows_removed`` and ``rows_added``, so losing one of
+    several copies is a removal. Rows without an id are reported together, and either manifest may be empty.
+    """
+    blocks, _ = write_scratch(changed_blocks(old, new))
+    entries = stack(
+        manifest.entries.withColumns(columns(block=f"place DIV {BLOCK_NODES}", gain=gain))
+        for manifest, gain in ((old, "-1"), (new, "1"))
+    )
+    gains = entries.join(blocks, ["tree", "block"], "semi").groupBy("doc_id", "leaf").agg(*named(gain="sum(gain)"))
+    counts = named(rows_removed="sum(greatest(-gain, 0))", rows_added="sum(greatest(gain, 0))")
+    state = columns(state=first_true(added="rows_removed = 0", removed="rows_added = 0", changed="true"))
+    return gains.where("gain <> 0").groupBy("doc_id").agg(*counts).withColumns(state)
+
+
 def _grow(nodes: DataFrame, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The lowest blocks over ``(tree, place, node)``, with ``subroot``, ``root`` and the proof ``above`` them.
 
