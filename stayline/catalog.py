@@ -121,6 +121,7 @@ REPORTS = {
         members.member_behaviour_clusters,
         members.member_spend_forecast,
         survival.time_to_cancellation,
+        survival.expected_arrivals,
     )
 }
 # Reports in which no row depends on two bookings, so that a bucketed copy can run them bucket by bucket.

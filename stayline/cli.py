@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--end": dict(action="store_true", help="no more files will come: write out what was waiting for late rows"),
     "--database": dict(help="the new catalog database (default: a unique name)"),
     "--buckets": dict(type=int, help="default: from the size of the largest table"),
+    "--changed": dict(help="Parquet files of table_name and row_key (default: compare all rows, as drift does)"),
     "--calendar": dict(help="Parquet files with a date column named day (default: the holidays of this year)"),
 }
 
@@ -188,6 +189,19 @@ def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(changes.drift(_tables(spark, args.existing_copy), _tables(spark, args.tables)), args.output)
 
 
+@_job("renew", "tables", "existing_copy", "copy", "--changed", "--database")
+def _renew(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the next edition of a bucketed or monthly copy, with the rows that were added, edited or deleted."""
+    source, copy = _tables(spark, args.tables), _tables(spark, args.existing_copy)
+    if not isinstance(copy, buckets.Bucketed | months.Monthly):
+        raise SystemExit(f"{args.existing_copy} holds no copy; create one with bucket or partition")
+    changed = spark.read.parquet(args.changed) if args.changed else changes.drift(copy, source)
+    if isinstance(copy, months.Monthly):
+        months.renew_monthly(copy, source, changed, args.copy)
+    else:
+        buckets.renew_bucketed(copy, source, changed, args.copy, args.database)
+
+
 @_job("compact", "store")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables that many small updates have fragmented."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import RuleError
 from stayline.functions.sql import columns, quote
-from stayline.layouts.changes import new_rows
+from stayline.layouts.changes import new_rows, revisions
 from stayline.layouts.folders import details_of, is_marked, mark, require_new, seal
 from stayline.operators.joins import attach, broadcast_if_few, stack
 from stayline.operators.lineage import checkpoint_counted
@@ -33,6 +33,8 @@ _NAMES = [table.name for table in ENTITY_TABLES]
 _FAMILIES = [[table.name for table in system if _KEY in table.columns] for system in (ROOM_TABLES, SERVICE_TABLES)]
 _BY_BOOKING = [name for family in _FAMILIES for name in family]
 
+Filter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Bucketed(Mapping[str, DataFrame]):
@@ -73,30 +75,80 @@ def write_bucketed(tables: Tables, folder: str, database: str | None = None, buc
     By default there are as many buckets, a power of two, as the largest table needs to have a few million rows in each.
     """
     spark = tables[_NAMES[0]].sparkSession
-    folder, database = files.absolute(spark, folder), database or f"stayline_{uuid.uuid4().hex}"
     require_new(spark, folder)
-    spark.sql(f"CREATE DATABASE {database} LOCATION {quote(folder)}")
     if buckets is None:
         largest = max(side_by_side(spark, *(tables[name].count for name in _BY_BOOKING)))
         buckets = min(max(1 << (largest // BUCKET_ROWS).bit_length(), FEWEST_BUCKETS), MOST_BUCKETS)
 
+    def in_buckets(name: str, uncrowded: Filter) -> DataFrame:
+        return uncrowded(tables[name]).repartition(buckets, _KEY)
+
+    return _write_copy(tables, folder, database, buckets, in_buckets)
+
+
+def renew_bucketed(
+    copy: Bucketed, source: Tables, changed: DataFrame, folder: str, database: str | None = None
+) -> Bucketed:
+    """Write a copy's next edition, in which the ``changed`` rows are as the source has them now, or gone.
+
+    Each bucket is merged with its own changes, so the rows that stay in it are not shuffled. The files of top-ups
+    become one, and bookings that have outgrown their bucket, or fit one again, change parts. The old copy stays.
+    """
+    require_new(copy.spark, folder)
+    revised, usual, apart = revisions(copy, source, changed), copy.part("bucketed"), copy.part("crowded")
+
+    def in_buckets(name: str, uncrowded: Filter) -> DataFrame:
+        revision = revised[name]
+        # A row may have moved to another booking, so only the copy knows which bucket it leaves.
+        leaving = revision.touched(usual[name].select(*dict.fromkeys([_KEY, *revision.keys.columns])))
+        return merge_buckets(uncrowded(usual[name]), leaving, uncrowded(revision.applied_to(apart[name])), copy.buckets)
+
+    tables = {name: revision.applied_to(copy[name]) for name, revision in revised.items()}
+    return _write_copy(tables, folder, database, copy.buckets, in_buckets)
+
+
+def merge_buckets(stored: DataFrame, leaving: DataFrame, arriving: DataFrame, buckets: int) -> DataFrame:
+    """A bucketed table without the rows whose booking and key are ``leaving``, and with the ``arriving`` ones.
+
+    A join on both columns would shuffle the table. A union of equally partitioned rows does not, nor does a window
+    over it, so the result has one partition per bucket however many changes there are.
+    """
+    writes = stack([arriving.selectExpr("*", "true AS _arrives"), leaving.selectExpr("*", "false AS _arrives")])
+    is_replaced = f"bool_or(_arrives IS FALSE) OVER (PARTITION BY {', '.join(leaving.columns)})"
+    # Spark sees that the two sides are partitioned alike only if neither key is qualified by a table's name.
+    return (
+        stack(side.withColumnRenamed(_KEY, "_booking") for side in (stored, writes.repartition(buckets, _KEY)))
+        .withColumnRenamed("_booking", _KEY)
+        .withColumns(columns(_stays=f"coalesce(_arrives, NOT {is_replaced})"))
+        .where("_stays")
+        .select(stored.columns)
+    )
+
+
+def _write_copy(
+    tables: Tables, folder: str, database: str | None, buckets: int, in_buckets: Callable[[str, Filter], DataFrame]
+) -> Bucketed:
+    """``in_buckets`` gives a table's rows that pass the filter for uncrowded bookings, partitioned by bucket."""
+    spark = tables[_NAMES[0]].sparkSession
+    folder, database = files.absolute(spark, folder), database or f"stayline_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {quote(folder)}")
+
     def write_plain(name: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(f"{database}.{name}", "parquet", path=f"{folder}/{name}")
 
     def write_buckets(name: str, rows: DataFrame) -> None:
-        writer = rows.repartition(buckets, _KEY).write.bucketBy(buckets, _KEY).sortBy(_KEY)
+        writer = rows.write.bucketBy(buckets, _KEY).sortBy(_KEY)
         writer.saveAsTable(f"{database}.{name}", "parquet", path=f"{folder}/{name}")
 
     writes, crowded = [partial(write_plain, name, tables[name]) for name in _NAMES if name not in _BY_BOOKING], []
     for family in _FAMILIES:
         keys, found = _crowded_bookings([tables[name] for name in family])
+        keys = broadcast_if_few(keys, found) if found else keys.limit(0)
+        crowded += family if found else []
         for name in family:
-            usual, apart = tables[name], tables[name].limit(0)
-            if found:
-                usual, apart = (attach(usual, broadcast_if_few(keys, found), _KEY, how) for how in ("anti", "semi"))
-                crowded.append(name)
+            usual = in_buckets(name, partial(attach, facts=keys, on=_KEY, how="anti"))
             writes.append(partial(write_buckets, f"{name}_bucketed", usual))
-            writes.append(partial(write_plain, f"{name}_crowded", apart))
+            writes.append(partial(write_plain, f"{name}_crowded", attach(tables[name], keys, _KEY, "semi")))
     side_by_side(spark, *writes)
     seal(spark, folder, LAYOUT, database=database, buckets=buckets, crowded=crowded)
     return open_bucketed(spark, folder)
@@ -111,7 +163,7 @@ def top_up_bucketed(spark: SparkSession, folder: str, offered: Tables) -> dict[s
     """Add the rows whose key the copy lacks, and count them by table. An interrupted run is finished by repeating it.
 
     No stored row moves, and joins by booking still need no shuffle. A row goes to the part that already holds its
-    booking, so a booking that outgrows its bucket stays there until the next whole copy. One that arrives crowded
+    booking, so a booking that outgrows its bucket stays there until the copy is renewed. One that arrives crowded
     is set apart.
     """
     copy = open_bucketed(spark, folder)

@@ -1,22 +1,63 @@
 """What a copy lacks of its source, and where the two have drifted apart.
 
 Payments and audit rows are only ever added, so topping a copy up keeps them current. Members, bookings and items are
-also edited and deleted. A copy never rewrites a file, so ``drift`` tells when it is time to write a new one.
+also edited and deleted. A copy never rewrites a file, so such ``revisions`` go into its next edition.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import RuleError
 from stayline.functions.sql import first_true, named, quote
-from stayline.operators.joins import stack
+from stayline.operators.joins import attach, broadcast_if_few, stack
 from stayline.operators.lineage import write_scratch
 from stayline.operators.reach import within_reach
 from stayline.schema import ENTITY_TABLES, Table, Tables
 from stayline.session import side_by_side
 
 
+class Revision(NamedTuple):
+    """The ``size`` distinct ``keys`` of a table that were written to, and the ``rows`` that have those keys now."""
+
+    keys: DataFrame
+    size: int
+    rows: DataFrame
+
+    def touched(self, stored: DataFrame) -> DataFrame:
+        return attach(stored, broadcast_if_few(self.keys, self.size), self.keys.columns, "semi")
+
+    def spared(self, stored: DataFrame) -> DataFrame:
+        return attach(stored, broadcast_if_few(self.keys, self.size), self.keys.columns, "anti")
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        return self.spared(stored).unionByName(self.rows)
+
+
+def revisions(copy: Tables, source: Tables, changed: DataFrame) -> dict[str, Revision]:
+    """For each table, what the source now holds under the ``changed`` pairs of ``table_name`` and ``row_key``.
+
+    A key that the source lacks was deleted. Keys may repeat or name unchanged rows, and null ones are ignored.
+    The source needs only the tables that are named, and is read only within reach of their keys.
+    """
+    changed, _ = write_scratch(changed.select("table_name", "row_key").where("row_key IS NOT NULL").distinct())
+    sizes = dict(changed.groupBy("table_name").count().take(len(ENTITY_TABLES) + 1))
+    if unknown := sizes.keys() - {table.name for table in ENTITY_TABLES if table.name in source}:
+        raise RuleError(None, f"The source has no table {min(map(str, unknown))} to take changes from.")
+
+    def of(table: Table) -> Revision:
+        if table.name not in sizes:
+            nothing = copy[table.name].limit(0)
+            return Revision(nothing.select(table.key), 0, nothing)
+        keys = changed.where(f"table_name = {quote(table.name)}").select(*named(**{table.key: "row_key"}))
+        revision = Revision(keys, sizes[table.name], within_reach(source[table.name], keys, table.key))
+        return revision._replace(rows=write_scratch(revision.touched(revision.rows).select(table.columns))[0])
+
+    found = side_by_side(changed.sparkSession, *(partial(of, table) for table in ENTITY_TABLES))
+    return {table.name: revision for table, revision in zip(ENTITY_TABLES, found)}
+
+
 def new_rows(spark: SparkSession, copy: Tables, offered: Tables) -> tuple[Tables, dict[str, int]]:
     """The offered rows whose key the copy lacks, and their number, for each table that has any.
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import columns, named
 from stayline.functions.times import Period, month_start, timestamp
-from stayline.layouts.changes import new_rows
+from stayline.layouts.changes import new_rows, revisions
 from stayline.layouts.folders import details_of, is_marked, mark, require_new, seal
-from stayline.operators.joins import attach_salted, broadcast_if_few
+from stayline.operators.joins import BROADCAST_KEYS, attach_salted, broadcast_if_few, stack
 from stayline.operators.lineage import write_scratch
 from stayline.operators.reach import within_reach
 from stayline.schema import ENTITY_TABLES, Tables
@@ -119,6 +119,32 @@ def top_up_monthly(spark: SparkSession, folder: str, offered: Tables) -> dict[st
     return sizes
 
 
+def renew_monthly(copy: Monthly, source: Tables, changed: DataFrame, folder: str) -> Monthly:
+    """Write a copy's next edition, in which the ``changed`` rows are as the source has them now, or gone.
+
+    Items follow a booking that has changed months, and early ones join a booking that has come since. All other
+    rows go from file to file without a shuffle, unless there are too many changes to broadcast. The old copy stays.
+    """
+    require_new(copy.spark, folder)
+    revised = revisions(copy, source, changed)
+    tables = {name: revision.applied_to(copy[name]) for name, revision in revised.items()}
+    if any(revision.size > BROADCAST_KEYS for revision in revised.values()):
+        return write_monthly(tables, folder)
+
+    staying = {name: revision.spared(copy.with_month(name)) for name, revision in revised.items()}
+    arriving = {name: revision.rows for name, revision in revised.items() if revision.size}
+    dated, early = (staying["service_items"].where(f"month IS {test}") for test in ("NOT NULL", "NULL"))
+    staying["service_items"] = revised["service_bookings"].spared(dated)
+    undated = stack([revised["service_items"].rows, revised["service_bookings"].touched(dated), early])
+    arriving["service_items"], num_items = write_scratch(undated.drop("month"))
+
+    side_by_side(copy.spark, *(partial(_append, folder, name, rows) for name, rows in staying.items()))
+    bookings = within_reach(tables["service_bookings"], arriving["service_items"], "booking_id")
+    _add(copy.spark, folder, arriving, bookings, num_items)
+    seal(copy.spark, folder, LAYOUT)
+    return open_monthly(copy.spark, folder)
+
+
 def _add(spark: SparkSession, folder: str, tables: Tables, bookings: DataFrame, num_items: int) -> None:
     """Write rows under their months. The service ``bookings`` date the items."""
 
@@ -129,14 +155,20 @@ def _add(spark: SparkSession, folder: str, tables: Tables, bookings: DataFrame,
         return attach_salted(rows, num_items, months, "booking_id", "booking_item_id", "left")
 
     def write(name: str) -> None:
-        writer = tables[name].write
+        rows = tables[name]
         if name in _PARTITIONED:
-            rows = with_month(name, tables[name]).select(*_TABLES[name].columns, "month").hint("rebalance", "month")
-            writer = rows.sortWithinPartitions("month", DATED_BY.get(name, "booking_id")).write.partitionBy("month")
-        writer.parquet(f"{folder}/{name}", mode="append")
+            rows = with_month(name, rows).select(*_TABLES[name].columns, "month").hint("rebalance", "month")
+        _append(folder, name, rows)
 
     side_by_side(spark, *(partial(write, name) for name in tables))
 
 
+def _append(folder: str, name: str, rows: DataFrame) -> None:
+    writer = rows.write
+    if name in _PARTITIONED:
+        writer = rows.sortWithinPartitions("month", DATED_BY.get(name, "booking_id")).write.partitionBy("month")
+    writer.parquet(f"{folder}/{name}", mode="append")
+
+
 def open_monthly(spark: SparkSession, folder: str) -> Monthly:
     return Monthly(spark, folder, **details_of(spark, folder, LAYOUT))

@@ -1,15 +1,22 @@
 """Each layout written from an export folder to scratch space, with a report that it makes cheap."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.combined import ledger
-from stayline.layouts.buckets import open_bucketed, top_up_bucketed, write_bucketed
-from stayline.layouts.months import write_monthly
+from stayline.functions.sql import named, quote
+from stayline.functions.times import Period
+from stayline.layouts.buckets import open_bucketed, renew_bucketed, top_up_bucketed, write_bucketed
+from stayline.layouts.months import renew_monthly, write_monthly
 from stayline.plans.requests import apply_requests
 from stayline.rooms.payments import ADD_PAYMENTS
-from stayline.schema import ROOM_TABLES
+from stayline.schema import ROOM_TABLES, SERVICE_BOOKINGS, SERVICE_ITEMS, SERVICE_TABLES, Table
+from stayline.services.bookings import ADMIT_SERVICE_BOOKINGS
+from stayline.services.items import APPLY_ITEM_CHANGES
+from stayline.services.reports import member_activity_bookings
 from stayline.session import scratch_folder
-from stayline.sources.exports import Exports
+from stayline.sources.exports import REPORT_DATE, Exports
 from stayline.sources.store import scratch_store
 
 
@@ -27,8 +34,32 @@ def topped_up_booking_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return open_bucketed(spark, copy).per_booking(ledger.booking_ledger)
 
 
+def corrected_booking_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the tables, apply the item changes, merge the items written into the buckets, and total every booking."""
+    exports, store = Exports(spark, folder), scratch_store(spark, folder, SERVICE_TABLES)
+    copy = write_bucketed(exports, scratch_folder(spark, "buckets"))
+    applied = apply_requests(store, APPLY_ITEM_CHANGES, exports["service_item_changes"])
+    changed = _written(applied.verdicts, SERVICE_ITEMS)
+    renewed = renew_bucketed(copy, applied.tables, changed, scratch_folder(spark, "buckets"))
+    return renewed.per_booking(ledger.booking_ledger)
+
+
 def holiday_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Partition the tables by month, and compare the holidays of all years from their months alone."""
     monthly = write_monthly(Exports(spark, folder), scratch_folder(spark, "months"))
     holidays = ledger.yearly_calendar(spark, monthly.years())
     return ledger.calendar_figures(monthly.on_days(holidays), holidays)
+
+
+def rescheduled_appointments(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
+    """Partition the tables by month, admit the service bookings, renew the copy, and price the next 30 days' diary."""
+    exports, store = Exports(spark, folder), scratch_store(spark, folder, SERVICE_TABLES)
+    copy = write_monthly(exports, scratch_folder(spark, "months"))
+    applied = apply_requests(store, ADMIT_SERVICE_BOOKINGS, exports["service_requests"])
+    changed, period = _written(applied.verdicts, SERVICE_BOOKINGS), Period.next_days(as_of, 30)
+    renewed = renew_monthly(copy, applied.tables, changed, scratch_folder(spark, "months"))
+    return member_activity_bookings(renewed.during(period), period)
+
+
+def _written(verdicts: DataFrame, table: Table) -> DataFrame:
+    return verdicts.where("accepted").select(*named(table_name=quote(table.name), row_key=table.key))

@@ -44,3 +44,8 @@ def member_spend_forecast(spark: SparkSession, folder: str, period: Period = SPE
 def time_to_cancellation(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
     """Estimate per room type how long bookings last before they are cancelled."""
     return survival.time_to_cancellation(Exports(spark, folder), as_of)
+
+
+def expected_arrivals(spark: SparkSession, folder: str, as_of: datetime = REPORT_DATE) -> DataFrame:
+    """Estimate how many of the next 30 days' confirmed room bookings will not have been cancelled by their start."""
+    return survival.expected_arrivals(Exports(spark, folder), as_of)

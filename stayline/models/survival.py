@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import columns, named
-from stayline.functions.times import SECONDS_PER_DAY, seconds_between, timestamp
-from stayline.operators.joins import attach
+from stayline.functions.times import SECONDS_PER_DAY, Period, seconds_between, timestamp
+from stayline.operators.joins import attach, stack
 from stayline.schema import Tables
 
 
@@ -41,8 +41,38 @@ def time_to_cancellation(tables: Tables, as_of: datetime) -> DataFrame:
         .join(cancellations, "booking_id", "left")
         .where("cancelled_at IS NOT NULL OR status IS DISTINCT FROM 'CANCELLED'")
     )
-    days = f"{seconds_between('created_at', 'least(cancelled_at, horizon)')} DIV {SECONDS_PER_DAY}"
-    outcome = named(days_since_booking=f"int(greatest({days}, 0))", cancelled="(cancelled_at <= horizon) IS TRUE")
+    days = _full_days("created_at", "least(cancelled_at, horizon)")
+    outcome = named(days_since_booking=days, cancelled="(cancelled_at <= horizon) IS TRUE")
     typed = attach(bookings, tables["rooms"].select("room_id", "room_type"), "room_id", "inner")
     curves = kaplan_meier(typed.select("room_type", *outcome), ["room_type"], "days_since_booking", "cancelled")
     return curves.withColumnRenamed("num_ended", "num_cancelled")
+
+
+def expected_arrivals(tables: Tables, as_of: datetime, days: int = 30) -> DataFrame:
+    """Per room type and coming day: the confirmed bookings that start then, and how many are likely to stand by then.
+
+    A booking has already lasted some days, so its chance is the cancellation curve at its start over the curve now.
+    One without a date of making, or with a future one, counts as made now, and the curve is level where it has no
+    data. ``std_dev`` takes the curve as known and the bookings as independent.
+    """
+    now = timestamp(as_of)
+    made, coming = f"least(created_at, {now})", Period.next_days(as_of, days).contains("start_date")
+    standing = tables["room_bookings"].where(f"status = 'CONFIRMED' AND start_date > {now} AND {coming}")
+    typed = attach(standing, tables["rooms"].select("room_id", "room_type"), "room_id", "inner")
+    alike = {"arrival_date": "date(start_date)", "age": _full_days(made, now), "lead": _full_days(made, "start_date")}
+    cohorts = typed.groupBy("room_type", *named(**alike)).agg(*named(size="count(*)"))
+
+    # Each cohort reads the curve at two lengths. Both sides are counted already, so the window's rows do not grow.
+    readings = cohorts.selectExpr("*", "explode(array(age, lead)) AS days_since_booking")
+    curves = time_to_cancellation(tables, as_of).select("room_type", "days_since_booking", "survival")
+    level = columns(level="coalesce(min(survival) OVER (PARTITION BY room_type ORDER BY days_since_booking), 1)")
+    readings = stack([readings, curves]).withColumns(level).where("size IS NOT NULL")
+    chance = named(chance="coalesce(try_divide(min(level), max(level)), 1)")
+    totals = named(
+        num_booked="sum(size)", num_expected="sum(size * chance)", std_dev="sqrt(sum(size * chance * (1 - chance)))"
+    )
+    return readings.groupBy(cohorts.columns).agg(*chance).groupBy("room_type", "arrival_date").agg(*totals)
+
+
+def _full_days(start: str, end: str) -> str:
+    return f"int(greatest({seconds_between(start, end)} DIV {SECONDS_PER_DAY}, 0))"

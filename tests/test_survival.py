@@ -49,3 +49,37 @@ def test_ties_censoring_and_missing_times(spark, tmp_path):
         ("SUITE", 10, 2, 1, 1, pytest.approx(5 / 24)),
         ("suite", 0, 1, 1, 0, 0),
     ]
+
+
+def test_a_booking_risks_only_the_days_that_it_has_yet_to_last(spark, tmp_path):
+    def booked(age, days_ahead, **values):
+        made, start = None if age is None else NOW - timedelta(age), NOW + timedelta(days_ahead)
+        return {"room_id": 1, "status": "CONFIRMED", "created_at": made, "start_date": start} | values
+
+    # Of the bookings that lasted so long, 1 in 5 was cancelled on day 2, 1 in 3 on day 5, and the last on day 20.
+    past = {2: booked(100, -70), 5: booked(100, -70), 20: booked(100, -70), None: booked(100, -90)}
+    coming = [booked(3, 4), booked(0, 4), booked(None, 6), booked(-1, 1), booked(1, 25), booked(None, 6, room_id=2)]
+    left_out = [booked(0, 0), booked(0, 30), booked(0, 4, status=None), booked(0, 4, room_id=9)]
+    audit = [
+        {"booking_id": n, "new_status": "CANCELLED", "action_ts": row["created_at"] + timedelta(days)}
+        for n, (days, row) in enumerate(past.items())
+        if days
+    ]
+    folder = write_exports(
+        tmp_path,
+        rooms=[{"room_id": 1, "room_type": "DELUXE"}, {"room_id": 2, "room_type": "SUITE"}],
+        room_bookings=[row | {"booking_id": n} for n, row in enumerate([*past.values(), *coming, *left_out])],
+        room_audit=audit,
+    )
+
+    def day(room_type, days_ahead, *chances):
+        figures = sum(chances), sum(chance * (1 - chance) for chance in chances) ** 0.5
+        return room_type, (NOW + timedelta(days_ahead)).date(), len(chances), *map(pytest.approx, figures)
+
+    assert tuples_of(queries.expected_arrivals(spark, folder)) == [
+        day("DELUXE", 1, 1),
+        day("DELUXE", 4, 2 / 3, 4 / 5),
+        day("DELUXE", 6, 4 / 5 * 2 / 3),
+        day("DELUXE", 25, 0),
+        day("SUITE", 6, 1),
+    ]
