@@ -34,6 +34,8 @@ _FAMILIES = [[table.name for table in system if _KEY in table.columns] for syste
 _BY_BOOKING = [name for family in _FAMILIES for name in family]
 
 Filter = Callable[[DataFrame], DataFrame]
+# Given a table's name and the filters for uncrowded and crowded bookings: its two parts, the first in buckets.
+Split = Callable[[str, Filter, Filter], tuple[DataFrame, DataFrame]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,10 +82,10 @@ def write_bucketed(tables: Tables, folder: str, database: str | None = None, buc
         largest = max(side_by_side(spark, *(tables[name].count for name in _BY_BOOKING)))
         buckets = min(max(1 << (largest // BUCKET_ROWS).bit_length(), FEWEST_BUCKETS), MOST_BUCKETS)
 
-    def in_buckets(name: str, uncrowded: Filter) -> DataFrame:
-        return uncrowded(tables[name]).repartition(buckets, _KEY)
+    def split(name: str, uncrowded: Filter, crowded: Filter) -> tuple[DataFrame, DataFrame]:
+        return uncrowded(tables[name]).repartition(buckets, _KEY), crowded(tables[name])
 
-    return _write_copy(tables, folder, database, buckets, in_buckets)
+    return _write_copy(tables, folder, database, buckets, split)
 
 
 def renew_bucketed(
@@ -97,14 +99,16 @@ def renew_bucketed(
     require_new(copy.spark, folder)
     revised, usual, apart = revisions(copy, source, changed), copy.part("bucketed"), copy.part("crowded")
 
-    def in_buckets(name: str, uncrowded: Filter) -> DataFrame:
+    def split(name: str, uncrowded: Filter, crowded: Filter) -> tuple[DataFrame, DataFrame]:
         revision = revised[name]
         # A row may have moved to another booking, so only the copy knows which bucket it leaves.
         leaving = revision.touched(usual[name].select(*dict.fromkeys([_KEY, *revision.keys.columns])))
-        return merge_buckets(uncrowded(usual[name]), leaving, uncrowded(revision.applied_to(apart[name])), copy.buckets)
+        outside = revision.applied_to(apart[name])
+        merged = merge_buckets(uncrowded(usual[name]), leaving, uncrowded(outside), copy.buckets)
+        return merged, crowded(outside).unionByName(revision.spared(crowded(usual[name])))
 
     tables = {name: revision.applied_to(copy[name]) for name, revision in revised.items()}
-    return _write_copy(tables, folder, database, copy.buckets, in_buckets)
+    return _write_copy(tables, folder, database, copy.buckets, split)
 
 
 def merge_buckets(stored: DataFrame, leaving: DataFrame, arriving: DataFrame, buckets: int) -> DataFrame:
@@ -125,10 +129,7 @@ def merge_buckets(stored: DataFrame, leaving: DataFrame, arriving: DataFrame, bu
     )
 
 
-def _write_copy(
-    tables: Tables, folder: str, database: str | None, buckets: int, in_buckets: Callable[[str, Filter], DataFrame]
-) -> Bucketed:
-    """``in_buckets`` gives a table's rows that pass the filter for uncrowded bookings, partitioned by bucket."""
+def _write_copy(tables: Tables, folder: str, database: str | None, buckets: int, split: Split) -> Bucketed:
     spark = tables[_NAMES[0]].sparkSession
     folder, database = files.absolute(spark, folder), database or f"stayline_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION {quote(folder)}")
@@ -146,9 +147,9 @@ def _write_copy(
         keys = broadcast_if_few(keys, found) if found else keys.limit(0)
         crowded += family if found else []
         for name in family:
-            usual = in_buckets(name, partial(attach, facts=keys, on=_KEY, how="anti"))
+            usual, apart = split(name, *(partial(attach, facts=keys, on=_KEY, how=how) for how in ("anti", "semi")))
             writes.append(partial(write_buckets, f"{name}_bucketed", usual))
-            writes.append(partial(write_plain, f"{name}_crowded", attach(tables[name], keys, _KEY, "semi")))
+            writes.append(partial(write_plain, f"{name}_crowded", apart))
     side_by_side(spark, *writes)
     seal(spark, folder, LAYOUT, database=database, buckets=buckets, crowded=crowded)
     return open_bucketed(spark, folder)

@@ -44,10 +44,14 @@ def applied(monkeypatch):
     return tables
 
 
-def test_edits_moves_and_deletions_reach_the_buckets(spark, exports, tmp_path, group_limit, settings):
+@pytest.mark.parametrize("broadcast_keys", [1000, 1])
+def test_edits_moves_and_deletions_reach_the_buckets(
+    spark, exports, tmp_path, group_limit, settings, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("stayline.operators.joins.BROADCAST_KEYS", broadcast_keys)
     group_limit(10)
     # A shuffle of the merged rows would now show as several files per bucket.
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     others = [line for n in range(5, 30) for line in items(n, 2)]
     earlier = exports([booking(n, n) for n in (1, 2, 3, 4)], items(1, 30) + items(2, 2) + items(3, 3) + others)
     moved, repriced, _ = items(3, 3)
