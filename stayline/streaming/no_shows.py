@@ -1,8 +1,10 @@
 """Alerts on room bookings that are still only confirmed some time after their start.
 
-Every awaited booking has an event-time timer, which each write to it resets or clears. So an alert needs no request
-for its booking, and no batch searches the bookings for overdue ones. The versions that a booking runs through within
-one batch are judged before the timers, which leaves one event per booking however often it is written.
+Every awaited booking has a deadline in the stream's state, which each write to it resets or clears. So an alert needs
+no request for its booking, and no batch searches the bookings for overdue ones. The versions that a booking runs
+through within one batch are judged beforehand, which leaves one event per booking however often it is written.
+
+Each key of the state costs a call into Python, so bookings are hashed into shares with one event-time timer each.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,8 @@ from stayline.functions.sql import columns, named
 from stayline.functions.times import duration, timestamp
 from stayline.operators import in_task
 from stayline.operators.joins import stack
-from stayline.operators.ordered import after, running
+from stayline.operators.lineage import checkpoint_counted
+from stayline.operators.ordered import Ordering, after, running
 from stayline.operators.reach import within_reach
 from stayline.plans.requests import decide_requests
 from stayline.rooms.changes import APPLY_BOOKING_CHANGES
@@ -23,6 +26,12 @@ from stayline.sources.store import Snapshot, Update
 from stayline.streaming.clock import read_clock, with_clock
 from stayline.streaming.watch import Watch, event_micros
 
+# A watch begins with a share for so many bookings, and with no fewer shares than leave a small one room to grow.
+SHARE_BOOKINGS = 1000
+FEWEST_SHARES = 1024
+
+# The mark that keeps the number of shares, so that a booking stays in its own.
+_SHARES = "room_no_show_alerts_shares"
 # The writes that moved the clock, by which an alert is dated.
 _MOVES = "room_no_show_alerts_moves"
 # A booking as one write left it, with that write's number and the clock after it; both are null for a stored booking.
@@ -57,7 +66,10 @@ class NoShows(Watch):
         if _MOVES not in store:
             stored = store["room_bookings"].where(awaited)
             versions.append(stored.selectExpr("booking_id", "member_id", "room_id", "start_date", "true AS is_awaited"))
-        versions = running(stack(versions), ["booking_id"], ["request_seq"], next=after("last", "struct(clock_before)"))
+        versions, size = checkpoint_counted(stack(versions))
+        shares = store.marks.get(_SHARES, max(size // SHARE_BOOKINGS, FEWEST_SHARES))
+        order = Ordering(versions, ["booking_id"], ["request_seq"], size)
+        versions = order.scan(versions, next=after("last", "struct(clock_before)"))
 
         # The version that matters is the first to become overdue, or else the last one if it is awaited.
         is_overdue = f"({self._deadline} < IF(next IS NULL, {now}, next.clock_before)) IS TRUE"
@@ -65,6 +77,9 @@ class NoShows(Watch):
         place = f"IF(is_awaited AND (next IS NULL OR {is_overdue}), struct(request_seq), NULL)"
         bookings = versions.groupBy("booking_id").agg(*named(it=f"min_by({version}, {place})", met="min(clock_before)"))
         event = named(
+            subject="booking_id",
+            # One null would turn a share's ids into floats in pandas, so rows without a booking go with the ticks.
+            share=f"nvl2(booking_id, pmod(xxhash64(booking_id), {shares}), NULL)",
             moment=f"coalesce({now}, {timestamp(datetime.min)})",
             reset_at=f"coalesce({event_micros('met')}, 0)",
             deadline=f"coalesce({event_micros(f'it.{self._deadline}')}, 0)",
@@ -72,7 +87,8 @@ class NoShows(Watch):
             message="to_json(it)",
         )
         moves = writes.where("clock IS DISTINCT FROM clock_before").select("request_seq", "clock")
-        return bookings.select("booking_id", *event), decision.update | moved | Update(append={_MOVES: moves})
+        kept = Update(append={_MOVES: moves}, marks={_SHARES: shares})
+        return bookings.select(*event), decision.update | moved | kept
 
     def follow(self, events: DataFrame) -> DataFrame:
         # Event times pass through pandas, whose dates end in 2262. Counted in timer steps, every date fits.
@@ -82,11 +98,11 @@ class NoShows(Watch):
             events.withColumns(columns(event_time=event_time))
             .drop("moment")
             .withWatermark("event_time", "1 millisecond")
-            .groupBy("booking_id")
+            .groupBy("share")
             .applyInPandasWithState(
-                in_task.keep_deadline,
+                in_task.keep_deadlines,
                 outputStructType="message STRING",
-                stateStructType="deadline BIGINT, message STRING",
+                stateStructType="subjects ARRAY<BIGINT>, deadlines ARRAY<BIGINT>, messages ARRAY<STRING>",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
