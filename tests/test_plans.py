@@ -1,6 +1,7 @@
 """Properties of the physical plans on which scale depends."""
 
 import re
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -12,13 +13,15 @@ from stayline.operators import reach
 from stayline.operators.joins import attach
 from stayline.operators.ordered import ROW_NUMBER, Ordering
 from stayline.plans.publish import cluster_tables
+from stayline.plans.requests import apply_requests
 from stayline.rooms import queries as rooms
-from stayline.schema import IMPORT_LINES, ROOMS
+from stayline.schema import IMPORT_LINES, ROOMS, SERVICE_TABLES
 from stayline.services import queries as services
 from stayline.services import reports
+from stayline.services.cancellations import CANCEL_BOOKINGS
 from stayline.sources.exports import Exports
 from stayline.sources.store import Update, scratch_store
-from tests.support import NO_BROADCAST, tuples_of
+from tests.support import NO_BROADCAST, tuples_of, write_exports
 
 
 @pytest.fixture
@@ -102,6 +105,23 @@ def test_a_batch_too_large_to_broadcast_reaches_the_range_of_its_keys(spark, mon
     assert tuples_of(found) == [(n,) for n in range(100, 3901)] and "Broadcast" not in plan(found)
 
 
+def test_the_steps_of_a_command_do_not_broadcast_the_batch_again(spark, tmp_path, monkeypatch, plan):
+    def decide(tables, requests):
+        given.extend([tables["service_bookings"], requests])
+        return CANCEL_BOOKINGS.decide(tables, requests)
+
+    monkeypatch.setattr(reach, "LISTED_KEYS", 1)
+    bookings = [{"booking_id": n, "status": "PENDING", "start_time": "2025-02-01"} for n in range(9)]
+    calls = [{"request_seq": n, "request_ts": "2025-01-01", "kind": "CANCEL", "booking_id": n} for n in (1, 4, 7)]
+    folder = write_exports(tmp_path, service_bookings=bookings, service_requests=calls)
+    store, log, given = scratch_store(spark, folder, SERVICE_TABLES), Exports(spark, folder)["service_requests"], []
+    for batch in (log.where("request_seq < 7"), log):
+        store = apply_requests(store, replace(CANCEL_BOOKINGS, decide=decide), batch).tables
+
+    assert tuples_of(store["service_outcomes"], "booking_id", "accepted") == [(1, True), (4, True), (7, True)]
+    assert len(given) == 4 and not any("Broadcast" in plan(rows) for rows in given)
+
+
 def test_thousands_of_recent_keys_and_a_few_strays_read_little(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     spark.range(400_000, numPartitions=40).write.parquet(str(tmp_path / "table"))
