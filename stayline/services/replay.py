@@ -13,6 +13,7 @@ from stayline.operators.ids import fill_ids
 from stayline.operators.joins import attach, stack
 from stayline.operators.lineage import checkpoint
 from stayline.operators.ordered import after, as_of, before, running
+from stayline.operators.reach import keys_of
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
 from stayline.schema import IS_OPEN, SERVICE_BOOKING_IDS, SERVICE_MEMBER_IDS, SLOT, Tables
 from stayline.services.bookings import booking_writes, check_bookings, refuse_overlaps, written_bookings
@@ -65,6 +66,13 @@ def replay_service_log(
     return Decision(stack([saved, booked.drop("cancellation"), cancelled]), update)
 
 
+def replayed_rows(tables: Tables, batch: DataFrame) -> dict[str, DataFrame]:
+    """The members, and the bookings that matter to a batch: a closed one does only if a request names it."""
+    mentioned = keys_of(batch, "booking_id").withColumns(columns(is_named="true"))
+    bookings = tables["service_bookings"].join(mentioned, "booking_id", "left").where(f"is_named OR {IS_OPEN}")
+    return {"service_members": tables["service_members"], "service_bookings": bookings.drop("is_named")}
+
+
 def _with_member_status(requests: DataFrame, members: DataFrame, saved: DataFrame) -> DataFrame:
     requests = attach(requests, members.selectExpr("member_id", "status AS member_status"), "member_id")
     return (
@@ -117,4 +125,5 @@ REPLAY_SERVICE_LOG = Command(
     replay_service_log,
     reads={"service_members": ["member_id", "email"], "service_bookings": ["booking_id", "member_id"]},
     counters={SERVICE_MEMBER_IDS: "member_id", SERVICE_BOOKING_IDS: "booking_id"},
+    narrow=replayed_rows,
 )

@@ -1,9 +1,11 @@
 """Bills and segments that move by differences equal those worked out afresh, after every batch."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
+from stayline.operators import reach
 from stayline.operators.joins import stack
 from stayline.plans.publish import append_rows
 from stayline.plans.requests import apply_requests
@@ -78,3 +80,40 @@ def test_items_see_only_earlier_bookings_and_bills_follow_their_booking(spark, t
 
     loaded = append_rows(store, "service_items", Exports(spark, folder)["service_items"].replace(1, 99))
     assert STANDINGS not in loaded and tuples_of(open_bills(loaded)[STANDINGS])[0] == (1, 4500, "Silver")
+
+
+def test_a_large_batch_carries_only_open_and_named_rows_through_its_steps(spark, tmp_path, monkeypatch, one_at_a_time):
+    def decide(tables, requests, **counters):
+        given.update({name: tables[name] for name in ("service_bookings", "service_items")})
+        return BILL_SERVICE_LOGS.decide(tables, requests, **counters)
+
+    def booking(n, status):
+        slot = {"start_time": NOW + timedelta(n), "end_time": NOW + timedelta(n + 1)}
+        return {"booking_id": n, "member_id": 1, "status": status, "created_at": NOW, **slot}
+
+    def log(first, *rows):
+        return [row | {"request_seq": seq, "request_ts": NOW} for seq, row in enumerate(rows, first)]
+
+    monkeypatch.setattr(reach, "LISTED_KEYS", 1)
+    monkeypatch.setattr(reach, "BROADCAST_KEYS", 1)
+    line = {"service_name": "Spa", "quantity": 1, "unit_price": 200, "discount_pct": 0}
+    clash, reopening = booking(5, "PENDING") | {"booking_id": None}, booking(1, "PENDING")
+    requests = log(1, clash | {"kind": "BOOK"}, reopening | {"kind": "BOOK"}, {"kind": "CANCEL", "booking_id": 9})
+    changes = log(4, {"op": "UPDATE", "booking_item_id": 2, "booking_id": 3}, {"op": "DELETE", "booking_item_id": 8})
+    folder = write_exports(
+        tmp_path / "exports",
+        service_members=[{"member_id": 1, "email": "1", "status": "ACTIVE"}],
+        service_bookings=[booking(n, "CONFIRMED" if n == 5 else "COMPLETED") for n in range(1, 10)],
+        service_items=[line | {"booking_item_id": n, "booking_id": n} for n in range(1, 10)],
+        service_requests=requests,
+        service_item_changes=changes,
+    )
+    store, given = scratch_store(spark, folder, SERVICE_TABLES), {}
+    command = replace(BILL_SERVICE_LOGS, decide=decide)
+    store = apply_requests(store, command, *(Exports(spark, folder)[name] for name in LOGS)).tables
+
+    bills, outcomes = one_at_a_time(folder)
+    assert_rows(billed_bookings(store), bills)
+    assert_rows(store["service_outcomes"].select("request_seq", "reason"), outcomes)
+    assert tuples_of(given["service_bookings"], "booking_id") == [(1,), (3,), (5,), (9,)]
+    assert tuples_of(given["service_items"], "booking_item_id") == [(2,), (8,)]
