@@ -12,10 +12,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.functions.sql import columns, named
 from stayline.functions.times import Period, month_start, timestamp
-from stayline.layouts.changes import new_rows, revisions
+from stayline.layouts.changes import Revision, new_rows, revisions
 from stayline.layouts.folders import details_of, is_marked, mark, require_new, seal
 from stayline.operators.joins import BROADCAST_KEYS, attach_salted, broadcast_if_few, stack
 from stayline.operators.lineage import write_scratch
@@ -123,28 +124,40 @@ def renew_monthly(copy: Monthly, source: Tables, changed: DataFrame, folder: str
     """Write a copy's next edition, in which the ``changed`` rows are as the source has them now, or gone.
 
     Items follow a booking that has changed months, and early ones join a booking that has come since. All other
-    rows go from file to file without a shuffle, unless there are too many changes to broadcast. The old copy stays.
+    rows go from file to file without a shuffle. If a table has too many edited and deleted rows to broadcast their
+    keys, only the months that hold them are shuffled. The old copy stays.
     """
     require_new(copy.spark, folder)
     revised = revisions(copy, source, changed)
-    tables = {name: revision.applied_to(copy[name]) for name, revision in revised.items()}
-    if any(revision.size > BROADCAST_KEYS for revision in revised.values()):
-        return write_monthly(tables, folder)
-
-    staying = {name: revision.spared(copy.with_month(name)) for name, revision in revised.items()}
+    stored = {name: copy.with_month(name) for name in revised}
+    staying = {name: _split(stored[name], revision, stored[name])[0] for name, revision in revised.items()}
     arriving = {name: revision.rows for name, revision in revised.items() if revision.size}
     dated, early = (staying["service_items"].where(f"month IS {test}") for test in ("NOT NULL", "NULL"))
-    staying["service_items"] = revised["service_bookings"].spared(dated)
-    undated = stack([revised["service_items"].rows, revised["service_bookings"].touched(dated), early])
+    staying["service_items"], following = _split(dated, revised["service_bookings"], stored["service_bookings"])
+    undated = stack([revised["service_items"].rows, following, early])
     arriving["service_items"], num_items = write_scratch(undated.drop("month"))
 
     side_by_side(copy.spark, *(partial(_append, folder, name, rows) for name, rows in staying.items()))
-    bookings = within_reach(tables["service_bookings"], arriving["service_items"], "booking_id")
+    bookings = revised["service_bookings"].applied_to(copy["service_bookings"])
+    bookings = within_reach(bookings, arriving["service_items"], "booking_id")
     _add(copy.spark, folder, arriving, bookings, num_items)
     seal(copy.spark, folder, LAYOUT)
     return open_monthly(copy.spark, folder)
 
 
+def _split(rows: DataFrame, revision: Revision, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that the revision of a stored ``table`` spares, and those it touches: the table's own, or its items."""
+    if revision.size > BROADCAST_KEYS and "month" in table.columns:
+        # New keys touch no stored row, and telling them from the others shuffles only keys and months.
+        held, size = write_scratch(revision.touched(table.select(*revision.keys.columns, "month")))
+        revision = revision._replace(keys=held.drop("month"), size=size)
+        if size > BROADCAST_KEYS:
+            months = F.broadcast(held.select(*named(_month="month")).distinct())
+            quiet, busy = (rows.join(months, F.expr("month <=> _month"), how) for how in ("anti", "semi"))
+            return quiet.unionByName(revision.spared(busy).hint("rebalance", "month")), revision.touched(busy)
+    return revision.spared(rows), revision.touched(rows)
+
+
 def _add(spark: SparkSession, folder: str, tables: Tables, bookings: DataFrame, num_items: int) -> None:
     """Write rows under their months. The service ``bookings`` date the items."""
 

@@ -105,6 +105,44 @@ def test_items_follow_their_booking_between_months(spark, exports, tmp_path, mon
     assert placed == {(2, date(2025, 7, 1)), (3, None), (4, date(2025, 4, 1)), (5, date(2025, 5, 1))}
 
 
+def shuffled_rows(df):
+    """Run a frame, which must be planned without adaptive execution, and count the rows that its shuffles wrote."""
+
+    def below(step):
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("broadcast_keys", [3, 1])
+def test_many_changes_shuffle_no_month_that_they_leave_alone(
+    spark, exports, tmp_path, monkeypatch, settings, broadcast_keys
+):
+    def watched(folder, name, rows):
+        shuffled.append(shuffled_rows(rows))
+        append(folder, name, rows)
+
+    monkeypatch.setattr(months, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr("stayline.operators.joins.BROADCAST_KEYS", broadcast_keys)
+    settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    lines = items(1, 500) + [line for n in range(2, 6) for line in items(n, 2)]
+    earlier = exports([booking(1, 1), booking(2, 2), booking(3, 2), booking(4, 4, start_time=None)], lines)
+    later = exports([booking(1, 1), booking(2, 7), booking(3, 2), *(booking(n, n) for n in range(4, 9))], lines)
+    old = months.write_monthly(earlier, str(tmp_path / "old"))
+    changed = spark.createDataFrame([("service_bookings", n) for n in (2, *range(4, 9))], KEYS)
+
+    shuffled, append = [], months._append
+    monkeypatch.setattr(months, "_append", watched)
+    new = months.renew_monthly(old, later, changed, str(tmp_path / "new"))
+    for name in ("service_bookings", "service_items"):
+        assert tuples_of(new[name]) == tuples_of(later[name])
+    placed = {(n, first.month) for n, first in tuples_of(new.with_month("service_items"), "booking_id", "month")}
+    assert placed == {(1, 1), (2, 7), (3, 2), (4, 4), (5, 5)} and sum(shuffled) < 100
+
+
 @pytest.mark.parametrize("name", ["guests", "rooms", None])
 def test_changes_to_a_table_that_the_source_lacks_are_not_taken_for_deletions(spark, exports, name):
     copy = exports([], [])
