@@ -75,7 +75,8 @@ def test_run_skipping_finds_every_overlap(stretches):
     a_ends, b_ends = (np.flatnonzero(np.isin(enders, ["both", side])) + 1 for side in "ab")
     for found, own, other in zip(diagonal_runs.overlaps(a_ends, b_ends), (a_ends, b_ends), (b_ends, a_ends)):
         assert found.closes.tolist() == np.isin(own, other).tolist()
-        assert found.links.tolist() == [1 + sum((start < other) & (other < end)) for start, end in pairwise([0, *own])]
+        links = [1 + np.count_nonzero((start < other) & (other < end)) for start, end in pairwise([0, *own])]
+        assert found.links.tolist() == links
 
 
 def test_irregular_groups_that_cancel_out_are_not_jumped():
