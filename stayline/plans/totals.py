@@ -17,5 +17,5 @@ def add_to_totals(store: Tables, name: str, changes: DataFrame, key: str, **aggr
     if name not in store:
         return totals
     totals = checkpoint(totals)
-    touched = within_reach(store[name], totals, key).join(totals, key, "left_semi")
+    touched = within_reach(store[name], totals, key, always_thin=True)
     return totals.unionByName(touched).groupBy(key).agg(*named(**aggregates))

@@ -19,7 +19,7 @@ from stayline.plans.publish import cluster_tables
 from stayline.plans.requests import SERVICE_SYSTEM, Command, Decision
 from stayline.plans.totals import add_to_totals
 from stayline.schema import BILLS, SERVICE_BOOKING_IDS, SERVICE_ITEM_CHANGES, SERVICE_REQUESTS, SLOT, STANDINGS, Tables
-from stayline.services.items import APPLY_ITEM_CHANGES, apply_item_changes, bill_changes
+from stayline.services.items import APPLY_ITEM_CHANGES, apply_item_changes
 from stayline.services.replay import REPLAY_SERVICE_LOG, replay_service_log, replayed_rows
 from stayline.services.views import LINE_TOTAL, value_segment
 from stayline.session import side_by_side
@@ -59,9 +59,9 @@ def bill_service_logs(
         *(partial(checkpoint, replayed.update.merge[name]) for name in _PARENTS),
     )
 
-    moved = bill_changes(changed.verdicts).selectExpr("booking_id", "change AS booking_total", "lines AS item_count")
+    moved = changed.moved.selectExpr("booking_id", "change AS booking_total", "lines AS item_count")
     touched = checkpoint(stack([moved, bookings.selectExpr("booking_id", "member_id AS owner")]))
-    old = checkpoint(within_reach(tables[BILLS], touched, "booking_id").join(touched, "booking_id", "left_semi"))
+    old = checkpoint(within_reach(tables[BILLS], touched, "booking_id", always_thin=True))
     bill = named(member_id="coalesce(max(owner), max(member_id))", **_BILL)
     new = checkpoint(stack([old, touched]).groupBy("booking_id").agg(*bill))
     spends = stack([members.select("member_id"), _spends(new), _spends(old, sign="-")])
@@ -104,4 +104,5 @@ BILL_SERVICE_LOGS = Command(
     treatment="applied and billed",
     prepare=open_bills,
     narrow=_billed_rows,
+    key_columns=("member_id", "email", "booking_id", "booking_item_id", "op"),
 )

@@ -38,7 +38,7 @@ def replay_service_log(
 ) -> Decision:
     """Judge bookings, cancellations, upserts and status changes against each other."""
     members, bookings = tables["service_members"], tables["service_bookings"]
-    cancels = requests.where("kind = 'CANCEL'")
+    cancels = checkpoint(requests.where("kind = 'CANCEL'"))
 
     upserts, last_member_id = judge_upserts(members, requests.where("kind = 'UPSERT'"), service_member_ids)
     saved = follow_members(members, stack([upserts, requests.where("kind = 'STATUS'")]))

@@ -103,3 +103,15 @@ def assert_rows(df, expected: list[dict]) -> None:
         )
         assert all(close), f"{df.columns}\n got {got}\nwant {want}"
     assert len(actual) == len(wanted), f"got {len(actual)} rows, want {len(wanted)}"
+
+
+def count_reads(df):
+    """The same rows, which like a stream's batch can only be read whole, and a count of those read so far."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), reads

@@ -8,8 +8,8 @@ import pytest
 from stayline.operators import reach
 from stayline.operators.joins import stack
 from stayline.plans.publish import append_rows
-from stayline.plans.requests import apply_requests
-from stayline.schema import SERVICE_TABLES, STANDINGS
+from stayline.plans.requests import apply_requests, decide_requests
+from stayline.schema import SERVICE_LOGS, SERVICE_TABLES, STANDINGS
 from stayline.services import views
 from stayline.services.billing import BILL_SERVICE_LOGS, billed_bookings, open_bills
 from stayline.sources.exports import Exports
@@ -17,7 +17,7 @@ from stayline.sources.store import scratch_store
 from stayline.streaming import jobs, queries
 from tests.awkward import NOW
 from tests.one_at_a_time import Services
-from tests.support import assert_rows, read_exports, rows_of, tuples_of, write_exports
+from tests.support import assert_rows, count_reads, read_exports, rows_of, tuples_of, write_exports
 from tests.test_streams import backfill_with_a_crash_after_every_batch
 
 LOGS = ("service_requests", "service_item_changes")
@@ -117,3 +117,14 @@ def test_a_large_batch_carries_only_open_and_named_rows_through_its_steps(spark,
     assert_rows(store["service_outcomes"].select("request_seq", "reason"), outcomes)
     assert tuples_of(given["service_bookings"], "booking_id") == [(1,), (3,), (5,), (9,)]
     assert tuples_of(given["service_items"], "booking_item_id") == [(2,), (8,)]
+
+
+def test_a_batch_is_read_twice_and_its_items_are_settled_once(spark, awkward_folder, monkeypatch, plan, one_at_a_time):
+    monkeypatch.setattr(reach, "LISTED_KEYS", 1)
+    rows = stack(Exports(spark, awkward_folder)[log] for log in LOGS).select(SERVICE_LOGS.columns)
+    log, reads = count_reads(rows)
+    store = open_bills(scratch_store(spark, awkward_folder, SERVICE_TABLES))
+    update = decide_requests(store, BILL_SERVICE_LOGS, log).update
+    assert_rows(billed_bookings(store.commit(update)), one_at_a_time(awkward_folder)[0])
+    assert reads.value == 2 * rows.count()
+    assert "Exchange" not in plan(update.merge["service_items"]) + plan(update.append["service_item_ledger"])

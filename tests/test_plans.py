@@ -13,15 +13,16 @@ from stayline.operators import reach
 from stayline.operators.joins import attach
 from stayline.operators.ordered import ROW_NUMBER, Ordering
 from stayline.plans.publish import cluster_tables
-from stayline.plans.requests import apply_requests
+from stayline.plans.requests import apply_requests, last_ids
+from stayline.plans.totals import add_to_totals
 from stayline.rooms import queries as rooms
-from stayline.schema import IMPORT_LINES, ROOMS, SERVICE_TABLES
+from stayline.schema import COUNTER_OF, IMPORT_LINES, ROOMS, SERVICE_TABLES
 from stayline.services import queries as services
 from stayline.services import reports
 from stayline.services.cancellations import CANCEL_BOOKINGS
 from stayline.sources.exports import Exports
 from stayline.sources.store import Update, scratch_store
-from tests.support import NO_BROADCAST, tuples_of, write_exports
+from tests.support import NO_BROADCAST, count_reads, tuples_of, write_exports
 
 
 @pytest.fixture
@@ -105,6 +106,17 @@ def test_a_batch_too_large_to_broadcast_reaches_the_range_of_its_keys(spark, mon
     assert tuples_of(found) == [(n,) for n in range(100, 3901)] and "Broadcast" not in plan(found)
 
 
+@pytest.mark.parametrize(("listed", "broadcast", "joins"), [(9, 9, 0), (1, 9, 1), (1, 1, 1)])
+def test_stored_totals_are_matched_to_a_batch_only_once(spark, monkeypatch, plan, listed, broadcast, joins):
+    monkeypatch.setattr(reach, "LISTED_KEYS", listed)
+    monkeypatch.setattr(reach, "BROADCAST_KEYS", broadcast)
+    stored = spark.createDataFrame([(key, 100) for key in (*range(9), None)], "key BIGINT, spend BIGINT")
+    changes = spark.createDataFrame([(2, 1), (2, 1), (7, 1), (20, 1), (None, 1)], stored.schema)
+    totals = add_to_totals({"totals": stored}, "totals", changes, "key", spend="sum(spend)")
+    assert plan(totals).count("LeftSemi") == joins
+    assert set(totals.collect()) == {(2, 102), (7, 101), (20, 1), (None, 1)}
+
+
 def test_the_steps_of_a_command_do_not_broadcast_the_batch_again(spark, tmp_path, monkeypatch, plan):
     def decide(tables, requests):
         given.extend([tables["service_bookings"], requests])
@@ -122,6 +134,26 @@ def test_the_steps_of_a_command_do_not_broadcast_the_batch_again(spark, tmp_path
     assert len(given) == 4 and not any("Broadcast" in plan(rows) for rows in given)
 
 
+@pytest.mark.parametrize(
+    ("stored", "logged", "expected"),
+    [
+        ([3, 2000, None], [5, 5, None], [2000, 2000, 2000]),
+        ([3, 7], [2000, 5], [2000, 2000, 2000]),
+        ([-7, -3], [-5], [999, -3, -3]),
+        ([-7, None], [None], [999, -7, -7]),
+        ([], [], [999, 0, 0]),
+    ],
+)
+def test_all_counters_take_one_pass_over_the_log(spark, stored, logged, expected):
+    def ids(values, name):
+        return spark.createDataFrame([(value,) for value in values], f"{name} BIGINT")
+
+    store = scratch_store(spark).commit(Update(replace={each.name: ids(stored, each.key) for each in SERVICE_TABLES}))
+    log, reads = count_reads(ids(logged, "named_id"))
+    counters = {COUNTER_OF[table.name]: "named_id" for table in SERVICE_TABLES}
+    assert list(last_ids(store, counters, log).values()) == expected and reads.value == len(logged)
+
+
 def test_thousands_of_recent_keys_and_a_few_strays_read_little(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     spark.range(400_000, numPartitions=40).write.parquet(str(tmp_path / "table"))
