@@ -7,10 +7,12 @@ with every request and is carried from batch to batch in the store. Between batc
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.functions.sql import columns
 from stayline.functions.times import duration, from_micros, micros
-from stayline.operators.lineage import checkpoint, checkpoint_measured
+from stayline.operators.joins import broadcast_if_few
+from stayline.operators.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 from stayline.operators.ordered import Ordering, before
 from stayline.operators.reach import within_reach
 from stayline.plans.requests import as_requests
@@ -18,6 +20,7 @@ from stayline.sources.store import Snapshot, Update
 
 # Of two requests that share a number the earlier comes first, so that neither can make the other late.
 _ORDER = ["request_seq", "request_ts", "kind"]
+_IDENTITY = ["request_seq", "kind"]
 
 
 def _mark(name: str) -> str:
@@ -45,16 +48,28 @@ def with_clock(store: Snapshot, name: str, requests: DataFrame) -> tuple[DataFra
     return checkpoint(timed.withColumns(columns(clock="greatest(clock_before, request_ts)"))), update
 
 
-def timely_requests(store: Snapshot, name: str, log: DataFrame, lateness: timedelta) -> tuple[DataFrame, Update]:
+def timely_requests(
+    store: Snapshot, name: str, log: DataFrame, lateness: timedelta, *wanted: str
+) -> tuple[DataFrame, Update]:
     """The log's requests that the feed has not had before and that are at most ``lateness`` behind its clock.
 
-    The update remembers all new requests, however much later a copy may come, and adds the late ones to their table.
+    Besides number, time and kind, only the ``wanted`` columns or expressions are shuffled, sorted and returned. The
+    update remembers all new requests, however much later a copy may come, and adds the late ones whole to their table.
     """
-    seen, identity = f"{name}_seen", ["request_seq", "kind"]
-    requests = as_requests(log).fillna("", ["kind"]).dropDuplicates(identity)
+    seen, whole = f"{name}_seen", as_requests(log).fillna("", ["kind"])
+    requests = whole.selectExpr(*_ORDER, *wanted).dropDuplicates(_IDENTITY)
     if seen in store:
-        requests = requests.join(within_reach(store[seen], log, "request_seq"), identity, "left_anti")
+        requests = requests.join(within_reach(store[seen], log, "request_seq"), _IDENTITY, "left_anti")
     requests, update = with_clock(store, name, requests)
     is_late = f"request_ts < clock_before - {duration(lateness)}"
-    recorded = Update(append={seen: requests.select(identity), late_table(name): requests.where(is_late).drop("clock")})
+    late = _in_full(requests.where(is_late), whole)
+    recorded = Update(append={seen: requests.select(_IDENTITY), late_table(name): late})
     return requests.where(f"({is_late}) IS NOT TRUE"), update | recorded
+
+
+def _in_full(late: DataFrame, whole: DataFrame) -> DataFrame:
+    """The late requests with all their columns, and the clock that they were behind."""
+    late = broadcast_if_few(*checkpoint_counted(late.select(*_ORDER, "clock_before")))
+    is_same = " AND ".join(f"whole.{name} <=> late.{name}" for name in _ORDER)
+    found = whole.alias("whole").join(late.alias("late"), F.expr(is_same))
+    return found.select("whole.*", "clock_before").dropDuplicates(_IDENTITY)

@@ -34,7 +34,7 @@ class MemberSessions(Watch):
     lateness: timedelta = timedelta(days=5)
 
     def screen(self, store: Snapshot, log: DataFrame) -> tuple[DataFrame, Update]:
-        timely, update = timely_requests(store, self.name, log, self.lateness)
+        timely, update = timely_requests(store, self.name, log, self.lateness, "member_id", "booking_id")
         unnamed = timely.where("member_id IS NULL AND booking_id IS NOT NULL").drop("member_id")
         owners = within_reach(store["service_bookings"], unnamed, "booking_id").select("booking_id", "member_id")
         requests = stack([timely.where("member_id IS NOT NULL"), attach(unnamed, owners, "booking_id", "inner")])

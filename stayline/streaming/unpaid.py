@@ -45,8 +45,9 @@ class UnpaidCheckIns(Watch):
     lateness: timedelta = timedelta(days=5)
 
     def screen(self, store: Snapshot, log: DataFrame) -> tuple[DataFrame, Update]:
-        timely, update = timely_requests(store, self.name, log, self.lateness)
-        reach = reach_of(timely.where(f"kind = 'PAY' OR {_IS_CHECK_IN}"), "booking_id")
+        wanted = ("booking_id", "member_id", "room_id", "amount", "method", f"{_IS_CHECK_IN} AS is_check_in")
+        timely, update = timely_requests(store, self.name, log, self.lateness, *wanted)
+        reach = reach_of(timely.where("kind = 'PAY' OR is_check_in"), "booking_id")
         bookings, stored = (reach.within(store[name], "booking_id") for name in ("room_bookings", "room_payments"))
 
         calls = judge_payments({"room_bookings": bookings}, timely.where("kind = 'PAY'"))
@@ -57,7 +58,7 @@ class UnpaidCheckIns(Watch):
         known = stack(known).groupBy("booking_id").agg(*named(paid_at="min(moment)", is_stored="any(is_stored)"))
 
         times = named(moment="request_ts", due_at=f"request_ts + {duration(self.grace)}")
-        waiting = timely.where(_IS_CHECK_IN).select(*_CHECK_IN, *times)
+        waiting = timely.where("is_check_in").select(*_CHECK_IN, *times)
         waiting = attach(waiting, bookings.select("booking_id"), "booking_id", "left_semi")
         waiting = attach(waiting, known, "booking_id", "left_anti", "is_stored OR paid_at <= due_at")
         return stack([waiting, paid]), update | Update(append={_PAID: paid})
