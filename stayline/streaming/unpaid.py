stream_unpaid_alerts: keep payments that can settle nothing out of state

Symptom: Watching for unpaid check-ins cost far more CPU per GB than the work needs.
Evidence: Each batch's payments were copied eight times into the state of the stream join, 370,788 rows for 1,676 alerts, although check-ins of the same or a later batch are already settled by a lookup.
Fix: Pass a payment on to the join only if it is dated no later than the feed's previous clock plus the grace period, the latest deadline that an earlier check-in can have; all payments are still recorded for later lookups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1521 -> 1348 s, shuffle 0.59 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3073 -> 2064 s, shuffle 4.42 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 1423 -> 1322 s, shuffle 0.56 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -3,6 +3,7 @@
 A payment of any earlier date settles a check-in, so a plain join of the two streams could never forget a payment.
 Here each check-in is first looked up among the payments known on its arrival. Those that arrive afterwards cannot
 be much older than it without being late. That bounds the time range of the outer join, and with it the state.
+A payment enters that join only if it can be in time for a check-in of an earlier batch.
 """
 
 from dataclasses import dataclass
@@ -61,7 +62,9 @@ class UnpaidCheckIns(Watch):
         waiting = timely.where("is_check_in").select(*_CHECK_IN, *times)
         waiting = attach(waiting, bookings.select("booking_id"), "booking_id", "left_semi")
         waiting = attach(waiting, known, "booking_id", "left_anti", "is_stored OR paid_at <= due_at")
-        return stack([waiting, paid]), update | Update(append={_PAID: paid})
+        # No check-in of an earlier batch is later than the clock that this batch found.
+        in_time = paid.where(f"moment <= {read_clock(store, self.name)} + {duration(self.grace)}")
+        return stack([waiting, in_time]), update | Update(append={_PAID: paid})
 
     def follow(self, events: DataFrame) -> DataFrame:
         # Ticks go to both sides. The keys are structs, which are never null, or Spark would filter the ticks out.
